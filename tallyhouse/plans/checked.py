@@ -1,0 +1,30 @@
+"""Writing a table so that it cannot be published while it breaks its declaration."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallyhouse.errors import ConstraintError
+from tallyhouse.operators.constraints import require_unique
+from tallyhouse.sources.store import Edition
+from tallyhouse.sources.table import Table
+
+_ROWS = "_rows"
+
+
+def replace_checked(edition: Edition, table: Table, rows: DataFrame) -> int:
+    """Replace a table in an unpublished edition and return its row count.
+
+    Raises ``ConstraintError`` for a null in a required column or a repeated key. Nulls are
+    counted while the rows are written, and the key check reads back only the key columns.
+    """
+    written = Observation()
+    nulls = [F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in table.required_columns]
+    stored = edition.replace(table, rows.observe(written, F.count("*").alias(_ROWS), *nulls))
+    counts = written.get
+    for name in table.required_columns:
+        if counts[name]:
+            raise ConstraintError(table.name, f"required {name}", counts[name])
+    require_unique(stored, table.key, table.name)
+    return counts[_ROWS]
