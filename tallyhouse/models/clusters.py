@@ -29,10 +29,7 @@ def cluster_customers(figures: DataFrame, k: int = 5, seed: int = 0) -> DataFram
     if point is None:
         return customers.withColumn("cluster_no", F.lit(1))
     points = customers.withColumn("point", point)
-
-    vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)
-    centres, clusters = _settle(points, [centre.tolist() for centre in model.clusterCenters()], k)
+    centres, clusters = _settle(points, _fit_centres(points, k, seed), k)
 
     by_spend = [row.cluster for row in sorted(clusters, key=lambda row: -row.mean_spend)]
     cluster_no = F.array_position(F.lit(by_spend), _nearest(centres)).cast("int")
@@ -59,6 +56,12 @@ def _standardised_point(customers: DataFrame) -> Column | None:
     return F.array(*scaled)
 
 
+def _fit_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, list[Row]]:
     """Make sure of what MLlib does not promise: no empty cluster, and a grouping at rest.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,28 +12,25 @@ from pyspark.sql.types import IntegralType
 from tallyhouse.errors import ConstraintError
 
 
-def count_repeated_keys(rows: DataFrame, key: Sequence[str]) -> int:
-    """How many keys have more than one row.
+def require_valid(
+    rows: DataFrame, table_name: str, key: Sequence[str], required: Sequence[str] = ()
+) -> int:
+    """Return the row count, or raise ``ConstraintError`` for a missing value or a repeated key.
 
-    The usual answer is none, so integer keys get a cheaper exact test first: every 64
-    neighbouring ids share a bit mask, which has fewer bits than rows only if an id repeats.
-    For the dense ids that databases hand out, that shuffles a 64th of the rows.
+    Valid rows are the usual case, so one cheap query proves that. Violations are counted only
+    if it does not.
     """
-    lead, *rest = key
-    if isinstance(rows.schema[lead].dataType, IntegralType):
-        distinct_ids = f"bit_count(bit_or(shiftleft(1L, int(`{lead}` & 63))))"
-        blocks = rows.groupBy(F.shiftright(lead, 6), *rest).agg(
-            F.expr(f"count(*) <=> {distinct_ids} AS all_distinct")
-        )
-        if blocks.where("NOT all_distinct").isEmpty():
-            return 0
-    return rows.groupBy(*key).count().where("count > 1").count()
-
-
-def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise ``ConstraintError`` if any key has more than one row."""
-    if repeated := count_repeated_keys(rows, key):
-        raise ConstraintError(table_name, f"unique {', '.join(key)}", repeated)
+    evidence = reduce(DataFrame.union, _rows_with_nulls(rows, required), _key_blocks(rows, key))
+    row_count, suspect = evidence.selectExpr("sum(rows)", "bool_or(suspect)").collect()[0]
+    if suspect:
+        if required:
+            nulls = rows.agg(*[F.count_if(F.isnull(name)) for name in required]).collect()[0]
+            for name, count in zip(required, nulls, strict=True):
+                if count:
+                    raise ConstraintError(table_name, f"required {name}", count)
+        if repeated := rows.groupBy(*key).count().where("count > 1").count():
+            raise ConstraintError(table_name, f"unique {', '.join(key)}", repeated)
+    return row_count or 0
 
 
 def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,3 +100,29 @@ def version_report(versions: DataFrame, key: str) -> DataFrame:
         "coalesce(sum(empty), 0) AS empty_versions",
         "count_if(multi_current OR overlap) = 0 AS passed",
     )
+
+
+def _key_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Groups of keys with their ``rows``, marked ``suspect`` if a key repeats in them.
+
+    Every 64 neighbouring integer ids share a bit mask, which has fewer bits than rows only if an
+    id repeats. For the dense ids that databases hand out, that shuffles a 64th of the rows.
+    """
+    lead, *rest = key
+    block, keys = F.col(lead), "1"
+    if isinstance(rows.schema[lead].dataType, IntegralType):
+        block, keys = F.shiftright(lead, 6), f"bit_count(bit_or(shiftleft(1L, int(`{lead}` & 63))))"
+    suspect = F.expr(f"NOT count(*) <=> {keys} AS suspect")
+    return rows.groupBy(block, *rest).agg(F.expr("count(*) AS rows"), suspect).select("rows", "suspect")
+
+
+def _rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """A suspect row for each row with a null, which Parquet's footers mostly rule out unread.
+
+    Spark pushes no filter on ``timestamp_ntz`` down, so those columns are tested apart.
+    """
+    types = dict(rows.dtypes)
+    unpushed = [name for name in columns if types[name] == "timestamp_ntz"]
+    pushed = [name for name in columns if name not in unpushed]
+    conditions = [" OR ".join(f"`{name}` IS NULL" for name in names) for names in (pushed, unpushed)]
+    return [rows.where(any_null).selectExpr("0L", "true") for any_null in conditions if any_null]

@@ -18,8 +18,8 @@ _FOUND = "_found"
 class Lookups:
     """A chain of lookups from one large table into others that have one row per key.
 
-    A looked-up table is broadcast when its checked size allows. Otherwise both sides are
-    shuffled, with the hot keys salted. Hot keys are sampled from ``origin``, the table the chain
+    A looked-up table is broadcast when its checked size allows. Otherwise the join is made fit
+    for a shuffle by salting its hot keys. These are sampled from ``origin``, the table the chain
     started from, so that finding them never runs an earlier join a second time.
     """
 
@@ -74,7 +74,7 @@ class Lookups:
     def _join(self, table: DataFrame, key: Sequence[str], how: str) -> Lookups:
         if fits_broadcast(table):
             joined = self.rows.join(F.broadcast(table), list(key), how)
-        elif hot := skew.hot_keys(self.origin, key):
+        elif not fits_broadcast(self.origin) and (hot := skew.hot_keys(self.origin, key)):
             rows, copies = skew.salt(self.rows, table, key, hot, self.row_id)
             joined = rows.join(copies, [*key, skew.SALT], how).drop(skew.SALT)
         else:

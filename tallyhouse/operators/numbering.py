@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.sizing import shuffle_partitions
 
 MAX_BUCKETS = 4096
 
+_BUCKETS_PER_PARTITION = 32
 _BUCKET = "_bucket"
 _CUTS = "_cuts"
 _POSITION = "_position"
@@ -71,7 +73,8 @@ def _hash_bucket(columns: Sequence[str]) -> Column:
 
 def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the ordering at a pseudo-random choice of rows and find each row's place by bisection."""
-    depth = (min(4 * shuffle_partitions(rows.sparkSession), MAX_BUCKETS) - 1).bit_length()
+    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
+    depth = (buckets - 1).bit_length()
     place = F.struct(*order)
     cuts = (
         rows.orderBy(F.xxhash64(*order), *order)
@@ -103,8 +106,7 @@ def _with_positions(bucketed: DataFrame, by: Sequence[str], order: Sequence[str]
         )
     )
     in_bucket = F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order))
-    return (
-        bucketed.withColumn(_POSITION, in_bucket)
-        .join(F.broadcast(offsets), [*by, _BUCKET], "left")
-        .withColumn(_POSITION, F.col(_ROWS_BEFORE) + F.col(_POSITION))
+    placed = join_groups(
+        bucketed.withColumn(_POSITION, in_bucket), F.broadcast(offsets), [*by, _BUCKET], "left"
     )
+    return placed.withColumn(_POSITION, F.col(_ROWS_BEFORE) + F.col(_POSITION))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,8 +23,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if their checked size allows, else leave them to a shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Mark a join side for broadcast if its checked size allows, else for a sort-merge join."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotLoadedError, SourceError
 from tallyhouse.functions.dates import utc_now, wall_time
-from tallyhouse.plans.checked import replace_checked
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
@@ -46,7 +45,7 @@ def load_bronze(source: Source, warehouse: Warehouse, load_time: datetime | None
     def copy(table: Table) -> tuple[str, int]:
         rows = extract(source, table, load_time) if table in oltp.EXTRACTS else source.read(table)
         stamped = stamp(rows, load_time, source.name)
-        return table.name, replace_checked(edition, table.plus(*STAMPS), stamped)
+        return table.name, edition.replace_checked(table.plus(*STAMPS), stamped)
 
     row_counts = dict(map_concurrently(warehouse.spark, copy, COPIED_TABLES))
     customers = oltp.CUSTOMER_EXTRACTS

@@ -11,11 +11,14 @@ from tallyhouse.errors import WarehouseError
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators import history
+from tallyhouse.operators.constraints import require_valid
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.numbering import unique_keys
+from tallyhouse.operators.sizing import broadcast_if_fits
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.store import Edition
 from tallyhouse.sources.table import ID, TEXT, TIME, Table, optional, required
 
 # A change to any other attribute alone is neither versioned nor stored.
@@ -61,31 +64,28 @@ def versioning(calendar: Calendar) -> history.Versioning:
     return history.Versioning("customer_id", TRACKED, calendar.history_start)
 
 
-def stage(customers: DataFrame, persons: DataFrame, territories: DataFrame) -> DataFrame:
+def stage(
+    customers: DataFrame, persons: DataFrame, territories: DataFrame, with_repeats: bool = False
+) -> DataFrame:
     """Give each customer row the person of the same extract and its territory's country code.
 
-    Customers and persons must have one row per id and extract.
+    Bronze has one row per id and extract. For rows as delivered, set ``with_repeats``.
     """
+    delivered = customers
+    if with_repeats:
+        customers = customers.dropDuplicates(list(oltp.CUSTOMER_EXTRACTS.key))
+        persons = persons.dropDuplicates(list(oltp.PERSON_EXTRACTS.key))
     person = persons.select(
         F.col("business_entity_id").alias("person_id"), "extract_ts", *_PERSON_COLUMNS
     )
     staged = (
-        Lookups.of(customers.drop("rowguid", "modified_date"), "customer_id")
-        .left(person, "person_id", "extract_ts")
+        Lookups.of(customers.drop("rowguid", "modified_date"), "customer_id", origin=delivered)
+        .left(broadcast_if_fits(person), "person_id", "extract_ts")
         .left(territories.select("territory_id", "country_region_code"), "territory_id")
     )
     return staged.rows.fillna(_WITHOUT_PERSON)
 
 
-def stage_extracts(source: Tables, customers: DataFrame, persons: DataFrame) -> DataFrame:
-    """Like ``stage``, for extract rows as delivered, where a row may come several times."""
-    return stage(
-        customers.dropDuplicates(list(oltp.CUSTOMER_EXTRACTS.key)),
-        persons.dropDuplicates(list(oltp.PERSON_EXTRACTS.key)),
-        source.read(oltp.TERRITORIES),
-    )
-
-
 def with_country_name(rows: DataFrame, source: Tables, row_id: str) -> DataFrame:
     """Add the name that belongs to ``country_region_code``."""
     countries = source.read(oltp.COUNTRIES).select("country_region_code", "country_name")
@@ -107,7 +107,7 @@ def versions(source: Tables, calendar: Calendar, before: datetime | None = None)
     if before is not None:
         earlier = F.col("extract_ts") < wall_time(before)
         customers, persons = customers.where(earlier), persons.where(earlier)
-    staged = stage_extracts(source, customers, persons)
+    staged = stage(customers, persons, source.read(oltp.TERRITORIES), with_repeats=True)
     return history.build_versions(staged, versioning(calendar), observed_at="extract_ts")
 
 
@@ -120,14 +120,15 @@ def backfilled_history(
     return _as_stored(keyed)
 
 
-def merged_history(
-    stored: DataFrame, staged: DataFrame, calendar: Calendar, load_time: datetime
-) -> DataFrame:
-    """The rows of the history table after one more extract.
+def merge_extract(
+    edition: Edition, staged: DataFrame, calendar: Calendar, load_time: datetime
+) -> int:
+    """Merge one completely staged extract into an edition's history, and return its versions.
 
     Stored versions keep their surrogate keys, and merging the same extract again changes
     nothing. An extract older than the history is refused, since it would rewrite the past.
     """
+    stored = edition.read_or_empty(HISTORY)
     highest_key, overtaken = stored.agg(
         F.max("silver_customer_sk"), F.max("silver_load_date") > wall_time(load_time)
     ).collect()[0]
@@ -138,7 +139,14 @@ def merged_history(
     kept = history.close_versions(known, staged, rules, load_time)
     added = history.open_versions(known, staged, rules, load_time)
     keyed = unique_keys(added, "silver_customer_sk", "customer_id", above=highest_key or 0)
-    return _as_stored(kept).unionByName(_as_stored(keyed))
+    return store_history(edition, _as_stored(kept).unionByName(_as_stored(keyed)))
+
+
+def store_history(edition: Edition, rows: DataFrame) -> int:
+    """Replace the history table and return its versions. No customer may have two active ones."""
+    version_count = edition.replace_checked(HISTORY, rows)
+    require_valid(edition.read(HISTORY).where("is_active"), HISTORY.name, ["customer_id"])
+    return version_count
 
 
 def with_merge_action(stored: DataFrame, load_time: datetime) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ConstraintError, NotLoadedError
 from tallyhouse.functions.dates import utc_now
-from tallyhouse.operators.constraints import require_unique
+from tallyhouse.operators.constraints import require_valid
 from tallyhouse.plans import bronze, customers, fact, silver
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.plans.checked import replace_checked
-from tallyhouse.plans.dimensions import DIM_DATE, SURROGATE_KEYS, build_dimension
+from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS, build_dimension
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently, run_concurrently
@@ -44,7 +43,7 @@ def load_gold(source: Source, warehouse: Warehouse) -> int:
     store = partial(_store_dimension, star, warehouse.calendar, conformed, raw, source)
     map_concurrently(warehouse.spark, store, DIMENSIONS)
     fact_rows, _ = run_concurrently(
-        warehouse.spark, partial(_store_fact, star, conformed), partial(_check_surrogates, star)
+        warehouse.spark, partial(_store_fact, star, conformed), partial(_check_dimension_keys, star)
     )
     violations = fact.broken_references(star).collect()[0].ri_violations
 
@@ -93,7 +92,7 @@ def build_star(source: Source, store: Store, calendar: Calendar = DEFAULT_CALEND
     """Publish the star that loading every extract would give, without keeping bronze or silver."""
     star = store.open()
     build_dimensions(source, star, calendar)
-    replace_checked(star, FACT_SALES, source_facts(source, star))
+    star.replace_checked(FACT_SALES, source_facts(source, star))
     return star.publish()
 
 
@@ -135,16 +134,18 @@ def _store_dimension(
 ) -> int:
     if table is DIM_DATE:
         return star.insert_missing(DIM_DATE, calendar.days(star.store.spark)).count()
-    return replace_checked(star, table, build_dimension(table, conformed, raw, source))
+    return star.replace_checked(table, build_dimension(table, conformed, raw, source))
 
 
 def _store_fact(star: Edition, conformed: Tables) -> int:
     if missing := [table.name for table in DIMENSIONS if not star.is_loaded(table)]:
         raise NotLoadedError(f"{FACT_SALES.name}: load {', '.join(missing)} first")
     rows = fact.facts_from_silver(conformed.read(silver.SALES_ORDER), star)
-    return replace_checked(star, FACT_SALES, rows)
+    return star.replace_checked(FACT_SALES, rows)
 
 
-def _check_surrogates(star: Edition) -> None:
+def _check_dimension_keys(star: Edition) -> None:
+    """Beyond their natural keys: unique surrogate keys, and one current row per product."""
     for table, key in SURROGATE_KEYS.items():
-        require_unique(star.read(table), [key], table.name)
+        require_valid(star.read(table), table.name, [key])
+    require_valid(star.read(DIM_PRODUCT).where("is_current"), DIM_PRODUCT.name, ["product_id"])

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import LOAD_TIME
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.money import MONEY_SUM
-from tallyhouse.operators.constraints import require_unique
+from tallyhouse.operators.constraints import require_valid
 from tallyhouse.plans import bronze, customers, dimensions, fact, gold, inventory, silver, web_orders
-from tallyhouse.plans.checked import replace_checked
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.refresh import Layer, first_load, refresh
 from tallyhouse.plans.warehouse import Warehouse
@@ -104,9 +103,7 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     silver.backfill_customers(source, warehouse, before=load_time)
 
     edition = warehouse.silver.open()
-    stored, staged = edition.read(silver.CUSTOMER), _staged_extract(source, load_time)
-    merged = customers.merged_history(stored, staged, warehouse.calendar, load_time)
-    replace_checked(edition, silver.CUSTOMER, merged)
+    customers.merge_extract(edition, _staged_extract(source, load_time), warehouse.calendar, load_time)
     history = edition.publish().read(silver.CUSTOMER)
     return customers.with_merge_action(history, load_time).select(
         "customer_id",
@@ -139,7 +136,7 @@ def gold_dim_territory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The territory dimension. Fails if an id repeats, the unknown member's included."""
     source, table = ParquetSource(spark, source_dir), dimensions.DIM_TERRITORY
     members = dimensions.dim_territory(source.read(oltp.TERRITORIES), source)
-    require_unique(members, table.key, table.name)
+    require_valid(members, table.name, table.key)
     return members
 
 
@@ -148,7 +145,7 @@ def gold_dim_sales_person(spark: SparkSession, source_dir: str) -> DataFrame:
     source, table = ParquetSource(spark, source_dir), dimensions.DIM_SALES_PERSON
     reps = silver.conformed(silver.SALES_PERSON, source, LOAD_TIME)
     members = dimensions.dim_sales_person(reps, source)
-    require_unique(members, table.key, table.name)
+    require_valid(members, table.name, table.key)
     return members
 
 
@@ -199,7 +196,7 @@ def _staged_extract(source: Source, taken_at: datetime) -> DataFrame:
 
     def checked(table):
         rows = bronze.extract(source, table, taken_at)
-        require_unique(rows, table.key, table.name)
+        require_valid(rows, table.name, table.key)
         return rows
 
     extracts = map_concurrently(source.spark, checked, oltp.EXTRACTS)

@@ -13,7 +13,6 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.allocation import allocate_pro_rata
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.plans import bronze, customers
-from tallyhouse.plans.checked import replace_checked
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
@@ -95,18 +94,15 @@ def load_silver(warehouse: Warehouse) -> int:
     load_time = bronze.load_time_of(raw)
     edition = warehouse.silver.open()
 
-    def advanced_history() -> DataFrame:
+    def write(table: Table) -> int:
+        if table is not CUSTOMER:
+            return edition.replace_checked(table, conformed(table, raw, load_time))
         staged = customers.stage(*map(raw.read, (*oltp.EXTRACTS, oltp.TERRITORIES)))
-        stored = edition.read_or_empty(CUSTOMER)
-        return customers.merged_history(
-            stored, customers.complete(staged, raw), warehouse.calendar, load_time
+        return customers.merge_extract(
+            edition, customers.complete(staged, raw), warehouse.calendar, load_time
         )
 
-    def write(table: Table) -> tuple[Table, int]:
-        rows = advanced_history() if table is CUSTOMER else conformed(table, raw, load_time)
-        return table, replace_checked(edition, table, rows)
-
-    lines = dict(map_concurrently(warehouse.spark, write, TABLES))[SALES_ORDER]
+    lines, *_ = map_concurrently(warehouse.spark, write, TABLES)
     edition.publish(bronze_edition=raw.number)
 
     copied = raw.notes["row_counts"]
@@ -126,7 +122,7 @@ def backfill_customers(source: Tables, warehouse: Warehouse, before: datetime |
     if edition.is_loaded(CUSTOMER):
         raise WarehouseError(f"{CUSTOMER.name}: a backfill would discard the stored history")
     rows = customers.backfilled_history(source, warehouse.calendar, before)
-    versions = replace_checked(edition, CUSTOMER, rows)
+    versions = customers.store_history(edition, rows)
     edition.publish()
     return versions
 

@@ -53,11 +53,17 @@ class Source(ABC):
 
 
 class ParquetSource(Source):
-    """A folder that holds ``<table>.parquet``, a file or a folder of files, for each table."""
+    """A folder that holds ``<table>.parquet``, a file or a folder of files, for each table.
 
-    def __init__(self, spark: SparkSession, folder: str, name: str = "oltp"):
+    Read as a stream, a table yields at most ``files_per_batch`` files in one micro-batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str = "oltp", files_per_batch: int = 1000
+    ):
         super().__init__(spark, name)
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def open(self, table: Table) -> DataFrame:
         return self.spark.read.parquet(self._path(table))
@@ -65,12 +71,12 @@ class ParquetSource(Source):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self._path(table))
 
-    def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table as a stream that picks up its files as they appear."""
         # A file stream takes a folder or a pattern; the braces let it follow a single file too.
         return (
             self.spark.readStream.schema(table.ddl)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", self.files_per_batch)
             .parquet(f"{self.folder}/{{{table.name}.parquet}}")
         )
 
@@ -93,7 +99,8 @@ class JdbcSource(Source):
     """A live relational database, read over up to ``connections`` connections per table.
 
     Each connection reads one range of the table's key. Column lists and filters are pushed to
-    the database. ``options`` go to Spark's JDBC reader; credentials belong there.
+    the database. ``options`` go to Spark's JDBC reader; credentials belong there. Run the
+    JVMs in UTC, since most of Spark's JDBC dialects read timestamps in the JVM's own zone.
     """
 
     def __init__(

@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NotLoadedError, StaleEditionError
+from tallyhouse.operators.constraints import require_valid
 from tallyhouse.operators.joins import spanned_by
 from tallyhouse.operators.reshape import latest_per_key
 from tallyhouse.sources.folder import Folder, scratch_folder
@@ -40,7 +41,7 @@ class _Files:
     writes: int = 0
     folders: Sequence[str] = ()
     updates: Sequence[str] = ()
-    update_bytes: int = 0
+    bytes_until_compaction: int = 0
 
 
 class Store:
@@ -124,11 +125,9 @@ class Edition:
         rows = self._scan(name, files.ddl, files.folders).drop(_WRITE)
         if not files.updates:
             return rows
-        updates = self._scan(name, files.ddl, files.updates)
-        if len(files.updates) > 1:
-            updates = latest_per_key(updates, files.key, _WRITE)
+        updates = self._updates(name)
         kept = rows.join(updates, list(files.key), "left_anti").select(*rows.columns)
-        return kept.unionByName(updates.drop(_WRITE))
+        return kept.unionByName(updates)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's rows, or none if the store has never held it."""
@@ -138,13 +137,18 @@ class Edition:
 
     def clear(self, table: Table) -> None:
         """Empty the table."""
-        self._set(table, folders=[], updates=[], update_bytes=0)
+        self._set(table, folders=[], updates=[])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        self._set(table, folders=self._write(table, rows), updates=[], update_bytes=0)
+        self._set(table, folders=self._write(table, rows), updates=[])
         return self.read(table)
 
+    def replace_checked(self, table: Table, rows: DataFrame) -> int:
+        """Like ``replace``, but check the stored key and required columns, and return the rows."""
+        stored = self.replace(table, rows)
+        return require_valid(stored, table.name, table.key, table.required_columns)
+
     def replace_partitions(self, table: Table, rows: DataFrame, values: Sequence[object]) -> None:
         """Make ``rows`` the content of the partitions with ``values``; other files stay as they are."""
         if self._files(table).updates:
@@ -180,15 +184,14 @@ class Edition:
         unpartitioned = replace(table, partition_by=None)
         written = self._write(unpartitioned, rows)
         files = self._files(table)
+        room = files.bytes_until_compaction if files.updates else self._size(table, files.folders)
+        room -= self._size(table, written)
         updates = [*files.updates, *written]
-        update_bytes = files.update_bytes + self._size(table, written)
-        self._set(table, updates=updates, update_bytes=update_bytes)
-        if len(updates) > MAX_UPDATE_FOLDERS:
-            if update_bytes >= self._size(table, files.folders):
-                self.compact(table)
-            else:
-                latest = latest_per_key(self._scan(table.name, table.ddl, updates), table.key, _WRITE)
-                self._set(table, updates=self._write(unpartitioned, latest))
+        self._set(table, updates=updates, bytes_until_compaction=room)
+        if room < 0:
+            self.compact(table)
+        elif len(updates) > MAX_UPDATE_FOLDERS:
+            self._set(table, updates=self._write(unpartitioned, self._updates(table.name)))
         return self._scan(table.name, table.ddl, written).drop(_WRITE)
 
     def compact(self, table: Table) -> None:
@@ -210,6 +213,13 @@ class Edition:
     def _files(self, table: Table) -> _Files:
         return self.tables.get(table.name, _Files(table.ddl))
 
+    def _updates(self, name: str) -> DataFrame:
+        files = self.tables[name]
+        updates = self._scan(name, files.ddl, files.updates)
+        if len(files.updates) > 1:
+            updates = latest_per_key(updates, files.key, _WRITE)
+        return updates.drop(_WRITE)
+
     def _set(self, table: Table, **changes: object) -> None:
         files = self._files(table)
         self.tables[table.name] = replace(

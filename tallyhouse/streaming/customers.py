@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,20 +13,22 @@ from tallyhouse.operators.history import build_versions
 from tallyhouse.plans import customers
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Edition, Store
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, required
 from tallyhouse.streaming.runner import start_job
 
-# Every staged row. A late change can turn a later, unchanged row into a change back.
+# Every staged row: a late change can turn a later, unchanged row into a change back. Parquet can
+# skip row groups by extract_day, which it cannot by a timestamp without zone.
 OBSERVATIONS = Table(
     "customer_observations",
     key=oltp.CUSTOMER_EXTRACTS.key,
     fields=(
         *oltp.CUSTOMER_EXTRACTS.pick("customer_id", "extract_ts"),
         *customers.HISTORY.pick(*customers.TRACKED),
+        required("extract_day", "date"),
     ),
-    sort_by=("extract_ts",),
+    sort_by=("extract_day",),
 )
 
 VERSIONS = Table(
@@ -38,33 +42,41 @@ VERSIONS = Table(
 
 
 def start_customer_history(
-    extract_rows: DataFrame,
+    source: ParquetSource,
     store: Store,
-    source: Tables,
     every: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> StreamingQuery:
     """Restate the versions of every customer that a batch mentions."""
+    rules = customers.versioning(calendar)
 
     def advance(edition: Edition, batch: DataFrame) -> None:
         earliest, latest = batch.agg(F.min("extract_ts"), F.max("extract_ts")).collect()[0]
         if earliest is None:
             return
-        taken = F.col("extract_ts")
-        persons = source.read(oltp.PERSON_EXTRACTS)
-        staged = customers.stage_extracts(
-            source, batch, persons.where(taken.between(wall_time(earliest), wall_time(latest)))
-        )
-        # The stored versions stand for all that came before the batch, so only observations
-        # after its earliest row are read again. When rows come in order, there are none.
-        openings = edition.read_or_empty(VERSIONS).withColumnRenamed("opened_at", "extract_ts")
-        overtaken = edition.read_or_empty(OBSERVATIONS).where(taken > wall_time(earliest))
-        known = OBSERVATIONS.conform(openings).unionByName(overtaken)
-
-        arrived = edition.append(OBSERVATIONS, staged)
+        in_batch = F.col("extract_ts").between(wall_time(earliest), wall_time(latest))
+        persons = source.read(oltp.PERSON_EXTRACTS).where(in_batch)
+        staged = customers.stage(batch, persons, source.read(oltp.TERRITORIES), with_repeats=True)
+
+        known = _known_observations(edition, earliest)
+        arrived = edition.append(OBSERVATIONS, _as_observations(staged))
         timeline = known.join(arrived, "customer_id", "left_semi").unionByName(arrived)
-        once_each = timeline.dropDuplicates(list(OBSERVATIONS.key))
+        once_each = timeline.repartition("customer_id").dropDuplicates(list(OBSERVATIONS.key))
         edition.upsert(VERSIONS, build_versions(once_each, rules, observed_at="extract_ts"))
 
-    rules = customers.versioning(calendar)
-    return start_job(extract_rows, store, advance, every)
+    return start_job(source.stream(oltp.CUSTOMER_EXTRACTS), store, advance, every)
+
+
+def _known_observations(edition: Edition, since: datetime) -> DataFrame:
+    """What is needed of the past to place rows that were extracted at ``since`` or later.
+
+    The stored versions stand for all that came before, so only later observations are read
+    again. When rows come in order, there are none.
+    """
+    openings = edition.read_or_empty(VERSIONS).withColumnRenamed("opened_at", "extract_ts")
+    later = (F.col("extract_day") >= since.date()) & (F.col("extract_ts") > wall_time(since))
+    return _as_observations(openings).unionByName(edition.read_or_empty(OBSERVATIONS).where(later))
+
+
+def _as_observations(rows: DataFrame) -> DataFrame:
+    return OBSERVATIONS.conform(rows.withColumn("extract_day", F.col("extract_ts").cast("date")))

@@ -10,7 +10,7 @@ from tallyhouse.plans import gold
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.fact import FACT_SALES, facts_from_orders
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Source
+from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Edition, Store
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import start_job
@@ -29,9 +29,8 @@ ARRIVED_LINES = Table(
 
 
 def start_fact_sales(
-    lines: DataFrame,
+    source: ParquetSource,
     store: Store,
-    source: Source,
     every: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> StreamingQuery:
@@ -58,4 +57,4 @@ def start_fact_sales(
             headers = headers.where(nearby).join(touched, "sales_order_id", "left_semi")
         edition.upsert(FACT_SALES, facts_from_orders(whole_orders, headers, edition))
 
-    return start_job(lines, store, restate_orders, every)
+    return start_job(source.stream(oltp.ORDER_LINES), store, restate_orders, every)

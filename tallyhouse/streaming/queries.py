@@ -7,13 +7,10 @@ To keep a job running, or to resume it later, start it on a store of your own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.cube import StoredStar, evaluate
 from tallyhouse.cube import measures as m
-from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.web_orders import current_orders
-from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import customers, fact, web_orders
@@ -22,47 +19,35 @@ from tallyhouse.streaming import customers, fact, web_orders
 def stream_web_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the change feed exactly once, and say for each change where it went and why."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "web-ingest")
-    changes = source.stream(oltp.WEB_ORDER_CHANGES)
-    web_orders.start_ingest(changes, store, source.name).awaitTermination()
-    landed = store.open()
-    no_reason = F.lit(None).cast("string").alias("reject_reason")
-    destinations = {
-        "bronze": landed.read_or_empty(web_orders.ACCEPTED_CHANGES).select("*", no_reason),
-        "quarantine": landed.read_or_empty(web_orders.QUARANTINE),
-    }
-    return stack("destination", destinations).select(
-        "change_seq", "sales_order_id", "change_op", "commit_ts", "destination", "reject_reason"
-    )
+    web_orders.start_ingest(source, store).awaitTermination()
+    return web_orders.landed_changes(store.open())
 
 
 def stream_web_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of web orders after all inserts, updates and deletes of the change feed."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "web-orders")
-    changes = source.stream(oltp.WEB_ORDER_CHANGES)
-    web_orders.start_upsert(changes, store, source).awaitTermination()
+    web_orders.start_upsert(source, store).awaitTermination()
     return current_orders(store.open())
 
 
 def stream_web_orders_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hourly intake of web orders by region group, in event time."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "web-intake")
-    changes = source.stream(oltp.WEB_ORDER_CHANGES)
-    web_orders.start_hourly_intake(changes, store, source).awaitTermination()
+    web_orders.start_hourly_intake(source, store).awaitTermination()
     return store.open().read_or_empty(web_orders.HOURLY_INTAKE)
 
 
 def stream_web_revenue_net(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily web revenue by territory, net of corrections and deletes."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "web-revenue")
-    changes = source.stream(oltp.WEB_ORDER_CHANGES)
-    web_orders.start_net_revenue(changes, store, source).awaitTermination()
+    web_orders.start_net_revenue(source, store).awaitTermination()
     return store.open().read_or_empty(web_orders.NET_REVENUE)
 
 
 def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from a stream of order lines, and total it by day and territory."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "live-fact")
-    fact.start_fact_sales(source.stream(oltp.ORDER_LINES), store, source).awaitTermination()
+    fact.start_fact_sales(source, store).awaitTermination()
     measures = [m.LINE_COUNT, m.ORDER_COUNT, m.REVENUE, m.GROSS_MARGIN, m.TAX, m.FREIGHT]
     days = evaluate(StoredStar(store.open()), measures, ["date_key", "territory_id"])
     return days.withColumnRenamed("date_key", "order_date_key")
@@ -71,6 +56,5 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type 2 customer history, built from a stream of extract rows."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "live-customers")
-    extract_rows = source.stream(oltp.CUSTOMER_EXTRACTS)
-    customers.start_customer_history(extract_rows, store, source).awaitTermination()
+    customers.start_customer_history(source, store).awaitTermination()
     return store.open().read_or_empty(customers.VERSIONS).drop("opened_at")

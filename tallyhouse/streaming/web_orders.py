@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import hour_start, utc_now
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.joins import Lookups
-from tallyhouse.operators.reshape import sum_by
+from tallyhouse.operators.reshape import stack, sum_by
 from tallyhouse.plans import bronze, web_orders
 from tallyhouse.plans.dimensions import UNKNOWN_TERRITORY
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.readers import ParquetSource, Tables
 from tallyhouse.sources.store import Edition, Store
 from tallyhouse.sources.table import ID, TEXT, TIME, Table, required
 from tallyhouse.streaming.runner import start_job
@@ -58,13 +58,11 @@ NET_REVENUE = Table(
 )
 
 
-def start_ingest(
-    changes: DataFrame, store: Store, source_name: str, every: str | None = None
-) -> StreamingQuery:
+def start_ingest(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
     """Land each change once: in bronze if it fits the order header, else in the quarantine."""
 
     def land(edition: Edition, batch: DataFrame) -> None:
-        stamped = bronze.stamp(batch, utc_now(), source_name)
+        stamped = bronze.stamp(batch, utc_now(), source.name)
         screened = stamped.withColumn("reject_reason", web_orders.reject_reason())
         accepted = F.isnull("reject_reason")
         run_concurrently(
@@ -73,23 +71,31 @@ def start_ingest(
             lambda: edition.insert_missing(QUARANTINE, screened.where(~accepted)),
         )
 
-    return start_job(changes, store, land, every)
+    return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, land, every)
 
 
-def start_upsert(
-    changes: DataFrame, store: Store, source: Tables, every: str | None = None
-) -> StreamingQuery:
+def landed_changes(edition: Edition) -> DataFrame:
+    """Every change that the ingest has landed, with where it went and why."""
+    no_reason = F.lit(None).cast("string").alias("reject_reason")
+    destinations = {
+        "bronze": edition.read_or_empty(ACCEPTED_CHANGES).select("*", no_reason),
+        "quarantine": edition.read_or_empty(QUARANTINE),
+    }
+    return stack("destination", destinations).select(
+        "change_seq", "sales_order_id", "change_op", "commit_ts", "destination", "reject_reason"
+    )
+
+
+def start_upsert(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a table of web orders current. The first start copies the source's online orders."""
     edition = store.open()
     if not edition.is_loaded(web_orders.ORDERS):
         web_orders.seed_orders(edition, source.read(oltp.ORDER_HEADERS).where("online_order_flag"))
         edition.publish()
-    return start_job(changes, store, web_orders.merge_changes, every)
+    return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, web_orders.merge_changes, every)
 
 
-def start_hourly_intake(
-    changes: DataFrame, store: Store, source: Tables, every: str | None = None
-) -> StreamingQuery:
+def start_hourly_intake(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
     """Count new web orders by the hour they were placed in and by region group.
 
     An insert that arrives over an hour late is counted in its own hour, and as late. Updates
@@ -108,12 +114,10 @@ def start_hourly_intake(
         )
         edition.replace(HOURLY_INTAKE, _plus_stored(edition, HOURLY_INTAKE, increments))
 
-    return start_job(changes, store, count, every)
+    return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, count, every)
 
 
-def start_net_revenue(
-    changes: DataFrame, store: Store, source: Tables, every: str | None = None
-) -> StreamingQuery:
+def start_net_revenue(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep daily web revenue by territory, counting each order in its latest state only.
 
     A batch takes back the stored state of the orders it alters and adds their new one. The
@@ -136,7 +140,7 @@ def start_net_revenue(
         totals = _plus_stored(edition, NET_REVENUE, increments)
         edition.replace(NET_REVENUE, totals.where("order_count > 0"))
 
-    return start_job(changes, store, correct, every)
+    return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, correct, every)
 
 
 def _with_territory(changes: DataFrame, source: Tables, *attributes: str) -> DataFrame:
