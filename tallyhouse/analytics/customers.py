@@ -41,6 +41,19 @@ def customer_retention(star: Star) -> DataFrame:
     )
 
 
+def acquisition_cohorts(star: Star) -> DataFrame:
+    """Follow the customers won in each year: how many buy in each later year, and for how much."""
+    first_year = F.min("calendar_year").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_year"))
+    return (
+        evaluate(star, by=["customer_id", "calendar_year"])
+        .withColumn("cohort_year", first_year)
+        .groupBy("cohort_year", "calendar_year")
+        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+        .withColumn("active_share", F.col("customers") / cohort_size)
+    )
+
+
 def customers_over_threshold(star: Star, threshold: int = 10_000) -> DataFrame:
     """One row that counts the customer names whose revenue is strictly above ``threshold``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -34,14 +35,14 @@ def top_products_in_quarter(star: Star, year: int, quarter: int, n: int = 5) ->
     return top_n(cells, "revenue", n, ties=["product_name"])
 
 
-def top_product_flag(star: Star, n: int = 10) -> DataFrame:
-    """Each product's revenue rank within its year, flagged if it is among the first ``n``.
+def top_product_flag(star: Star, within: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """Each product's revenue rank within a group, flagged if it is among the first ``n``.
 
     Ties share a rank, so more than ``n`` may be flagged. A filter on the product's name hides
     rows without changing ranks.
     """
-    cells = evaluate(star.without("product_name"), by=["calendar_year", "product_name"])
-    rank = F.rank().over(Window.partitionBy("calendar_year").orderBy(F.desc("revenue")))
+    cells = evaluate(star.without("product_name"), by=[*within, "product_name"])
+    rank = F.rank().over(Window.partitionBy(*within).orderBy(F.desc("revenue")))
     flag = F.when(F.col("revenue_rank") <= n, f"Top {n}").otherwise("Other")
     flagged = cells.withColumn("revenue_rank", rank).withColumn("top_flag", flag)
     return star.apply_filters(flagged, ["product_name"])

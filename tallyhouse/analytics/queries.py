@@ -45,6 +45,16 @@ def recent_monthly_trend(spark: SparkSession, source_dir: str, as_of: date = AS_
     return sales.recent_monthly_trend(LiveStar.over(spark, source_dir), as_of)
 
 
+def rolling_monthly_trend(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Revenue and its growth on the prior year over 24 rolling months."""
+    return sales.rolling_monthly_trend(LiveStar.over(spark, source_dir), as_of)
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each year's revenue and orders fall on the days of the week."""
+    return sales.sales_by_weekday(LiveStar.over(spark, source_dir))
+
+
 def year_vs_prior(spark: SparkSession, source_dir: str, year: int = 2014) -> DataFrame:
     """One year's revenue beside that of the year before."""
     return sales.year_vs_prior(LiveStar.over(spark, source_dir), year)
@@ -84,7 +94,7 @@ def top_product_flag(
     star = LiveStar.over(spark, source_dir)
     if product_names is not None:
         star = star.slice(product_name=product_names)
-    return products.top_product_flag(star)
+    return products.top_product_flag(star, within=["calendar_year"])
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,6 +122,11 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_retention(LiveStar.over(spark, source_dir))
 
 
+def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers won in each year, followed through the later years."""
+    return customers.acquisition_cohorts(LiveStar.over(spark, source_dir))
+
+
 def customers_over_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customer names have brought in more than 10,000."""
     return customers.customers_over_threshold(LiveStar.over(spark, source_dir))
@@ -156,4 +171,11 @@ def gold_views_publish(spark: SparkSession, source_dir: str, as_of: date = AS_OF
     """Build the star, publish it and its views for SQL, and total each view through its name."""
     star = build_star(ParquetSource(spark, source_dir), Store.temporary(spark, "star"))
     views.publish_views(star, as_of)
-    return views.view_inventory(spark)
+    return views.view_inventory(spark.table)
+
+
+def gold_views_materialize(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Store a copy of each of the five views, and total each stored copy."""
+    store = Store.temporary(spark, "views")
+    copies = views.materialize_views(LiveStar.over(spark, source_dir), store, as_of)
+    return views.view_inventory(copies.read)

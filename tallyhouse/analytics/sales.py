@@ -55,6 +55,25 @@ def recent_monthly_trend(star: Star, as_of: date) -> DataFrame:
     return months.select("month_label", "revenue", "gross_margin").orderBy("month_label")
 
 
+def rolling_monthly_trend(star: Star, as_of: date, months: int = 24) -> DataFrame:
+    """The last ``months`` months through ``as_of``, empty ones too, against the year before.
+
+    A month that is still running is compared with the same days of the prior year.
+    """
+    year, month = divmod(as_of.year * 12 + as_of.month - months, 12)
+    window = star.slice(full_date=Between(date(year, month + 1, 1), as_of))
+    measures = [m.REVENUE, m.PYTD_REVENUE.named("prior_revenue"), m.REVENUE_GROWTH_PCT]
+    trend = _with_month_label(evaluate(window, measures, MONTH))
+    return trend.select("month_label", *(each.name for each in measures)).orderBy("month_label")
+
+
+def sales_by_weekday(star: Star) -> DataFrame:
+    """Each year's revenue and orders by day of the week, and that weekday's share of the year."""
+    by = ["calendar_year", "day_of_week", "day_name", "is_weekend"]
+    cells = evaluate(star, [m.REVENUE, m.ORDER_COUNT], by)
+    return cells.withColumn("share_of_year", share_of_parent("revenue", ["calendar_year"]))
+
+
 def year_vs_prior(star: Star, year: int) -> DataFrame:
     """One row with a year's revenue and that of the year before; null for a year without facts."""
     years = evaluate(star.slice(full_date=Between.years(year - 1, year)), by=["calendar_year"])

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import products, reps, rfm, sales
 from tallyhouse.cube import Star, StoredStar
 from tallyhouse.functions.money import MONEY_SUM
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import gold
-from tallyhouse.sources.store import Edition
+from tallyhouse.session import map_concurrently
+from tallyhouse.sources.store import Edition, Store
+from tallyhouse.sources.table import Table
 
 # Each view with the column that holds its revenue.
 REVENUE_COLUMNS = {
@@ -43,13 +47,23 @@ def publish_views(star: Edition, as_of: date) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def view_inventory(spark: SparkSession) -> DataFrame:
-    """The rows and the revenue of each published view, read through its name."""
-    return spark.sql(
-        " UNION ALL ".join(
-            f"""SELECT '{view}' AS view_name, count(*) AS row_count,
-                       CAST(sum({revenue}) AS {MONEY_SUM}) AS revenue
-                FROM {view}"""
-            for view, revenue in REVENUE_COLUMNS.items()
+def materialize_views(star: Star, store: Store, as_of: date) -> Edition:
+    """Store the views' rows together, for a fact too large to scan for every reader."""
+    edition, views = store.open(), analytical_views(star, as_of)
+
+    def copy(name: str) -> None:
+        edition.replace(Table.like(name, views[name]), views[name])
+
+    map_concurrently(store.spark, copy, views)
+    return edition.publish()
+
+
+def view_inventory(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows and the revenue of each view, read by name from the session or from a store."""
+    totals = {
+        view: read(view).selectExpr(
+            "count(*) AS row_count", f"CAST(sum({revenue}) AS {MONEY_SUM}) AS revenue"
         )
-    )
+        for view, revenue in REVENUE_COLUMNS.items()
+    }
+    return stack("view_name", totals)

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics.views import publish_views
+from tallyhouse.analytics.views import materialize_views, publish_views
 from tallyhouse.cube import Between, StoredStar, evaluate, summaries
 from tallyhouse.cube.measures import STANDARD_MEASURES
 from tallyhouse.errors import WarehouseError
@@ -98,7 +98,7 @@ def _parser() -> ArgumentParser:
     command("first-load", _first_load, *_LOAD)
     command("refresh", _refresh, *_LOAD, "--load-time", "--layers")
     command("gold-step", _gold_step, "step", *_LOAD)
-    command("summaries", _summaries, "--warehouse")
+    command("summaries", _summaries, "--warehouse", "--as-of")
     command("reports", _reports, "--warehouse", "--as-of", "--dates", "--categories", "--region-groups")
     command("stream", _stream, "job", "--source", "--store", "--every")
     command("ask", _ask, "--warehouse", "--measures", "--by", "--dates", "--where", *_RESULT)
@@ -127,9 +127,10 @@ def _gold_step(spark: SparkSession, options: Namespace) -> str:
 
 
 def _summaries(spark: SparkSession, options: Namespace) -> str:
-    """Store the cube's totals and sketches by year and category."""
+    """Store copies of the views, and totals and sketches by year and category."""
     warehouse = Warehouse.at(spark, options.warehouse)
     star = StoredStar(warehouse.gold.open())
+    materialize_views(star, warehouse.summaries, _as_of(options))
     summaries.store_totals(star, warehouse.summaries)
     return f"edition {summaries.store_sketches(star, warehouse.summaries).number} published"
 

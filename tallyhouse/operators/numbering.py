@@ -20,6 +20,7 @@ MAX_BUCKETS = 4096
 _BUCKETS_PER_PARTITION = 32
 _BUCKET = "_bucket"
 _CUTS = "_cuts"
+_PLACE = "_place"
 _POSITION = "_position"
 _ROWS_BEFORE = "_rows_before"
 _ROWS_IN_ALL = "_rows_in_all"
@@ -81,13 +82,11 @@ def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .limit(2**depth - 1)
         .agg(F.sort_array(F.collect_list(place)))
     )
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(_CUTS, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in reversed(range(depth))])
-    bucket = F.aggregate(steps, F.lit(0), advance)
-    return rows.withColumn(_CUTS, cuts.scalar()).select(*rows.columns, bucket.alias(_BUCKET))
+    searching = rows.withColumns({_CUTS: cuts.scalar(), _PLACE: place, _BUCKET: F.lit(0)})
+    for step in (2**power for power in reversed(range(depth))):
+        passes_cut = f"get({_CUTS}, {_BUCKET} + {step - 1}) <= {_PLACE}"
+        searching = searching.withColumn(_BUCKET, F.expr(f"{_BUCKET} + if({passes_cut}, {step}, 0)"))
+    return searching.drop(_CUTS, _PLACE)
 
 
 def _with_positions(bucketed: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

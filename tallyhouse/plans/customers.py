@@ -98,7 +98,9 @@ def complete(staged: DataFrame, source: Tables) -> DataFrame:
     return named.withColumn("attribute_hash", fingerprint(["customer_id", *TRACKED]))
 
 
-def versions(source: Tables, calendar: Calendar, before: datetime | None = None) -> DataFrame:
+def versions(
+    source: Tables, calendar: Calendar = DEFAULT_CALENDAR, before: datetime | None = None
+) -> DataFrame:
     """The versions that loading the extracts one by one would leave, computed in one pass.
 
     With ``before``, only earlier extracts count.

@@ -1,13 +1,15 @@
-"""Checks that the versioned dimensions cannot multiply facts."""
+"""Checks of the versioned dimensions: that they cannot multiply facts, and why they grow."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import version_report
 from tallyhouse.operators.reshape import stack
+from tallyhouse.plans.customers import TRACKED
 from tallyhouse.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.sources.readers import Tables
 
@@ -26,3 +28,21 @@ def check_star_versions(star: Tables) -> DataFrame:
             "product": (star.read(DIM_PRODUCT), "product_id"),
         }
     )
+
+
+def version_causes(history: DataFrame) -> DataFrame:
+    """Per load and tracked attribute, how many customer versions a change to it opened.
+
+    A jump in one attribute is the usual sign of a source fault that is flooding the history.
+    """
+    timeline = Window.partitionBy("customer_id").orderBy("version_no")
+    changed = [
+        F.when(~F.col(name).eqNullSafe(F.lag(name).over(timeline)), name) for name in TRACKED
+    ]
+    return (
+        history.withColumn("changed", F.array_compact(F.array(*changed)))
+        .where("version_no > 1")
+        .select(F.col("opened_at").alias("load_time"), F.explode("changed").alias("attribute_name"))
+        .groupBy("load_time", "attribute_name")
+        .agg(F.count("*").alias("versions_opened"))
+    )

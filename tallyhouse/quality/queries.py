@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans import customers
 from tallyhouse.plans.refresh import first_load
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality import reconciliation, source_checks
+from tallyhouse.quality import dimension_checks, reconciliation, source_checks
 from tallyhouse.sources.readers import ParquetSource
 
 
@@ -25,6 +26,16 @@ def check_line_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_checks.check_line_references(ParquetSource(spark, source_dir))
 
 
+def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders whose header amounts disagree with their lines or with each other."""
+    return source_checks.check_order_totals(ParquetSource(spark, source_dir))
+
+
+def customer_version_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tracked attributes opened how many customer versions in each load."""
+    return dimension_checks.version_causes(customers.versions(ParquetSource(spark, source_dir)))
+
+
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a temporary warehouse, and follow lines and revenue from the source to gold."""
     source, warehouse = ParquetSource(spark, source_dir), Warehouse.temporary(spark)

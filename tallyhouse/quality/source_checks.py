@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.constraints import column_report, key_report
 from tallyhouse.operators.joins import Lookups
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, sum_by
 from tallyhouse.operators.sizing import broadcast_if_fits
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.web_orders import ORDER_VALUES
@@ -100,6 +101,25 @@ def check_line_references(source: Tables, calendar: Calendar = DEFAULT_CALENDAR)
     )
 
 
+def check_order_totals(source: Tables) -> DataFrame:
+    """The orders whose subtotal is not the sum of their lines, or whose total does not add up.
+
+    The warehouse takes revenue from the lines, so here it differs from what was invoiced.
+    """
+    lines = sum_by(source.read(oltp.ORDER_LINES), ["sales_order_id"], ["line_total"])
+    return (
+        source.read(oltp.ORDER_HEADERS)
+        .join(broadcast_if_fits(lines), "sales_order_id", "left")
+        .selectExpr(
+            "sales_order_id",
+            "line_total IS NOT NULL AS has_lines",
+            f"CAST(sub_total - coalesce(line_total, 0) AS {MONEY_SUM}) AS sub_total_gap",
+            f"CAST(total_due - sub_total - tax_amt - freight AS {MONEY_SUM}) AS total_due_gap",
+        )
+        .where("sub_total_gap <> 0 OR total_due_gap <> 0")
+    )
+
+
 def headers_with_flags(source: Tables, calendar: Calendar) -> Lookups:
     """Order headers with ``has_date`` and ``has_customer``, the latter for any extract."""
     in_calendar = calendar.holds(F.col("order_date").cast("date"))

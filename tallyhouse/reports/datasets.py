@@ -37,8 +37,8 @@ def ytd_trend(star: Star) -> DataFrame:
 
 
 def revenue_breakdown(star: Star, *attributes: str) -> DataFrame:
-    """Revenue by some attributes, for a bar, ring, map or tree map."""
-    return evaluate(star, [m.REVENUE], attributes)
+    """Revenue by some attributes, largest first, for a bar, ring, map or tree map."""
+    return evaluate(star, [m.REVENUE], attributes).orderBy(F.desc("revenue"))
 
 
 def sales_matrix(star: Star) -> DataFrame:

@@ -86,3 +86,10 @@ def test_views_read_the_gold_files_and_follow_a_new_publication(
     joined = "SELECT day_name, line_total FROM fact_sales JOIN dim_date ON date_key = order_date_key"
     assert rows_of(spark.sql(joined)) == [("Tuesday", 10)]
     assert rows_of(spark.sql("SELECT revenue FROM sales_by_region")) == [(10,)]
+
+
+def test_the_rolling_trend_compares_a_running_month_with_the_same_days(shop, star_of):
+    for day, revenue in [("2013-02-10", 10), ("2013-02-11", 500), ("2014-02-10", 15), ("2014-02-11", 500)]:
+        shop.order(day, revenue)
+    trend = sales.rolling_monthly_trend(star_of(shop), date(2014, 2, 10), months=3)
+    assert rows_of(trend) == [("2013-12", None, None, None), ("2014-01", None, None, None), ("2014-02", 15, 10, 0.5)]
