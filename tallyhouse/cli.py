@@ -106,6 +106,7 @@ def _parser() -> ArgumentParser:
     command("log", _log, "--warehouse", *_RESULT)
     command("reconcile", _reconcile, "--source", "--warehouse", *_RESULT)
     command("check-versions", _check_versions, "--warehouse", *_RESULT)
+    command("list", _list)
     command("query", _query, "name", "--source", *_RESULT)
     return parser
 
@@ -188,6 +189,12 @@ def _check_versions(spark: SparkSession, options: Namespace) -> DataFrame:
     return check_star_versions(Warehouse.at(spark, options.warehouse).gold.open())
 
 
+def _list(spark: SparkSession, options: Namespace) -> str:
+    """List the ready-made queries."""
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in ready_made_queries().items()}
+    return "\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items())
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query straight over a folder of Parquet tables."""
     return ready_made_queries()[options.name](spark, options.source)

@@ -6,6 +6,7 @@ from tallyhouse.cube.measures import Calculated, DistinctCount, OverTime, Total
 from tallyhouse.cube.model import Hierarchy
 from tallyhouse.cube.star import Between, Star
 from tallyhouse.cube.stored_star import StoredStar
+from tallyhouse.cube.summarized_star import SummarizedStar, Summary
 
 __all__ = [
     "Between",
@@ -16,6 +17,8 @@ __all__ = [
     "OverTime",
     "Star",
     "StoredStar",
+    "SummarizedStar",
+    "Summary",
     "Total",
     "evaluate",
 ]

@@ -1,13 +1,13 @@
 """Totals and exact distinct counts at one grain or at every level of several hierarchies.
 
 Left to itself, Spark would copy every order line once per grouping set and distinct count.
-Here the lines are first reduced to one row per order and finest cell, and the order count is
-turned into a sum, so that the grouping sets only ever expand a small aggregate.
+Here the order count is turned into a sum and the lines are reduced to the finest cells first,
+so that the grouping sets only ever expand a small aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,58 +28,68 @@ def aggregate(
 ) -> DataFrame:
     """One row per cell that has facts, with a level column for each hierarchy."""
     cell = [*by, *(level for hierarchy in hierarchies for level in hierarchy.levels)]
-    grain = list(dict.fromkeys(chain(cell, *(count.attributes for count in counts))))
-    rows = star.totals(grain, totals)
+    grain = _with_counted(cell, counts)
     if not counts and not hierarchies:
-        return rows
+        return star.totals(grain, totals)
 
     amounts = [total.name for total in totals]
     figures = {name: F.sum(name) for name in amounts}
     figures |= {count.name: F.count_distinct(*count.attributes) for count in counts}
+    figures |= {hierarchy.level_column: _level(hierarchy) for hierarchy in hierarchies}
 
     order_counts = [count for count in counts if count.attributes == (ORDER_ID,)]
     splitting = [each for each in hierarchies if any(map(varies_within_order, each.levels))]
     if order_counts and _orders_can_be_summed(cell, grain, splitting):
-        rows, marks, orders = _mark_orders(rows, by, *splitting)
+        rows, marks = _mark_orders(star, totals, grain, by, *splitting)
+        level = _level(*splitting) if splitting else F.lit(0)
+        orders = F.get(F.array(*map(F.sum, marks)), level)
         figures |= {count.name: orders for count in order_counts}
         if hierarchies:
-            counted = (count.attributes for count in counts if count not in order_counts)
-            rows = sum_by(rows, list(dict.fromkeys(chain(cell, *counted))), [*amounts, *marks])
+            others = [count for count in counts if count not in order_counts]
+            rows = sum_by(rows, _with_counted(cell, others), [*amounts, *marks])
+    else:
+        rows = star.totals(grain, totals)
 
-    figures |= {hierarchy.level_column: _level(hierarchy) for hierarchy in hierarchies}
     groups = rows.groupingSets(_sets(by, hierarchies), *cell) if hierarchies else rows.groupBy(*by)
     return groups.agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
+def _with_counted(cell: Sequence[str], counts: Iterable[DistinctCount]) -> list[str]:
+    return list(dict.fromkeys(chain(cell, *(count.attributes for count in counts))))
+
+
 def _orders_can_be_summed(
     cell: Sequence[str], grain: Sequence[str], splitting: Sequence[Hierarchy]
 ) -> bool:
-    """Whether an order has one row per cell, and at most one product hierarchy splits it."""
+    """Whether only the cell's product attributes split an order, in one hierarchy at most."""
     within_order = [name for name in grain if varies_within_order(name)]
     return len(splitting) <= 1 and within_order == PRODUCT.among(cell)
 
 
 def _mark_orders(
-    rows: DataFrame, by: Sequence[str], hierarchy: Hierarchy | None = None
-) -> tuple[DataFrame, list[str], Column]:
-    """Add columns of 0 and 1 whose sums count orders; return the rows, the columns and the count.
-
-    An order has one day, customer, territory and rep, so along those a 1 per row is enough. A
-    product hierarchy splits an order, so there each level marks only the first of the order's
-    rows under each member. The window holds at most one row per product in the catalogue.
+    star: Star,
+    totals: Sequence[Total],
+    grain: Sequence[str],
+    by: Sequence[str],
+    splitting: Hierarchy | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """Rows with one column of 0 and 1 per level, whose sum is that level's order count.
+
+    An order has one day, customer, territory and rep, so along those a 1 per order is enough.
+    A product hierarchy splits an order, so there each level marks only the first of the order's
+    rows under each member. If any order is huge, the lines are summed per product first, which
+    bounds the window by the size of the catalogue.
     """
-    if hierarchy is None:
-        return rows.withColumn("_orders", F.lit(1)), ["_orders"], F.sum("_orders")
-
-    in_order = Window.partitionBy(ORDER_ID, *PRODUCT.among(by)).orderBy(*hierarchy.levels)
-    is_first = F.row_number().over(in_order) == 1
-    marks = {}
-    for depth, level in enumerate(hierarchy.levels):
-        marks[f"_orders_{depth}"] = is_first.cast("int")
-        is_first = is_first | ~F.col(level).eqNullSafe(F.lag(level).over(in_order))
-    marks[f"_orders_{len(hierarchy.levels)}"] = F.lit(1)
-    at_level = F.get(F.array(*map(F.sum, marks)), _level(hierarchy))
-    return rows.withColumns(marks), list(marks), at_level
+    if splitting is None:
+        return star.totals(grain, totals).withColumn("_orders", F.lit(1)), ["_orders"]
+
+    rows = star.totals(grain, totals) if star.has_huge_orders() else star.line_amounts(grain, totals)
+    in_order = Window.partitionBy(ORDER_ID, *PRODUCT.among(by)).orderBy(*splitting.levels)
+    firsts = [F.row_number().over(in_order) == 1]
+    for level in splitting.levels:
+        firsts.append(firsts[-1] | ~F.col(level).eqNullSafe(F.lag(level).over(in_order)))
+    marks = {f"_orders_{depth}": first.cast("int") for depth, first in enumerate(firsts)}
+    return rows.withColumns(marks), list(marks)
 
 
 def _sets(by: Sequence[str], hierarchies: Sequence[Hierarchy]) -> list[list[str]]:

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from tallyhouse.cube import model
 from tallyhouse.cube.measures import Total
 from tallyhouse.cube.model import LINE_ID, ORDER_ID
-from tallyhouse.cube.star import Star, add_up, as_attributes, columns_for, with_day_attributes
+from tallyhouse.cube.star import (
+    Star,
+    as_attributes,
+    columns_for,
+    contributions,
+    with_day_attributes,
+)
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.reshape import sum_by
 from tallyhouse.operators.sizing import broadcast_if_fits, fits_broadcast
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.plans import customers, fact, silver
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
@@ -26,6 +33,7 @@ _OPTIONAL = {
     model.TERRITORY: ("territory_id", dims.UNKNOWN_TERRITORY),
     model.SALES_PERSON: ("sales_person_id", dims.UNKNOWN_SALES_PERSON),
 }
+_ORDER_KEYS = (ORDER_ID, "order_date", "customer_id", "territory_id", "sales_person_id")
 _ALLOCATED = {"allocated_tax_amt": "tax_amt", "allocated_freight": "freight"}
 
 
@@ -54,24 +62,32 @@ class LiveStar(Star):
         """As in ``Star``, but lines are summed per order before a shuffle to their headers."""
         wanted = [*columns_for(by, totals), *self.filtered]
         model.require_known(wanted)
+        names = [total.name for total in totals]
         orders = self._orders(wanted)
         needs_lines = any(map(model.varies_within_order, by)) or _needs_allocation(wanted)
         if needs_lines or (ORDER_ID not in by and fits_broadcast(orders)):
-            return add_up(self._order_lines(orders, wanted), by, totals)
+            return sum_by(contributions(self._order_lines(orders, wanted), by, totals), by, names)
 
-        lines = Lookups.of(self.source.read(oltp.ORDER_LINES), LINE_ID)
-        per_order = add_up(self._with_product(lines, wanted), [ORDER_ID], totals)
+        lines = self._with_product(Lookups.of(self.source.read(oltp.ORDER_LINES), LINE_ID), wanted)
+        per_order = sum_by(contributions(lines, [ORDER_ID], totals), [ORDER_ID], names)
         joined = per_order.join(broadcast_if_fits(orders), ORDER_ID)
-        names = [total.name for total in totals]
         return joined.select(*by, *names) if ORDER_ID in by else sum_by(joined, by, names)
 
+    def has_huge_orders(self) -> bool:
+        return bool(hot_keys(self.source.read(oltp.ORDER_LINES), [ORDER_ID]))
+
+    def members(self, dimension: model.Dimension, *attributes: str) -> DataFrame:
+        wanted = dimension.among([*attributes, *self.filtered])
+        table = self._real_members(dimension, wanted)
+        if dimension in _OPTIONAL:
+            table = dims.with_member(table, _OPTIONAL[dimension][1])
+        rows = as_attributes(table, dimension, wanted)
+        return self.apply_filters(rows, wanted).select(*attributes)
+
     def _orders(self, wanted: Sequence[str]) -> DataFrame:
         """The selected headers that have a day and a customer, with the wanted attributes."""
         day = F.col("order_date").cast("date")
-        headers = self.source.read(oltp.ORDER_HEADERS).select(
-            ORDER_ID, "order_date", "customer_id", "territory_id", "sales_person_id",
-            *_ALLOCATED.values(),
-        )
+        headers = self.source.read(oltp.ORDER_HEADERS).select(*_ORDER_KEYS, *_ALLOCATED.values())
         dated = with_day_attributes(headers.where(self.calendar.holds(day)), day, wanted)
         orders = Lookups.of(self.apply_filters(dated, model.DATE.attributes), ORDER_ID)
 
@@ -112,12 +128,6 @@ class LiveStar(Star):
     def _attributes(self, dimension: model.Dimension, wanted: Sequence[str], *keep: str) -> DataFrame:
         return as_attributes(self._real_members(dimension, wanted), dimension, wanted, *keep)
 
-    def _dimension_table(self, dimension: model.Dimension, wanted: Sequence[str]) -> DataFrame:
-        members = self._real_members(dimension, wanted)
-        if dimension in _OPTIONAL:
-            return dims.with_member(members, _OPTIONAL[dimension][1])
-        return members
-
     def _real_members(self, dimension: model.Dimension, wanted: Sequence[str]) -> DataFrame:
         """A dimension without keys or unknown member, joined only as far as ``wanted`` needs."""
         columns = {dimension.attributes[name] for name in wanted}

@@ -58,19 +58,21 @@ class Star(ABC):
     def facts(self, *columns: str) -> DataFrame:
         """One row per selected order line, with the given attributes and line amounts."""
 
+    def line_amounts(self, attributes: Sequence[str], totals: Sequence[Total]) -> DataFrame:
+        """One row per selected order line, with what it contributes to each total."""
+        return contributions(self.facts(*columns_for(attributes, totals)), attributes, totals)
+
     def totals(self, by: Sequence[str], totals: Sequence[Total] = ()) -> DataFrame:
         """One row per combination of ``by`` that has facts, with a column for each total."""
-        return add_up(self.facts(*columns_for(by, totals)), by, totals)
+        return sum_by(self.line_amounts(by, totals), by, [total.name for total in totals])
 
-    def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        """The dimension's members that pass its own filters, whether or not they have facts."""
-        wanted = dimension.among([*attributes, *self.filtered])
-        rows = as_attributes(self._dimension_table(dimension, wanted), dimension, wanted)
-        return self.apply_filters(rows, wanted).select(*attributes)
+    @abstractmethod
+    def has_huge_orders(self) -> bool:
+        """Whether some order has too many lines to be handed to one task."""
 
     @abstractmethod
-    def _dimension_table(self, dimension: Dimension, wanted: Sequence[str]) -> DataFrame:
-        """A dimension's rows, with at least the columns behind the ``wanted`` attributes."""
+    def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """The dimension's members that pass its own filters, whether or not they have facts."""
 
     @property
     def filtered(self) -> list[str]:
@@ -105,10 +107,9 @@ def columns_for(by: Sequence[str], totals: Sequence[Total]) -> list[str]:
     return list(dict.fromkeys([*by, *(name for total in totals for name in total.columns)]))
 
 
-def add_up(lines: DataFrame, by: Sequence[str], totals: Sequence[Total]) -> DataFrame:
-    """Group order lines and sum what each contributes to the totals."""
-    amounts = lines.select(*by, *[total.per_line().alias(total.name) for total in totals])
-    return sum_by(amounts, by, [total.name for total in totals])
+def contributions(lines: DataFrame, keep: Sequence[str], totals: Sequence[Total]) -> DataFrame:
+    """Turn order lines into what each contributes to the totals, beside the columns ``keep``."""
+    return lines.select(*keep, *[total.per_line().alias(total.name) for total in totals])
 
 
 def as_attributes(

@@ -15,6 +15,7 @@ from tallyhouse.functions.dates import date_key, day_literal, day_of_key
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.reshape import sum_by
 from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.sources.store import Edition
@@ -58,8 +59,13 @@ class StoredStar(Star):
         joined = Lookups.of(partial, *grain, origin=self._lines_in_date_range())
         return sum_by(joined.inner(versions, *_VERSION).rows, by, [each.name for each in totals])
 
-    def _dimension_table(self, dimension: model.Dimension, wanted: Sequence[str]) -> DataFrame:
-        return self.edition.read(_TABLES[dimension])
+    def has_huge_orders(self) -> bool:
+        return bool(hot_keys(self._lines_in_date_range(), [model.ORDER_ID]))
+
+    def members(self, dimension: model.Dimension, *attributes: str) -> DataFrame:
+        wanted = dimension.among([*attributes, *self.filtered])
+        rows = as_attributes(self.edition.read(_TABLES[dimension]), dimension, wanted)
+        return self.apply_filters(rows, wanted).select(*attributes)
 
     def _lines_in_date_range(self) -> DataFrame:
         """The fact, with a date range restated on the columns that prune files and row groups."""

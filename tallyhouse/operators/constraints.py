@@ -13,14 +13,19 @@ from tallyhouse.errors import ConstraintError
 
 
 def require_valid(
-    rows: DataFrame, table_name: str, key: Sequence[str], required: Sequence[str] = ()
+    rows: DataFrame,
+    table_name: str,
+    key: Sequence[str],
+    required: Sequence[str] = (),
+    partition_by: str | None = None,
 ) -> int:
     """Return the row count, or raise ``ConstraintError`` for a missing value or a repeated key.
 
     Valid rows are the usual case, so one cheap query proves that. Violations are counted only
     if it does not.
     """
-    evidence = reduce(DataFrame.union, _rows_with_nulls(rows, required), _key_blocks(rows, key))
+    incomplete = _rows_with_nulls(rows, required, partition_by)
+    evidence = reduce(DataFrame.union, incomplete, _key_blocks(rows, key))
     row_count, suspect = evidence.selectExpr("sum(rows)", "bool_or(suspect)").collect()[0]
     if suspect:
         if required:
@@ -81,7 +86,8 @@ def version_report(versions: DataFrame, key: str) -> DataFrame:
         F.expr(f"count_if({holds_days}) AS holding"),
         F.expr(f"max(valid_to) FILTER (WHERE {holds_days}) AS last_day"),
     )
-    earlier = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     keys = (
         starts.withColumn("held_until", F.max("last_day").over(earlier))
         .groupBy(key)
@@ -112,17 +118,20 @@ def _key_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     block, keys = F.col(lead), "1"
     if isinstance(rows.schema[lead].dataType, IntegralType):
         block, keys = F.shiftright(lead, 6), f"bit_count(bit_or(shiftleft(1L, int(`{lead}` & 63))))"
-    suspect = F.expr(f"NOT count(*) <=> {keys} AS suspect")
-    return rows.groupBy(block, *rest).agg(F.expr("count(*) AS rows"), suspect).select("rows", "suspect")
+    blocks = rows.groupBy(block, *rest).agg(F.expr("count(*) AS rows"), F.expr(f"{keys} AS keys"))
+    return blocks.selectExpr("rows", "NOT rows <=> keys AS suspect")
 
 
-def _rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+def _rows_with_nulls(
+    rows: DataFrame, columns: Sequence[str], partition_by: str | None
+) -> list[DataFrame]:
     """A suspect row for each row with a null, which Parquet's footers mostly rule out unread.
 
-    Spark pushes no filter on ``timestamp_ntz`` down, so those columns are tested apart.
+    A filter that names a partition column or a ``timestamp_ntz`` is not pushed to Parquet, so
+    those columns are tested apart.
     """
     types = dict(rows.dtypes)
-    unpushed = [name for name in columns if types[name] == "timestamp_ntz"]
-    pushed = [name for name in columns if name not in unpushed]
-    conditions = [" OR ".join(f"`{name}` IS NULL" for name in names) for names in (pushed, unpushed)]
+    apart = [name for name in columns if name == partition_by or types[name] == "timestamp_ntz"]
+    pushed = [name for name in columns if name not in apart]
+    conditions = [" OR ".join(f"`{name}` IS NULL" for name in names) for names in (pushed, apart)]
     return [rows.where(any_null).selectExpr("0L", "true") for any_null in conditions if any_null]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,10 @@ from tallyhouse.cube.model import DATE, PRODUCT_HIERARCHY
 from tallyhouse.functions.money import band_start
 from tallyhouse.functions.text import count_text, currency_text, percent_text
 from tallyhouse.operators.ranking import top_n
+from tallyhouse.operators.reshape import stack, sum_by
+
+# Each league table with the attribute that competes in it, and its number of places.
+LEAGUES = {"territory": ("territory_name", 10), "product": ("product_name", 20)}
 
 _MONTH = ("calendar_year", "calendar_month")
 _MARGIN_PCT = m.MARGIN_PCT.or_zero()
@@ -71,21 +76,17 @@ def category_waterfall(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def league_table(star: Star, attribute: str, n: int) -> DataFrame:
-    """The ``n`` values of an attribute with the highest revenue, numbered from 1."""
-    leaders = top_n(evaluate(star, by=[attribute]), "revenue", n, ties=[attribute])
-    rank_no = F.row_number().over(Window.orderBy(F.desc("revenue"), attribute))
-    return leaders.select(rank_no.alias("rank_no"), F.col(attribute).alias("member_name"), "revenue")
-
-
-def top_territories(star: Star) -> DataFrame:
-    """The league table of the ten strongest territories."""
-    return league_table(star, "territory_name", 10)
+def rankings(star: Star, leagues: Sequence[str] = tuple(LEAGUES)) -> DataFrame:
+    """League tables by revenue, each numbered from 1, from one pass over the facts."""
+    cells = evaluate(star, by=[LEAGUES[league][0] for league in leagues])
 
+    def table(attribute: str, places: int) -> DataFrame:
+        members = sum_by(cells, [attribute], ["revenue"]).toDF("member_name", "revenue")
+        leaders = top_n(members, "revenue", places, ties=["member_name"])
+        rank_no = F.row_number().over(Window.orderBy(F.desc("revenue"), "member_name"))
+        return leaders.select(rank_no.alias("rank_no"), "member_name", "revenue")
 
-def top_products(star: Star) -> DataFrame:
-    """The league table of the twenty strongest products."""
-    return league_table(star, "product_name", 20)
+    return stack("ranking", {league: table(*LEAGUES[league]) for league in leagues})
 
 
 def geography(star: Star) -> DataFrame:

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cube import LiveStar
-from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.gold import build_star
 from tallyhouse.reports import datasets
 from tallyhouse.reports.refresh import refresh_reports, stored_breakdowns
@@ -52,9 +51,7 @@ def report_category_waterfall(
 
 def report_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two league tables: the top 10 territories and the top 20 products by revenue."""
-    star = LiveStar.over(spark, source_dir)
-    tables = {"territory": datasets.top_territories(star), "product": datasets.top_products(star)}
-    return stack("ranking", tables)
+    return datasets.rankings(LiveStar.over(spark, source_dir))
 
 
 def report_geography(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cube import Between, Star, StoredStar
+from tallyhouse.cube import Between, Star, StoredStar, SummarizedStar, Summary
+from tallyhouse.cube.measures import GROSS_MARGIN, REVENUE
+from tallyhouse.cube.model import ORDER_ID, TERRITORY_HIERARCHY
 from tallyhouse.operators.reshape import stack
 from tallyhouse.reports import datasets
 from tallyhouse.session import map_concurrently
@@ -23,6 +26,13 @@ BREAKDOWNS = {
     "product_mix": ("category_name", "subcategory_name"),
 }
 
+# Twelve of the visuals are answered from these two summaries instead of from the fact.
+_DAY_AND_PLACE = ("full_date", "calendar_year", "calendar_month", *TERRITORY_HIERARCHY.levels)
+_SHARED_GRAINS = (
+    (*_DAY_AND_PLACE, "category_name", "subcategory_name"),
+    (*_DAY_AND_PLACE, ORDER_ID, "customer_id", "version_no", "sales_person_id"),
+)
+
 
 def visuals(as_of: date) -> dict[str, Callable[[Star], DataFrame]]:
     """The sixteen visuals, each with the function that computes its dataset."""
@@ -37,8 +47,8 @@ def visuals(as_of: date) -> dict[str, Callable[[Star], DataFrame]]:
         "product_matrix": datasets.product_matrix,
         "product_scatter": datasets.product_scatter,
         "category_waterfall": lambda star: datasets.category_waterfall(star, as_of),
-        "top_territories": datasets.top_territories,
-        "top_products": datasets.top_products,
+        "top_territories": lambda star: datasets.rankings(star, ["territory"]),
+        "top_products": lambda star: datasets.rankings(star, ["product"]),
         "top_customers": datasets.top_customers,
         "geography": datasets.geography,
         "customer_histogram": datasets.customer_histogram,
@@ -60,8 +70,12 @@ def refresh_reports(
     The three optional filters apply to all pages. The waterfall runs through ``as_of``, or
     through the last of ``dates`` if that is earlier.
     """
-    filters = {"full_date": dates, "category_name": categories, "region_group": region_groups}
-    star = StoredStar(gold).slice(**{name: f for name, f in filters.items() if f is not None})
+    filters = {"category_name": categories, "region_group": region_groups}
+    facts = StoredStar(gold).slice(**{name: f for name, f in filters.items() if f is not None})
+    summarize = partial(Summary.of, facts, totals=[REVENUE, GROSS_MARGIN])
+    star = SummarizedStar(facts, map_concurrently(reports.spark, summarize, _SHARED_GRAINS))
+    if dates is not None:
+        star = star.slice(full_date=dates)
     pages = visuals(as_of if dates is None else min(as_of, dates.high))
     edition = reports.open()
 

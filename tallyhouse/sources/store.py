@@ -24,10 +24,12 @@ from tallyhouse.errors import NotLoadedError, StaleEditionError
 from tallyhouse.operators.constraints import require_valid
 from tallyhouse.operators.joins import spanned_by
 from tallyhouse.operators.reshape import latest_per_key
+from tallyhouse.operators.sizing import input_bytes
 from tallyhouse.sources.folder import Folder, scratch_folder
 from tallyhouse.sources.table import Table
 
-MAX_UPDATE_FOLDERS = 32
+MERGE_EVERY = 16
+MERGED_FILE_BYTES = 128 * 1024 * 1024
 
 _WRITE = "write"
 
@@ -84,7 +86,10 @@ class Store:
         rows.write.partitionBy(*partitions).parquet(folder.path)
 
     def unused_folders(self, keep_editions: int = 7) -> list[str]:
-        """The data folders that none of the latest editions lists, for a retention job."""
+        """The data folders that none of the latest editions lists, for a retention job.
+
+        The folders of a running load are not listed yet either, so ask between loads.
+        """
         kept = [self.open(number) for number in self.editions()[-keep_editions:]]
         used = {
             (name, folder.split("/")[0])
@@ -122,10 +127,10 @@ class Edition:
         if name not in self.tables:
             raise NotLoadedError(f"{name}: not loaded in {self.store.folder.path}")
         files = self.tables[name]
-        rows = self._scan(name, files.ddl, files.folders).drop(_WRITE)
+        rows = self._scan(name, files.ddl, files.folders)
         if not files.updates:
             return rows
-        updates = self._updates(name)
+        updates = self._scan(name, files.ddl, files.updates, latest_by=files.key)
         kept = rows.join(updates, list(files.key), "left_anti").select(*rows.columns)
         return kept.unionByName(updates)
 
@@ -133,7 +138,7 @@ class Edition:
         """The table's rows, or none if the store has never held it."""
         if table.name in self.tables:
             return self.read(table)
-        return self._scan(table.name, table.ddl, []).drop(_WRITE)
+        return self._scan(table.name, table.ddl, [])
 
     def clear(self, table: Table) -> None:
         """Empty the table."""
@@ -145,12 +150,12 @@ class Edition:
         return self.read(table)
 
     def replace_checked(self, table: Table, rows: DataFrame) -> int:
-        """Like ``replace``, but check the stored key and required columns, and return the rows."""
-        stored = self.replace(table, rows)
-        return require_valid(stored, table.name, table.key, table.required_columns)
+        """Like ``replace``, but check the key and required columns, and return the row count."""
+        stored, required = self.replace(table, rows), table.required_columns
+        return require_valid(stored, table.name, table.key, required, table.partition_by)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Sequence[object]) -> None:
-        """Make ``rows`` the content of the partitions with ``values``; other files stay as they are."""
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Sequence[int]) -> None:
+        """Make ``rows`` the content of the given partitions. All other files stay as they are."""
         if self._files(table).updates:
             self.compact(table)
         replaced = {f"{table.partition_by}={value}" for value in values}
@@ -161,8 +166,8 @@ class Edition:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without partitions, and return them as stored."""
         written = self._write(table, rows)
-        self._set(table, folders=[*self._files(table).folders, *written])
-        return self._scan(table.name, table.ddl, written).drop(_WRITE)
+        self._set(table, folders=self._merge_recent(table, [*self._files(table).folders, *written]))
+        return self._scan(table.name, table.ddl, written)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append one row for each key that is not stored yet, and return the added rows."""
@@ -186,13 +191,11 @@ class Edition:
         files = self._files(table)
         room = files.bytes_until_compaction if files.updates else self._size(table, files.folders)
         room -= self._size(table, written)
-        updates = [*files.updates, *written]
+        updates = self._merge_recent(unpartitioned, [*files.updates, *written], table.key)
         self._set(table, updates=updates, bytes_until_compaction=room)
         if room < 0:
             self.compact(table)
-        elif len(updates) > MAX_UPDATE_FOLDERS:
-            self._set(table, updates=self._write(unpartitioned, self._updates(table.name)))
-        return self._scan(table.name, table.ddl, written).drop(_WRITE)
+        return self._scan(table.name, table.ddl, written)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as a single write, folding in its appends and updates."""
@@ -213,13 +216,6 @@ class Edition:
     def _files(self, table: Table) -> _Files:
         return self.tables.get(table.name, _Files(table.ddl))
 
-    def _updates(self, name: str) -> DataFrame:
-        files = self.tables[name]
-        updates = self._scan(name, files.ddl, files.updates)
-        if len(files.updates) > 1:
-            updates = latest_per_key(updates, files.key, _WRITE)
-        return updates.drop(_WRITE)
-
     def _set(self, table: Table, **changes: object) -> None:
         files = self._files(table)
         self.tables[table.name] = replace(
@@ -234,12 +230,32 @@ class Edition:
         partitions = folder.names() if table.partition_by else []
         return [f"{name}/{partition}" for partition in partitions] or [name]
 
-    def _scan(self, name: str, ddl: str, folders: Sequence[str]) -> DataFrame:
-        root = (self.store.folder / name).path
-        reader = self.store.spark.read.schema(f"{ddl}, {_WRITE} string")
+    def _merge_recent(
+        self, table: Table, folders: list[str], latest_by: Sequence[str] = ()
+    ) -> list[str]:
+        """Keep a stream's folders few: every 16th write merges the last 16, every 256th 256."""
+        last, span = _write_number(folders[-1]), 1
+        while last % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        recent = [folder for folder in folders if _write_number(folder) > last - span]
+        if len(recent) == 1:
+            return folders
+        rows = self._scan(table.name, table.ddl, recent, latest_by)
+        merged = self._write(table, rows.coalesce(input_bytes(rows) // MERGED_FILE_BYTES + 1))
+        return folders[: -len(recent)] + merged
+
+    def _scan(
+        self, name: str, ddl: str, folders: Sequence[str], latest_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of some folders; with ``latest_by``, only each key's last written row."""
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", root).parquet(*[f"{root}/{path}" for path in folders])
+            return self.store.spark.read.schema(ddl).parquet().limit(0)
+        root = (self.store.folder / name).path
+        reader = self.store.spark.read.schema(f"{ddl}, {_WRITE} string").option("basePath", root)
+        rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
+        if latest_by and len(folders) > 1:
+            rows = latest_per_key(rows, latest_by, _WRITE)
+        return rows.drop(_WRITE)
 
     def _size(self, table: Table, folders: Sequence[str]) -> int:
         return sum((self.store.folder / table.name / folder).size() for folder in folders)
@@ -259,5 +275,9 @@ def _edition_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix(f"{_WRITE}=").partition("-")[0])
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

@@ -42,5 +42,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, shop, as_source, tmp_path)
     assert tuple(spark.read.parquet(str(tmp_path / "result")).first()) == (2014, 400, 30)
 
 
+def test_the_ready_made_queries_are_listed_with_their_purpose(run):
+    assert "spend_tiers                     Customers and their revenue" in run("list")
+
+
 def test_a_failure_is_one_line_and_a_nonzero_status(run, tmp_path):
     assert "error: fact_sales: not loaded" in run("ask", "--warehouse", tmp_path, status=1)

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.cube import Between, Calculated, DistinctCount, Hierarchy, LiveStar, OverTime
-from tallyhouse.cube import StoredStar, Total, evaluate, model
+from tallyhouse import Between, LiveStar, Store, StoredStar, evaluate
+from tallyhouse.cube import Calculated, DistinctCount, Hierarchy, OverTime, Total, model
 from tallyhouse.cube import measures as m
 from tallyhouse.cube.access import revenue_by_reader, visible_to
 from tallyhouse.cube.kpis import QUOTA_STATUS, gross_margin_kpi
+from tallyhouse.cube.summaries import store_totals, with_stored_totals
 from tallyhouse.definitions import over_warehouse_tables
 from tallyhouse.sources import operational as oltp
 from tests.comparison import assert_matches_sql, in_order, rows_of
@@ -123,6 +124,24 @@ def test_a_reader_cannot_slice_their_way_out_of_their_grants(spark, star, agrees
     assert rows_of(shares.distinct()) == [(1.0,)]
 
 
+def test_stored_totals_answer_what_they_can_and_the_fact_the_rest(
+    spark, awkward_warehouse, tmp_path
+):
+    star = StoredStar(awkward_warehouse.gold.open())
+    quick = with_stored_totals(star, store_totals(star, Store.at(spark, tmp_path)))
+    requests = [
+        ({"category_name": "Watercraft"}, m.MARGIN_PCT, False),
+        ({"category_name": "Watercraft"}, m.ORDER_COUNT, True),
+        ({"color": "Red"}, m.REVENUE, True),
+    ]
+    for selection, measure, needs_fact in requests:
+        answer, expected = (
+            evaluate(each.slice(**selection), [measure], ["calendar_year"]) for each in (quick, star)
+        )
+        assert rows_of(answer) == rows_of(expected)
+        assert any("fact_sales" in file for file in answer.inputFiles()) == needs_fact
+
+
 def test_year_to_date_carries_over_gaps_and_looks_past_the_date_filter(shop, as_source):
     shop.order("2013-01-10", 10)
     shop.order("2013-03-10", 5)

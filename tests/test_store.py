@@ -85,9 +85,19 @@ def test_insert_missing_changes_no_stored_row(store, frame):
     assert rows_of(edition.read(PLAIN)) == [(1, "a", 1), (3, "c", 1), (5, "e", 1)]
 
 
+def test_many_appends_leave_few_folders(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 3)
+    edition, folder_counts = store.open(), []
+    for key in range(10):
+        assert rows_of(edition.append(PLAIN, frame((key, "a", 1)))) == [(key, "a", 1)]
+        folder_counts.append(len(edition.read(PLAIN).inputFiles()))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(edition.read(PLAIN)) == [(key, "a", 1) for key in range(10)]
+
+
 @pytest.mark.parametrize("table", [PLAIN, YEARLY], ids=lambda table: table.name)
 def test_upserts_behave_like_a_dictionary_through_compactions(store, frame, monkeypatch, table):
-    monkeypatch.setattr(store_module, "MAX_UPDATE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
     dice, edition, expected, rewritten = random.Random(1), store.open(), {}, []
     for size in (500, 5, 5, 0, 5, 5, 900, 5):
         ids = dice.sample(range(max(size, 8)), size)
