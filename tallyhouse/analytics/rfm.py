@@ -23,10 +23,10 @@ from tallyhouse.operators.numbering import exact_ntile
 
 QUINTILES = 5
 
-# Each figure with its score, and the sign that makes its best value the smallest.
-_AXES = (("recency_days", "r_score", 1), ("frequency", "f_score", -1), ("monetary", "m_score", -1))
-FIGURES = [figure for figure, _, _ in _AXES]
-SCORES = [score for _, score, _ in _AXES]
+# Each figure with the sign that makes its best value the smallest.
+_SIGNS = {"recency_days": "+", "frequency": "-", "monetary": "-"}
+FIGURES = list(_SIGNS)
+SCORES = ["r_score", "f_score", "m_score"]
 
 
 def customer_figures(star: Star, as_of: date) -> DataFrame:
@@ -44,16 +44,16 @@ def with_scores(figures: DataFrame) -> DataFrame:
 
     The three axes are stacked, so that one distributed ranking serves them all.
     """
-    signed = [(F.col(name) if sign > 0 else -F.col(name)) for name, _, sign in _AXES]
-    stacked = figures.select("customer_id", F.posexplode(F.array(*signed)).alias("axis", "value"))
+    signed = F.array(*[F.expr(f"{sign}{name}") for name, sign in _SIGNS.items()])
+    stacked = figures.select("customer_id", F.posexplode(signed).alias("axis", "value"))
     ranked = exact_ntile(stacked, "score", QUINTILES, ["value", "customer_id"], by=["axis"])
 
     def on_axis(axis: int, expression: str) -> Column:
         return F.expr(f"max({expression}) FILTER (WHERE axis = {axis})")
 
     values = [
-        on_axis(axis, "value" if sign > 0 else "-value").cast(figures.schema[name].dataType).alias(name)
-        for axis, (name, _, sign) in enumerate(_AXES)
+        on_axis(axis, f"{sign}value").cast(figures.schema[name].dataType).alias(name)
+        for axis, (name, sign) in enumerate(_SIGNS.items())
     ]
     scores = [on_axis(axis, "score").alias(score) for axis, score in enumerate(SCORES)]
     return ranked.groupBy("customer_id").agg(*values, *scores)
@@ -130,7 +130,8 @@ def approximate_cutpoints(
         F.count("*").alias("customers"),
     )
     at_points = F.map_from_arrays(F.lit(list(percent_points)), "cut_values")
-    return sketched.select(F.explode("cuts").alias("metric_name", "cut_values"), "customers").select(
+    metrics = sketched.select(F.explode("cuts").alias("metric_name", "cut_values"), "customers")
+    return metrics.select(
         "metric_name", F.explode(at_points).alias("percent_point", "cut_value"), "customers"
     )
 

@@ -1,7 +1,8 @@
 WITH figures AS (
     SELECT r.*,
            (SELECT sum(line_total) FROM facts WHERE sales_person_id = r.business_entity_id) AS sold,
-           (SELECT count(DISTINCT sales_order_id) FROM facts WHERE sales_person_id = r.business_entity_id) AS orders,
+           (SELECT count(DISTINCT sales_order_id) FROM facts
+               WHERE sales_person_id = r.business_entity_id) AS orders,
            r.sales_quota AS own_quota
     FROM reps r
 )

@@ -1,5 +1,6 @@
 WITH oriented AS (
-    SELECT *, 'best_is_low' AS scoring, r_score AS r, f_score AS f, m_score AS m FROM customer_scores
+    SELECT *, 'best_is_low' AS scoring, r_score AS r, f_score AS f, m_score AS m
+    FROM customer_scores
     UNION ALL
     SELECT *, 'best_is_high', 6 - r_score, 6 - f_score, 6 - m_score FROM customer_scores
 )

@@ -47,13 +47,18 @@ _OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "help": "the years that the calendar covers",
     },
-    "--load-time": {"type": datetime.fromisoformat, "help": "the extract to load (default: latest)"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "extract to load (default: latest)"},
     "--layers": {"nargs": "+", "choices": [layer.name.lower() for layer in Layer]},
     "--as-of": {"type": date.fromisoformat, "help": "the day to report on (default: today, UTC)"},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "--categories": {"nargs": "+"},
     "--region-groups": {"nargs": "+"},
-    "--measures": {"nargs": "+", "choices": STANDARD_MEASURES, "default": ["revenue"], "metavar": "NAME"},
+    "--measures": {
+        "nargs": "+",
+        "choices": STANDARD_MEASURES,
+        "default": ["revenue"],
+        "metavar": "NAME",
+    },
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE"},
     "--where": {"nargs": "+", "action": "append", "metavar": ("ATTRIBUTE", "VALUE")},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -65,6 +70,7 @@ _OPTIONS = {
     "statement": {},
 }
 _LOAD = ("--source", "--warehouse", "--years")
+_PAGE_FILTERS = ("--dates", "--categories", "--region-groups")
 _RESULT = ("--output", "--rows")
 
 
@@ -99,7 +105,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, *_LOAD, "--load-time", "--layers")
     command("gold-step", _gold_step, "step", *_LOAD)
     command("summaries", _summaries, "--warehouse", "--as-of")
-    command("reports", _reports, "--warehouse", "--as-of", "--dates", "--categories", "--region-groups")
+    command("reports", _reports, "--warehouse", "--as-of", *_PAGE_FILTERS)
     command("stream", _stream, "job", "--source", "--store", "--every")
     command("ask", _ask, "--warehouse", "--measures", "--by", "--dates", "--where", *_RESULT)
     command("sql", _sql, "statement", "--warehouse", "--as-of", *_RESULT)
@@ -176,7 +182,8 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _log(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the run log, latest first."""
-    return Warehouse.at(spark, options.warehouse).run_log.state().orderBy("start_time", ascending=False)
+    loads = Warehouse.at(spark, options.warehouse).run_log.state()
+    return loads.orderBy("start_time", ascending=False)
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:

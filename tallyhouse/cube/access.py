@@ -18,7 +18,8 @@ from tallyhouse.operators.ranking import share_of_parent
 def visible_to(star: Star, grants: DataFrame, reader: str | None = None) -> Star:
     """The part of the star that a reader, by default the session's user, has been granted."""
     name = F.current_user() if reader is None else F.lit(reader)
-    return star.slice(region_group=grants.where(F.col("reader_name") == name).select("region_group"))
+    granted = grants.where(F.col("reader_name") == name).select("region_group")
+    return star.slice(region_group=granted)
 
 
 def revenue_by_reader(star: Star, grants: DataFrame) -> DataFrame:

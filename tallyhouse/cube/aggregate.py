@@ -83,7 +83,10 @@ def _mark_orders(
     if splitting is None:
         return star.totals(grain, totals).withColumn("_orders", F.lit(1)), ["_orders"]
 
-    rows = star.totals(grain, totals) if star.has_huge_orders() else star.line_amounts(grain, totals)
+    if star.has_huge_orders():
+        rows = star.totals(grain, totals)
+    else:
+        rows = star.line_amounts(grain, totals)
     in_order = Window.partitionBy(ORDER_ID, *PRODUCT.among(by)).orderBy(*splitting.levels)
     firsts = [F.row_number().over(in_order) == 1]
     for level in splitting.levels:

@@ -76,5 +76,6 @@ def revenue_trend_kpi(star: Star, by: Sequence[str] = ()) -> DataFrame:
     )
     periods = sum_by(in_periods, ["grain", "period_start", *by], ["revenue"])
     month_no = F.year("period_start") * 12 + F.month("period_start")
-    compared = periods.withColumn("prior_revenue", in_period("revenue", month_no, -12, ["grain", *by]))
-    return compared.withColumn("trend", F.expr("int(signum(revenue - prior_revenue))"))
+    prior = in_period("revenue", month_no, -12, by=["grain", *by])
+    trend = F.expr("int(signum(revenue - prior_revenue))")
+    return periods.withColumn("prior_revenue", prior).withColumn("trend", trend)

@@ -125,7 +125,9 @@ class LiveStar(Star):
         costed = rows.withColumn("gross_margin", fact.gross_margin())
         return self.apply_filters(costed, filter(model.varies_within_order, wanted))
 
-    def _attributes(self, dimension: model.Dimension, wanted: Sequence[str], *keep: str) -> DataFrame:
+    def _attributes(
+        self, dimension: model.Dimension, wanted: Sequence[str], *keep: str
+    ) -> DataFrame:
         return as_attributes(self._real_members(dimension, wanted), dimension, wanted, *keep)
 
     def _real_members(self, dimension: model.Dimension, wanted: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT *, gross_margin / nullif(revenue, 0) AS margin_pct, 0.3::DOUBLE AS margin
             ELSE -1
        END AS kpi_status
 FROM (
-    SELECT calendar_year, category_name, sum(line_total) AS revenue, sum(gross_margin) AS gross_margin
+    SELECT calendar_year, category_name, sum(line_total) AS revenue,
+           sum(gross_margin) AS gross_margin
     FROM facts
     GROUP BY calendar_year, category_name
 )

@@ -1,5 +1,7 @@
 WITH figures AS (
-    SELECT *, (SELECT coalesce(sum(line_total), 0) FROM facts WHERE sales_person_id = business_entity_id) AS sold
+    SELECT *,
+           (SELECT coalesce(sum(line_total), 0) FROM facts
+               WHERE sales_person_id = business_entity_id) AS sold
     FROM reps
 )
 SELECT (2 - grouping(territory_name) - grouping(business_entity_id))::INT AS level_no,

@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT grain, date_trunc(grain, order_day)::DATE AS period_start, region_group, sum(line_total) AS revenue
+    SELECT grain, date_trunc(grain, order_day)::DATE AS period_start, region_group,
+           sum(line_total) AS revenue
     FROM (SELECT *, unnest(['year', 'quarter', 'month']) AS grain FROM facts)
     GROUP BY grain, period_start, region_group
 )

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT (4 - bit_count(grouping(calendar_year, calendar_quarter, calendar_month, date_key)))::INT AS level_no,
+    SELECT (4 - bit_count(grouping(calendar_year, calendar_quarter, calendar_month, date_key)))::INT
+           AS level_no,
            calendar_year, calendar_quarter, calendar_month, date_key, sum(line_total) AS revenue,
            sum(order_qty)::BIGINT AS units_sold, sum(f.gross_margin) AS gross_margin,
            sum(f.gross_margin) / nullif(revenue, 0) AS margin_pct,
@@ -11,5 +12,6 @@ WITH cells AS (
 )
 SELECT * EXCLUDE (last_day),
        (SELECT sum(days.revenue) FROM cells days
-        WHERE days.level_no = 4 AND days.calendar_year = c.calendar_year AND days.last_day <= c.last_day) AS ytd_revenue
+        WHERE days.level_no = 4 AND days.calendar_year = c.calendar_year
+            AND days.last_day <= c.last_day) AS ytd_revenue
 FROM cells c

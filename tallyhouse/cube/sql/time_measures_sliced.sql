@@ -7,8 +7,10 @@ WITH cells AS (
 SELECT c.category_name, month_start,
        sum(line_total) FILTER (WHERE calendar_year = 2013 AND calendar_month = month_no) AS revenue,
        sum(line_total) FILTER (WHERE calendar_year = 2013) AS ytd_revenue,
-       sum(line_total) FILTER (WHERE calendar_year = 2012 AND calendar_month = month_no) AS pytd_revenue,
-       coalesce((coalesce(revenue, 0) - pytd_revenue) / nullif(pytd_revenue, 0), 0) AS revenue_growth_pct
+       sum(line_total) FILTER (WHERE calendar_year = 2012 AND calendar_month = month_no)
+           AS pytd_revenue,
+       coalesce((coalesce(revenue, 0) - pytd_revenue) / nullif(pytd_revenue, 0), 0)
+           AS revenue_growth_pct
 FROM cells c
 LEFT JOIN facts f
     ON f.category_name = c.category_name AND f.region_group IN ('Boreal', 'Meridian')

@@ -98,10 +98,12 @@ def _describe(assigned: DataFrame) -> list[Row]:
 
 def _nearest(centres: Centres) -> Column:
     """The index of the centre nearest to ``point``."""
-    distances = ", ".join(
-        " + ".join(f"(point[{i}] - ({x!r}D)) * (point[{i}] - ({x!r}D))" for i, x in enumerate(centre))
-        for centre in centres
-    )
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        gaps = [f"(point[{axis}] - ({value!r}D))" for axis, value in enumerate(centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = ", ".join(map(squared_distance, centres))
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
 
 

@@ -85,7 +85,8 @@ def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     searching = rows.withColumns({_CUTS: cuts.scalar(), _PLACE: place, _BUCKET: F.lit(0)})
     for step in (2**power for power in reversed(range(depth))):
         passes_cut = f"get({_CUTS}, {_BUCKET} + {step - 1}) <= {_PLACE}"
-        searching = searching.withColumn(_BUCKET, F.expr(f"{_BUCKET} + if({passes_cut}, {step}, 0)"))
+        advanced = F.expr(f"{_BUCKET} + if({passes_cut}, {step}, 0)")
+        searching = searching.withColumn(_BUCKET, advanced)
     return searching.drop(_CUTS, _PLACE)
 
 

@@ -15,7 +15,16 @@ from tallyhouse.defaults import LOAD_TIME
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.constraints import require_valid
-from tallyhouse.plans import bronze, customers, dimensions, fact, gold, inventory, silver, web_orders
+from tallyhouse.plans import (
+    bronze,
+    customers,
+    dimensions,
+    fact,
+    gold,
+    inventory,
+    silver,
+    web_orders,
+)
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.refresh import Layer, first_load, refresh
 from tallyhouse.plans.warehouse import Warehouse
@@ -102,8 +111,8 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     load_time = bronze.extract_span(source)[1]
     silver.backfill_customers(source, warehouse, before=load_time)
 
-    edition = warehouse.silver.open()
-    customers.merge_extract(edition, _staged_extract(source, load_time), warehouse.calendar, load_time)
+    edition, staged = warehouse.silver.open(), _staged_extract(source, load_time)
+    customers.merge_extract(edition, staged, warehouse.calendar, load_time)
     history = edition.publish().read(silver.CUSTOMER)
     return customers.with_merge_action(history, load_time).select(
         "customer_id",

@@ -173,9 +173,9 @@ def flat_products(raw: Tables) -> DataFrame:
         "product_subcategory_id", "subcategory_name", "product_category_id"
     )
     categories = raw.read(oltp.CATEGORIES).select("product_category_id", "category_name")
-    tree = Lookups.of(subcategories, "product_subcategory_id").left(categories, "product_category_id")
+    tree = subcategories.join(categories, "product_category_id", "left")
     products = Lookups.of(raw.read(oltp.PRODUCTS), "product_id")
-    return products.left(tree.rows, "product_subcategory_id").rows
+    return products.left(tree, "product_subcategory_id").rows
 
 
 _CONTENTS = {

@@ -7,5 +7,7 @@ WITH steps (step_no, step_name, rows_added) AS (
     UNION ALL SELECT 5, 'dim_customer', count(*) FROM customer_versions
     UNION ALL SELECT 6, 'fact_sales', count(*) FROM versioned_facts
 )
-SELECT *, (DATE '2031-01-01' - DATE '2010-01-01' + sum(rows_added) OVER (ORDER BY step_no))::BIGINT AS star_rows
+SELECT *,
+       (DATE '2031-01-01' - DATE '2010-01-01' + sum(rows_added) OVER (ORDER BY step_no))::BIGINT
+           AS star_rows
 FROM steps

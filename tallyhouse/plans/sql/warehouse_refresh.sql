@@ -6,11 +6,13 @@ WITH runs AS (
 loads AS (
     SELECT run_no, 'Bronze_Load' AS package_name,
            (SELECT count(DISTINCT customer_id) FROM customer_extract WHERE extract_ts = load_time)
-           + (SELECT count(DISTINCT business_entity_id) FROM person_extract WHERE extract_ts = load_time)
+           + (SELECT count(DISTINCT business_entity_id) FROM person_extract
+               WHERE extract_ts = load_time)
            + (SELECT count(*) FROM sales_order_detail) + (SELECT count(*) FROM sales_order_header)
            + (SELECT count(*) FROM sales_person) + (SELECT count(*) FROM product)
            + (SELECT count(*) FROM product_subcategory) + (SELECT count(*) FROM product_category)
-           + (SELECT count(*) FROM sales_territory) + (SELECT count(*) FROM country_region) AS rows_processed
+           + (SELECT count(*) FROM sales_territory) + (SELECT count(*) FROM country_region)
+               AS rows_processed
     FROM runs
     UNION ALL
     SELECT run_no, 'Silver_Transform', (SELECT count(*) FROM allocated_lines) FROM runs

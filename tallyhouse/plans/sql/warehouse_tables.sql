@@ -1,4 +1,4 @@
--- The tables of a fully loaded warehouse, stated over the source. The other statements build on these.
+-- The tables of a fully loaded warehouse, stated over the source. All other statements use them.
 WITH
 extract_span AS (
     SELECT min(extract_ts) AS earliest, max(extract_ts) AS latest FROM customer_extract
@@ -67,7 +67,9 @@ fingerprinted_customers AS (
     FROM staged_customers
 ),
 numbered_customers AS (
-    SELECT *, (count(*) FILTER (WHERE changed) OVER (PARTITION BY customer_id ORDER BY extract_ts))::INT AS version_no
+    SELECT *,
+           (count(*) FILTER (WHERE changed)
+               OVER (PARTITION BY customer_id ORDER BY extract_ts))::INT AS version_no
     FROM (
         SELECT *, attribute_hash IS DISTINCT FROM
                   lag(attribute_hash) OVER (PARTITION BY customer_id ORDER BY extract_ts) AS changed
@@ -78,10 +80,12 @@ customer_versions AS (
     SELECT v.*,
            trim(v.first_name || ' ' || v.last_name, ' ') AS customer_name,
            (SELECT max(seen.extract_ts) FROM numbered_customers seen
-            WHERE seen.customer_id = v.customer_id AND seen.version_no = v.version_no) AS silver_load_date,
+            WHERE seen.customer_id = v.customer_id AND seen.version_no = v.version_no)
+                AS silver_load_date,
            successor.extract_ts AS closed_at,
            successor.extract_ts IS NULL AS is_active,
-           CASE WHEN v.version_no = 1 THEN DATE '2000-01-01' ELSE v.extract_ts::DATE END AS valid_from,
+           CASE WHEN v.version_no = 1 THEN DATE '2000-01-01' ELSE v.extract_ts::DATE END
+               AS valid_from,
            coalesce(successor.extract_ts::DATE - 1, DATE '9999-12-31') AS valid_to
     FROM numbered_customers v
     LEFT JOIN numbered_customers successor

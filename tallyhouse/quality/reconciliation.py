@@ -42,7 +42,8 @@ def reconcile_layers(source: Tables, warehouse: Warehouse) -> DataFrame:
         for name, figure in (("lost_lines", "line_count"), ("lost_revenue", "revenue"))
     }
     passed = F.expr("if(layer_name = 'gold', line_count > 0, lost_lines = 0)")
-    return stack("layer_name", sizes).withColumns(lost).withColumn("passed", passed).drop("position")
+    compared = stack("layer_name", sizes).withColumns(lost).drop("position")
+    return compared.withColumn("passed", passed)
 
 
 def dropped_order_lines(source: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -74,7 +74,7 @@ def check_line_references(source: Tables, calendar: Calendar = DEFAULT_CALENDAR)
         .rows.groupBy("sales_order_id")
         .agg(F.expr("count(*) AS lines"), F.expr("count_if(NOT has_product) AS without_product"))
     )
-    reps = source.read(oltp.SALES_PERSONS).withColumnRenamed("business_entity_id", "sales_person_id")
+    reps = source.read(oltp.SALES_PERSONS).selectExpr("business_entity_id AS sales_person_id")
     orders = (
         headers_with_flags(source, calendar)
         .flag(source.read(oltp.TERRITORIES), "territory_id", name="has_territory")
@@ -87,6 +87,7 @@ def check_line_references(source: Tables, calendar: Calendar = DEFAULT_CALENDAR)
             "sales_person_id IS NOT NULL AND NOT has_rep AS no_rep",
         )
     )
+    order_is_broken = "no_date OR no_customer OR no_territory OR no_rep"
     counted = {
         "checked_lines": "lines",
         "missing_date": "if(no_date, lines, 0)",
@@ -94,7 +95,7 @@ def check_line_references(source: Tables, calendar: Calendar = DEFAULT_CALENDAR)
         "missing_product": "without_product",
         "missing_territory": "if(no_territory, lines, 0)",
         "missing_rep": "if(no_rep, lines, 0)",
-        "violations": "if(no_date OR no_customer OR no_territory OR no_rep, lines, without_product)",
+        "violations": f"if({order_is_broken}, lines, without_product)",
     }
     return per_order.join(broadcast_if_fits(orders), "sales_order_id").selectExpr(
         *[f"coalesce(sum({lines}), 0) AS {name}" for name, lines in counted.items()]

@@ -1,36 +1,44 @@
-WITH orders AS (
-    SELECT 'sales_order_header' AS table_name, order_date, order_status, customer_id, sub_total,
-           tax_amt, freight, order_comment
-    FROM sales_order_header
+WITH order_columns AS (
+    SELECT unnest(['order_date', 'order_status', 'customer_id', 'sub_total', 'tax_amt', 'freight'])
+),
+required (table_name, column_name) AS (
+    SELECT unnest(['sales_order_header', 'web_order_changes']), * FROM order_columns
+    UNION ALL
+    SELECT 'sales_order_detail', unnest(['sales_order_id', 'product_id', 'order_qty', 'line_total'])
     UNION ALL
-    SELECT 'web_order_changes', order_date, order_status, customer_id, sub_total, tax_amt, freight,
-           order_comment
-    FROM web_order_changes WHERE change_op <> 'D'
+    VALUES ('customer_extract', 'account_number'), ('person_extract', 'first_name'),
+           ('person_extract', 'last_name'), ('product', 'product_name')
+),
+rules (table_name, column_name, length_limit) AS (
+    SELECT *, NULL FROM required
+    UNION ALL
+    VALUES ('sales_order_header', 'order_comment', 128),
+           ('web_order_changes', 'order_comment', 128),
+           ('sales_order_detail', 'carrier_tracking_number', 25),
+           ('customer_extract', 'account_number', 15),
+           ('person_extract', 'first_name', 50),
+           ('person_extract', 'last_name', 50),
+           ('product', 'product_name', 50)
+),
+checked AS (
+    SELECT 'sales_order_header' AS table_name, * FROM sales_order_header
+    UNION ALL BY NAME SELECT 'sales_order_detail' AS table_name, * FROM sales_order_detail
+    UNION ALL BY NAME SELECT 'customer_extract' AS table_name, * FROM customer_extract
+    UNION ALL BY NAME SELECT 'person_extract' AS table_name, * FROM person_extract
+    UNION ALL BY NAME SELECT 'product' AS table_name, * FROM product
+    UNION ALL BY NAME SELECT 'web_order_changes' AS table_name, * FROM web_order_changes
+                      WHERE change_op <> 'D'
 ),
-cells (table_name, column_name, content, is_required, length_limit) AS (
-    SELECT table_name, 'order_date', order_date::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'order_status', order_status::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'customer_id', customer_id::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'sub_total', sub_total::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'tax_amt', tax_amt::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'freight', freight::VARCHAR, true, NULL FROM orders
-    UNION ALL SELECT table_name, 'order_comment', order_comment, false, 128 FROM orders
-    UNION ALL SELECT 'sales_order_detail', 'sales_order_id', sales_order_id::VARCHAR, true, NULL FROM sales_order_detail
-    UNION ALL SELECT 'sales_order_detail', 'product_id', product_id::VARCHAR, true, NULL FROM sales_order_detail
-    UNION ALL SELECT 'sales_order_detail', 'order_qty', order_qty::VARCHAR, true, NULL FROM sales_order_detail
-    UNION ALL SELECT 'sales_order_detail', 'line_total', line_total::VARCHAR, true, NULL FROM sales_order_detail
-    UNION ALL SELECT 'sales_order_detail', 'carrier_tracking_number', carrier_tracking_number, false, 25 FROM sales_order_detail
-    UNION ALL SELECT 'customer_extract', 'account_number', account_number, true, 15 FROM customer_extract
-    UNION ALL SELECT 'person_extract', 'first_name', first_name, true, 50 FROM person_extract
-    UNION ALL SELECT 'person_extract', 'last_name', last_name, true, 50 FROM person_extract
-    UNION ALL SELECT 'product', 'product_name', product_name, true, 50 FROM product
+cells AS (
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM checked)
+    UNPIVOT INCLUDE NULLS (content FOR column_name IN (* EXCLUDE (table_name)))
 )
-SELECT table_name, column_name, 'required' AS rule_name, count(*) AS checked_rows,
-       count(*) - count(content) AS violations, NULL::INT AS max_length
-FROM cells WHERE is_required
-GROUP BY table_name, column_name
-UNION ALL
-SELECT table_name, column_name, 'length', count(*),
-       count(*) FILTER (WHERE length(content) > length_limit), max(length(content))::INT
-FROM cells WHERE length_limit IS NOT NULL
-GROUP BY table_name, column_name
+SELECT r.table_name, r.column_name, if(length_limit IS NULL, 'required', 'length') AS rule_name,
+       count(c.column_name) AS checked_rows,
+       count(c.column_name) FILTER (
+           WHERE if(length_limit IS NULL, content IS NULL, length(content) > length_limit)
+       ) AS violations,
+       max(length(content)) FILTER (WHERE length_limit IS NOT NULL)::INT AS max_length
+FROM rules r
+LEFT JOIN cells c ON c.table_name = r.table_name AND c.column_name = r.column_name
+GROUP BY r.table_name, r.column_name, rule_name

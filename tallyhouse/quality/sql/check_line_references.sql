@@ -14,5 +14,6 @@ SELECT count(*) AS checked_lines,
        count(*) FILTER (WHERE no_product) AS missing_product,
        count(*) FILTER (WHERE no_territory) AS missing_territory,
        count(*) FILTER (WHERE no_rep) AS missing_rep,
-       count(*) FILTER (WHERE no_date OR no_customer OR no_product OR no_territory OR no_rep) AS violations
+       count(*) FILTER (WHERE no_date OR no_customer OR no_product OR no_territory OR no_rep)
+           AS violations
 FROM checked

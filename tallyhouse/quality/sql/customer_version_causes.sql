@@ -10,7 +10,8 @@ FROM (
                    v.email_promotion IS DISTINCT FROM old.email_promotion,
                    v.country_region_code IS DISTINCT FROM old.country_region_code]) AS differs
     FROM customer_versions v
-    JOIN customer_versions old ON old.customer_id = v.customer_id AND old.version_no = v.version_no - 1
+    JOIN customer_versions old ON old.customer_id = v.customer_id
+        AND old.version_no = v.version_no - 1
 )
 WHERE differs
 GROUP BY load_time, attribute_name

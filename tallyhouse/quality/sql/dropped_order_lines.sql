@@ -1,4 +1,5 @@
-SELECT d.sales_order_detail_id, d.sales_order_id, d.product_id, h.customer_id, h.order_date, d.line_total,
+SELECT d.sales_order_detail_id, d.sales_order_id, d.product_id, h.customer_id, h.order_date,
+       d.line_total,
        CASE WHEN h.sales_order_id IS NULL THEN 'no_header'
             WHEN year(h.order_date) NOT BETWEEN 2010 AND 2030 THEN 'outside_calendar'
             WHEN h.customer_id NOT IN (SELECT customer_id FROM customer_extract) THEN 'no_customer'

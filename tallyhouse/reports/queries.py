@@ -16,7 +16,9 @@ from tallyhouse.sources.store import Store
 HALF_YEAR_CLOSE = date(2014, 6, 30)
 
 
-def report_refresh(spark: SparkSession, source_dir: str, as_of: date = HALF_YEAR_CLOSE) -> DataFrame:
+def report_refresh(
+    spark: SparkSession, source_dir: str, as_of: date = HALF_YEAR_CLOSE
+) -> DataFrame:
     """Build the star, store all sixteen datasets from it, and read back the revenue breakdowns."""
     gold = build_star(ParquetSource(spark, source_dir), Store.temporary(spark, "star"))
     return stored_breakdowns(refresh_reports(gold, Store.temporary(spark, "reports"), as_of))

@@ -1,4 +1,5 @@
-SELECT date_trunc('hour', commit_ts) AS hour_start, coalesce(t.region_group, 'Unknown') AS region_group,
+SELECT date_trunc('hour', commit_ts) AS hour_start,
+       coalesce(t.region_group, 'Unknown') AS region_group,
        count(*) AS insert_count, sum(sub_total) AS revenue,
        count(*) FILTER (WHERE arrival_ts > commit_ts + INTERVAL 1 HOUR) AS late_count
 FROM screened_changes c

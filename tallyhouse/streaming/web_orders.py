@@ -95,7 +95,9 @@ def start_upsert(source: ParquetSource, store: Store, every: str | None = None)
     return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, web_orders.merge_changes, every)
 
 
-def start_hourly_intake(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
+def start_hourly_intake(
+    source: ParquetSource, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Count new web orders by the hour they were placed in and by region group.
 
     An insert that arrives over an hour late is counted in its own hour, and as late. Updates
@@ -117,7 +119,9 @@ def start_hourly_intake(source: ParquetSource, store: Store, every: str | None =
     return start_job(source.stream(oltp.WEB_ORDER_CHANGES), store, count, every)
 
 
-def start_net_revenue(source: ParquetSource, store: Store, every: str | None = None) -> StreamingQuery:
+def start_net_revenue(
+    source: ParquetSource, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep daily web revenue by territory, counting each order in its latest state only.
 
     A batch takes back the stored state of the orders it alters and adds their new one. The

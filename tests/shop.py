@@ -102,7 +102,8 @@ class Shop:
         filled = {"order_date": "2015-01-01", "order_status": 1, "customer_id": 1}
         filled |= {"territory_id": 1, "sub_total": 10, "tax_amt": 1, "freight": 2}
         ids = {"change_seq": change_seq, "change_op": change_op, "sales_order_id": order_id}
-        return self.add(oltp.WEB_ORDER_CHANGES, **ids, **({} if change_op == "D" else filled) | values)
+        values = values if change_op == "D" else filled | values
+        return self.add(oltp.WEB_ORDER_CHANGES, **ids, **values)
 
     def write(self, folder: Path) -> str:
         """Write each table as a folder with one Parquet file, and return the source's path."""
@@ -152,7 +153,9 @@ def _add_awkward_catalogues(shop: Shop, dice: random.Random) -> None:
     shop.territory(5, "Coast", "N1", "Boreal")
     for rep, quota in enumerate([None, 0, 500, 500, -10, "90000.5", 100]):
         territory_id = dice.choice([None, 0, 1, 3, 99])
-        shop.add(oltp.SALES_PERSONS, business_entity_id=rep, sales_quota=quota, territory_id=territory_id)
+        shop.add(
+            oltp.SALES_PERSONS, business_entity_id=rep, sales_quota=quota, territory_id=territory_id
+        )
     for employee, hired in [(0, date(2009, 1, 1)), (1, None), (2, date(2009, 1, 1)), (77, None)]:
         shop.add(oltp.EMPLOYEES, business_entity_id=employee, hire_date=hired)
     for category, name in enumerate(["Watercraft", "Winter Gear", "Watercraft", "Ａ", "\U0001d4b5"]):
@@ -200,9 +203,10 @@ def _add_awkward_customers(shop: Shop, dice: random.Random) -> None:
 
 
 def _add_awkward_orders(shop: Shop, dice: random.Random) -> None:
-    edges = ["1900-01-01", "2009-12-31 23:59:59.999999", "2010-01-01", "2012-02-28", "2012-02-29 12:00"]
-    edges += ["2012-08-15 23:59", "2012-08-16", "2013-02-28", "2013-05-20 23:59", "2013-05-21 01:00"]
-    edges += ["2013-06-30 23:59", "2013-08-15 23:59", "2014-06-30 23:59", "2016-02-29", "2031-01-01"]
+    edges = ["1900-01-01", "2009-12-31 23:59:59.999999", "2010-01-01", "2012-02-28"]
+    edges += ["2012-02-29 12:00", "2012-08-15 23:59", "2012-08-16", "2013-02-28"]
+    edges += ["2013-05-20 23:59", "2013-05-21 01:00", "2013-06-30 23:59", "2013-08-15 23:59"]
+    edges += ["2014-06-30 23:59", "2016-02-29", "2031-01-01"]
     amounts = [0, 50, -50, 50, 500, 5000, "0.0001", "-0.01", "33.3333", "98765432.1234"]
     for order in range(260):
         moment = datetime(2011, 1, 1) + timedelta(hours=dice.randrange(4 * 365 * 24))
@@ -234,9 +238,10 @@ def _add_awkward_changes(shop: Shop, dice: random.Random) -> None:
     oddities = [{"territory_id": None}, {"territory_id": 99}, {"order_comment": "\U0001d4b5" * 128}]
     for change_seq in dice.sample(range(-50, 10**6), 300):
         committed = datetime(2015, 3, 8) + timedelta(minutes=dice.randrange(600))
+        delay = timedelta(seconds=dice.choice([-5, 5, 3600, 3600.000001, 10**7]))
         values = {
             "commit_ts": committed,
-            "arrival_ts": committed + timedelta(seconds=dice.choice([-5, 5, 3600, 3600.000001, 10**7])),
+            "arrival_ts": committed + delay,
             "order_date": datetime(2015, 1, dice.randrange(1, 4), 23, 30),
             "territory_id": dice.randrange(4),
             "sub_total": dice.choice([10, "-0.0001", "99.99"]),

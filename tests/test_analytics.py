@@ -17,7 +17,7 @@ def star_of(as_source):
     return lambda shop: LiveStar(as_source(shop))
 
 
-def test_the_segments_run_backwards_unless_turned_round(shop, star_of):
+def test_the_segments_run_backwards_unless_reversed(shop, star_of):
     for customer in range(1, 6):
         shop.customer(customer + 10)
         for _ in range(6 - customer):
@@ -27,8 +27,9 @@ def test_the_segments_run_backwards_unless_turned_round(shop, star_of):
         scored = rfm.customer_rfm(star_of(shop), AS_OF, **options).orderBy("customer_id")
         return [row.segment for row in scored.collect()]
 
-    assert best_to_worst() == ["Standard", "Standard", "Loyal", "Champions", "Champions"]
-    assert best_to_worst(best_is_high=True) == ["Champions", "Champions", "Loyal", "Standard", "Standard"]
+    as_defined = ["Standard", "Standard", "Loyal", "Champions", "Champions"]
+    assert best_to_worst() == as_defined
+    assert best_to_worst(best_is_high=True) == as_defined[::-1]
 
 
 def test_each_tier_includes_its_lower_bound(shop, star_of):
@@ -43,7 +44,8 @@ def test_a_gap_year_is_bridged_neither_in_growth_nor_in_retention(shop, star_of)
     for year, revenue in [(2011, 100), (2012, 150), (2014, 90)]:
         shop.order(f"{year}-01-01", revenue)
     star = star_of(shop)
-    assert [row.growth_pct for row in products.category_yoy_growth(star).collect()] == [None, 0.5, None]
+    years = products.category_yoy_growth(star).collect()
+    assert [row.growth_pct for row in years] == [None, 0.5, None]
     assert [row.retention_rate for row in customers.customer_retention(star).collect()] == [1, 0, 0]
 
 
@@ -64,13 +66,15 @@ def test_a_tie_for_tenth_is_flagged_but_cut_and_a_name_filter_keeps_ranks(shop,
     star = star_of(shop)
     assert products.top_product_flag(star).where("top_flag = 'Top 10'").count() == 11
     assert products.best_sellers(star).collect()[-1].product_name == "Item 19"
-    assert rows_of(products.top_product_flag(star.slice(product_name="Item 21"))) == [(2013, "Item 21", 1, 12, "Other")]
+    last = products.top_product_flag(star.slice(product_name="Item 21"), ["calendar_year"])
+    assert rows_of(last) == [(2013, "Item 21", 1, 12, "Other")]
     assert rows_of(products.top_products_in_quarter(star, 2013, 4, n=1)) == [("Item 10", 100)]
 
 
 def test_a_rep_without_sales(shop, star_of):
     shop.order("2014-01-01", 10, sales_person_id=None)
-    assert rows_of(reps.sales_rep_performance(star_of(shop), AS_OF)) == [(1, "Coast", 100, 0, None, 0, None)]
+    performance = reps.sales_rep_performance(star_of(shop), AS_OF)
+    assert rows_of(performance) == [(1, "Coast", 100, 0, None, 0, None)]
 
 
 def test_views_read_the_gold_files_and_follow_a_new_publication(
@@ -79,17 +83,23 @@ def test_views_read_the_gold_files_and_follow_a_new_publication(
     views.publish_views(awkward_warehouse.gold.open(), AS_OF)
     for name, expected in views.analytical_views(LiveStar.over(spark, awkward_dir), AS_OF).items():
         assert rows_of(spark.table(name)) == rows_of(expected)
-        assert all(awkward_warehouse.gold.folder.path in file for file in spark.table(name).inputFiles())
+        files = spark.table(name).inputFiles()
+        assert all(awkward_warehouse.gold.folder.path in file for file in files)
 
     shop.order("2013-01-01", 10)
     views.publish_views(gold.build_star(as_source(shop), Store.at(spark, tmp_path)), AS_OF)
-    joined = "SELECT day_name, line_total FROM fact_sales JOIN dim_date ON date_key = order_date_key"
-    assert rows_of(spark.sql(joined)) == [("Tuesday", 10)]
+    joined = spark.sql("SELECT * FROM fact_sales JOIN dim_date ON date_key = order_date_key")
+    assert rows_of(joined.select("day_name", "line_total")) == [("Tuesday", 10)]
     assert rows_of(spark.sql("SELECT revenue FROM sales_by_region")) == [(10,)]
 
 
 def test_the_rolling_trend_compares_a_running_month_with_the_same_days(shop, star_of):
-    for day, revenue in [("2013-02-10", 10), ("2013-02-11", 500), ("2014-02-10", 15), ("2014-02-11", 500)]:
-        shop.order(day, revenue)
+    for year, revenue in [(2013, 10), (2014, 15)]:
+        shop.order(f"{year}-02-10", revenue)
+        shop.order(f"{year}-02-11", 500)
     trend = sales.rolling_monthly_trend(star_of(shop), date(2014, 2, 10), months=3)
-    assert rows_of(trend) == [("2013-12", None, None, None), ("2014-01", None, None, None), ("2014-02", 15, 10, 0.5)]
+    assert rows_of(trend) == [
+        ("2013-12", None, None, None),
+        ("2014-01", None, None, None),
+        ("2014-02", 15, 10, 0.5),
+    ]

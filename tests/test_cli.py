@@ -24,7 +24,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, shop, as_source, tmp_path)
 
     assert "succeeded" in run("first-load", *source, *warehouse)
     assert "succeeded" in run("refresh", *source, *warehouse, "--layers", "gold")
-    assert run("gold-step", "dim_date", *source, *warehouse, "--years", 2010, 2031) == "365 rows added\n"
+    one_more_year = run("gold-step", "dim_date", *source, *warehouse, "--years", 2010, 2031)
+    assert one_more_year == "365 rows added\n"
     assert run("log", *warehouse).count("Success") == 4
     assert "false" not in run("reconcile", *source, *warehouse) + run("check-versions", *warehouse)
 

@@ -5,7 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.errors import ConstraintError
-from tallyhouse.operators.constraints import column_report, key_report, require_valid, version_report
+from tallyhouse.operators.constraints import (
+    column_report,
+    key_report,
+    require_valid,
+    version_report,
+)
 from tests.comparison import rows_of
 
 EXTREME_IDS = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
@@ -19,7 +24,9 @@ def test_distinct_ids_pass_across_all_block_edges(spark):
 
 @pytest.mark.parametrize("repeated", [-(2**63), -1, 63])
 def test_a_repeated_id_is_counted_once(spark, repeated):
-    rows = spark.createDataFrame([(each,) for each in [*EXTREME_IDS, repeated, repeated]], "id bigint")
+    rows = spark.createDataFrame(
+        [(each,) for each in [*EXTREME_IDS, repeated, repeated]], "id bigint"
+    )
     with pytest.raises(ConstraintError, match="t: 1 violation.* 'unique id'"):
         require_valid(rows, "t", ["id"])
 

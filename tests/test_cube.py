@@ -40,12 +40,18 @@ def test_attributes_and_filters_of_all_five_dimensions(star, agrees):
         region_group=lambda group: group != "Meridian",
         email_promotion=1,
     )
-    by = ["calendar_quarter", "category_name", "rep_territory_name", "hire_date", "customer_territory_name"]
+    by = [
+        "calendar_quarter",
+        "category_name",
+        "rep_territory_name",
+        "hire_date",
+        "customer_territory_name",
+    ]
     agrees(
         evaluate(sliced, [m.REVENUE, m.TAX, m.ORDER_COUNT, m.CUSTOMER_COUNT, m.CUSTOMERS], by),
-        """SELECT calendar_quarter, category_name, r.territory_name AS rep_territory_name, hire_date,
-                  customer_territory_name, sum(line_total) AS revenue, sum(tax_amt) AS tax_amt,
-                  count(DISTINCT sales_order_id) AS order_count,
+        """SELECT calendar_quarter, category_name, r.territory_name AS rep_territory_name,
+                  hire_date, customer_territory_name, sum(line_total) AS revenue,
+                  sum(tax_amt) AS tax_amt, count(DISTINCT sales_order_id) AS order_count,
                   count(DISTINCT (customer_id, version_no)) AS customer_count,
                   count(DISTINCT customer_id) AS customers
            FROM versioned_facts
@@ -87,10 +93,12 @@ def test_orders_count_once_however_their_lines_are_split(star, agrees, colour_is
     mixed = Hierarchy("mixed", ("category_name", "calendar_year", "product_name"))
     colours = Hierarchy("colour", ("color",))
     by, subtotals = ([], [colours, mixed]) if colour_is_rolled_up else (["color"], [mixed])
+    cells = evaluate(star, [m.ORDER_COUNT, m.CUSTOMERS], by, subtotals)
     agrees(
-        evaluate(star, [m.ORDER_COUNT, m.CUSTOMERS], by, subtotals).drop("mixed_level", "colour_level"),
+        cells.drop("mixed_level", "colour_level"),
         f"""SELECT color, category_name, calendar_year, product_name,
-                   count(DISTINCT sales_order_id) AS order_count, count(DISTINCT customer_id) AS customers
+                   count(DISTINCT sales_order_id) AS order_count,
+                   count(DISTINCT customer_id) AS customers
             FROM facts
             GROUP BY {"ROLLUP (color)" if colour_is_rolled_up else "color"},
                      ROLLUP (category_name, calendar_year, product_name)""",
@@ -100,12 +108,16 @@ def test_orders_count_once_however_their_lines_are_split(star, agrees, colour_is
 def test_time_measures_distinct_counts_and_quota_in_one_request(star, agrees):
     ytd_units = OverTime("ytd_units", m.UNITS_SOLD, to_date=True)
     sliced = star.slice(full_date=Between.years(2013, 2013), calendar_quarter=[2, 4])
+    measures = [ytd_units, m.PYTD_REVENUE, m.ORDER_COUNT, m.QUOTA_TOTAL]
     agrees(
-        evaluate(sliced, [ytd_units, m.PYTD_REVENUE, m.ORDER_COUNT, m.QUOTA_TOTAL], ["color", "calendar_quarter"]),
+        evaluate(sliced, measures, ["color", "calendar_quarter"]),
         """SELECT color, shown AS calendar_quarter,
-                  sum(order_qty) FILTER (WHERE calendar_year = 2013 AND sold <= shown)::BIGINT AS ytd_units,
-                  sum(line_total) FILTER (WHERE calendar_year = 2012 AND sold = shown) AS pytd_revenue,
-                  count(DISTINCT sales_order_id) FILTER (WHERE calendar_year = 2013 AND sold = shown) AS order_count,
+                  sum(order_qty) FILTER (WHERE calendar_year = 2013 AND sold <= shown)::BIGINT
+                      AS ytd_units,
+                  sum(line_total) FILTER (WHERE calendar_year = 2012 AND sold = shown)
+                      AS pytd_revenue,
+                  count(DISTINCT sales_order_id)
+                      FILTER (WHERE calendar_year = 2013 AND sold = shown) AS order_count,
                   (SELECT sum(sales_quota) FROM reps) AS quota_total
            FROM (SELECT * RENAME (calendar_quarter AS sold), unnest([2, 4]) AS shown FROM facts)
            GROUP BY color, shown""",
@@ -115,10 +127,14 @@ def test_time_measures_distinct_counts_and_quota_in_one_request(star, agrees):
 def test_a_reader_cannot_slice_their_way_out_of_their_grants(spark, star, agrees):
     # Made-up readers.
     grants = spark.createDataFrame(
-        [("kim", "Boreal"), ("kim", "Boreal"), ("lee", "Meridian")], "reader_name string, region_group string"
+        [("kim", "Boreal"), ("kim", "Boreal"), ("lee", "Meridian")],
+        "reader_name string, region_group string",
     )
     widened = visible_to(star, grants, "kim").slice(region_group=["Boreal", "Meridian"])
-    agrees(evaluate(widened), "SELECT sum(line_total) AS revenue FROM facts WHERE region_group = 'Boreal'")
+    agrees(
+        evaluate(widened),
+        "SELECT sum(line_total) AS revenue FROM facts WHERE region_group = 'Boreal'",
+    )
     assert evaluate(visible_to(star, grants), by=["calendar_year"]).isEmpty()
     shares = revenue_by_reader(star, grants).where("revenue <> 0").select("share_of_visible")
     assert rows_of(shares.distinct()) == [(1.0,)]
@@ -136,7 +152,8 @@ def test_stored_totals_answer_what_they_can_and_the_fact_the_rest(
     ]
     for selection, measure, needs_fact in requests:
         answer, expected = (
-            evaluate(each.slice(**selection), [measure], ["calendar_year"]) for each in (quick, star)
+            evaluate(each.slice(**selection), [measure], ["calendar_year"])
+            for each in (quick, star)
         )
         assert rows_of(answer) == rows_of(expected)
         assert any("fact_sales" in file for file in answer.inputFiles()) == needs_fact
@@ -152,7 +169,8 @@ def test_year_to_date_carries_over_gaps_and_looks_past_the_date_filter(shop, as_
 
 
 def test_a_leap_day_counts_once_in_months_and_never_in_days(shop, as_source):
-    for day, amount in [("2011-02-28", 1), ("2012-02-28", 20), ("2012-02-29", 300), ("2013-06-01", 0)]:
+    sold = {"2011-02-28": 1, "2012-02-28": 20, "2012-02-29": 300, "2013-06-01": 0}
+    for day, amount in sold.items():
         shop.order(day, amount)
     star = LiveStar(as_source(shop)).slice(calendar_month=2)
     months = evaluate(star, [m.PYTD_REVENUE, m.PRIOR_YTD_REVENUE], ["calendar_year"])
@@ -163,7 +181,9 @@ def test_a_leap_day_counts_once_in_months_and_never_in_days(shop, as_source):
 
 def test_listed_members_get_their_periods_without_any_fact(shop, as_source):
     star = LiveStar(as_source(shop))
-    sliced = star.slice(full_date=Between(date(2013, 1, 31), date(2013, 2, 1)), category_name=["Tents"])
+    sliced = star.slice(
+        full_date=Between(date(2013, 1, 31), date(2013, 2, 1)), category_name=["Tents"]
+    )
     months = evaluate(sliced, [m.YTD_REVENUE], ["category_name", "calendar_month"])
     assert rows_of(months) == [("Tents", 1, None), ("Tents", 2, None)]
     assert evaluate(star, [m.YTD_REVENUE], MONTH).isEmpty()

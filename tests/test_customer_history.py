@@ -56,8 +56,8 @@ def test_nightly_merges_end_like_the_backfill_and_keep_their_keys(spark, awkward
         assert not keys or min(now - keys) > max(keys)
         assert len({row.silver_customer_sk for row in now}) == len(now)
         keys = now
-    backfilled = customers.backfilled_history(source)
-    assert rows_of(merged.drop("silver_customer_sk")) == rows_of(backfilled.drop("silver_customer_sk"))
+    backfilled = customers.backfilled_history(source).drop("silver_customer_sk")
+    assert rows_of(merged.drop("silver_customer_sk")) == rows_of(backfilled)
     assert rows_of(merge(edition, source, load_time)) == rows_of(merged)
 
 

@@ -63,14 +63,19 @@ def test_with_every_join_shuffled_and_salted(spark, without_broadcasts, awkward_
 
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_sorted_results_come_in_the_stated_order(spark, awkward_dir, name):
-    columns = SORTED_BY[name]
-    actual = [[row[column] for column in columns] for row in QUERIES[name](spark, awkward_dir).collect()]
+    columns, rows = SORTED_BY[name], QUERIES[name](spark, awkward_dir).collect()
+    actual = [[row[column] for column in columns] for row in rows]
     with connect(awkward_dir) as database:
         expected = database.sql(defining_sql(QUERIES[name]))
         positions = [expected.columns.index(column) for column in columns]
         assert actual == [[row[i] for i in positions] for row in expected.fetchall()]
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_a_source_without_any_row_is_no_error(spark, empty_dir, name):
-    QUERIES[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name", STATED)
+def test_on_a_source_without_any_row(spark, empty_dir, name):
+    assert_matches_definition(QUERIES[name], spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", sorted(ESTIMATES))
+def test_nothing_is_estimated_from_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()

@@ -49,12 +49,15 @@ def assert_settled(clustered, k):
 def test_sketched_counts_are_close_at_every_grain(spark, source_dir):
     expected = exact(
         source_dir,
-        """SELECT ['year_category', 'year', 'category', 'all'][1 + grouping(calendar_year, category_name)],
+        """SELECT ['year_category', 'year', 'category', 'all']
+                      [1 + grouping(calendar_year, category_name)],
                   calendar_year, category_name, sum(line_total),
                   count(DISTINCT sales_order_id), count(DISTINCT customer_id)
            FROM facts GROUP BY CUBE (calendar_year, category_name)""",
     )
-    for got, wanted in zip(rows_of(approx_distinct_summary(spark, source_dir)), expected, strict=True):
+    for got, wanted in zip(
+        rows_of(approx_distinct_summary(spark, source_dir)), expected, strict=True
+    ):
         assert got[:4] == wanted[:4]
         assert got[4:] == pytest.approx(wanted[4:], rel=0.04, abs=1)
 
@@ -63,7 +66,8 @@ def test_cutpoints_are_real_values_at_the_right_rank(spark, source_dir):
     cuts = approx_rfm_cutpoints(spark, source_dir).collect()
     assert len(cuts) == 12
     for cut in cuts:
-        values = [value for (value,) in exact(source_dir, f"SELECT {cut.metric_name} FROM customer_figures")]
+        figures = exact(source_dir, f"SELECT {cut.metric_name} FROM customer_figures")
+        values = [value for (value,) in figures]
         rank, slack = cut.percent_point / 100 * len(values), 1 + len(values) / 1000
         assert cut.customers == len(values)
         assert cut.cut_value in values
@@ -81,7 +85,9 @@ def test_clusters_are_settled_and_cover_every_buyer(spark, source_dir):
 @pytest.mark.parametrize("distinct_points", [1, 3, 5, 6])
 def test_one_crowded_point_leaves_no_cluster_empty(spark, distinct_points):
     spends = [0] * 2000 + list(range(distinct_points))
-    figures = spark.createDataFrame([(i, 9, 1, Decimal(spend)) for i, spend in enumerate(spends)], FIGURES)
+    figures = spark.createDataFrame(
+        [(i, 9, 1, Decimal(spend)) for i, spend in enumerate(spends)], FIGURES
+    )
     assert_settled(clusters.cluster_customers(figures), k=min(5, distinct_points))
 
 
@@ -92,7 +98,8 @@ def test_a_poor_start_is_repaired(spark, monkeypatch):
 
 
 def test_churn_scores_rank_and_calibrate_on_the_held_out_year(spark, sample_dir):
-    recency = queries.churn_features(spark, sample_dir).where("calendar_year = 2013").drop("churned")
+    features = queries.churn_features(spark, sample_dir)
+    recency = features.where("calendar_year = 2013").drop("churned")
     scored = queries.churn_scores(spark, sample_dir).join(recency, "customer_id", "full").toPandas()
     outcomes, probability = scored.churned.to_numpy(bool), scored.churn_probability.to_numpy()
     assert ((probability > 0) & (probability < 1)).all()

@@ -19,11 +19,10 @@ LARGEST = Decimal("999999999999999.9999")
 
 def apply(spark, function, types, rows):
     """The values of a column function for rows of arguments. Decimals may be given as text."""
-    typed = [
-        [Decimal(value) if "decimal" in kind else value for value, kind in zip(row, types, strict=True)]
-        for row in rows
-    ]
-    frame = spark.createDataFrame(typed, ", ".join(f"c{i} {kind}" for i, kind in enumerate(types)))
+    texts = [[str(value) for value in row] for row in rows]
+    frame = spark.createDataFrame(texts, [f"c{i}" for i in range(len(types))]).selectExpr(
+        *[f"CAST(c{i} AS {kind}) AS c{i}" for i, kind in enumerate(types)]
+    )
     return [value for (value,) in frame.select(function(*map(F.col, frame.columns))).collect()]
 
 
@@ -103,7 +102,9 @@ def test_percent_text(spark):
 
 
 def test_fingerprints_escape_the_separator(spark):
-    rows = spark.createDataFrame([(1, "a|b", "c"), (1, "a", "b|c"), (None, "é\\", None)], "n int, a string, b string")
+    rows = spark.createDataFrame(
+        [(1, "a|b", "c"), (1, "a", "b|c"), (None, "é\\", None)], "n int, a string, b string"
+    )
     hashes = [value for (value,) in rows.select(text.fingerprint(rows.columns)).collect()]
     inputs = [r"1|a\|b|c", r"1|a|b\|c", r"|é\\|"]
     assert hashes == [hashlib.sha256(each.encode()).hexdigest() for each in inputs]
@@ -120,7 +121,8 @@ def test_wall_times_ignore_the_session_zone(spark, configure):
 
 
 def test_the_calendar_agrees_with_python_on_every_day(spark):
-    days = Calendar().days(spark).withColumn("decoded", dates.day_of_key(F.col("date_key"))).collect()
+    decoded = dates.day_of_key(F.col("date_key"))
+    days = Calendar().days(spark).withColumn("decoded", decoded).collect()
     assert [row.full_date for row in days] == [date(2010, 1, 1) + timedelta(n) for n in range(7670)]
     for row in days:
         day = row.full_date

@@ -16,7 +16,9 @@ def test_exact_ntile_equals_the_window_function(spark, size):
 
 
 def test_exact_ntile_by_group_with_null_values_and_a_null_group(spark):
-    rows = spark.range(2000).selectExpr("id", "nullif(id % 7 % 3, 0) AS part", "nullif(id % 5, 0) AS value")
+    rows = spark.range(2000).selectExpr(
+        "id", "nullif(id % 7 % 3, 0) AS part", "nullif(id % 5, 0) AS value"
+    )
     window = Window.partitionBy("part").orderBy("value", "id")
     tiled = exact_ntile(rows, "tile", 4, ["value", "id"], by=["part"])
     assert rows_of(tiled) == rows_of(rows.withColumn("tile", F.ntile(4).over(window)))

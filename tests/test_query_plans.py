@@ -34,7 +34,8 @@ def scans(plan, table):
     return [
         node
         for name, node in plan
-        if name == "FileSourceScanExec" and table in node.relation().location().rootPaths().toString()
+        if name == "FileSourceScanExec"
+        and table in node.relation().location().rootPaths().toString()
     ]
 
 
@@ -50,7 +51,9 @@ def scans(plan, table):
         "report_kpi_cards",
     ],
 )
-def test_no_python_no_cross_join_and_no_unchecked_broadcast(spark, without_broadcasts, sample_dir, name):
+def test_no_python_no_cross_join_and_no_unchecked_broadcast(
+    spark, without_broadcasts, sample_dir, name
+):
     plan = operators(QUERIES[name](spark, sample_dir))
     names = " ".join(operator for operator, _ in plan)
     assert not any(banned in names for banned in ("Python", "Pandas", "Cartesian", "NestedLoop"))
@@ -63,7 +66,11 @@ def test_no_python_no_cross_join_and_no_unchecked_broadcast(spark, without_broad
 def test_the_first_business_question_reads_three_columns_of_the_lines_once(spark, sample_dir):
     plan = operators(QUERIES["revenue_by_year_region"](spark, sample_dir))
     (lines,) = scans(plan, "sales_order_detail")
-    assert set(lines.requiredSchema().fieldNames()) == {"sales_order_id", "product_id", "line_total"}
+    assert set(lines.requiredSchema().fieldNames()) == {
+        "sales_order_id",
+        "product_id",
+        "line_total",
+    }
     for unneeded in ("person_extract", "product_subcategory", "country_region", "sales_person"):
         assert not scans(plan, unneeded)
 
@@ -80,7 +87,9 @@ def test_allocation_uses_no_window(spark, sample_dir):
     assert "WindowExec" not in [name for name, _ in plan]
 
 
-@pytest.mark.parametrize("selection", [{"calendar_year": 2013}, {"full_date": Between.years(2013, 2013)}])
+@pytest.mark.parametrize(
+    "selection", [{"calendar_year": 2013}, {"full_date": Between.years(2013, 2013)}]
+)
 def test_one_year_of_the_stored_star_reads_one_partition(awkward_warehouse, selection):
     star = StoredStar(awkward_warehouse.gold.open()).slice(**selection)
     (facts,) = scans(operators(evaluate(star)), "fact_sales")

@@ -35,7 +35,10 @@ def test_catalog_tables_are_selected_and_cast_by_name(spark):
     rows.createOrReplaceTempView("staging_employee")
     source = CatalogSource(spark, prefix="staging_")
     source.require([oltp.EMPLOYEES])
-    assert source.read(oltp.EMPLOYEES).dtypes == [("business_entity_id", "bigint"), ("hire_date", "date")]
+    assert source.read(oltp.EMPLOYEES).dtypes == [
+        ("business_entity_id", "bigint"),
+        ("hire_date", "date"),
+    ]
     with pytest.raises(AnalysisException):
         oltp.EMPLOYEES.conform(rows.drop("hire_date"))
 
@@ -49,6 +52,7 @@ def test_jdbc_returns_every_row_over_several_connections(spark, awkward_dir, dat
     assert database.read(table).rdd.getNumPartitions() == 3
     assert not fits_broadcast(database.read(table))
     taken_at = datetime(2013, 5, 21, 14, 30)
-    assert rows_of(bronze.extract(database, table, taken_at)) == rows_of(bronze.extract(files, table, taken_at))
+    extracts = [rows_of(bronze.extract(source, table, taken_at)) for source in (database, files)]
+    assert extracts[0] == extracts[1] != []
     with pytest.raises(SourceError, match="product: table is missing"):
         database.require([oltp.PRODUCTS])

@@ -63,7 +63,9 @@ def test_surrogate_keys_are_dense_and_facts_point_to_their_own_members(awkward_w
         assert key in ("product_key", "customer_key") or (1, -1) in members
 
 
-def test_building_straight_from_the_source_gives_the_same_star(spark, awkward_dir, awkward_warehouse, tmp_path):
+def test_building_straight_from_the_source_gives_the_same_star(
+    spark, awkward_dir, awkward_warehouse, tmp_path
+):
     direct = gold.build_star(ParquetSource(spark, awkward_dir), Store.at(spark, tmp_path))
     layered = awkward_warehouse.gold.open()
     for table in gold.TABLES:
@@ -75,7 +77,7 @@ def test_bad_sources_are_refused_and_change_nothing(spark, shop, as_source, ware
     order = shop.order("2013-01-01", 10)
     good = as_source(shop)
     refresh(good, warehouse)
-    repeated = shop.line(order, 5, sales_order_detail_id=shop.line(order, 5)["sales_order_detail_id"])
+    repeated = shop.add(oltp.ORDER_LINES, **shop.line(order, 5))
     with_repeated_key = as_source(shop)
     repeated.update(sales_order_detail_id=1, product_id=None)
     attempts = {
@@ -92,7 +94,9 @@ def test_bad_sources_are_refused_and_change_nothing(spark, shop, as_source, ware
     assert editions(warehouse) == [1, 1, 1]
 
 
-def test_a_failure_in_gold_keeps_the_old_star_and_can_be_resumed(shop, as_source, warehouse, monkeypatch):
+def test_a_failure_in_gold_keeps_the_old_star_and_can_be_resumed(
+    shop, as_source, warehouse, monkeypatch
+):
     shop.order("2013-06-14 23:59", 10)
     shop.order("2013-06-15", 20)
     refresh(as_source(shop), warehouse)
@@ -113,7 +117,10 @@ def test_a_failure_in_gold_keeps_the_old_star_and_can_be_resumed(shop, as_source
     history = rows_of(warehouse.silver.open().read(silver.CUSTOMER))
 
     refresh(source, warehouse, layers=[Layer.GOLD, Layer.SILVER], batch_id="resumed")
-    assert logged(warehouse, "resumed") == [("Silver_Transform", "Success"), ("Gold_Load", "Success")]
+    assert logged(warehouse, "resumed") == [
+        ("Silver_Transform", "Success"),
+        ("Gold_Load", "Success"),
+    ]
     assert versions_of_facts() == [(10, 1), (20, 2)]
     assert rows_of(warehouse.silver.open().read(silver.CUSTOMER)) == history
 
@@ -130,7 +137,9 @@ def test_a_backfill_never_replaces_stored_history(spark, awkward_dir, awkward_wa
         silver.backfill_customers(ParquetSource(spark, awkward_dir), awkward_warehouse)
 
 
-def test_steps_resume_from_stored_state_and_the_fact_needs_every_dimension(spark, shop, as_source, tmp_path):
+def test_steps_resume_from_stored_state_and_the_fact_needs_every_dimension(
+    spark, shop, as_source, tmp_path
+):
     shop.order("2013-01-01", 25, 75, tax_amt=10, sub_total=999)
     source = as_source(shop)
     refresh(source, Warehouse.at(spark, tmp_path), layers=[Layer.BRONZE, Layer.SILVER])
@@ -143,7 +152,8 @@ def test_steps_resume_from_stored_state_and_the_fact_needs_every_dimension(spark
         step("fact_sales")
     assert [step(name) for name in ("dim_customer", "fact_sales", "dim_date")] == [1, 2, 0]
     star = Warehouse.at(spark, tmp_path).gold
-    assert rows_of(star.open().read(FACT_SALES).select("tax_amt")) == [(Decimal("2.5"),), (Decimal("7.5"),)]
+    taxes = star.open().read(FACT_SALES).select("tax_amt")
+    assert rows_of(taxes) == [(Decimal("2.5"),), (Decimal("7.5"),)]
     step("dim_product")
     assert not star.open().is_loaded(FACT_SALES)
 
@@ -180,7 +190,9 @@ def test_a_real_member_may_not_take_the_unknown_id(spark, shop, as_source):
             query(spark, as_source(shop).folder)
 
 
-def test_reloading_years_moves_corrected_lines_and_spares_other_files(spark, shop, as_source, tmp_path):
+def test_reloading_years_moves_corrected_lines_and_spares_other_files(
+    spark, shop, as_source, tmp_path
+):
     for year in (2011, 2012, 2013):
         shop.order(f"{year}-05-01", year)
     star = gold.build_star(as_source(shop), Store.at(spark, tmp_path))
@@ -191,12 +203,18 @@ def test_reloading_years_moves_corrected_lines_and_spares_other_files(spark, sho
     for touched in ([2012, 2013], [2013]):
         assert fact.reload_years(star, arrivals) == touched
         stored = star.read(FACT_SALES)
-        assert rows_of(stored.select("line_total", "calendar_year")) == [(2011, 2011), (2012, 2013), (2013, 2013)]
+        assert rows_of(stored.select("line_total", "calendar_year")) == [
+            (2011, 2011),
+            (2012, 2013),
+            (2013, 2013),
+        ]
         assert untouched < set(stored.inputFiles())
     assert fact.reload_years(star, arrivals.limit(0)) == []
     assert star.read(FACT_SALES).count() == 3
 
 
-@pytest.mark.parametrize(("lines", "status"), [(0, "INVESTIGATE"), (20, "PASS"), (21, "INVESTIGATE")])
+@pytest.mark.parametrize(
+    ("lines", "status"), [(0, "INVESTIGATE"), (20, "PASS"), (21, "INVESTIGATE")]
+)
 def test_volume_status(lines, status):
     assert silver.volume_status(bronze_rows=10, silver_rows=lines) == status

@@ -10,16 +10,23 @@ from tests.comparison import assert_same_rows, rows_of
 AS_OF = date(2014, 6, 30)
 
 
-def test_a_filtered_refresh_replaces_all_sixteen_datasets(spark, awkward_dir, awkward_warehouse, tmp_path):
+def test_a_filtered_refresh_replaces_all_sixteen_datasets(
+    spark, awkward_dir, awkward_warehouse, tmp_path
+):
     gold, reports = awkward_warehouse.gold.open(), Store.at(spark, tmp_path)
     live = LiveStar.over(spark, awkward_dir)
     dates = Between(date(2012, 2, 10), date(2013, 8, 15))
     sliced = live.slice(full_date=dates, category_name="Watercraft", region_group="Boreal")
 
     refresh_reports(gold, reports, AS_OF)
-    refresh_reports(gold, reports, AS_OF, dates, categories=["Watercraft"], region_groups=["Boreal"])
-
-    for stored, star, as_of in [(reports.open(1), live, AS_OF), (reports.open(), sliced, dates.high)]:
+    refresh_reports(
+        gold, reports, AS_OF, dates, categories=["Watercraft"], region_groups=["Boreal"]
+    )
+
+    for stored, star, as_of in [
+        (reports.open(1), live, AS_OF),
+        (reports.open(), sliced, dates.high),
+    ]:
         assert len(stored.tables) == 16
         assert stored.notes == {"gold_edition": gold.number}
         for name, dataset in visuals(as_of).items():

@@ -68,7 +68,9 @@ def test_an_empty_table_is_loaded_and_a_cleared_one_is_not(store, frame, table):
 def test_replacing_partitions_leaves_the_other_files_alone(store, frame):
     edition = store.open()
     edition.replace(YEARLY, frame())
-    edition.replace_partitions(YEARLY, frame((1, "a", 2011), (2, "b", 2012), (3, "c", 2013)), [2011, 2012, 2013])
+    edition.replace_partitions(
+        YEARLY, frame((1, "a", 2011), (2, "b", 2012), (3, "c", 2013)), [2011, 2012, 2013]
+    )
     before = set(edition.read(YEARLY).inputFiles())
     edition.replace_partitions(YEARLY, frame((2, "B", 2012), (4, "d", 2014)), [2012, 2013, 2014])
     assert rows_of(edition.read(YEARLY)) == [(1, "a", 2011), (2, "B", 2012), (4, "d", 2014)]

@@ -85,9 +85,10 @@ def test_shuffled_arrivals_with_crashes_and_restarts(spark, tmp_path, monkeypatc
 
     deliver(source.folder, table, second)
     for after in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        with monkeypatch.context() as patch:
             crash_at_publication(patch, after)
-            start(source, store).awaitTermination()
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                start(source, store).awaitTermination()
 
     for rows in rest:
         deliver(source.folder, table, rows)
@@ -112,7 +113,9 @@ def test_a_late_change_turns_an_unchanged_row_into_a_change_back(spark, shop, as
     assert territories() == [(1, 1), (2, 2), (3, 1)]
 
 
-def test_an_old_change_does_not_revive_an_order_and_a_repeat_writes_nothing(spark, shop, as_source, tmp_path):
+def test_an_old_change_does_not_revive_an_order_and_a_repeat_writes_nothing(
+    spark, shop, as_source, tmp_path
+):
     deleted, untouched = shop.order("2013-01-01"), shop.order("2013-01-02")
     shop.change(5, "D", deleted)
     shop.change(4, "U", deleted)
@@ -124,7 +127,9 @@ def test_an_old_change_does_not_revive_an_order_and_a_repeat_writes_nothing(spar
     before, after = orders.merge_changes(edition, changes)
     assert before.isEmpty()
     assert after.isEmpty()
-    assert rows_of(orders.current_orders(edition).select("sales_order_id", "change_seq")) == [(untouched, None)]
+    assert rows_of(orders.current_orders(edition).select("sales_order_id", "change_seq")) == [
+        (untouched, None)
+    ]
 
 
 def test_a_running_job_picks_up_new_files_and_keeps_changes_whole(spark, shop, as_source, tmp_path):
