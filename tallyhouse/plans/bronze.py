@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,13 +33,19 @@ COPIED_TABLES = (
 )
 
 
-def load_bronze(source: Source, warehouse: Warehouse, load_time: datetime | None = None) -> int:
+def load_bronze(
+    source: Source,
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    also_copy: Sequence[Table] = (),
+) -> int:
     """Replace the bronze snapshot and return the rows copied.
 
     ``load_time`` names the extract of customers and persons to take, by default the latest.
     Nothing is written if a table is missing, and nothing published if one breaks its rules.
     """
-    source.require(COPIED_TABLES)
+    tables = [*COPIED_TABLES, *also_copy]
+    source.require(tables)
     load_time = load_time or extract_span(source)[1]
     edition = warehouse.bronze.open()
 
@@ -47,7 +54,7 @@ def load_bronze(source: Source, warehouse: Warehouse, load_time: datetime | None
         stamped = stamp(rows, load_time, source.name)
         return table.name, edition.replace_checked(table.plus(*STAMPS), stamped)
 
-    row_counts = dict(map_concurrently(warehouse.spark, copy, COPIED_TABLES))
+    row_counts = dict(map_concurrently(warehouse.spark, copy, tables))
     customers = oltp.CUSTOMER_EXTRACTS
     if not row_counts[customers.name] and not source.read(customers).isEmpty():
         raise SourceError(f"{customers.name}: no extract was taken at {load_time}")

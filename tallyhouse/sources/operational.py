@@ -210,6 +210,22 @@ COUNTRIES = Table(
     ),
 )
 
+# No later layer reads addresses, so bronze copies them only on request.
+ADDRESSES = Table(
+    "address",
+    key=("address_id",),
+    fields=(
+        required("address_id", ID),
+        required("address_line1", TEXT, 60),
+        optional("address_line2", TEXT, 60),
+        required("city", TEXT, 30),
+        required("state_province_id", ID),
+        required("postal_code", TEXT, 15),
+        optional("spatial_location", "binary"),
+        *_ROW_STAMPS,
+    ),
+)
+
 # Tables that hold one full copy per load, told apart by extract_ts.
 EXTRACTS = (CUSTOMER_EXTRACTS, PERSON_EXTRACTS)
 

@@ -83,7 +83,9 @@ class Store:
         rows = table.conform(rows)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
-        rows.write.partitionBy(*partitions).parquet(folder.path)
+        # The edition says when a write is complete, so no _SUCCESS marker is needed.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*partitions).parquet(folder.path)
 
     def unused_folders(self, keep_editions: int = 7) -> list[str]:
         """The data folders that none of the latest editions lists, for a retention job.

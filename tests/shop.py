@@ -24,6 +24,7 @@ _TYPES = {
     "smallint": (pa.int16(), 1),
     "boolean": (pa.bool_(), True),
     "string": (pa.string(), "x"),
+    "binary": (pa.binary(), b""),
     "date": (pa.date32(), date(2010, 1, 1)),
     "timestamp_ntz": (pa.timestamp("us"), datetime(2013, 1, 1)),
 }
@@ -53,7 +54,7 @@ class Shop:
         """Add a row. Amounts may be numbers or text, and times ISO text."""
         assert set(values) <= set(table.columns)
         row = {field.name: _value(field, values) for field in table.fields}
-        self.rows[table].append(row)
+        self.rows.setdefault(table, []).append(row)
         return row
 
     def territory(self, territory_id, name, code, group) -> None:

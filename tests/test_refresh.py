@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Calendar, Layer, ParquetSource, Store, Warehouse, refresh
+from tallyhouse import Calendar, Layer, ParquetSource, Store, Warehouse, first_load, refresh
 from tallyhouse.errors import ConstraintError, NotLoadedError, SourceError, WarehouseError
 from tallyhouse.plans import bronze, fact, gold, queries, silver
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, DIM_TERRITORY, SURROGATE_KEYS
@@ -40,6 +40,19 @@ def test_bronze_keeps_every_value(spark, awkward_dir, awkward_warehouse):
         assert set(stored) == {(*row, load_time, "oltp") for row in expected}
 
 
+def test_bronze_copies_further_tables_on_request(shop, as_source, warehouse):
+    address = shop.add(oltp.ADDRESSES, spatial_location=b"\x00\xff")
+    refresh(as_source(shop), warehouse, layers=[Layer.BRONZE], also_copy=[oltp.ADDRESSES])
+    stored = warehouse.bronze.open().read(oltp.ADDRESSES).select(*oltp.ADDRESSES.columns)
+    assert rows_of(stored) == [tuple(address.values())]
+
+
+def test_a_first_load_writes_nothing_without_a_source(spark, warehouse, tmp_path):
+    with pytest.raises(SourceError):
+        first_load(ParquetSource(spark, tmp_path / "nowhere"), warehouse)
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_run_is_logged_checked_and_audited(awkward_warehouse):
     events = awkward_warehouse.run_log.events.read().collect()
     assert len({event.batch_id for event in events}) == 1
