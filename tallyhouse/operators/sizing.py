@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+TINY_BYTES = 128 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all tables that ``rows`` is computed from.
@@ -17,9 +19,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the inputs of ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the inputs of ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Tiny inputs always fit. Otherwise a cluster that turns automatic broadcasts off would shuffle
+    the whole fact to look up two dozen territories.
+    """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:

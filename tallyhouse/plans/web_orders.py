@@ -7,6 +7,8 @@ order without altering the outcome.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,18 @@ def seed_orders(edition: Edition, headers: DataFrame) -> None:
     edition.replace(ORDERS, headers.withColumns(unchanged))
 
 
-def merge_changes(edition: Edition, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_changes(
+    edition: Edition,
+    changes: DataFrame,
+    refine: Callable[[DataFrame], DataFrame] = lambda deciding: deciding,
+) -> tuple[DataFrame, DataFrame]:
     """Apply changes to the order table, writing only the orders that they alter.
 
-    Returns those orders' stored rows before and after the merge.
+    ``refine`` may adjust the values of the deciding changes before they are stored. Returns the
+    altered orders' stored rows before and after the merge.
     """
     valid = valid_changes(changes).withColumn("is_deleted", F.col("change_op") == "D")
-    deciding = latest_per_key(ORDERS.conform(valid), ORDERS.key, "change_seq")
+    deciding = refine(latest_per_key(ORDERS.conform(valid), ORDERS.key, "change_seq"))
     stored = edition.read_or_empty(ORDERS)
     if edition.is_loaded(ORDERS):
         stored = stored.where(spanned_by(changes, "sales_order_id"))

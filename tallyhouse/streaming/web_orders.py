@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +140,8 @@ def start_net_revenue(
         )
 
     def correct(edition: Edition, batch: DataFrame) -> None:
-        before, after = web_orders.merge_changes(edition, _with_territory(batch, source))
+        resolve = partial(_with_territory, source=source)
+        before, after = web_orders.merge_changes(edition, batch, refine=resolve)
         increments = contribution(after, 1).unionByName(contribution(before, -1))
         totals = _plus_stored(edition, NET_REVENUE, increments)
         edition.replace(NET_REVENUE, totals.where("order_count > 0"))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import ParquetSource, Warehouse, first_load
+from tallyhouse.operators import sizing
 from tallyhouse.session import local_session
 from tests.shop import Shop, awkward_shop
 
@@ -38,9 +39,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def without_broadcasts(configure):
+def without_broadcasts(configure, monkeypatch):
     """Plan as on a cluster where no table is small."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "TINY_BYTES", -1)
 
 
 @pytest.fixture(scope="session")

@@ -26,9 +26,10 @@ def table(spark):
     return spark.range(4000).selectExpr("int(id) AS key", "concat('m', id) AS name")
 
 
-@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "salted"])
-def either_way(request, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": request.param})
+@pytest.fixture(params=["broadcast", "salted"])
+def either_way(request):
+    if request.param == "salted":
+        request.getfixturevalue("without_broadcasts")
 
 
 def largest_partition(result):
@@ -89,12 +90,16 @@ def test_a_huge_order_is_allocated_across_tasks(spark, without_broadcasts, confi
     assert float(share) == round(20000 / line_count, 4)
 
 
-def test_the_size_check_follows_the_session_threshold(configure, table):
-    joined = table.join(table.select("key"), "key")
+def test_the_size_check_follows_the_session_threshold(spark, configure):
+    table = spark.range(100_000)
+    joined = table.join(table, "id")
     assert fits_broadcast(joined)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     assert fits_broadcast(table)
     assert not fits_broadcast(joined)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not fits_broadcast(table)
+    assert fits_broadcast(spark.range(24))
 
 
 def test_null_groups_find_each_other(spark):
