@@ -73,15 +73,10 @@ def _hash_bucket(columns: Sequence[str]) -> Column:
 
 
 def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut the ordering at a pseudo-random choice of rows and find each row's place by bisection."""
+    """Cut the ordering into ranges of similar size, and find each row's range by bisection."""
     buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
     depth = (buckets - 1).bit_length()
-    place = F.struct(*order)
-    cuts = (
-        rows.orderBy(F.xxhash64(*order), *order)
-        .limit(2**depth - 1)
-        .agg(F.sort_array(F.collect_list(place)))
-    )
+    cuts, place = _cut_points(rows, order, 2**depth - 1), F.struct(*order)
     searching = rows.withColumns({_CUTS: cuts.scalar(), _PLACE: place, _BUCKET: F.lit(0)})
     for step in (2**power for power in reversed(range(depth))):
         passes_cut = f"get({_CUTS}, {_BUCKET} + {step - 1}) <= {_PLACE}"
@@ -90,6 +85,15 @@ def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return searching.drop(_CUTS, _PLACE)
 
 
+def _cut_points(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """One sorted array of at most ``count`` rows, drawn by their hash and so always the same."""
+    lot = F.xxhash64(*order)
+    drawn = rows.groupBy(F.pmod(lot, F.lit(count))).agg(
+        *[F.min_by(name, lot).alias(name) for name in order]
+    )
+    return drawn.agg(F.sort_array(F.collect_list(F.struct(*order))))
+
+
 def _with_positions(bucketed: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's position in its group, counted from 1, and the size of the group."""
     buckets = Window.partitionBy(*by).orderBy(_BUCKET)

@@ -15,10 +15,12 @@ from tallyhouse.operators.constraints import require_valid
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.numbering import unique_keys
 from tallyhouse.operators.sizing import broadcast_if_fits
+from tallyhouse.plans import bronze
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Tables
-from tallyhouse.sources.store import Edition
+from tallyhouse.sources.readers import Source, Tables
+from tallyhouse.sources.store import Edition, materialize
 from tallyhouse.sources.table import ID, TEXT, TIME, Table, optional, required
 
 # A change to any other attribute alone is neither versioned nor stored.
@@ -86,6 +88,22 @@ def stage(
     return staged.rows.fillna(_WITHOUT_PERSON)
 
 
+def stage_extract(source: Source, taken_at: datetime) -> DataFrame:
+    """Stage one extract straight from the source, ready to be merged.
+
+    As in bronze, exact repeats count once and two different rows for one id are an error.
+    """
+
+    def checked(table: Table) -> DataFrame:
+        needed = [name for name in table.columns if name in (*table.key, *HISTORY.columns)]
+        rows = materialize(bronze.extract(source, table, taken_at).select(needed), "extract")
+        require_valid(rows, table.name, table.key)
+        return rows
+
+    extracts = map_concurrently(source.spark, checked, oltp.EXTRACTS)
+    return complete(stage(*extracts, source.read(oltp.TERRITORIES)), source)
+
+
 def with_country_name(rows: DataFrame, source: Tables, row_id: str) -> DataFrame:
     """Add the name that belongs to ``country_region_code``."""
     countries = source.read(oltp.COUNTRIES).select("country_region_code", "country_name")

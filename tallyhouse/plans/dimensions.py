@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.numbering import dense_keys
 from tallyhouse.plans import silver
-from tallyhouse.plans.customers import with_country_name
+from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
+from tallyhouse.plans.customers import backfilled_history, with_country_name
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.store import materialize
 from tallyhouse.sources.table import ID, TEXT, Table, optional, required
 
 UNKNOWN_ID = -1
@@ -156,6 +158,13 @@ def dim_customer(history: DataFrame, territories: DataFrame) -> DataFrame:
     return _keyed(DIM_CUSTOMER, named_versions(placed))
 
 
+def history_from_source(source: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The part of the history that ``dim_customer`` needs, written once since it reads it twice."""
+    carried = [name for name in DIM_CUSTOMER.columns if name in silver.CUSTOMER.columns]
+    history = backfilled_history(source, calendar)
+    return materialize(history.select(*carried, "first_name", "last_name", "is_active"), "history")
+
+
 def named_versions(history: DataFrame) -> DataFrame:
     """Add the display name, which is empty for a customer without a person, and ``is_current``."""
     name = F.trim(F.concat_ws(" ", "first_name", "last_name"))

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from tallyhouse.errors import ConstraintError, NotLoadedError
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators.constraints import require_valid
-from tallyhouse.plans import bronze, customers, fact, silver
+from tallyhouse.plans import bronze, dimensions, fact, silver
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS, build_dimension
+from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently, run_concurrently
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import Source, Tables
-from tallyhouse.sources.store import Edition, Store, materialize
+from tallyhouse.sources.store import Edition, Store
 from tallyhouse.sources.table import Table
 
 DIMENSIONS = (DIM_DATE, *SURROGATE_KEYS)
@@ -119,7 +119,7 @@ class _UnstoredSilver:
 
     def read(self, table: Table) -> DataFrame:
         if table is silver.CUSTOMER:
-            return materialize(customers.backfilled_history(self.source, self.calendar), "history")
+            return dimensions.history_from_source(self.source, self.calendar)
         return silver.conformed(table, self.source, self.load_time)
 
 
@@ -134,7 +134,7 @@ def _store_dimension(
 ) -> int:
     if table is DIM_DATE:
         return star.insert_missing(DIM_DATE, calendar.days(star.store.spark)).count()
-    return star.replace_checked(table, build_dimension(table, conformed, raw, source))
+    return star.replace_checked(table, dimensions.build_dimension(table, conformed, raw, source))
 
 
 def _store_fact(star: Edition, conformed: Tables) -> int:

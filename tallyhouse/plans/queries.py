@@ -28,10 +28,10 @@ from tallyhouse.plans import (
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.refresh import Layer, first_load, refresh
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import map_concurrently
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import ParquetSource, Source
-from tallyhouse.sources.store import Store, materialize
+from tallyhouse.sources.readers import ParquetSource
+from tallyhouse.sources.store import Store
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def silver_product(
 def customer_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest customer extract with person, country and fingerprint, ready to be merged."""
     source = ParquetSource(spark, source_dir)
-    staged = _staged_extract(source, bronze.extract_span(source)[1])
+    staged = customers.stage_extract(source, bronze.extract_span(source)[1])
     return staged.select([name for name in customers.HISTORY.columns if name in staged.columns])
 
 
@@ -109,9 +109,12 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the latest extract into the history of the earlier ones, and say what it changed."""
     source, warehouse = ParquetSource(spark, source_dir), Warehouse.temporary(spark)
     load_time = bronze.extract_span(source)[1]
-    silver.backfill_customers(source, warehouse, before=load_time)
-
-    edition, staged = warehouse.silver.open(), _staged_extract(source, load_time)
+    staged, _ = run_concurrently(
+        spark,
+        lambda: customers.stage_extract(source, load_time),
+        lambda: silver.backfill_customers(source, warehouse, before=load_time),
+    )
+    edition = warehouse.silver.open()
     customers.merge_extract(edition, staged, warehouse.calendar, load_time)
     history = edition.publish().read(silver.CUSTOMER)
     return customers.with_merge_action(history, load_time).select(
@@ -130,7 +133,7 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, with every historical version."""
     source = ParquetSource(spark, source_dir)
-    history = materialize(customers.backfilled_history(source), "history")
+    history = dimensions.history_from_source(source)
     return dimensions.dim_customer(history, source.read(oltp.TERRITORIES))
 
 
@@ -198,15 +201,3 @@ def web_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = source.read(oltp.WEB_ORDER_CHANGES)
     web_orders.merge_changes(edition, changes)
     return web_orders.merge_report(changes, before, edition.publish())
-
-
-def _staged_extract(source: Source, taken_at: datetime) -> DataFrame:
-    """Stage one extract without going through bronze, so it has to be checked here."""
-
-    def checked(table):
-        rows = bronze.extract(source, table, taken_at)
-        require_valid(rows, table.name, table.key)
-        return rows
-
-    extracts = map_concurrently(source.spark, checked, oltp.EXTRACTS)
-    return customers.complete(customers.stage(*extracts, source.read(oltp.TERRITORIES)), source)

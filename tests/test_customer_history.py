@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import Calendar, ParquetSource, Store
 from tallyhouse.errors import ConstraintError, WarehouseError
-from tallyhouse.plans import bronze, customers, queries
+from tallyhouse.plans import customers, queries
 from tallyhouse.sources import operational as oltp
 from tests.comparison import rows_of
 from tests.shop import FIRST_EXTRACT
@@ -16,8 +16,7 @@ START, OPEN_END = date(2000, 1, 1), date(9999, 12, 31)
 
 
 def merge(edition, source, load_time):
-    extracts = [bronze.extract(source, table, load_time) for table in oltp.EXTRACTS]
-    staged = customers.complete(customers.stage(*extracts, source.read(oltp.TERRITORIES)), source)
+    staged = customers.stage_extract(source, load_time)
     customers.merge_extract(edition, staged, Calendar(), load_time)
     return edition.read(customers.HISTORY)
 

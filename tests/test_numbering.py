@@ -24,6 +24,14 @@ def test_exact_ntile_by_group_with_null_values_and_a_null_group(spark):
     assert rows_of(tiled) == rows_of(rows.withColumn("tile", F.ntile(4).over(window)))
 
 
+def test_exact_ntile_spreads_a_value_that_most_rows_share(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(40_000).selectExpr("id", "if(id % 10 = 0, id, 1) AS value")
+    tiled = exact_ntile(rows, "tile", 5, ["value", "id"])
+    tasks = tiled.groupBy(F.spark_partition_id()).agg(F.count("tile")).collect()
+    assert max(size for _, size in tasks) < 40_000 / 4
+
+
 def test_dense_keys_have_no_gaps_and_ignore_partitioning(spark):
     rows = spark.range(-50, 9950)
     keyed = [
