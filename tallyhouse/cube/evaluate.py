@@ -12,6 +12,7 @@ from tallyhouse.cube.measures import REVENUE, DistinctCount, Measure, MemberTota
 from tallyhouse.cube.model import Hierarchy
 from tallyhouse.cube.star import Star
 from tallyhouse.cube.timeline import over_time
+from tallyhouse.errors import RequestError
 from tallyhouse.operators.joins import join_groups
 
 
@@ -36,7 +37,7 @@ def evaluate(
         for kind in (Total, DistinctCount, OverTime, MemberTotal)
     )
     if subtotals and (shifted or of_members):
-        raise ValueError("time measures and member totals are evaluated at one grain at a time")
+        raise RequestError("time measures and member totals are evaluated at one grain at a time")
 
     if shifted:
         cells = over_time(star, totals, shifted, by)
@@ -78,4 +79,4 @@ def _attach(cells: DataFrame, figures: DataFrame, key: Sequence[str], how: str)
 
 def _require_distinct(names: Sequence[str]) -> None:
     if repeated := sorted({name for name in names if names.count(name) > 1}):
-        raise ValueError(f"name(s) {repeated} stand for more than one attribute or measure")
+        raise RequestError(f"name(s) {repeated} stand for more than one attribute or measure")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from tallyhouse.errors import RequestError
 from tallyhouse.plans.calendar import DAY_ATTRIBUTES
 
 ORDER_ID = "sales_order_id"
@@ -121,7 +122,7 @@ def varies_within_order(name: str) -> bool:
 
 
 def require_known(names: Iterable[str]) -> None:
-    """Raise ``ValueError`` for a name that is neither an attribute nor a column of the fact."""
+    """Raise ``RequestError`` for a name that is neither an attribute nor a column of the fact."""
     known = {ORDER_ID, LINE_ID, *LINE_AMOUNTS}.union(*(each.attributes for each in DIMENSIONS))
     if unknown := sorted(set(names) - known):
-        raise ValueError(f"unknown attribute(s) {unknown}; choose from {sorted(known)}")
+        raise RequestError(f"unknown attribute(s) {unknown}; choose from {sorted(known)}")

@@ -1,4 +1,4 @@
-"""The failures that a load reports to its caller."""
+"""The failures that loads and requests report to their caller."""
 
 from __future__ import annotations
 
@@ -19,6 +19,10 @@ class StaleEditionError(WarehouseError):
     """Another writer published to a store after this one opened it."""
 
 
+class RequestError(WarehouseError, ValueError):
+    """A request to the cube names something unknown, or combines what cannot be combined."""
+
+
 class ConstraintError(WarehouseError):
     """Rows break a declared rule of their table."""
 

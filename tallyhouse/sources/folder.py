@@ -28,6 +28,11 @@ class Folder:
         names = [status.getPath().getName() for status in files.listStatus(path)]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        files, path = self._locate()
+        return files.exists(path) and files.getFileStatus(path).isFile()
+
     def size(self) -> int:
         """The bytes stored below the folder."""
         files, path = self._locate()

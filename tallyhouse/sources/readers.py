@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import SourceError
 from tallyhouse.session import map_concurrently
+from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.table import ID, Table
 
 
@@ -69,16 +70,16 @@ class ParquetSource(Source):
         return self.spark.read.parquet(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self._path(table))
+        return _declared_only(self.spark.read.schema(table.ddl).parquet(self._path(table)), table)
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream that picks up its files as they appear."""
-        # A file stream takes a folder or a pattern; the braces let it follow a single file too.
-        return (
-            self.spark.readStream.schema(table.ddl)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(f"{self.folder}/{{{table.name}.parquet}}")
-        )
+        path = self._path(table)
+        if Folder(self.spark, path).is_file():
+            # A file stream takes a folder or a pattern, so a single file is named in braces.
+            path = f"{self.folder}/{{{table.name}.parquet}}"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return _declared_only(reader.schema(table.ddl).parquet(path), table)
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -142,3 +143,8 @@ class JdbcSource(Source):
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()
+
+
+def _declared_only(rows: DataFrame, table: Table) -> DataFrame:
+    """Undo what partition folders do to a schema: they add columns, or move them to the end."""
+    return rows if rows.columns == table.columns else rows.select(*table.columns)

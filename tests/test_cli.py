@@ -49,3 +49,4 @@ def test_the_ready_made_queries_are_listed_with_their_purpose(run):
 
 def test_a_failure_is_one_line_and_a_nonzero_status(run, tmp_path):
     assert "error: fact_sales: not loaded" in run("ask", "--warehouse", tmp_path, status=1)
+    assert "unknown attribute" in run("ask", "--warehouse", tmp_path, "--by", "colour", status=1)

@@ -12,6 +12,7 @@ from tallyhouse.cube.access import revenue_by_reader, visible_to
 from tallyhouse.cube.kpis import QUOTA_STATUS, gross_margin_kpi
 from tallyhouse.cube.summaries import store_totals, with_stored_totals
 from tallyhouse.definitions import over_warehouse_tables
+from tallyhouse.errors import RequestError
 from tallyhouse.sources import operational as oltp
 from tests.comparison import assert_matches_sql, in_order, rows_of
 
@@ -209,11 +210,11 @@ def test_margin_lights_at_their_edges(shop, as_source):
 
 def test_mistaken_requests_are_explained(spark, awkward_dir):
     star = LiveStar.over(spark, awkward_dir)
-    with pytest.raises(ValueError, match="unknown attribute.*colour"):
+    with pytest.raises(RequestError, match="unknown attribute.*colour"):
         evaluate(star, by=["colour"])
-    with pytest.raises(ValueError, match="unknown attribute.*year"):
+    with pytest.raises(RequestError, match="unknown attribute.*year"):
         star.slice(year=2013)
-    with pytest.raises(ValueError, match="revenue.* more than one"):
+    with pytest.raises(RequestError, match="revenue.* more than one"):
         evaluate(star, [m.REVENUE, Total("revenue", ("unit_price",))])
-    with pytest.raises(ValueError, match="one grain at a time"):
+    with pytest.raises(RequestError, match="one grain at a time"):
         evaluate(star, [m.YTD_REVENUE], subtotals=[model.PRODUCT_HIERARCHY])

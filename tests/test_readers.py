@@ -6,11 +6,12 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse import CatalogSource, JdbcSource, ParquetSource
+from tallyhouse import CatalogSource, JdbcSource, ParquetSource, Store
 from tallyhouse.errors import SourceError
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.plans import bronze
 from tallyhouse.sources import operational as oltp
+from tallyhouse.streaming.runner import start_job
 from tests.comparison import rows_of
 
 
@@ -30,6 +31,23 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         source.require([oltp.EMPLOYEES])
 
 
+def test_partition_folders_change_neither_a_table_nor_its_stream(spark, awkward_dir, tmp_path):
+    table, source = oltp.CUSTOMER_EXTRACTS, ParquetSource(spark, tmp_path / "source")
+    rows = ParquetSource(spark, awkward_dir).read(table)
+    sharded = rows.selectExpr("*", "customer_id & 1 AS shard")
+    sharded.write.partitionBy("extract_ts", "shard").parquet(
+        f"{source.folder}/{table.name}.parquet"
+    )
+    assert rows_of(source.read(table)) == rows_of(rows)
+
+    store = Store.at(spark, tmp_path / "store")
+    job = start_job(
+        source.stream(table), store, lambda edition, batch: edition.append(table, batch)
+    )
+    job.awaitTermination()
+    assert rows_of(store.open().read(table)) == rows_of(rows)
+
+
 def test_catalog_tables_are_selected_and_cast_by_name(spark):
     rows = spark.sql("SELECT '2010-01-02' AS HIRE_DATE, 'extra' AS note, 7 AS business_entity_id")
     rows.createOrReplaceTempView("staging_employee")
