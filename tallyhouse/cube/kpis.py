@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cube.evaluate import evaluate
 from tallyhouse.cube.measures import GROSS_MARGIN, MARGIN_PCT, QUOTA_TOTAL, REVENUE, Calculated
 from tallyhouse.cube.star import Star
-from tallyhouse.functions.money import ratio_at_least
+from tallyhouse.functions.money import ratio_at_least, reaches
 from tallyhouse.operators.ranking import in_period
 from tallyhouse.operators.reshape import sum_by
 
@@ -35,7 +35,8 @@ def margin_status(margin: Column, revenue: Column) -> Column:
 def quota_status(revenue: Column, quota: Column) -> Column:
     """The light for revenue against quota. No sales count as 0, and no quota gives no light."""
     sold = F.coalesce(revenue, F.lit(0))
-    return F.when(sold >= quota, 1).when(sold >= quota * QUOTA_CLOSE, 0).when(quota.isNotNull(), -1)
+    is_close = reaches(sold, QUOTA_CLOSE, quota)
+    return F.when(sold >= quota, 1).when(is_close, 0).when(quota.isNotNull(), -1)
 
 
 MARGIN_STATUS = Calculated("margin_status", (GROSS_MARGIN, REVENUE), margin_status)

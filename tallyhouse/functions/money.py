@@ -19,11 +19,20 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def reaches(amount: Column, share: Decimal, whole: Column) -> Column:
+    """Test ``amount >= share * whole`` exactly.
+
+    Spark would round the product back to four places to compare it, so both sides are
+    multiplied by whole numbers instead.
+    """
+    parts, of = share.as_integer_ratio()
+    return amount * of >= whole * parts
+
+
 def ratio_at_least(numerator: Column, denominator: Column, bound: Decimal) -> Column:
-    """Test ``numerator / denominator >= bound`` without rounding; null for a zero denominator."""
-    threshold = denominator * bound
-    return F.when(denominator > 0, numerator >= threshold).when(
-        denominator < 0, numerator <= threshold
+    """Test ``numerator / denominator >= bound`` exactly; null for a zero denominator."""
+    return F.when(denominator > 0, reaches(numerator, bound, denominator)).when(
+        denominator < 0, reaches(-numerator, bound, -denominator)
     )
 
 

@@ -14,7 +14,7 @@ from tallyhouse.cube.summaries import store_totals, with_stored_totals
 from tallyhouse.definitions import over_warehouse_tables
 from tallyhouse.errors import RequestError
 from tallyhouse.sources import operational as oltp
-from tests.comparison import assert_matches_sql, in_order, rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 MONTH = ["calendar_year", "calendar_month"]
 
@@ -193,11 +193,12 @@ def test_listed_members_get_their_periods_without_any_fact(shop, as_source):
 
 
 def test_quota_lights_at_their_edges(shop, as_source):
-    for rep, (quota, revenue) in enumerate([(100, 100), (100, 90), (100, "89.9999"), (None, 5)], 2):
+    cases = [(100, 100), (100, 90), (100, "89.9999"), (None, 5), ("100.0006", "90.0005")]
+    for rep, (quota, revenue) in enumerate(cases, 2):
         shop.add(oltp.SALES_PERSONS, business_entity_id=rep, sales_quota=quota)
         shop.order("2013-01-01", revenue, sales_person_id=rep)
     lights = evaluate(LiveStar(as_source(shop)), [QUOTA_STATUS], ["sales_person_id"])
-    assert rows_of(lights) == in_order([(-1, None), (1, -1), (2, 1), (3, 0), (4, -1), (5, None)])
+    assert dict(lights.collect()) == {-1: None, 1: -1, 2: 1, 3: 0, 4: -1, 5: None, 6: -1}
 
 
 def test_margin_lights_at_their_edges(shop, as_source):

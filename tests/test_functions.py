@@ -75,12 +75,13 @@ def test_shares_equal_rational_arithmetic(spark, triples):
 
 def test_ratio_bounds_are_compared_exactly(spark):
     cases = [(30, 100), ("29999999999999.9999", 10**14), (-30, -100), (-29, -100), (5, 0)]
+    cases += [(30, "100.0001"), ("-30", "-100.0001")]
 
     def reaches_goal(margin, revenue):
         return money.ratio_at_least(margin, revenue, Decimal("0.30"))
 
     reached = apply(spark, reaches_goal, [money.MONEY_SUM] * 2, cases)
-    assert reached == [True, False, True, False, None]
+    assert reached == [True, False, True, False, None, False, False]
 
 
 def test_bands_round_down_also_below_zero(spark):
