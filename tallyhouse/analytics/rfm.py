@@ -118,7 +118,7 @@ def approximate_cutpoints(
 ) -> DataFrame:
     """Estimate each figure's quintile boundaries in one pass, without ranking the customers.
 
-    A boundary is some customer's value, off by at most 0.1% of the customers in rank.
+    A boundary is some customer's value, to 15 digits, and off by at most 0.1% in rank.
     """
     fractions = [point / 100 for point in percent_points]
     cuts = [

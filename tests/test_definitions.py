@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.definitions import defining_sql
@@ -35,15 +37,28 @@ def test_only_estimates_lack_a_statement():
     assert unstated == ESTIMATES
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(QUERIES[name], spark, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one source, run side by side since each leaves cores idle."""
+    source_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if hasattr(item, "callspec") and item.callspec.params.get("comparisons") == request.param
+    ]
+    # A zone with daylight saving, on which no result may depend.
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(assert_matches_definition, QUERIES[name], session, source_dir)
+            for name in selected
+        }
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_definition(QUERIES[name], spark, awkward_dir)
+def test_a_query_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -71,11 +86,6 @@ def test_sorted_results_come_in_the_stated_order(spark, awkward_dir, name):
         assert actual == [[row[i] for i in positions] for row in expected.fetchall()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_source_without_any_row(spark, empty_dir, name):
-    assert_matches_definition(QUERIES[name], spark, empty_dir)
-
-
 @pytest.mark.parametrize("name", sorted(ESTIMATES))
 def test_nothing_is_estimated_from_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
