@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cube import model
@@ -56,22 +56,33 @@ class LiveStar(Star):
     def facts(self, *columns: str) -> DataFrame:
         model.require_known(columns)
         wanted = [*columns, *self.filtered]
-        return self._order_lines(self._orders(wanted), wanted).select(*columns)
+        orders = self._with_customer(self._headers(wanted), wanted)
+        return self._order_lines(orders, wanted).select(*columns)
 
     def totals(self, by: Sequence[str], totals: Sequence[Total] = ()) -> DataFrame:
-        """As in ``Star``, but lines are summed per order before a shuffle to their headers."""
+        """As in ``Star``, but lines are summed per order before a shuffle to their headers.
+
+        When the result is per customer, the customers are joined last, so that one shuffle
+        serves that join and whatever groups by customer after it.
+        """
         wanted = [*columns_for(by, totals), *self.filtered]
         model.require_known(wanted)
-        names = [total.name for total in totals]
-        orders = self._orders(wanted)
         needs_lines = any(map(model.varies_within_order, by)) or _needs_allocation(wanted)
-        if needs_lines or (ORDER_ID not in by and fits_broadcast(orders)):
-            return sum_by(contributions(self._order_lines(orders, wanted), by, totals), by, names)
+        needs_shuffle = ORDER_ID in by or not fits_broadcast(self.source.read(oltp.ORDER_HEADERS))
+        if needs_lines or not needs_shuffle:
+            return super().totals(by, totals)
 
+        names = [total.name for total in totals]
         lines = self._with_product(Lookups.of(self.source.read(oltp.ORDER_LINES), LINE_ID), wanted)
         per_order = sum_by(contributions(lines, [ORDER_ID], totals), [ORDER_ID], names)
-        joined = per_order.join(broadcast_if_fits(orders), ORDER_ID)
-        return joined.select(*by, *names) if ORDER_ID in by else sum_by(joined, by, names)
+        headers = self._headers(wanted)
+        if "customer_id" in by:
+            joined = per_order.join(broadcast_if_fits(headers.rows), ORDER_ID)
+            orders = self._with_customer(replace(headers, rows=joined), wanted)
+        else:
+            known = self._with_customer(headers, wanted)
+            orders = per_order.join(broadcast_if_fits(known), ORDER_ID)
+        return orders.select(*by, *names) if ORDER_ID in by else sum_by(orders, by, names)
 
     def has_huge_orders(self) -> bool:
         return bool(hot_keys(self.source.read(oltp.ORDER_LINES), [ORDER_ID]))
@@ -84,28 +95,30 @@ class LiveStar(Star):
         rows = as_attributes(table, dimension, wanted)
         return self.apply_filters(rows, wanted).select(*attributes)
 
-    def _orders(self, wanted: Sequence[str]) -> DataFrame:
-        """The selected headers that have a day and a customer, with the wanted attributes."""
-        day = F.col("order_date").cast("date")
-        headers = self.source.read(oltp.ORDER_HEADERS).select(*_ORDER_KEYS, *_ALLOCATED.values())
-        dated = with_day_attributes(headers.where(self.calendar.holds(day)), day, wanted)
-        orders = Lookups.of(self.apply_filters(dated, model.DATE.attributes), ORDER_ID)
-
-        of_customer = model.CUSTOMER.among(["customer_id", *wanted])
-        if len(of_customer) == 1:
-            orders = orders.existing(self.source.read(oltp.CUSTOMER_EXTRACTS), "customer_id")
-        else:
-            versions = self._attributes(model.CUSTOMER, of_customer, "valid_from", "valid_to")
-            orders = orders.as_of(versions, "customer_id", day=day)
-
+    def _headers(self, wanted: Sequence[str]) -> Lookups:
+        """The headers selected by day, territory and rep, with the wanted attributes of those."""
+        rows = self.source.read(oltp.ORDER_HEADERS).select(*_ORDER_KEYS, *_ALLOCATED.values())
+        day = _order_day()
+        dated = with_day_attributes(rows.where(self.calendar.holds(day)), day, wanted)
+        headers = Lookups.of(self.apply_filters(dated, model.DATE.attributes), ORDER_ID)
         for dimension, (key, unknown) in _OPTIONAL.items():
             if dimension.among(wanted):
                 attributes = dimension.among([key, *wanted])
                 default = {name: unknown.get(dimension.attributes[name]) for name in attributes}
                 members = self._attributes(dimension, attributes)
-                orders = orders.or_default(members, key, default=default)
-        of_order = [name for name in wanted if not model.varies_within_order(name)]
-        return self.without(*model.DATE.attributes).apply_filters(orders.rows, of_order)
+                named = headers.or_default(members, key, default=default).rows
+                headers = replace(headers, rows=self.apply_filters(named, attributes))
+        return headers
+
+    def _with_customer(self, orders: Lookups, wanted: Sequence[str]) -> DataFrame:
+        """Keep the orders of selected customers. For the id alone, no history is needed."""
+        attributes = model.CUSTOMER.among(["customer_id", *wanted])
+        if attributes == ["customer_id"]:
+            known = orders.existing(self.source.read(oltp.CUSTOMER_EXTRACTS), "customer_id")
+        else:
+            versions = self._attributes(model.CUSTOMER, attributes, "valid_from", "valid_to")
+            known = orders.as_of(versions, "customer_id", day=_order_day())
+        return self.apply_filters(known.rows, attributes)
 
     def _order_lines(self, orders: DataFrame, wanted: Sequence[str]) -> DataFrame:
         """The selected lines of ``orders``. Product names join last, to stay out of the shuffle."""
@@ -155,5 +168,9 @@ class LiveStar(Star):
         return rows
 
 
+def _order_day() -> Column:
+    return F.col("order_date").cast("date")
+
+
 def _needs_allocation(wanted: Sequence[str]) -> bool:
     return any(name in wanted for name in _ALLOCATED.values())

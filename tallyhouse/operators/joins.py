@@ -43,7 +43,10 @@ class Lookups:
     def existing(self, table: DataFrame, *key: str) -> Lookups:
         """Keep the rows whose key occurs in ``table``, where it may occur any number of times."""
         keys = table.select(*key)
-        return self._join(keys if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
+        if fits_broadcast(keys):
+            return self._join(keys, key, "left_semi")
+        # Spark would move a semi join below earlier joins, where its shuffle cannot be reused.
+        return self._join(keys.distinct(), key, "inner")
 
     def flag(self, table: DataFrame, *key: str, name: str) -> Lookups:
         """Add a boolean column ``name`` that says whether the row finds a match."""

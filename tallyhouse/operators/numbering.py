@@ -57,7 +57,9 @@ def exact_ntile(
     ``order`` is ascending and must be unique within a group; ``by`` must have few values. A run
     of equal leading values is split over buckets like any other range.
     """
-    numbered = _with_positions(_with_range_bucket(rows, [*by, *order]), by, order)
+    # The rows are read three times. Behind a shuffle, which Spark reuses, they are computed once.
+    shuffled = rows.repartition(*order)
+    numbered = _with_positions(_with_range_bucket(shuffled, [*by, *order]), by, order)
     small = f"({_ROWS_IN_ALL} div {tiles})"
     large_tiles = f"({_ROWS_IN_ALL} % {tiles})"
     tile = F.expr(

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse import Between, LiveStar, StoredStar, evaluate
 from tallyhouse.analytics import rfm, sales
+from tallyhouse.operators import skew
 from tallyhouse.ready_made import ready_made_queries
 
 QUERIES = ready_made_queries()
@@ -82,6 +83,16 @@ def test_quintiles_scan_the_lines_once_and_rank_in_parallel(spark, sample_dir):
     assert all(node.partitionSpec().size() for name, node in plan if name == "WindowExec")
 
 
+def test_one_shuffle_of_the_orders_serves_all_work_per_customer(
+    spark, without_broadcasts, monkeypatch, sample_dir
+):
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: {})
+    plan = operators(QUERIES["churn_features"](spark, sample_dir))
+    shuffles = [node.toString().splitlines()[0] for name, node in plan if "ShuffleExchange" in name]
+    orders, known_customers = (keys for keys in shuffles if "customer_id" in keys)
+    assert "calendar_year" not in orders + known_customers
+
+
 def test_allocation_uses_no_window(spark, sample_dir):
     plan = operators(QUERIES["reconcile_allocations"](spark, sample_dir))
     assert "WindowExec" not in [name for name, _ in plan]
