@@ -39,8 +39,14 @@ def require_valid(
 
 
 def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts rows, keys and repeated keys, and names the smallest repeated id."""
-    copies = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    """One row that counts rows, keys and repeated keys, and names the smallest repeated id.
+
+    The keys are shuffled one by one only if a cheaper test, which runs at once, finds a repeat.
+    """
+    if _key_blocks(rows, key).where("suspect").isEmpty():
+        copies = rows.selectExpr(*key, "1L AS copies")
+    else:
+        copies = rows.groupBy(*key).agg(F.count("*").alias("copies"))
     return copies.selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "count(*) AS key_count",

@@ -6,6 +6,7 @@ Surrogate keys are handed out afresh by every load, so they hold within one edit
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.plans import silver
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.customers import backfilled_history, with_country_name
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.readers import Source, Tables
 from tallyhouse.sources.store import materialize
 from tallyhouse.sources.table import ID, TEXT, Table, optional, required
 
@@ -122,17 +123,26 @@ SURROGATE_KEYS = {
 }
 
 
-def build_dimension(table: Table, conformed: Tables, raw: Tables, source: Tables) -> DataFrame:
-    """The rows of one rebuilt dimension, from silver, bronze and the live source."""
-    if table is DIM_TERRITORY:
-        return dim_territory(conformed.read(silver.TERRITORY), raw)
-    if table is DIM_SALES_PERSON:
-        return dim_sales_person(conformed.read(silver.SALES_PERSON), source)
-    if table is DIM_PRODUCT:
-        return dim_product(conformed.read(silver.PRODUCT))
-    if table is DIM_CUSTOMER:
-        return dim_customer(conformed.read(silver.CUSTOMER), conformed.read(silver.TERRITORY))
-    raise ValueError(f"{table.name} is not a rebuilt dimension")
+@dataclass(frozen=True)
+class Inputs:
+    """Where dimensions are read from: silver, country names from bronze, staff from the source."""
+
+    calendar: Calendar
+    conformed: Tables
+    raw: Tables
+    source: Source
+
+    def rows_of(self, table: Table) -> DataFrame:
+        """The rows of one of the five dimensions."""
+        read = self.conformed.read
+        builders = {
+            DIM_DATE: lambda: self.calendar.days(self.source.spark),
+            DIM_TERRITORY: lambda: dim_territory(read(silver.TERRITORY), self.raw),
+            DIM_SALES_PERSON: lambda: dim_sales_person(read(silver.SALES_PERSON), self.source),
+            DIM_PRODUCT: lambda: dim_product(read(silver.PRODUCT)),
+            DIM_CUSTOMER: lambda: dim_customer(read(silver.CUSTOMER), read(silver.TERRITORY)),
+        }
+        return builders[table]()
 
 
 def dim_territory(territories: DataFrame, raw: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators.constraints import require_valid
 from tallyhouse.plans import bronze, dimensions, fact, silver
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS
+from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS, Inputs
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently, run_concurrently
@@ -37,11 +37,10 @@ def load_gold(source: Source, warehouse: Warehouse) -> int:
     started = time.monotonic()
     source.require(_READ_FROM_SOURCE)
     conformed = warehouse.silver.open()
-    raw = _bronze_behind(conformed, warehouse)
+    inputs = _stored_inputs(conformed, warehouse, source)
     star = warehouse.gold.open()
 
-    store = partial(_store_dimension, star, warehouse.calendar, conformed, raw, source)
-    map_concurrently(warehouse.spark, store, DIMENSIONS)
+    map_concurrently(warehouse.spark, partial(_store_dimension, star, inputs), DIMENSIONS)
     fact_rows, _ = run_concurrently(
         warehouse.spark, partial(_store_fact, star, conformed), partial(_check_dimension_keys, star)
     )
@@ -80,8 +79,7 @@ def run_step(source: Source, warehouse: Warehouse, step: str) -> int:
     if table is FACT_SALES:
         added = _store_fact(star, conformed)
     else:
-        raw = _bronze_behind(conformed, warehouse)
-        added = _store_dimension(star, warehouse.calendar, conformed, raw, source, table)
+        added = _store_dimension(star, _stored_inputs(conformed, warehouse, source), table)
         if table in SURROGATE_KEYS:
             star.clear(FACT_SALES)
     star.publish(silver_edition=conformed.number)
@@ -98,9 +96,8 @@ def build_star(source: Source, store: Store, calendar: Calendar = DEFAULT_CALEND
 
 def build_dimensions(source: Source, star: Edition, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Write the five dimensions into an edition straight from the source."""
-    conformed = _UnstoredSilver(source, calendar)
-    store = partial(_store_dimension, star, calendar, conformed, source, source)
-    map_concurrently(source.spark, store, DIMENSIONS)
+    inputs = Inputs(calendar, _UnstoredSilver(source, calendar), raw=source, source=source)
+    map_concurrently(source.spark, partial(_store_dimension, star, inputs), DIMENSIONS)
 
 
 def source_facts(source: Tables, star: Tables) -> DataFrame:
@@ -123,18 +120,19 @@ class _UnstoredSilver:
         return silver.conformed(table, self.source, self.load_time)
 
 
-def _bronze_behind(conformed: Edition, warehouse: Warehouse) -> Edition:
+def _stored_inputs(conformed: Edition, warehouse: Warehouse, source: Source) -> Inputs:
+    """A silver edition, together with the bronze edition that it was loaded from."""
     if "bronze_edition" not in conformed.notes:
         raise NotLoadedError("silver is not loaded")
-    return warehouse.bronze.open(conformed.notes["bronze_edition"])
+    raw = warehouse.bronze.open(conformed.notes["bronze_edition"])
+    return Inputs(warehouse.calendar, conformed, raw, source)
 
 
-def _store_dimension(
-    star: Edition, calendar: Calendar, conformed: Tables, raw: Tables, source: Tables, table: Table
-) -> int:
+def _store_dimension(star: Edition, inputs: Inputs, table: Table) -> int:
+    """Store a dimension and return the rows added. The calendar only ever gains days."""
     if table is DIM_DATE:
-        return star.insert_missing(DIM_DATE, calendar.days(star.store.spark)).count()
-    return star.replace_checked(table, dimensions.build_dimension(table, conformed, raw, source))
+        return star.insert_missing(table, inputs.rows_of(table)).count()
+    return star.replace_checked(table, inputs.rows_of(table))
 
 
 def _store_fact(star: Edition, conformed: Tables) -> int:

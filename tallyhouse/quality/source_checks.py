@@ -14,8 +14,9 @@ from tallyhouse.operators.reshape import stack, sum_by
 from tallyhouse.operators.sizing import broadcast_if_fits
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.web_orders import ORDER_VALUES
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.readers import Source, Tables
 from tallyhouse.sources.table import Field, Table
 
 # The columns whose rules matter most downstream. A web order change must fit the header.
@@ -58,9 +59,13 @@ def check_columns(source: Tables) -> DataFrame:
     return stack("table_name", reports)
 
 
-def check_unique_keys(source: Tables, tables: Iterable[Table] = LARGE_TABLES) -> DataFrame:
+def check_unique_keys(source: Source, tables: Iterable[Table] = LARGE_TABLES) -> DataFrame:
     """One row per table on its primary key. An exact repeat of a row repeats its key too."""
-    return stack("table_name", {t.name: key_report(source.read(t), t.key) for t in tables})
+
+    def report(table: Table) -> tuple[str, DataFrame]:
+        return table.name, key_report(source.read(table), table.key)
+
+    return stack("table_name", dict(map_concurrently(source.spark, report, tables)))
 
 
 def check_line_references(source: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -64,6 +64,15 @@ def test_no_python_no_cross_join_and_no_unchecked_broadcast(
             assert bounded_by_construction & set(node.schema().fieldNames())
 
 
+@pytest.mark.parametrize("name", ["gold_fact_sales", "customer_rfm", "gold_dim_customer"])
+def test_salts_and_keys_come_out_the_same_when_a_task_is_run_again(
+    spark, without_broadcasts, awkward_dir, name
+):
+    plan = QUERIES[name](spark, awkward_dir)._jdf.queryExecution().optimizedPlan()
+    assert plan.deterministic()
+    assert "Sample" not in plan.toString()
+
+
 def test_the_first_business_question_reads_three_columns_of_the_lines_once(spark, sample_dir):
     plan = operators(QUERIES["revenue_by_year_region"](spark, sample_dir))
     (lines,) = scans(plan, "sales_order_detail")

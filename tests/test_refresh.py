@@ -138,6 +138,20 @@ def test_a_failure_in_gold_keeps_the_old_star_and_can_be_resumed(
     assert rows_of(warehouse.silver.open().read(silver.CUSTOMER)) == history
 
 
+def test_broken_references_are_audited_and_never_published(
+    spark, shop, as_source, warehouse, monkeypatch
+):
+    resolve = fact.facts_from_silver
+    monkeypatch.setattr(
+        fact, "facts_from_silver", lambda *inputs: resolve(*inputs).replace(1, 99, "product_key")
+    )
+    shop.order("2013-01-01", 10, 20)
+    with pytest.raises(ConstraintError, match="fact_sales: 2 .* 'references'"):
+        refresh(as_source(shop), warehouse)
+    assert warehouse.gold_audit.read().first().ri_violations == 2
+    assert editions(warehouse) == [1, 1, 0]
+
+
 def test_a_layer_needs_the_one_before_it(shop, as_source, warehouse):
     assert warehouse.run_log.state().isEmpty()
     for layer in (Layer.SILVER, Layer.GOLD):
