@@ -37,7 +37,8 @@ def start_fact_sales(
     """Upsert the facts of every order that gains a line, with its charges spread anew.
 
     The first start builds the dimensions and later ones keep them, so that surrogate keys stay
-    valid. Any edition of the store can be analysed as a ``StoredStar``.
+    valid. A line whose header, customer or product is not known yet is left to the nightly
+    load. Any edition of the store can be analysed as a ``StoredStar``.
     """
     star = store.open()
     if not all(map(star.is_loaded, gold.DIMENSIONS)):

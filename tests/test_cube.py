@@ -10,9 +10,9 @@ from tallyhouse.cube import Calculated, DistinctCount, Hierarchy, OverTime, Tota
 from tallyhouse.cube import measures as m
 from tallyhouse.cube.access import revenue_by_reader, visible_to
 from tallyhouse.cube.kpis import QUOTA_STATUS, gross_margin_kpi
-from tallyhouse.cube.summaries import store_totals, with_stored_totals
+from tallyhouse.cube.summaries import store_totals, totals_at_every_grain, with_stored_totals
 from tallyhouse.definitions import over_warehouse_tables
-from tallyhouse.errors import RequestError
+from tallyhouse.errors import NotLoadedError, RequestError
 from tallyhouse.sources import operational as oltp
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -160,6 +160,23 @@ def test_stored_totals_answer_what_they_can_and_the_fact_the_rest(
         assert any("fact_sales" in file for file in answer.inputFiles()) == needs_fact
 
 
+def test_stored_totals_are_replaced_by_year_or_in_full(spark, shop, as_source, tmp_path):
+    def stored_after_processing(years):
+        edition = store_totals(LiveStar(as_source(shop)), Store.at(spark, tmp_path), years)
+        by_year = totals_at_every_grain(edition).where("grain = 'year'")
+        return dict(by_year.select("calendar_year", "revenue").collect())
+
+    shop.order("2011-01-01", 1)
+    shop.order("2012-01-01", 2)
+    with pytest.raises(NotLoadedError):
+        stored_after_processing([2012])
+    assert stored_after_processing(None) == {2011: 1, 2012: 2}
+    del shop.rows[oltp.ORDER_HEADERS][0]
+    shop.order("2012-01-01", 30)
+    assert stored_after_processing([2012]) == {2011: 1, 2012: 32}
+    assert stored_after_processing(None) == {2012: 32}
+
+
 def test_year_to_date_carries_over_gaps_and_looks_past_the_date_filter(shop, as_source):
     shop.order("2013-01-10", 10)
     shop.order("2013-03-10", 5)
