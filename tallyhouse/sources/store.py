@@ -111,7 +111,7 @@ class Store:
 class Edition:
     """One state of a store. Its own writes show in it at once, and to others on ``publish``.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. No write removes a file.
     """
 
     store: Store
