@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -94,11 +94,20 @@ def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return joined.withColumns(merged).drop(*twins.values())
 
 
-def spanned_by(batch: DataFrame, column: str) -> Column:
-    """A filter for the range of ``column`` that ``batch`` spans.
+def narrowing_to(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down, without a shuffle, to rows that may match a batch.
 
-    Applied to a large stored table before it is joined with the batch, it lets Parquet skip
-    every row group outside that range. ``column`` must be numeric or text.
+    The range of ``column`` that the batch spans lets Parquet skip row groups. If the batch fits
+    a broadcast, only its own values are kept of the rest. ``column`` must be numeric or text.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(low), F.lit(high))
+    values = batch.select(column)
+    low, high = values.agg(F.min(column), F.max(column)).collect()[0]
+    is_small = fits_broadcast(values)
+
+    def narrow(table: DataFrame) -> DataFrame:
+        rows = table.where(F.col(column).between(F.lit(low), F.lit(high)))
+        if is_small:
+            rows = rows.join(F.broadcast(values), column, "left_semi").select(*table.columns)
+        return rows
+
+    return narrow

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import MONEY
-from tallyhouse.operators.joins import Lookups, spanned_by
+from tallyhouse.operators.joins import Lookups
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import silver
 from tallyhouse.sources.readers import Tables
@@ -88,8 +88,7 @@ def reload_years(edition: Edition, arrivals: DataFrame) -> list[int]:
     arrivals = materialize(FACT_SALES.conform(arrivals), "arrivals")
     stored = edition.read_or_empty(FACT_SALES)
     key = list(FACT_SALES.key)
-    nearby = stored.where(spanned_by(arrivals, "sales_order_detail_id"))
-    superseded = nearby.join(arrivals, key, "left_semi")
+    superseded = edition.read_near(FACT_SALES, arrivals).join(arrivals, key, "left_semi")
     touched = arrivals.select("calendar_year").union(superseded.select("calendar_year"))
     years = sorted(year for (year,) in touched.distinct().collect())
     kept = stored.where(F.col("calendar_year").isin(years)).join(arrivals, key, "left_anti")

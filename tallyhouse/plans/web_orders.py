@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import spanned_by
 from tallyhouse.operators.reshape import latest_per_key
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.store import Edition
@@ -76,9 +75,7 @@ def merge_changes(
     """
     valid = valid_changes(changes).withColumn("is_deleted", F.col("change_op") == "D")
     deciding = refine(latest_per_key(ORDERS.conform(valid), ORDERS.key, "change_seq"))
-    stored = edition.read_or_empty(ORDERS)
-    if edition.is_loaded(ORDERS):
-        stored = stored.where(spanned_by(changes, "sales_order_id"))
+    stored = edition.read_near(ORDERS, changes)
     applied = stored.select("sales_order_id", F.col("change_seq").alias("applied_seq"))
     newer = deciding.join(applied, "sales_order_id", "left").where(
         "applied_seq IS NULL OR change_seq > applied_seq"

@@ -14,7 +14,7 @@ that no edition lists, and changes nothing for readers. A store has one writer a
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NotLoadedError, StaleEditionError
 from tallyhouse.operators.constraints import require_valid
-from tallyhouse.operators.joins import spanned_by
+from tallyhouse.operators.joins import narrowing_to
 from tallyhouse.operators.reshape import latest_per_key
 from tallyhouse.operators.sizing import input_bytes
 from tallyhouse.sources.folder import Folder, scratch_folder
@@ -128,13 +128,7 @@ class Edition:
         name = table if isinstance(table, str) else table.name
         if name not in self.tables:
             raise NotLoadedError(f"{name}: not loaded in {self.store.folder.path}")
-        files = self.tables[name]
-        rows = self._scan(name, files.ddl, files.folders)
-        if not files.updates:
-            return rows
-        updates = self._scan(name, files.ddl, files.updates, latest_by=files.key)
-        kept = rows.join(updates, list(files.key), "left_anti").select(*rows.columns)
-        return kept.unionByName(updates)
+        return self._current_rows(name, narrow=lambda rows: rows)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's rows, or none if the store has never held it."""
@@ -142,6 +136,12 @@ class Edition:
             return self.read(table)
         return self._scan(table.name, table.ddl, [])
 
+    def read_near(self, table: Table, batch: DataFrame) -> DataFrame:
+        """At least the rows whose first key column occurs in ``batch``, and few others."""
+        if not self.is_loaded(table):
+            return self.read_or_empty(table)
+        return self._current_rows(table.name, narrowing_to(batch, table.key[0]))
+
     def clear(self, table: Table) -> None:
         """Empty the table."""
         self._set(table, folders=[], updates=[])
@@ -174,9 +174,7 @@ class Edition:
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append one row for each key that is not stored yet, and return the added rows."""
         key = list(table.key)
-        new = rows.dropDuplicates(key)
-        if self.is_loaded(table):
-            new = new.join(self.read(table).where(spanned_by(rows, key[0])), key, "left_anti")
+        new = rows.dropDuplicates(key).join(self.read_near(table, rows), key, "left_anti")
         return self.append(table, new)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -218,6 +216,15 @@ class Edition:
     def _files(self, table: Table) -> _Files:
         return self.tables.get(table.name, _Files(table.ddl))
 
+    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        files = self.tables[name]
+        rows = narrow(self._scan(name, files.ddl, files.folders))
+        if not files.updates:
+            return rows
+        updates = narrow(self._scan(name, files.ddl, files.updates, latest_by=files.key))
+        kept = rows.join(updates, list(files.key), "left_anti").select(*rows.columns)
+        return kept.unionByName(updates)
+
     def _set(self, table: Table, **changes: object) -> None:
         files = self._files(table)
         self.tables[table.name] = replace(

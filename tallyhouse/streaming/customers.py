@@ -58,7 +58,7 @@ def start_customer_history(
         persons = source.read(oltp.PERSON_EXTRACTS).where(in_batch)
         staged = customers.stage(batch, persons, source.read(oltp.TERRITORIES), with_repeats=True)
 
-        known = _known_observations(edition, earliest)
+        known = _known_observations(edition, batch, earliest)
         arrived = edition.append(OBSERVATIONS, _as_observations(staged))
         timeline = known.join(arrived, "customer_id", "left_semi").unionByName(arrived)
         once_each = timeline.repartition("customer_id").dropDuplicates(list(OBSERVATIONS.key))
@@ -67,13 +67,13 @@ def start_customer_history(
     return start_job(source.stream(oltp.CUSTOMER_EXTRACTS), store, advance, every)
 
 
-def _known_observations(edition: Edition, since: datetime) -> DataFrame:
-    """What is needed of the past to place rows that were extracted at ``since`` or later.
+def _known_observations(edition: Edition, batch: DataFrame, since: datetime) -> DataFrame:
+    """What is needed of the past to place a batch whose earliest row is from ``since``.
 
     The stored versions stand for all that came before, so only later observations are read
     again. When rows come in order, there are none.
     """
-    openings = edition.read_or_empty(VERSIONS).withColumnRenamed("opened_at", "extract_ts")
+    openings = edition.read_near(VERSIONS, batch).withColumnRenamed("opened_at", "extract_ts")
     later = (F.col("extract_day") >= since.date()) & (F.col("extract_ts") > wall_time(since))
     return _as_observations(openings).unionByName(edition.read_or_empty(OBSERVATIONS).where(later))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import Lookups, spanned_by
+from tallyhouse.operators.joins import Lookups, narrowing_to
 from tallyhouse.plans import gold
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.fact import FACT_SALES, facts_from_orders
@@ -51,11 +51,9 @@ def start_fact_sales(
         whole_orders = arrived = edition.upsert(ARRIVED_LINES, batch)
         headers = source.read(oltp.ORDER_HEADERS)
         if not is_first:
-            nearby = spanned_by(arrived, "sales_order_id")
-            known = Lookups.of(edition.read(ARRIVED_LINES).where(nearby), "sales_order_detail_id")
-            whole_orders = known.existing(arrived, "sales_order_id").rows
-            touched = arrived.select("sales_order_id").distinct()
-            headers = headers.where(nearby).join(touched, "sales_order_id", "left_semi")
+            nearby = Lookups.of(edition.read_near(ARRIVED_LINES, arrived), "sales_order_detail_id")
+            whole_orders = nearby.existing(arrived, "sales_order_id").rows
+            headers = narrowing_to(arrived, "sales_order_id")(headers)
         edition.upsert(FACT_SALES, facts_from_orders(whole_orders, headers, edition))
 
     return start_job(source.stream(oltp.ORDER_LINES), store, restate_orders, every)

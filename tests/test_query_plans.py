@@ -3,11 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse import Between, LiveStar, StoredStar, evaluate
+from tallyhouse import Between, LiveStar, ParquetSource, Store, StoredStar, evaluate
 from tallyhouse.analytics import rfm, sales
 from tallyhouse.operators import skew
+from tallyhouse.plans import web_orders
 from tallyhouse.ready_made import ready_made_queries
+from tallyhouse.sources import operational as oltp
 
 QUERIES = ready_made_queries()
 
@@ -116,6 +119,19 @@ def test_one_year_of_the_stored_star_reads_one_partition(awkward_warehouse, sele
     assert facts.metrics().apply("numPartitions").value() == 1
 
 
+def test_a_small_batch_reads_stored_orders_without_shuffling_them(spark, sample_dir, tmp_path):
+    source, edition = ParquetSource(spark, sample_dir), Store.at(spark, tmp_path).open()
+    headers = source.read(oltp.ORDER_HEADERS)
+    web_orders.seed_orders(edition, headers)
+    web_orders.merge_changes(edition, source.read(oltp.WEB_ORDER_CHANGES))
+    first_and_last = list(headers.agg(F.min("sales_order_id"), F.max("sales_order_id")).first())
+    batch = spark.range(1).select(F.explode(F.lit(first_and_last)).alias("sales_order_id"))
+
+    stored = edition.read_near(web_orders.ORDERS, batch)
+    assert stored.count() == 2
+    assert "ShuffleExchangeExec" not in [name for name, _ in operators(stored)]
+
+
 def test_counting_stored_customers_needs_no_dimension(awkward_warehouse):
     plan = operators(sales.monthly_sales_trend(StoredStar(awkward_warehouse.gold.open())))
     assert not scans(plan, "dim_")
