@@ -87,7 +87,7 @@ def pack(
             yield _pieces(pool, placements, next_sequence, cost)
             next_sequence += 1 + max(placement.sequence for placement in placements)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _PIECES)
 
 

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import os
-from array import array
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.texts import binary_array, flat_bytes
+from tallyhouse.llm.texts import NOT_ALPHANUMERIC, binary_array, boundaries, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_CACHE_BYTES = 64 * 1024 * 1024
-_CACHE_ENTRY_OVERHEAD = 150
-_CHUNKS_PER_CALL = 4096
+_CACHE_BYTES = 16 * 1024 * 1024
+_WORDS_PER_CALL = 256
+_ALPHANUMERIC, _OTHER_ASCII = 1, 2
+_BYTE_KINDS = bytes(
+    _OTHER_ASCII if byte in NOT_ALPHANUMERIC else _ALPHANUMERIC for byte in range(128)
+).ljust(256, b"\0")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,9 +34,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without special tokens; their names in a text are ordinary text.
 
-    A plain byte-level tokenizer never merges a word with the space after it. Its texts are
-    therefore cut into words, and each distinct word is encoded once and kept in a bounded cache.
-    The ids are those of encoding the text in one piece, as any other tokenizer does.
+    A plain byte-level tokenizer never merges across the end of a word. Its texts are therefore
+    cut into words, and each distinct word is encoded once and kept in a bounded cache. The ids
+    are those of encoding the text in one piece, as is done with any other tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -42,49 +46,77 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._by_word = _encodes_words_alone(self._tokenizer)
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._by_word = _is_plain_byte_level(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and the last one's end."""
         data, offsets = flat_bytes(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        if not self._by_word:
+            return self._encode_parts(data, offsets)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids(chunks.dictionary.to_pylist()).take(chunks.indices))
+        ids, id_offsets = flat_bytes(self._look_up(binary_array(data, cuts)))
         return np.frombuffer(ids, np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _ids(self, chunks: list[bytes]) -> pa.Array:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        unknown = [chunk for chunk in chunks if chunk not in self._cache]
-        for first in range(0, len(unknown), _CHUNKS_PER_CALL):
-            some = unknown[first : first + _CHUNKS_PER_CALL]
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for chunk, encoding in zip(some, encodings, strict=True):
-                self._cache[chunk] = ids = array("I", encoding.ids).tobytes()
-                self._cache_bytes += len(chunk) + len(ids) + _CACHE_ENTRY_OVERHEAD
-        return pa.array([self._cache[chunk] for chunk in chunks], pa.large_binary())
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Known words lead the dictionary, so they keep their numbers."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new_ids = self._encode_words(numbered.dictionary[known:])
+        self._known_words = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that cannot merge share a call, and are told apart by the bytes of their tokens."""
+        data, offsets = flat_bytes(words)
+        starts_call = ~_word_ends(data)[offsets]
+        starts_call[::_WORDS_PER_CALL] = starts_call[-1] = True
+        ids, _ = self._encode_parts(data, offsets[starts_call])
+        token_offsets = boundaries(self._token_bytes[ids])
+        return binary_array(ids, np.searchsorted(token_offsets, offsets) * ID_BYTES)
+
+    def _encode_parts(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = (data[start:end].decode() for start, end in pairwise(offsets.tolist()))
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([part], add_special_tokens=False)[0].ids for part in parts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), boundaries(list(map(len, ids)))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
     )
 
 
 def _word_ends(data: bytes) -> np.ndarray:
-    """Mark the spaces that follow printable ASCII or U+00C0 to U+07FF, none of it white space."""
-    padded = np.frombuffer(b"\0\0" + data + b"\0", np.uint8)
-    second_last, last, here = padded[:-2], padded[1:-1], padded[2:]
+    """Mark the places that no token spans.
+
+    They lie between an ASCII letter or digit and any other ASCII, and before a space that follows
+    printable ASCII or U+00C0 to U+07FF, none of which is white space.
+    """
+    padded = b"\0\0" + data + b"\0"
+    values = np.frombuffer(padded, np.uint8)
+    kinds = np.frombuffer(padded.translate(_BYTE_KINDS), np.uint8)
+    second_last, last, here = values[:-2], values[1:-1], values[2:]
     after_ascii = (last > 0x20) & (last < 0x7F)
     after_two_bytes = (second_last >= 0xC3) & (second_last <= 0xDF)
-    return (here == 0x20) & (after_ascii | after_two_bytes)
+    before_space = (here == 0x20) & (after_ascii | after_two_bytes)
+    return before_space | ((kinds[1:-1] == _ALPHANUMERIC) & (kinds[2:] == _OTHER_ASCII))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.packing import AttentionCost, balance, pack, padded_sequences
@@ -39,6 +40,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, text
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
+def test_a_tokenizer_that_normalizes_gets_whole_texts(encode):
+    lowering = Tokenizer.from_str(read_tokenizer())
+    lowering.normalizer = Lowercase()
+    ids, _ = Encoder(lowering.to_str()).encode(pa.array(["İ AM Here", None]))
+    assert ids.tolist() == encode("İ AM Here".lower())
+
+
 def test_the_next_longest_goes_to_the_cheapest_sequence_not_the_emptiest():
     placed = balance([6, 4, 3, 2, 2], capacity=10, cost=lambda tokens: tokens * tokens)
     assert [placement.sequence for placement in placed] == [0, 1, 1, 1, 0]
