@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,32 +11,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.errors import ConstraintError
+from tallyhouse.operators.reshape import stack
+
+
+@dataclass(frozen=True)
+class Check:
+    """Rows that must be unique by ``key``, and have a value in every ``required`` column."""
+
+    rows: DataFrame
+    table_name: str
+    key: Sequence[str]
+    required: Sequence[str] = ()
+    partition_by: str | None = None
 
 
 def require_valid(
-    rows: DataFrame,
-    table_name: str,
-    key: Sequence[str],
-    required: Sequence[str] = (),
-    partition_by: str | None = None,
+    rows: DataFrame, table_name: str, key: Sequence[str], required: Sequence[str] = ()
 ) -> int:
-    """Return the row count, or raise ``ConstraintError`` for a missing value or a repeated key.
+    """Return the row count, or raise ``ConstraintError`` for a missing value or a repeated key."""
+    return require_all_valid([Check(rows, table_name, key, required)])[0]
 
-    Valid rows are the usual case, so one cheap query proves that. Violations are counted only
-    if it does not.
+
+def require_all_valid(checks: Sequence[Check]) -> list[int]:
+    """Return each check's row count, or raise ``ConstraintError`` for the first that fails.
+
+    Valid rows are the usual case, so one query with one shuffle proves that for all checks.
+    Violations are counted only where it does not.
     """
-    incomplete = _rows_with_nulls(rows, required, partition_by)
-    evidence = reduce(DataFrame.union, incomplete, _key_blocks(rows, key))
-    row_count, suspect = evidence.selectExpr("sum(rows)", "bool_or(suspect)").collect()[0]
-    if suspect:
-        if required:
-            nulls = rows.agg(*[F.count_if(F.isnull(name)) for name in required]).collect()[0]
-            for name, count in zip(required, nulls, strict=True):
-                if count:
-                    raise ConstraintError(table_name, f"required {name}", count)
-        if repeated := rows.groupBy(*key).count().where("count > 1").count():
-            raise ConstraintError(table_name, f"unique {', '.join(key)}", repeated)
-    return row_count or 0
+    marks = {
+        number: reduce(DataFrame.union, _null_marks(check), _key_marks(check.rows, check.key))
+        for number, check in enumerate(checks)
+    }
+    blocks = _key_blocks(stack("check_no", marks), "check_no")
+    verdicts = blocks.groupBy("check_no").agg(F.sum("rows"), F.bool_or("suspect")).collect()
+    counts = [0] * len(checks)
+    for number, count, suspect in sorted(verdicts):
+        counts[number] = count
+        if suspect:
+            _raise_violation(checks[number])
+    return counts
+
+
+def require_fitting(rows: DataFrame, table_name: str, max_lengths: Mapping[str, int]) -> None:
+    """Raise ``ConstraintError`` for text that is longer than its declared length."""
+    if not max_lengths:
+        return
+    if rule := column_report(rows, (), max_lengths).where("violations > 0").first():
+        raise ConstraintError(table_name, f"length {rule.column_name}", rule.violations)
 
 
 def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,7 +65,7 @@ def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The keys are shuffled one by one only if a cheaper test, which runs at once, finds a repeat.
     """
-    if _key_blocks(rows, key).where("suspect").isEmpty():
+    if _key_blocks(_key_marks(rows, key)).where("suspect").isEmpty():
         copies = rows.selectExpr(*key, "1L AS copies")
     else:
         copies = rows.groupBy(*key).agg(F.count("*").alias("copies"))
@@ -114,30 +136,44 @@ def version_report(versions: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _key_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Groups of keys with their ``rows``, marked ``suspect`` if a key repeats in them.
+def _raise_violation(check: Check) -> None:
+    if check.required:
+        nulls = check.rows.agg(*[F.count_if(F.isnull(name)) for name in check.required]).first()
+        for name, count in zip(check.required, nulls, strict=True):
+            if count:
+                raise ConstraintError(check.table_name, f"required {name}", count)
+    if repeated := check.rows.groupBy(*check.key).count().where("count > 1").count():
+        raise ConstraintError(check.table_name, f"unique {', '.join(check.key)}", repeated)
 
-    Every 64 neighbouring integer ids share a bit mask, which has fewer bits than rows only if an
-    id repeats. For the dense ids that databases hand out, that shuffles a 64th of the rows.
-    """
+
+def _key_marks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's key as one ``bit`` of a ``block``, which 64 neighbouring integer ids share."""
     lead, *rest = key
-    block, keys = F.col(lead), "1"
+    block, bit = F.col(lead), "1L"
     if isinstance(rows.schema[lead].dataType, IntegralType):
-        block, keys = F.shiftright(lead, 6), f"bit_count(bit_or(shiftleft(1L, int(`{lead}` & 63))))"
-    blocks = rows.groupBy(block, *rest).agg(F.expr("count(*) AS rows"), F.expr(f"{keys} AS keys"))
-    return blocks.selectExpr("rows", "NOT rows <=> keys AS suspect")
+        block, bit = F.shiftright(lead, 6), f"shiftleft(1L, int(`{lead}` & 63))"
+    return rows.select(F.xxhash64(block, *rest).alias("block"), F.expr(bit).alias("bit"))
+
+
+def _key_blocks(marks: DataFrame, *by: str) -> DataFrame:
+    """Blocks with their ``rows``, marked ``suspect`` if they have fewer bits than rows.
+
+    A repeated key always causes that. For the dense ids that databases hand out, only a 64th of
+    the rows is shuffled.
+    """
+    rows, keys = F.count("*").alias("rows"), F.bit_count(F.bit_or("bit")).alias("keys")
+    blocks = marks.groupBy(*by, "block").agg(rows, keys)
+    return blocks.selectExpr(*by, "rows", "NOT rows <=> keys AS suspect")
 
 
-def _rows_with_nulls(
-    rows: DataFrame, columns: Sequence[str], partition_by: str | None
-) -> list[DataFrame]:
-    """A suspect row for each row with a null, which Parquet's footers mostly rule out unread.
+def _null_marks(check: Check) -> list[DataFrame]:
+    """A mark without a bit for each row with a null, which Parquet's footers mostly rule out.
 
     A filter that names a partition column or a ``timestamp_ntz`` is not pushed to Parquet, so
     those columns are tested apart.
     """
-    types = dict(rows.dtypes)
-    apart = [name for name in columns if name == partition_by or types[name] == "timestamp_ntz"]
-    pushed = [name for name in columns if name not in apart]
+    unpushed = [name for name, kind in check.rows.dtypes if kind == "timestamp_ntz"]
+    apart = [name for name in check.required if name in (check.partition_by, *unpushed)]
+    pushed = [name for name in check.required if name not in apart]
     conditions = [" OR ".join(f"`{name}` IS NULL" for name in names) for names in (pushed, apart)]
-    return [rows.where(any_null).selectExpr("0L", "true") for any_null in conditions if any_null]
+    return [check.rows.where(is_null).selectExpr("0L", "0L") for is_null in conditions if is_null]

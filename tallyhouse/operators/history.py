@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OPEN_END, day_literal, wall_time
 
+CONFLICT = "one load holds two different rows for the id"
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -36,16 +38,18 @@ def build_versions(observations: DataFrame, rules: Versioning, observed_at: str)
     """Build the whole history in one pass from any number of loads.
 
     There must be one observation per entity and load, which bounds each window partition by
-    the number of loads.
+    the number of loads. A second one fails the query with ``CONFLICT``.
     """
     timeline = Window.partitionBy(rules.key).orderBy("opened_at")
     whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct(*rules.tracked)
+    seen_twice = F.lag("opened_at").over(timeline) == F.col("opened_at")
+    refusal = F.when(seen_twice, F.raise_error(F.format_string(f"{CONFLICT} %s", rules.key)))
     changes = (
         observations.withColumnRenamed(observed_at, "opened_at")
         .withColumns(
             {
-                "_unchanged": state.eqNullSafe(F.lag(state).over(timeline)),
+                "_unchanged": refusal.otherwise(state.eqNullSafe(F.lag(state).over(timeline))),
                 "_seen_before": F.lag("opened_at").over(timeline),
                 "_seen_last": F.max("opened_at").over(whole_timeline),
             }

@@ -1,8 +1,8 @@
 """Surrogate keys and exact quantile groups, without sorting a table in one task.
 
-Rows are numbered within a bounded number of buckets, and each bucket is shifted by the size of
-those before it. Buckets depend only on the rows' values, so the numbers are the same under any
-partitioning and after any retry.
+Rows are numbered within buckets, whose number grows with the shuffle width, and each bucket is
+shifted by the size of those before it. A row's bucket follows from its values, so the numbers are
+the same however the input is partitioned, and after any retry.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.sizing import shuffle_partitions
 
-MAX_BUCKETS = 4096
-
+_FEWEST_HASH_BUCKETS = 4096
 _BUCKETS_PER_PARTITION = 32
 _BUCKET = "_bucket"
 _CUTS = "_cuts"
@@ -30,7 +29,7 @@ def dense_keys(
     rows: DataFrame, name: str, natural_key: Sequence[str], first: Column | None = None
 ) -> DataFrame:
     """Number the rows from 1 without gaps. Rows for which ``first`` holds come first."""
-    bucket = _hash_bucket(natural_key)
+    bucket = _hash_bucket(rows, natural_key)
     if first is not None:
         bucket = F.when(first, -1).otherwise(bucket)
     numbered = _with_positions(rows.withColumn(_BUCKET, bucket), [], natural_key)
@@ -45,8 +44,9 @@ def unique_keys(
     Unlike ``dense_keys`` this leaves gaps, and in return reads its input only once.
     """
     in_bucket = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(entity, *order))
-    number = (in_bucket.cast("bigint") - 1) * MAX_BUCKETS + F.col(_BUCKET) + (above + 1)
-    return rows.withColumn(_BUCKET, _hash_bucket([entity])).withColumn(name, number).drop(_BUCKET)
+    number = (in_bucket.cast("bigint") - 1) * _hash_buckets(rows) + F.col(_BUCKET) + (above + 1)
+    bucketed = rows.withColumn(_BUCKET, _hash_bucket(rows, [entity]))
+    return bucketed.withColumn(name, number).drop(_BUCKET)
 
 
 def exact_ntile(
@@ -55,11 +55,10 @@ def exact_ntile(
     """The result of ``ntile(tiles) OVER (PARTITION BY by ORDER BY order)``, for huge groups.
 
     ``order`` is ascending and must be unique within a group; ``by`` must have few values. A run
-    of equal leading values is split over buckets like any other range.
+    of equal leading values is split over buckets like any other range. The rows are read three
+    times, so they should come from a table or from an aggregate, whose shuffle Spark reuses.
     """
-    # The rows are read three times. Behind a shuffle, which Spark reuses, they are computed once.
-    shuffled = rows.repartition(*order)
-    numbered = _with_positions(_with_range_bucket(shuffled, [*by, *order]), by, order)
+    numbered = _with_positions(_with_range_bucket(rows, [*by, *order]), by, order)
     small = f"({_ROWS_IN_ALL} div {tiles})"
     large_tiles = f"({_ROWS_IN_ALL} % {tiles})"
     tile = F.expr(
@@ -70,13 +69,17 @@ def exact_ntile(
     return numbered.select(*rows.columns, tile.cast("int").alias(name))
 
 
-def _hash_bucket(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(MAX_BUCKETS))
+def _hash_buckets(rows: DataFrame) -> int:
+    return max(_FEWEST_HASH_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+
+def _hash_bucket(rows: DataFrame, columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_hash_buckets(rows)))
 
 
 def _with_range_bucket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the ordering into ranges of similar size, and find each row's range by bisection."""
-    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     depth = (buckets - 1).bit_length()
     cuts, place = _cut_points(rows, order, 2**depth - 1), F.struct(*order)
     searching = rows.withColumns({_CUTS: cuts.scalar(), _PLACE: place, _BUCKET: F.lit(0)})
@@ -100,7 +103,7 @@ def _with_positions(bucketed: DataFrame, by: Sequence[str], order: Sequence[str]
     """Add each row's position in its group, counted from 1, and the size of the group."""
     buckets = Window.partitionBy(*by).orderBy(_BUCKET)
     whole_group = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One row per bucket, so the window and the broadcast are bounded by MAX_BUCKETS.
+    # One row per bucket, so the window and the broadcast are bounded by the shuffle width.
     offsets = (
         bucketed.groupBy(*by, _BUCKET)
         .count()

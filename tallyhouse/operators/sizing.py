@@ -29,8 +29,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its checked size allows, else for a sort-merge join."""
-    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+    """Mark a join side for broadcast if its checked size allows, else leave it to Spark."""
+    return rows.hint("broadcast") if fits_broadcast(rows) else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

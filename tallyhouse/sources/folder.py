@@ -38,6 +38,12 @@ class Folder:
         files, path = self._locate()
         return files.getContentSummary(path).getLength()
 
+    def stamp(self) -> list[int]:
+        """The file count, size and time of change, which differ after any delivery of files."""
+        files, path = self._locate()
+        summary, status = files.getContentSummary(path), files.getFileStatus(path)
+        return [summary.getFileCount(), summary.getLength(), status.getModificationTime()]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         files, path = (self / name)._locate()
@@ -79,7 +85,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = context.getCheckpointDir()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.errors import SourceError
 from tallyhouse.session import map_concurrently
@@ -81,10 +82,29 @@ class ParquetSource(Source):
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return _declared_only(reader.schema(table.ddl).parquet(path), table)
 
+    def stamp(self, table: Table) -> list[int]:
+        """A value that changes whenever the table's files do."""
+        return Folder(self.spark, self._path(table)).stamp()
+
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
 
+class FilteredSource(Source):
+    """Another source with only the rows that meet a condition, such as those of an earlier day."""
+
+    def __init__(self, whole: Source, conditions: Mapping[Table, Column]):
+        super().__init__(whole.spark, whole.name)
+        self.whole = whole
+        self.conditions = conditions
+
+    def open(self, table: Table) -> DataFrame:
+        return self.whole.open(table)
+
+    def read(self, table: Table) -> DataFrame:
+        return self.whole.read(table).where(self.conditions.get(table, "true"))
+
+
 class CatalogSource(Source):
     """Tables or views of the session's catalog, named ``<prefix><table>``."""
 
@@ -99,8 +119,8 @@ class CatalogSource(Source):
 class JdbcSource(Source):
     """A live relational database, read over up to ``connections`` connections per table.
 
-    Each connection reads one range of the table's key. Column lists and filters are pushed to
-    the database. ``options`` go to Spark's JDBC reader; credentials belong there. Run the
+    Each connection reads a key range of about as many rows. Column lists and filters are pushed
+    to the database. ``options`` go to Spark's JDBC reader; credentials belong there. Run the
     JVMs in UTC, since most of Spark's JDBC dialects read timestamps in the JVM's own zone.
     """
 
@@ -124,22 +144,36 @@ class JdbcSource(Source):
 
     def read(self, table: Table) -> DataFrame:
         name = f"{self.prefix}{table.name}"
-        return table.conform(self._load(dbtable=name, **self._key_ranges(table, name)))
-
-    def _key_ranges(self, table: Table, name: str) -> dict[str, object]:
         (key,) = table.pick(table.key[0])
-        if key.type != ID or self.connections == 1:
-            return {}
-        bounds = f"SELECT MIN({key.name}) AS low_key, MAX({key.name}) AS high_key FROM {name}"
-        low, high = self._load(query=bounds).first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": key.name,
-            "lowerBound": int(low),
-            "upperBound": int(high),
-            "numPartitions": self.connections,
-        }
+        cuts = self._even_cuts(name, key.name) if key.type == ID and self.connections > 1 else []
+        if not cuts:
+            return table.conform(self._load(dbtable=name))
+        ranges = [
+            f"({key.name} <= {cuts[0]} OR {key.name} IS NULL)",
+            *(f"{key.name} > {low} AND {key.name} <= {high}" for low, high in pairwise(cuts)),
+            f"{key.name} > {cuts[-1]}",
+        ]
+        url, options = self._options["url"], self._options
+        return table.conform(self.spark.read.jdbc(url, name, predicates=ranges, properties=options))
+
+    def _even_cuts(self, name: str, key: str) -> list[int]:
+        """Keys that divide the rows evenly: equal steps if those do, else found by bisection."""
+        span = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS n FROM {name}"
+        lowest, highest, rows = self._load(query=span).first()
+        if lowest is None:
+            return []
+        lowest, highest, share = int(lowest), int(highest), int(rows) / self.connections
+        bounds = dict.fromkeys(range(1, self.connections), (lowest, highest))
+        cuts = {n: lowest + (highest - lowest) * n // self.connections for n in bounds}
+        while bounds:
+            counts = [f"COUNT(CASE WHEN {key} <= {cuts[n]} THEN 1 END) AS n{n}" for n in bounds]
+            below = self._load(query=f"SELECT {', '.join(counts)} FROM {name}").first()
+            for n, count in zip(list(bounds), map(int, below), strict=True):
+                low, high = bounds.pop(n)
+                low, high = (cuts[n] + 1, high) if count < n * share else (low, cuts[n] - 1)
+                if abs(count - n * share) > max(share / 2, 1) and low <= high:
+                    bounds[n], cuts[n] = (low, high), (low + high) // 2
+        return sorted(cuts.values())
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()

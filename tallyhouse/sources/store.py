@@ -14,15 +14,17 @@ that no edition lists, and changes nothing for readers. A store has one writer a
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NotLoadedError, StaleEditionError
-from tallyhouse.operators.constraints import require_valid
-from tallyhouse.operators.joins import narrowing_to
+from tallyhouse.operators.constraints import Check, require_all_valid
+from tallyhouse.operators.narrowing import KEY_BLOCK, key_block, narrowing_to
 from tallyhouse.operators.reshape import latest_per_key
 from tallyhouse.operators.sizing import input_bytes
 from tallyhouse.sources.folder import Folder, scratch_folder
@@ -63,14 +65,21 @@ class Store:
         """An empty store in the shared scratch space that lasts as long as the application."""
         return cls(scratch_folder(spark, purpose))
 
-    def editions(self) -> list[int]:
-        """The numbers of the published editions, oldest first."""
-        return [int(name.removesuffix(".json")) for name in (self.folder / "editions").names()]
+    def latest(self) -> int:
+        """The number of the last edition. Numbers have no gaps, so bisection spares a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not (self.folder / "editions" / _edition_file(number)).is_file()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def open(self, number: int | None = None) -> Edition:
         """The given edition, by default the latest. Edition 0 is the empty store."""
         if number is None:
-            number = max(self.editions(), default=0)
+            number = self.latest()
         if number == 0:
             return Edition(self)
         listed = json.loads((self.folder / "editions").read_text(_edition_file(number)))
@@ -78,9 +87,14 @@ class Store:
         return Edition(self, number, listed["notes"], tables)
 
     def write_files(self, table: Table, rows: DataFrame, folder: Folder) -> None:
-        """Write rows into a new folder in the table's layout, without a shuffle."""
+        """Write rows into a new folder in the table's layout."""
         partitions = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
+        if table.by_key_block:
+            partitions.append(KEY_BLOCK)
+            rows = rows.withColumn(KEY_BLOCK, key_block(table.key[0])).hint("rebalance", KEY_BLOCK)
+        if table.clustered:
+            rows = rows.repartitionByRange(*table.sort_by, *table.key)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         # The edition says when a write is complete, so no _SUCCESS marker is needed.
@@ -92,7 +106,7 @@ class Store:
 
         The folders of a running load are not listed yet either, so ask between loads.
         """
-        kept = [self.open(number) for number in self.editions()[-keep_editions:]]
+        kept = [self.open(number) for number in range(self.latest() + 1)[-keep_editions:]]
         used = {
             (name, folder.split("/")[0])
             for edition in kept
@@ -137,11 +151,25 @@ class Edition:
         return self._scan(table.name, table.ddl, [])
 
     def read_near(self, table: Table, batch: DataFrame) -> DataFrame:
-        """At least the rows whose first key column occurs in ``batch``, and few others."""
+        """The rows whose first key column occurs in ``batch``, without a scan of the others."""
         if not self.is_loaded(table):
             return self.read_or_empty(table)
         return self._current_rows(table.name, narrowing_to(batch, table.key[0]))
 
+    def partitions(self, table: Table) -> dict[int, str] | None:
+        """The folder of each partition, which changes when it is rewritten.
+
+        None if upserts are pending, since those may touch any partition.
+        """
+        files = self._files(table)
+        named = {int(name.rpartition("=")[2]): name for name in files.folders if _partition(name)}
+        return None if files.updates else named
+
+    def fingerprint(self) -> str:
+        """A name for exactly this content; any write gives another, in any store."""
+        folders = [[*files.folders, *files.updates] for _, files in sorted(self.tables.items())]
+        return sha256(json.dumps(folders).encode()).hexdigest()
+
     def clear(self, table: Table) -> None:
         """Empty the table."""
         self._set(table, folders=[], updates=[])
@@ -151,10 +179,14 @@ class Edition:
         self._set(table, folders=self._write(table, rows), updates=[])
         return self.read(table)
 
-    def replace_checked(self, table: Table, rows: DataFrame) -> int:
-        """Like ``replace``, but check the key and required columns, and return the row count."""
-        stored, required = self.replace(table, rows), table.required_columns
-        return require_valid(stored, table.name, table.key, required, table.partition_by)
+    def validate(self, tables: Sequence[Table], *more: Check) -> dict[str, int]:
+        """Check the tables' keys and required columns in one query, and return their row counts."""
+        checks = [
+            Check(self.read(each), each.name, each.key, each.required_columns, each.partition_by)
+            for each in tables
+        ]
+        counts = require_all_valid([*checks, *more])
+        return {table.name: counts[number] for number, table in enumerate(tables)}
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Sequence[int]) -> None:
         """Make ``rows`` the content of the given partitions. All other files stay as they are."""
@@ -186,7 +218,7 @@ class Edition:
         """
         if not self.is_loaded(table):
             return self.replace(table, rows)
-        unpartitioned = replace(table, partition_by=None)
+        unpartitioned = replace(table, partition_by=None, clustered=False)
         written = self._write(unpartitioned, rows)
         files = self._files(table)
         room = files.bytes_until_compaction if files.updates else self._size(table, files.folders)
@@ -218,10 +250,10 @@ class Edition:
 
     def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         files = self.tables[name]
-        rows = narrow(self._scan(name, files.ddl, files.folders))
+        rows = self._scan(name, files.ddl, files.folders, narrow=narrow)
         if not files.updates:
             return rows
-        updates = narrow(self._scan(name, files.ddl, files.updates, latest_by=files.key))
+        updates = self._scan(name, files.ddl, files.updates, files.key, narrow)
         kept = rows.join(updates, list(files.key), "left_anti").select(*rows.columns)
         return kept.unionByName(updates)
 
@@ -254,14 +286,19 @@ class Edition:
         return folders[: -len(recent)] + merged
 
     def _scan(
-        self, name: str, ddl: str, folders: Sequence[str], latest_by: Sequence[str] = ()
+        self,
+        name: str,
+        ddl: str,
+        folders: Sequence[str],
+        latest_by: Sequence[str] = (),
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The rows of some folders; with ``latest_by``, only each key's last written row."""
         if not folders:
             return self.store.spark.read.schema(ddl).parquet().limit(0)
         root = (self.store.folder / name).path
         reader = self.store.spark.read.schema(f"{ddl}, {_WRITE} string").option("basePath", root)
-        rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
+        rows = narrow(reader.parquet(*[f"{root}/{folder}" for folder in folders])).drop(KEY_BLOCK)
         if latest_by and len(folders) > 1:
             rows = latest_per_key(rows, latest_by, _WRITE)
         return rows.drop(_WRITE)

@@ -33,13 +33,19 @@ def optional(name: str, sql_type: str, max_length: int | None = None) -> Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. ``partition_by`` and ``sort_by`` say how its files are laid out."""
+    """A table's declaration, with the layout of its files.
+
+    Folders go by ``partition_by``, or with ``by_key_block`` by ranges of the first key column.
+    Each file is ordered by ``sort_by``; if the table is ``clustered``, no two files overlap.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    by_key_block: bool = False
+    clustered: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
@@ -57,6 +63,11 @@ class Table:
         """The names of the columns that must not be null."""
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def max_lengths(self) -> dict[str, int]:
+        """The declared length of each text column that has one."""
+        return {field.name: field.max_length for field in self.fields if field.max_length}
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
