@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cube.aggregate import aggregate
 from tallyhouse.cube.measures import REVENUE, DistinctCount, Measure, MemberTotal, OverTime, Total
-from tallyhouse.cube.model import Hierarchy
+from tallyhouse.cube.model import DATE, Hierarchy
 from tallyhouse.cube.star import Star
 from tallyhouse.cube.timeline import over_time
 from tallyhouse.errors import RequestError
@@ -21,13 +22,15 @@ def evaluate(
     measures: Sequence[Measure] = (REVENUE,),
     by: Sequence[str] = (),
     subtotals: Sequence[Hierarchy] = (),
+    empty_periods: bool = True,
 ) -> DataFrame:
     """Compute measures for each combination of the attributes ``by``, under the star's filters.
 
     Each hierarchy in ``subtotals`` adds its attributes, a row for each of its levels, and a
     ``<name>_level`` column; several hierarchies are crossed. Cells without facts appear only
     where a measure has a value without them: time measures fill in empty periods, and a member
-    total grouped by its own dimension keeps the members that sold nothing.
+    total grouped by its own dimension keeps the members that sold nothing. Without
+    ``empty_periods``, time measures give just the periods in which some measure has a value.
     """
     levels = [level for hierarchy in subtotals for level in hierarchy.levels]
     needed = list(dict.fromkeys(part for measure in measures for part in measure.aggregates()))
@@ -36,13 +39,15 @@ def evaluate(
         [part for part in needed if isinstance(part, kind)]
         for kind in (Total, DistinctCount, OverTime, MemberTotal)
     )
-    if subtotals and (shifted or of_members):
-        raise RequestError("time measures and member totals are evaluated at one grain at a time")
+    if subtotals and of_members:
+        raise RequestError("member totals are evaluated at one grain at a time")
 
     if shifted:
-        cells = over_time(star, totals, shifted, by)
+        at_grain = partial(over_time, star, totals, shifted, empty_periods=empty_periods)
+        cells = _down_date_hierarchies(at_grain, by, subtotals)
         if counts:
-            cells = _attach(cells, aggregate(star, [], counts, by), by, "left")
+            key = [*by, *levels, *(hierarchy.level_column for hierarchy in subtotals)]
+            cells = _attach(cells, aggregate(star, [], counts, by, subtotals), key, "left")
     else:
         cells = aggregate(star, totals if totals or counts else [REVENUE], counts, by, subtotals)
     for measure in of_members:
@@ -62,6 +67,23 @@ def rollup(star: Star, hierarchy: Hierarchy, measures: Sequence[Measure]) -> Dat
     return cells.withColumnRenamed(hierarchy.level_column, "level_no")
 
 
+def _down_date_hierarchies(
+    at_grain: Callable[..., DataFrame], by: Sequence[str], subtotals: Sequence[Hierarchy]
+) -> DataFrame:
+    """Each level of a hierarchy of dates has periods of its own, and so is a request of its own."""
+    dated = next((each for each in subtotals if DATE.among(each.levels)), None)
+    if dated is None:
+        return at_grain(by, subtotals)
+
+    def level(depth: int) -> DataFrame:
+        others = [each for each in subtotals if each is not dated]
+        cells = _down_date_hierarchies(at_grain, [*by, *dated.levels[:depth]], others)
+        return cells.withColumn(dated.level_column, F.lit(depth))
+
+    cells = map(level, range(len(dated.levels) + 1))
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), cells)
+
+
 def _with_member_total(
     cells: DataFrame, star: Star, measure: MemberTotal, by: Sequence[str]
 ) -> DataFrame:

@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cube.evaluate import evaluate
-from tallyhouse.cube.measures import GROSS_MARGIN, MARGIN_PCT, QUOTA_TOTAL, REVENUE, Calculated
+from tallyhouse.cube.measures import (
+    GROSS_MARGIN,
+    MARGIN_PCT,
+    PYTD_REVENUE,
+    QUOTA_TOTAL,
+    REVENUE,
+    REVENUE_GROWTH_PCT,
+    YTD_REVENUE,
+    Calculated,
+)
+from tallyhouse.cube.model import Hierarchy
 from tallyhouse.cube.star import Star
 from tallyhouse.functions.money import ratio_at_least, reaches
 from tallyhouse.operators.ranking import in_period
@@ -22,6 +32,17 @@ QUOTA_CLOSE = Decimal("0.9")
 
 TREND_GRAINS = ("year", "quarter", "month")
 
+# Each length of period with the attributes that name one, and the day on which it starts.
+PERIODS = {
+    "day": (("full_date",), "full_date"),
+    "month": (("calendar_year", "calendar_month"), "make_date(calendar_year, calendar_month, 1)"),
+    "quarter": (
+        ("calendar_year", "calendar_quarter"),
+        "make_date(calendar_year, 3 * calendar_quarter - 2, 1)",
+    ),
+    "year": (("calendar_year",), "make_date(calendar_year, 1, 1)"),
+}
+
 
 def margin_status(margin: Column, revenue: Column) -> Column:
     """The light for a margin ratio. Without revenue there is no ratio, which is off target."""
@@ -39,6 +60,12 @@ def quota_status(revenue: Column, quota: Column) -> Column:
     return F.when(sold >= quota, 1).when(is_close, 0).when(quota.isNotNull(), -1)
 
 
+def trend(revenue: Column, prior: Column) -> Column:
+    """The sign of the change. No sales count as 0, and no prior sales give no trend."""
+    return F.signum(F.zeroifnull(revenue) - prior).cast("int")
+
+
+REVENUE_TREND = Calculated("trend", (REVENUE, PYTD_REVENUE), trend)
 MARGIN_STATUS = Calculated("margin_status", (GROSS_MARGIN, REVENUE), margin_status)
 QUOTA_STATUS = Calculated("quota_status", (REVENUE, QUOTA_TOTAL), quota_status)
 
@@ -78,5 +105,18 @@ def revenue_trend_kpi(star: Star, by: Sequence[str] = ()) -> DataFrame:
     periods = sum_by(in_periods, ["grain", "period_start", *by], ["revenue"])
     month_no = F.year("period_start") * 12 + F.month("period_start")
     prior = in_period("revenue", month_no, -12, by=["grain", *by])
-    trend = F.expr("int(signum(revenue - prior_revenue))")
-    return periods.withColumn("prior_revenue", prior).withColumn("trend", trend)
+    direction = trend(F.col("revenue"), F.col("prior_revenue"))
+    return periods.withColumn("prior_revenue", prior).withColumn("trend", direction)
+
+
+def hierarchy_kpis(star: Star, hierarchy: Hierarchy, period: str) -> DataFrame:
+    """Time measures, trend and margin light at every level, in each of ``PERIODS`` with a value."""
+    by, first_day = PERIODS[period]
+    growth = REVENUE_GROWTH_PCT.or_zero()
+    measures = [REVENUE, YTD_REVENUE, PYTD_REVENUE, growth, REVENUE_TREND, MARGIN_STATUS]
+    return evaluate(star, measures, by, [hierarchy], empty_periods=False).select(
+        F.col(hierarchy.level_column).alias("level_no"),
+        *hierarchy.levels,
+        F.expr(first_day).alias(f"{period}_start"),
+        *(measure.name for measure in measures),
+    )

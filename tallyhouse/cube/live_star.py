@@ -95,6 +95,12 @@ class LiveStar(Star):
         rows = as_attributes(table, dimension, wanted)
         return self.apply_filters(rows, wanted).select(*attributes)
 
+    def customers_today(self) -> DataFrame:
+        """As in ``Star``, but from each customer's last extract, without building the history."""
+        latest = customers.latest_staged(self.source).withColumn("is_active", F.lit(True))
+        named = customers.with_country_name(dims.named_versions(latest), self.source, "customer_id")
+        return named.select("customer_id", "customer_name", "country_name")
+
     def _headers(self, wanted: Sequence[str]) -> Lookups:
         """The headers selected by day, territory and rep, with the wanted attributes of those."""
         rows = self.source.read(oltp.ORDER_HEADERS).select(*_ORDER_KEYS, *_ALLOCATED.values())
@@ -157,8 +163,8 @@ class LiveStar(Star):
         elif dimension is model.SALES_PERSON:
             rows, row_id = self.source.read(oltp.SALES_PERSONS), "business_entity_id"
         else:
-            rows = dims.named_versions(customers.versions(self.source, self.calendar))
-            row_id = "customer_id"
+            versions = customers.versions(self.source, self.calendar, columns=columns)
+            rows, row_id = dims.named_versions(versions), "customer_id"
         if "territory_name" in columns and dimension is not model.TERRITORY:
             rows = dims.with_territory_name(rows, self.source.read(oltp.TERRITORIES), row_id)
         if columns & {"country_name", "current_country_name"}:

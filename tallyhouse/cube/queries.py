@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,27 @@ from tallyhouse.cube.evaluate import evaluate, rollup
 from tallyhouse.cube.live_star import LiveStar
 from tallyhouse.cube.model import Hierarchy
 from tallyhouse.cube.star import Between
+from tallyhouse.cube.stored_star import StoredStar
+from tallyhouse.defaults import ARRIVALS_FROM
+from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.money import ratio
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.reshape import stack
+from tallyhouse.plans import fact, gold
+from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Store
 
 TIME_MEASURES = (m.REVENUE, m.YTD_REVENUE, m.PYTD_REVENUE, m.REVENUE_GROWTH_PCT.or_zero())
 
+DRILL_REQUESTS = {
+    "day": {"full_date": Between(date(2012, 2, 29), date(2012, 2, 29))},
+    "period_product": {
+        "full_date": Between(date(2013, 12, 16), date(2014, 1, 15)),
+        "subcategory_name": "Dry Bags",
+    },
+    "product": {"subcategory_name": "Spares"},
+}
+
 _LIST_VALUE = m.Total("list_value", ("unit_price", "order_qty"), lambda price, units: price * units)
 _PRICE_REALISED = m.Calculated("price_realised", (m.REVENUE, _LIST_VALUE), ratio)
 
@@ -98,6 +114,18 @@ def kpi_gross_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.gross_margin_kpi(star, ["calendar_year", "category_name"])
 
 
+def hierarchy_time_kpis(
+    spark: SparkSession,
+    source_dir: str,
+    hierarchy: Hierarchy = model.PRODUCT_HIERARCHY,
+    period: str = "month",
+    filters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Year to date, prior year, growth, trend and margin light at every level of a hierarchy."""
+    star = LiveStar.over(spark, source_dir).slice(**filters or {})
+    return kpis.hierarchy_kpis(star, hierarchy, period)
+
+
 def rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cube's measures in total and by year, quarter, month and day, with year to date."""
     star = LiveStar.over(spark, source_dir)
@@ -141,6 +169,45 @@ def cube_process(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.totals_at_every_grain(stored)
 
 
+def cube_process_year(
+    spark: SparkSession, source_dir: str, arrivals_from: datetime = ARRIVALS_FROM
+) -> DataFrame:
+    """Store totals of the older facts, add the others, and reprocess only the years they touch."""
+    source, star = ParquetSource(spark, source_dir), Store.temporary(spark, "star").open()
+    store = Store.temporary(spark, "summaries")
+    gold.build_dimensions(source, star)
+    facts = gold.source_facts(source, star)
+    arrived = F.col("modified_date") >= wall_time(arrivals_from)
+
+    star.replace(fact.FACT_SALES, facts.where(~arrived))
+    before = summaries.store_totals(StoredStar(star.publish()), store).read(summaries.TOTALS)
+    years = fact.reload_years(star, facts.where(arrived))
+    after = summaries.store_totals(StoredStar(star.publish()), store, years).read(summaries.TOTALS)
+
+    earlier = before.select(*summaries.CELL, F.col("revenue").alias("revenue_before"))
+    return join_groups(after, earlier, summaries.CELL, "left").select(
+        *summaries.CELL,
+        F.col("calendar_year").isin(years).alias("was_reprocessed"),
+        "revenue_before",
+        *after.drop(*summaries.CELL).columns,
+    )
+
+
+def fact_drill_down(
+    spark: SparkSession,
+    source_dir: str,
+    requests: Mapping[str, Mapping[str, object]] = DRILL_REQUESTS,
+) -> DataFrame:
+    """Store the fact by day and product, and answer narrow requests, each a set of filters."""
+    stored = gold.build_star(ParquetSource(spark, source_dir), Store.temporary(spark, "star"))
+    measures = [m.LINE_COUNT, m.REVENUE, m.UNITS_SOLD, m.GROSS_MARGIN]
+    answers = {
+        name: evaluate(StoredStar(stored).slice(**filters), measures, ["date_key", "product_id"])
+        for name, filters in requests.items()
+    }
+    return stack("request_name", answers).withColumnRenamed("date_key", "order_date_key")
+
+
 def approx_distinct_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store sketches of orders and customers, and estimate four grains from them alone."""
     store = Store.temporary(spark, "summaries")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cube.measures import Total
-from tallyhouse.cube.model import DATE, Dimension, require_known
+from tallyhouse.cube.model import CUSTOMER, DATE, Dimension, require_known
 from tallyhouse.operators.reshape import sum_by
 from tallyhouse.plans.calendar import DAY_ATTRIBUTES
 
@@ -74,6 +74,12 @@ class Star(ABC):
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """The dimension's members that pass its own filters, whether or not they have facts."""
 
+    def customers_today(self) -> DataFrame:
+        """Every customer's present ``customer_name`` and ``country_name``, whatever the filters."""
+        current = self.without(*CUSTOMER.attributes).slice(is_current_version=True)
+        today = current.members(CUSTOMER, "customer_id", "customer_name", "customer_country_name")
+        return today.withColumnRenamed("customer_country_name", "country_name")
+
     @property
     def filtered(self) -> list[str]:
         """The attributes that have a filter."""

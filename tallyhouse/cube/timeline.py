@@ -1,115 +1,184 @@
-"""Year-to-date and prior-year measures.
+"""Year-to-date and prior-year measures, computed at the grain that is asked for.
 
-Facts are summed per member and day and laid on a calendar without gaps. Running sums and
-shifts are then windows of at most one row per calendar day, and the star's date filters are
-applied last, so that a March selection still counts January in its year to date.
+The date filters are applied to the calendar, whose selected days fall into *periods*. A small
+table then says which days count for which period in each measure, so a March selection still
+counts January in its year to date. Facts meet that table once and are summed per member and
+period. A year to date gives each day to the first period that reaches it, and is then a running
+sum over the periods.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from bisect import bisect_left
+from calendar import monthrange
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cube.aggregate import aggregate
 from tallyhouse.cube.measures import OverTime, Total
-from tallyhouse.cube.model import DATE
-from tallyhouse.cube.star import Between, Star, with_day_attributes
-from tallyhouse.functions.dates import day_literal
+from tallyhouse.cube.model import DATE, Hierarchy
+from tallyhouse.cube.star import Between, Star
 from tallyhouse.operators.reshape import sum_by
 from tallyhouse.sources.store import materialize
 
-_DAY = "full_date"
+_DAY, _YEAR, _MONTH = "full_date", "calendar_year", "calendar_month"
+_PERIOD, _PERIOD_YEAR, _MEASURES = "_period_end", "_period_year", "_measures"
 _SINGLE_DAYS = {"full_date", "date_key", "day_of_month"}
+_WHOLE_MONTHS = {"calendar_year", "calendar_quarter", "calendar_month", "month_name"}
+_NAMING_YEARS = {"calendar_year", "full_date", "date_key"}
 
 
 def over_time(
-    star: Star, totals: Sequence[Total], shifted: Sequence[OverTime], by: Sequence[str]
+    star: Star,
+    totals: Sequence[Total],
+    shifted: Sequence[OverTime],
+    by: Sequence[str],
+    hierarchies: Sequence[Hierarchy] = (),
+    empty_periods: bool = True,
 ) -> DataFrame:
-    """One row per member and selected period, with or without facts.
+    """One row per member and selected period. ``hierarchies`` must hold no date attributes.
 
-    Without a range on ``full_date``, the periods cover the whole years from the first fact to
-    the last. Members are those with facts, or all that a filter lists by name.
+    With ``empty_periods``, every member gets every period. Unless a filter names years or days,
+    these cover the whole years from the first fact to the last, and members are those with facts
+    or all that a filter lists. Without, the rows are those with a value, anywhere in the calendar.
     """
+    measures = [*(OverTime(total.name, total) for total in totals), *shifted]
     members = [name for name in by if name not in DATE.attributes]
-    summed = list(dict.fromkeys([*totals, *(measure.total for measure in shifted)]))
-    years_back = int(any(measure.prior_year for measure in shifted))
-    days, span = _daily_totals(star, members, summed, years_back)
-
-    by_day = bool(_SINGLE_DAYS & set(by))
-    days = days.withColumns({each.name: _cumulated(each, members) for each in shifted})
-    days = days.withColumns(
-        {each.name: _year_earlier(each, members, by_day) for each in shifted if each.prior_year}
-    )
-    days = with_day_attributes(days, F.col(_DAY), [*by, *star.filtered])
-    selected = star.apply_filters(days.where(F.col(_DAY) >= day_literal(span.low)), DATE.attributes)
-
-    figures = [F.sum(total.name).alias(total.name) for total in totals]
-    figures += [
-        (F.max_by(each.name, _DAY) if each.to_date else F.sum(each.name)).alias(each.name)
-        for each in shifted
+    levels = [name for each in hierarchies for name in (*each.levels, each.level_column)]
+    group, names = [*members, *levels], [each.name for each in measures]
+
+    periods = _Periods.selected_in(star, DATE.among(by))
+    sums = materialize(_dated_sums(star, periods, measures, by, hierarchies), "dated-sums")
+    if empty_periods and _NAMING_YEARS.isdisjoint(star.filtered):
+        first, last = sums.agg(F.min(F.year(_DAY)), F.max(F.year(_DAY))).first()
+        periods = _Periods.selected_in(star.slice(calendar_year=Between(first, last)), periods.by)
+
+    spark = sums.sparkSession
+    # Both tables have a few rows per calendar day at most.
+    links = F.broadcast(spark.createDataFrame(periods.links(measures)))
+    labels = F.broadcast(spark.createDataFrame(periods.labels()))
+    shares = [
+        F.when(F.array_contains(_MEASURES, each.name), F.col(each.total.name)).alias(each.name)
+        for each in measures
     ]
-    return selected.groupBy(*by).agg(*figures)
-
-
-def _daily_totals(
-    star: Star, members: Sequence[str], totals: Sequence[Total], years_back: int
-) -> tuple[DataFrame, Between]:
-    """The totals of every member on every day that the measures can reach, and the days shown."""
-    span = star.date_range()
-    undated = star.without(*DATE.attributes)
-    if span is not None:
-        undated = undated.slice(full_date=_reach(span, years_back))
-    daily = undated.totals([*members, _DAY], totals)
-
-    observed = [name for name in members if star.listed_values(name) is None]
-    if span is None or observed:
-        daily = materialize(daily, "daily-totals")
-    if span is None:
-        first, last = daily.agg(F.min(_DAY), F.max(_DAY)).collect()[0]
-        if first is None:
-            return daily, Between(date.min, date.min)
-        span = Between.years(first.year, last.year)
-
-    shown = daily.select(*observed).distinct() if observed else daily.sparkSession.sql("SELECT 1")
-    for name in members:
-        if name not in observed:
-            values = F.lit(star.listed_values(name)).cast(f"array<{dict(daily.dtypes)[name]}>")
-            shown = shown.withColumn(name, F.explode(values))
-    reach = _reach(span, years_back)
-    every_day = F.explode(F.sequence(day_literal(reach.low), day_literal(reach.high)))
-    blank_days = star.apply_filters(shown, members).select(*members, every_day.alias(_DAY))
-    filled = daily.unionByName(blank_days, allowMissingColumns=True)
-    return sum_by(filled, [*members, _DAY], [total.name for total in totals]), span
-
-
-def _reach(span: Between, years_back: int) -> Between:
-    return Between(date(span.low.year - years_back, 1, 1), span.high)
-
-
-def _cumulated(measure: OverTime, members: Sequence[str]) -> Column:
-    if not measure.to_date:
-        return F.col(measure.total.name)
-    return F.sum(measure.total.name).over(Window.partitionBy(*members, F.year(_DAY)).orderBy(_DAY))
-
-
-def _year_earlier(measure: OverTime, members: Sequence[str], by_day: bool) -> Column:
-    """The measure on the same day a year earlier; 28 and 29 February both look at the 28th.
-
-    In periods longer than a day, the end of February stands for the end of the February
-    before, so that a leap day is neither lost nor its stand-in counted twice.
+    counted = sums.join(links, _DAY).select(*group, _PERIOD, *shares)
+
+    if empty_periods:
+        years = F.lit(sorted({end.year for end in periods.days})).cast("array<int>")
+        shown = _shown_members(star, sums, members, levels)
+        shown = shown.withColumn(_PERIOD_YEAR, F.explode(years))
+    else:
+        shown = counted.select(*group, F.year(_PERIOD).alias(_PERIOD_YEAR)).distinct()
+    blanks = shown.join(labels, F.col(_PERIOD_YEAR) == F.year(_PERIOD)).select(*group, _PERIOD)
+    cells = sum_by(counted.unionByName(blanks, allowMissingColumns=True), [*group, _PERIOD], names)
+
+    so_far = Window.partitionBy(*group, F.year(_PERIOD)).orderBy(_PERIOD)
+    running = {each.name: F.sum(each.name).over(so_far) for each in measures if each.to_date}
+    cells = cells.withColumns(running).join(labels, _PERIOD).drop(_PERIOD)
+    return cells if empty_periods else cells.dropna(how="all", subset=names)
+
+
+@dataclass(frozen=True)
+class _Periods:
+    """The selected days of each combination of the attributes ``by``, under the last of them."""
+
+    by: Sequence[str]
+    calendar: pa.Table
+    days: dict[date, list[date]]
+
+    @classmethod
+    def selected_in(cls, star: Star, by: Sequence[str]) -> _Periods:
+        calendar = star.members(DATE, *dict.fromkeys([_DAY, *by])).toArrow()
+        grouped: dict[tuple, list[date]] = {}
+        for day in calendar.to_pylist():
+            grouped.setdefault(tuple(day[name] for name in by), []).append(day[_DAY])
+        return cls(by, calendar, {max(days): days for days in grouped.values()})
+
+    def labels(self) -> pa.Table:
+        """Each period's attributes."""
+        is_last = [day in self.days for day in self.calendar[_DAY].to_pylist()]
+        last_days = self.calendar.filter(pa.array(is_last, pa.bool_()))
+        return pa.table({name: last_days[name] for name in self.by} | {_PERIOD: last_days[_DAY]})
+
+    def links(self, measures: Sequence[OverTime]) -> pa.Table:
+        """Each day and period, with the measures in which the one counts for the other."""
+        found: dict[tuple[date, date], list[str]] = {}
+        for measure in measures:
+            for pair in self.counted_days(measure):
+                found.setdefault(pair, []).append(measure.name)
+        columns = {_DAY: pa.date32(), _PERIOD: pa.date32(), _MEASURES: pa.list_(pa.string())}
+        rows = [{_DAY: day, _PERIOD: end, _MEASURES: names} for (day, end), names in found.items()]
+        return pa.Table.from_pylist(rows, pa.schema(columns))
+
+    def counted_days(self, measure: OverTime) -> Iterator[tuple[date, date]]:
+        """Pairs of a day and the period that it counts for; to date, only the first such."""
+
+        def moved(day: date) -> list[date]:
+            return self._year_earlier(day) if measure.prior_year else [day]
+
+        if not measure.to_date:
+            for end, days in self.days.items():
+                yield from ((other, end) for day in days for other in moved(day))
+            return
+        ends = sorted(self.days)
+        reached = [max(moved(end) or moved(end - timedelta(1))) for end in ends]
+        for last in {day.year: day for day in reached}.values():
+            for day in (last - timedelta(back) for back in range(last.timetuple().tm_yday)):
+                yield day, ends[bisect_left(reached, day)]
+
+    def _year_earlier(self, day: date) -> list[date]:
+        """The days that a day is compared with. On their own, 28 and 29 February see the 28th.
+
+        In longer periods a February stands for the whole February before, so that a leap day is
+        neither lost nor its stand-in counted twice.
+        """
+        year = day.year - 1
+        if day.month != 2 or day.day < 28:
+            return [day.replace(year=year)]
+        if not _SINGLE_DAYS.isdisjoint(self.by):
+            return [date(year, 2, 28)]
+        return [date(year, 2, number) for number in range(day.day, monthrange(year, 2)[1] + 1)]
+
+
+def _dated_sums(
+    star: Star,
+    periods: _Periods,
+    measures: Sequence[OverTime],
+    by: Sequence[str],
+    hierarchies: Sequence[Hierarchy],
+) -> DataFrame:
+    """The totals per member in the years that the measures reach, by day only where days matter.
+
+    Otherwise a whole month or year is dated by its first day.
     """
-    timeline = Window.partitionBy(*members).orderBy(_DAY)
-    common, leap = (F.lag(measure.name, days).over(timeline) for days in (365, 366))
-    spans_leap_day = F.expr(f"datediff({_DAY}, add_months({_DAY}, -12)) = 366")
-    same_day = F.when(spans_leap_day, leap).otherwise(common)
-    if by_day:
-        return same_day
-
-    ends_short_february = spans_leap_day & (F.dayofyear(_DAY) == 59)
-    if measure.to_date:
-        return F.when(ends_short_february, common).otherwise(same_day)
-    is_leap_day = spans_leap_day & (F.dayofyear(_DAY) == 60)
-    both_days = F.coalesce(leap + common, leap, common)
-    return F.when(ends_short_february, both_days).when(~is_leap_day, same_day)
+    reached = {day for measure in measures for day, _ in periods.counted_days(measure)}
+    undated = star.without(*DATE.attributes).slice(calendar_year={day.year for day in reached})
+    members = [name for name in by if name not in DATE.attributes]
+    totals = list(dict.fromkeys(measure.total for measure in measures))
+
+    dates = set(DATE.among([*by, *star.filtered]))
+    if not dates <= _WHOLE_MONTHS:
+        if reached:
+            undated = undated.slice(full_date=Between(date(min(reached).year, 1, 1), max(reached)))
+        return aggregate(undated, totals, [], [*members, _DAY], hierarchies)
+    unit = [_YEAR] if dates <= {_YEAR} else [_YEAR, _MONTH]
+    sums = aggregate(undated, totals, [], [*members, *unit], hierarchies)
+    month = F.col(_MONTH) if _MONTH in unit else F.lit(1)
+    return sums.withColumn(_DAY, F.make_date(_YEAR, month, F.lit(1))).drop(*unit)
+
+
+def _shown_members(
+    star: Star, sums: DataFrame, members: Sequence[str], levels: Sequence[str]
+) -> DataFrame:
+    listed = [name for name in members if star.listed_values(name) is not None]
+    observed = [name for name in [*members, *levels] if name not in listed]
+    shown = sums.select(*observed).distinct() if observed else sums.sparkSession.sql("SELECT 1")
+    for name in listed:
+        values = F.lit(star.listed_values(name)).cast(f"array<{dict(sums.dtypes)[name]}>")
+        shown = shown.withColumn(name, F.explode(values))
+    return star.apply_filters(shown, listed)

@@ -9,3 +9,6 @@ from datetime import datetime
 
 LOAD_TIME = datetime(2014, 12, 31, 23, 30)
 AS_OF = LOAD_TIME.date()
+
+# In the queries that show a reload, lines changed from this moment on come after the others.
+ARRIVALS_FROM = datetime(2014, 1, 1)

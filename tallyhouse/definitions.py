@@ -20,6 +20,9 @@ def defining_sql(query: Callable, suffix: str = "") -> str | None:
 
 
 def over_warehouse_tables(statement: str) -> str:
-    """Put the shared definitions, such as ``facts``, before a statement."""
+    """Put the shared definitions, such as ``facts``, before a statement.
+
+    A statement that redefines a source table names ``{warehouse_tables}`` to get them once more.
+    """
     shared = (files("tallyhouse.plans") / "sql" / "warehouse_tables.sql").read_text()
-    return f"{shared}\nSELECT * FROM (\n{statement})"
+    return f"{shared}\nSELECT * FROM (\n{statement.replace('{warehouse_tables}', shared)})"
