@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotLoadedError, SourceError
 from tallyhouse.functions.dates import utc_now, wall_time
+from tallyhouse.operators.constraints import require_fitting
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
@@ -38,23 +39,28 @@ def load_bronze(
     warehouse: Warehouse,
     load_time: datetime | None = None,
     also_copy: Sequence[Table] = (),
+    strict_lengths: bool = False,
 ) -> int:
     """Replace the bronze snapshot and return the rows copied.
 
     ``load_time`` names the extract of customers and persons to take, by default the latest.
     Nothing is written if a table is missing, and nothing published if one breaks its rules.
+    With ``strict_lengths``, those include the declared lengths of its texts.
     """
     tables = [*COPIED_TABLES, *also_copy]
     source.require(tables)
     load_time = load_time or extract_span(source)[1]
     edition = warehouse.bronze.open()
 
-    def copy(table: Table) -> tuple[str, int]:
+    def copy(table: Table) -> Table:
         rows = extract(source, table, load_time) if table in oltp.EXTRACTS else source.read(table)
-        stamped = stamp(rows, load_time, source.name)
-        return table.name, edition.replace_checked(table.plus(*STAMPS), stamped)
+        stamped = table.plus(*STAMPS)
+        stored = edition.replace(stamped, stamp(rows, load_time, source.name))
+        if strict_lengths:
+            require_fitting(stored, table.name, table.max_lengths)
+        return stamped
 
-    row_counts = dict(map_concurrently(warehouse.spark, copy, tables))
+    row_counts = edition.validate(map_concurrently(warehouse.spark, copy, tables))
     customers = oltp.CUSTOMER_EXTRACTS
     if not row_counts[customers.name] and not source.read(customers).isEmpty():
         raise SourceError(f"{customers.name}: no extract was taken at {load_time}")

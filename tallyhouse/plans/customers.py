@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import WarehouseError
+from tallyhouse.errors import ConstraintError, SourceError, WarehouseError
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators import history
-from tallyhouse.operators.constraints import require_valid
+from tallyhouse.operators.constraints import Check, require_valid, version_report
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.numbering import unique_keys
-from tallyhouse.operators.sizing import broadcast_if_fits
 from tallyhouse.plans import bronze
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Source, Tables
+from tallyhouse.sources.readers import FilteredSource, Source, Tables
 from tallyhouse.sources.store import Edition, materialize
 from tallyhouse.sources.table import ID, TEXT, TIME, Table, optional, required
 
@@ -57,7 +58,7 @@ HISTORY = Table(
     ),
 )
 
-_PERSON_COLUMNS = [name for name in HISTORY.columns if name in oltp.PERSON_EXTRACTS.columns]
+_OPENING = ["customer_id", "opened_at"]
 _WITHOUT_PERSON = {"first_name": "", "last_name": "", "email_promotion": 0}
 
 
@@ -67,27 +68,41 @@ def versioning(calendar: Calendar) -> history.Versioning:
 
 
 def stage(
-    customers: DataFrame, persons: DataFrame, territories: DataFrame, with_repeats: bool = False
+    customers: DataFrame,
+    persons: DataFrame,
+    territories: DataFrame,
+    with_repeats: bool = False,
+    columns: Collection[str] = HISTORY.columns,
 ) -> DataFrame:
     """Give each customer row the person of the same extract and its territory's country code.
 
-    Bronze has one row per id and extract. For rows as delivered, set ``with_repeats``.
+    Beside the tracked attributes, only ``columns`` are read. Bronze has one row per id and
+    extract. For rows as delivered set ``with_repeats``, which drops exact repeats and no others.
     """
+    kept = {"customer_id", "person_id", "extract_ts", *TRACKED, *columns}
     delivered = customers
-    if with_repeats:
-        customers = customers.dropDuplicates(list(oltp.CUSTOMER_EXTRACTS.key))
-        persons = persons.dropDuplicates(list(oltp.PERSON_EXTRACTS.key))
-    person = persons.select(
-        F.col("business_entity_id").alias("person_id"), "extract_ts", *_PERSON_COLUMNS
+    customers, persons = (
+        rows.select([name for name in rows.columns if name in kept])
+        for rows in (customers, persons.withColumnRenamed("business_entity_id", "person_id"))
     )
+    if with_repeats:
+        customers, persons = customers.distinct(), persons.distinct()
     staged = (
-        Lookups.of(customers.drop("rowguid", "modified_date"), "customer_id", origin=delivered)
-        .left(broadcast_if_fits(person), "person_id", "extract_ts")
+        Lookups.of(customers, "customer_id", origin=delivered)
+        .left(persons, "person_id", "extract_ts")
         .left(territories.select("territory_id", "country_region_code"), "territory_id")
     )
     return staged.rows.fillna(_WITHOUT_PERSON)
 
 
+def latest_staged(source: Tables) -> DataFrame:
+    """Each customer's last staged row. Its tracked attributes are those of the active version."""
+    extracts, persons = (source.read(table) for table in oltp.EXTRACTS)
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("extract_ts"))
+    latest = extracts.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    return stage(latest, persons, source.read(oltp.TERRITORIES), with_repeats=True, columns=())
+
+
 def stage_extract(source: Source, taken_at: datetime) -> DataFrame:
     """Stage one extract straight from the source, ready to be merged.
 
@@ -117,17 +132,21 @@ def complete(staged: DataFrame, source: Tables) -> DataFrame:
 
 
 def versions(
-    source: Tables, calendar: Calendar = DEFAULT_CALENDAR, before: datetime | None = None
+    source: Tables,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    before: datetime | None = None,
+    columns: Collection[str] = HISTORY.columns,
 ) -> DataFrame:
     """The versions that loading the extracts one by one would leave, computed in one pass.
 
-    With ``before``, only earlier extracts count.
+    With ``before``, only earlier extracts count. ``columns`` are the untracked ones to carry.
     """
     customers, persons = (source.read(table) for table in oltp.EXTRACTS)
     if before is not None:
         earlier = F.col("extract_ts") < wall_time(before)
         customers, persons = customers.where(earlier), persons.where(earlier)
-    staged = stage(customers, persons, source.read(oltp.TERRITORIES), with_repeats=True)
+    territories = source.read(oltp.TERRITORIES)
+    staged = stage(customers, persons, territories, with_repeats=True, columns=columns)
     return history.build_versions(staged, versioning(calendar), observed_at="extract_ts")
 
 
@@ -146,7 +165,7 @@ def merge_extract(
     """Merge one completely staged extract into an edition's history, and return its versions.
 
     Stored versions keep their surrogate keys, and merging the same extract again changes
-    nothing. An extract older than the history is refused, since it would rewrite the past.
+    nothing. An extract older than the history is refused; see ``merge_late_extract``.
     """
     stored = edition.read_or_empty(HISTORY)
     highest_key, overtaken = stored.agg(
@@ -162,11 +181,57 @@ def merge_extract(
     return store_history(edition, _as_stored(kept).unionByName(_as_stored(keyed)))
 
 
+def merge_late_extract(
+    edition: Edition, source: Source, calendar: Calendar, taken_at: datetime
+) -> int:
+    """Merge an extract older than the history as if it had come in turn; return the versions.
+
+    Only the customers in that extract are rebuilt, from the source's extracts up to the last one
+    loaded. A version that the same extract still opens keeps its surrogate key, so merging the
+    extract again changes nothing. The next gold load carries the correction to the facts.
+    """
+    stored = edition.read_or_empty(HISTORY)
+    highest_key, last_load = stored.agg(
+        F.zeroifnull(F.max("silver_customer_sk")),
+        F.greatest(F.max("silver_load_date"), wall_time(taken_at)),
+    ).first()
+    late = bronze.extract(source, oltp.CUSTOMER_EXTRACTS, taken_at).select("customer_id")
+    needed = F.col("customer_id").isin(late) & (F.col("extract_ts") <= wall_time(last_load))
+    affected = FilteredSource(source, {oltp.CUSTOMER_EXTRACTS: needed})
+
+    keys = stored.select(*_OPENING, "silver_customer_sk")
+    rebuilt = complete(versions(affected, calendar), source).join(keys, _OPENING, "left")
+    added = rebuilt.where("silver_customer_sk IS NULL")
+    added = unique_keys(added, "silver_customer_sk", "customer_id", ["version_no"], highest_key)
+    corrected = _as_stored(rebuilt.where("silver_customer_sk IS NOT NULL").unionByName(added))
+    untouched = stored.join(late, "customer_id", "left_anti")
+    version_count = store_history(edition, untouched.unionByName(corrected))
+
+    result = edition.read(HISTORY).withColumnRenamed("is_active", "is_current")
+    if overlaps := version_report(result, "customer_id").first().overlap_keys:
+        raise ConstraintError(HISTORY.name, "no overlapping versions", overlaps)
+    return version_count
+
+
+def with_correction_action(corrected: DataFrame, before: DataFrame) -> DataFrame:
+    """Say for each version whether a late extract ``added``, ``redated`` or ``kept`` it."""
+    days = F.struct("valid_from", "valid_to")
+    compared = corrected.join(before.select(*_OPENING, days.alias("old_days")), _OPENING, "left")
+    action = F.when(F.isnull("old_days"), "added").when(F.col("old_days") != days, "redated")
+    return compared.select(*corrected.columns, action.otherwise("kept").alias("merge_action"))
+
+
 def store_history(edition: Edition, rows: DataFrame) -> int:
     """Replace the history table and return its versions. No customer may have two active ones."""
-    version_count = edition.replace_checked(HISTORY, rows)
-    require_valid(edition.read(HISTORY).where("is_active"), HISTORY.name, ["customer_id"])
-    return version_count
+    try:
+        stored = edition.replace(HISTORY, rows)
+    except SparkRuntimeException as error:
+        if history.CONFLICT not in str(error):
+            raise
+        reason = error.getMessageParameters()["errorMessage"]
+        raise SourceError(f"{HISTORY.name}: {reason}") from error
+    one_active = Check(stored.where("is_active"), HISTORY.name, ["customer_id"])
+    return edition.validate([HISTORY], one_active)[HISTORY.name]
 
 
 def with_merge_action(stored: DataFrame, load_time: datetime) -> DataFrame:

@@ -1,6 +1,6 @@
 """The five dimensions of the gold star.
 
-Surrogate keys are handed out afresh by every load, so they hold within one edition only.
+A full load hands out surrogate keys afresh. Incremental loads and streams keep the stored ones.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookups
-from tallyhouse.operators.numbering import dense_keys
+from tallyhouse.operators.numbering import dense_keys, unique_keys
 from tallyhouse.plans import silver
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.customers import backfilled_history, with_country_name
@@ -168,6 +168,14 @@ def dim_customer(history: DataFrame, territories: DataFrame) -> DataFrame:
     return _keyed(DIM_CUSTOMER, named_versions(placed))
 
 
+def with_stored_keys(table: Table, rows: DataFrame, stored: DataFrame, above: int) -> DataFrame:
+    """A dimension's rows under the keys they are stored with; new rows get keys from ``above``."""
+    name, natural_key = SURROGATE_KEYS[table], list(table.key)
+    matched = rows.drop(name).join(stored.select(name, *natural_key), natural_key, "left")
+    added = unique_keys(matched.where(F.isnull(name)), name, natural_key[0], natural_key[1:], above)
+    return matched.where(F.isnotnull(name)).unionByName(added)
+
+
 def history_from_source(source: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The part of the history that ``dim_customer`` needs, written once since it reads it twice."""
     carried = [name for name in DIM_CUSTOMER.columns if name in silver.CUSTOMER.columns]

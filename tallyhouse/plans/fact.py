@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.joins import Lookups
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import silver
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.readers import Tables
 from tallyhouse.sources.store import Edition, materialize
 from tallyhouse.sources.table import ID, Table, required
@@ -44,7 +46,8 @@ FACT_SALES = Table(
         required("calendar_year", "int"),
     ),
     partition_by="calendar_year",
-    sort_by=("order_date_key", "sales_order_id"),
+    sort_by=("order_date_key", "product_id"),
+    clustered=True,
 )
 
 
@@ -68,34 +71,90 @@ def gross_margin() -> Column:
     return F.expr("line_total - standard_cost * order_qty")
 
 
-def broken_references(star: Tables) -> DataFrame:
-    """One row: ``ri_violations``, the facts that miss any of their five dimension rows."""
+def line_states(lines: DataFrame, headers: DataFrame, star: Tables) -> DataFrame:
+    """The lines with a ``line_state``: the first reason why each is no fact, or else ``fact``."""
+    day = F.col("order_date").cast("date")
+    dated = headers.select("sales_order_id", "customer_id", date_key(day).alias("date_key"))
+    orders = (
+        Lookups.of(dated, "sales_order_id")
+        .flag(star.read(dims.DIM_DATE), "date_key", name="has_day")
+        .flag(star.read(dims.DIM_CUSTOMER).where("is_current"), "customer_id", name="has_customer")
+    )
+    checked = (
+        Lookups.of(lines, "sales_order_detail_id")
+        .left(orders.rows, "sales_order_id")
+        .flag(star.read(dims.DIM_PRODUCT).where("is_current"), "product_id", name="has_product")
+    )
+    state = """CASE WHEN has_day IS NULL THEN 'waiting'
+                    WHEN NOT has_day THEN 'outside_calendar'
+                    WHEN NOT has_customer THEN 'no_customer'
+                    WHEN NOT has_product THEN 'no_product'
+                    ELSE 'fact' END AS line_state"""
+    return checked.rows.selectExpr(*lines.columns, state)
+
+
+def broken_references(star: Tables) -> int:
+    """The number of facts that miss any of their five dimension rows.
+
+    There are usually none, which the distinct keys prove without a shuffle of the facts.
+    """
     days = star.read(dims.DIM_DATE).select(F.col("date_key").alias("order_date_key"))
-    targets = {key: star.read(table) for table, key in dims.SURROGATE_KEYS.items()}
+    targets = {"order_date_key": days} | {k: star.read(t) for t, k in dims.SURROGATE_KEYS.items()}
     targets["product_key"] = targets["product_key"].where("is_current")
-    facts = Lookups.of(star.read(FACT_SALES), "sales_order_detail_id")
-    for key, members in {"order_date_key": days, **targets}.items():
-        facts = facts.flag(members, key, name=f"found_{key}")
-    all_found = " AND ".join(f"found_{key}" for key in ("order_date_key", *targets))
-    return facts.rows.selectExpr(f"count_if(NOT ({all_found})) AS ri_violations")
+    facts = star.read(FACT_SALES)
+
+    used = facts.select(F.posexplode(F.array(*targets)).alias("dimension", "key")).distinct()
+    keys = [members.select(F.col(key).alias("key")) for key, members in targets.items()]
+    if used.join(stack("dimension", dict(enumerate(keys))), used.columns, "left_anti").isEmpty():
+        return 0
+    lookups = Lookups.of(facts, "sales_order_detail_id")
+    for key, members in targets.items():
+        lookups = lookups.flag(members, key, name=f"found_{key}")
+    return lookups.rows.where(" OR ".join(f"NOT found_{key}" for key in targets)).count()
 
 
-def reload_years(edition: Edition, arrivals: DataFrame) -> list[int]:
-    """Store new or corrected facts by rewriting only the years they fall in; return those years.
+def reload_years(
+    edition: Edition, arrivals: DataFrame, in_place_of: DataFrame | None = None
+) -> list[int]:
+    """Store new or corrected facts by rewriting only the years they touch; return those years.
 
-    An arrival replaces a stored fact with the same line id, so a repeated call changes nothing.
+    They replace the stored facts that match a row of ``in_place_of``, such as a list of order
+    ids, and by default those with the same line id. So a repeated call changes nothing.
     """
     arrivals = materialize(FACT_SALES.conform(arrivals), "arrivals")
+    replaced = arrivals.select(*FACT_SALES.key) if in_place_of is None else in_place_of
     stored = edition.read_or_empty(FACT_SALES)
-    key = list(FACT_SALES.key)
-    superseded = edition.read_near(FACT_SALES, arrivals).join(arrivals, key, "left_semi")
+    superseded = stored.join(replaced, replaced.columns, "left_semi")
     touched = arrivals.select("calendar_year").union(superseded.select("calendar_year"))
     years = sorted(year for (year,) in touched.distinct().collect())
-    kept = stored.where(F.col("calendar_year").isin(years)).join(arrivals, key, "left_anti")
+    in_years = stored.where(F.col("calendar_year").isin(years))
+    kept = in_years.join(replaced, replaced.columns, "left_anti")
     edition.replace_partitions(FACT_SALES, kept.unionByName(arrivals), years)
     return years
 
 
+def rewrite_changed_years(edition: Edition, facts: DataFrame) -> list[int]:
+    """Make ``facts`` the whole fact by rewriting only the years that differ; return those years.
+
+    Years are compared by row count and a 128-bit checksum, so the two facts are never joined.
+    """
+    facts = FACT_SALES.conform(facts)
+    both = [facts, edition.read_or_empty(FACT_SALES)]
+    wanted, stored = map_concurrently(facts.sparkSession, _year_checksums, both)
+    years = sorted(year for year in wanted | stored if wanted.get(year) != stored.get(year))
+    if years or not edition.is_loaded(FACT_SALES):
+        changed = facts.where(F.col("calendar_year").isin(years))
+        edition.replace_partitions(FACT_SALES, changed, years)
+    return years
+
+
+def _year_checksums(facts: DataFrame) -> dict[int, list]:
+    halves = [F.xxhash64(F.lit(seed), *FACT_SALES.columns) for seed in range(2)]
+    sums = [F.sum(half.cast("decimal(28,0)")) for half in halves]
+    years = facts.groupBy("calendar_year").agg(F.count("*"), *sums)
+    return {year: figures for year, *figures in years.collect()}
+
+
 def _with_order_keys(rows: DataFrame, star: Tables, row_id: str) -> DataFrame:
     day = F.col("order_date").cast("date")
     dated = rows.withColumns({"order_date_key": date_key(day), "calendar_year": F.year(day)})

@@ -6,11 +6,12 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError, NotLoadedError
 from tallyhouse.functions.dates import utc_now
-from tallyhouse.operators.constraints import require_valid
-from tallyhouse.plans import bronze, dimensions, fact, silver
+from tallyhouse.operators.constraints import Check
+from tallyhouse.plans import bronze, dimensions, fact, silver, web_orders
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_PRODUCT, SURROGATE_KEYS, Inputs
 from tallyhouse.plans.fact import FACT_SALES
@@ -28,11 +29,12 @@ STEPS = ("clear", *(table.name for table in TABLES))
 _READ_FROM_SOURCE = (oltp.EMPLOYEES, oltp.TERRITORIES)
 
 
-def load_gold(source: Source, warehouse: Warehouse) -> int:
+def load_gold(source: Source, warehouse: Warehouse, incremental: bool = False) -> int:
     """Rebuild the star from the stored silver layer, audit it, and return the fact's rows.
 
     The fact and its dimensions are published together, and only if all keys are unique, each
-    product has one current row, and every fact finds its five dimension rows.
+    product has one current row, and every fact finds its five dimension rows. An ``incremental``
+    load keeps the stored surrogate keys, and the files of the years whose facts are unchanged.
     """
     started = time.monotonic()
     source.require(_READ_FROM_SOURCE)
@@ -40,11 +42,10 @@ def load_gold(source: Source, warehouse: Warehouse) -> int:
     inputs = _stored_inputs(conformed, warehouse, source)
     star = warehouse.gold.open()
 
-    map_concurrently(warehouse.spark, partial(_store_dimension, star, inputs), DIMENSIONS)
-    fact_rows, _ = run_concurrently(
-        warehouse.spark, partial(_store_fact, star, conformed), partial(_check_dimension_keys, star)
-    )
-    violations = fact.broken_references(star).collect()[0].ri_violations
+    store = partial(_store_dimension, star, inputs, keep_keys=incremental)
+    map_concurrently(warehouse.spark, store, DIMENSIONS)
+    _store_fact(star, conformed, incremental)
+    fact_rows, violations = _audit(star)
 
     warehouse.gold_audit.add(
         run_time=utc_now(),
@@ -76,12 +77,14 @@ def run_step(source: Source, warehouse: Warehouse, step: str) -> int:
 
     conformed = warehouse.silver.open(star.notes.get("silver_edition"))
     table = next(table for table in TABLES if table.name == step)
+    kept = star.read_or_empty(DIM_DATE).count() if table is DIM_DATE else 0
     if table is FACT_SALES:
-        added = _store_fact(star, conformed)
+        _store_fact(star, conformed)
     else:
-        added = _store_dimension(star, _stored_inputs(conformed, warehouse, source), table)
+        _store_dimension(star, _stored_inputs(conformed, warehouse, source), table)
         if table in SURROGATE_KEYS:
             star.clear(FACT_SALES)
+    added = star.validate([table])[table.name] - kept
     star.publish(silver_edition=conformed.number)
     return added
 
@@ -90,14 +93,23 @@ def build_star(source: Source, store: Store, calendar: Calendar = DEFAULT_CALEND
     """Publish the star that loading every extract would give, without keeping bronze or silver."""
     star = store.open()
     build_dimensions(source, star, calendar)
-    star.replace_checked(FACT_SALES, source_facts(source, star))
+    star.replace(FACT_SALES, source_facts(source, star))
+    star.validate([FACT_SALES])
     return star.publish()
 
 
 def build_dimensions(source: Source, star: Edition, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Write the five dimensions into an edition straight from the source."""
+    """Write the five dimensions into an edition straight from the source. Stored keys are kept."""
     inputs = Inputs(calendar, _UnstoredSilver(source, calendar), raw=source, source=source)
-    map_concurrently(source.spark, partial(_store_dimension, star, inputs), DIMENSIONS)
+    store = partial(_store_dimension, star, inputs, keep_keys=True)
+    map_concurrently(source.spark, store, DIMENSIONS)
+    star.validate(DIMENSIONS)
+
+
+def require_sound(star: Edition) -> None:
+    """Raise ``ConstraintError`` unless the star keeps all the rules that a load checks."""
+    if violations := _audit(star)[1]:
+        raise ConstraintError(FACT_SALES.name, "references", violations)
 
 
 def source_facts(source: Tables, star: Tables) -> DataFrame:
@@ -128,22 +140,42 @@ def _stored_inputs(conformed: Edition, warehouse: Warehouse, source: Source) ->
     return Inputs(warehouse.calendar, conformed, raw, source)
 
 
-def _store_dimension(star: Edition, inputs: Inputs, table: Table) -> int:
-    """Store a dimension and return the rows added. The calendar only ever gains days."""
-    if table is DIM_DATE:
-        return star.insert_missing(table, inputs.rows_of(table)).count()
-    return star.replace_checked(table, inputs.rows_of(table))
+def _store_dimension(star: Edition, inputs: Inputs, table: Table, keep_keys: bool = False) -> None:
+    """The calendar only ever gains days. A kept key is never reused, even if its member goes."""
+    rows = inputs.rows_of(table)
+    if table is DIM_DATE and star.is_loaded(table):
+        if not rows.join(star.read(table), list(table.key), "left_anti").isEmpty():
+            star.insert_missing(table, rows)
+    elif keep_keys and star.is_loaded(table):
+        stored, note = star.read(table), f"highest_{SURROGATE_KEYS[table]}"
+        highest = stored.agg(F.max(SURROGATE_KEYS[table])).first()[0] or 0
+        star.notes[note] = highest = max(highest, star.notes.get(note, 0))
+        star.replace(table, dimensions.with_stored_keys(table, rows, stored, highest))
+    else:
+        star.replace(table, rows)
 
 
-def _store_fact(star: Edition, conformed: Tables) -> int:
+def _store_fact(star: Edition, conformed: Tables, incremental: bool = False) -> None:
     if missing := [table.name for table in DIMENSIONS if not star.is_loaded(table)]:
         raise NotLoadedError(f"{FACT_SALES.name}: load {', '.join(missing)} first")
+    if star.is_loaded(web_orders.ORDERS):
+        # The corrections that the old fact had taken in are not in the new one.
+        star.clear(web_orders.ORDERS)
     rows = fact.facts_from_silver(conformed.read(silver.SALES_ORDER), star)
-    return star.replace_checked(FACT_SALES, rows)
-
-
-def _check_dimension_keys(star: Edition) -> None:
-    """Beyond their natural keys: unique surrogate keys, and one current row per product."""
-    for table, key in SURROGATE_KEYS.items():
-        require_valid(star.read(table), table.name, [key])
-    require_valid(star.read(DIM_PRODUCT).where("is_current"), DIM_PRODUCT.name, ["product_id"])
+    if incremental and star.is_loaded(FACT_SALES):
+        fact.rewrite_changed_years(star, rows)
+    else:
+        star.replace(FACT_SALES, rows)
+
+
+def _audit(star: Edition) -> tuple[int, int]:
+    """Check all keys and required columns; return the fact's rows and its broken references."""
+    checks = [Check(star.read(table), table.name, [key]) for table, key in SURROGATE_KEYS.items()]
+    current = star.read(DIM_PRODUCT).where("is_current")
+    checks.append(Check(current, DIM_PRODUCT.name, ["product_id"]))
+    counts, violations = run_concurrently(
+        star.store.spark,
+        lambda: star.validate(TABLES, *checks),
+        lambda: fact.broken_references(star),
+    )
+    return counts[FACT_SALES.name], violations

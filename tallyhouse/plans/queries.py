@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import LOAD_TIME
+from tallyhouse.defaults import ARRIVALS_FROM, LOAD_TIME
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.constraints import require_valid
 from tallyhouse.plans import (
     bronze,
+    corrections,
     customers,
     dimensions,
     fact,
@@ -30,7 +31,7 @@ from tallyhouse.plans.refresh import Layer, first_load, refresh
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import ParquetSource
+from tallyhouse.sources.readers import FilteredSource, ParquetSource
 from tallyhouse.sources.store import Store
 
 
@@ -100,8 +101,8 @@ def customer_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the type 2 customer history from all extracts."""
     warehouse = Warehouse.temporary(spark)
-    silver.backfill_customers(ParquetSource(spark, source_dir), warehouse)
-    history = warehouse.silver.open().read(silver.CUSTOMER)
+    edition = silver.backfill_customers(ParquetSource(spark, source_dir), warehouse)
+    history = edition.publish().read(silver.CUSTOMER)
     return history.drop("attribute_hash", "opened_at", "closed_at")
 
 
@@ -112,7 +113,7 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     staged, _ = run_concurrently(
         spark,
         lambda: customers.stage_extract(source, load_time),
-        lambda: silver.backfill_customers(source, warehouse, before=load_time),
+        lambda: silver.backfill_customers(source, warehouse, before=load_time).publish(),
     )
     edition = warehouse.silver.open()
     customers.merge_extract(edition, staged, warehouse.calendar, load_time)
@@ -130,6 +131,29 @@ def customer_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def customer_history_correction(
+    spark: SparkSession, source_dir: str, late_extract: datetime | None = None
+) -> DataFrame:
+    """Merge an old extract into the history of all the others, and say what it changed.
+
+    By default that is the third extract, or the first if there are fewer than four.
+    """
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.temporary(spark)
+    if late_extract is None:
+        times = source.read(oltp.CUSTOMER_EXTRACTS).select("extract_ts").distinct()
+        earliest = [time for (time,) in times.orderBy("extract_ts").take(4)] or [LOAD_TIME]
+        late_extract = earliest[2 if len(earliest) == 4 else 0]
+    on_time = {oltp.CUSTOMER_EXTRACTS: F.col("extract_ts") != wall_time(late_extract)}
+    edition = silver.backfill_customers(FilteredSource(source, on_time), warehouse)
+    before = edition.publish().read(silver.CUSTOMER)
+
+    customers.merge_late_extract(edition, source, warehouse.calendar, late_extract)
+    corrected = customers.with_correction_action(edition.publish().read(silver.CUSTOMER), before)
+    leading = ["customer_id", "version_no", "silver_customer_sk", "merge_action", "opened_at"]
+    others = corrected.drop(*leading, "attribute_hash", "closed_at").columns
+    return corrected.select(*leading, *others).withColumnRenamed("opened_at", "opened_ts")
+
+
 def gold_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, with every historical version."""
     source = ParquetSource(spark, source_dir)
@@ -169,7 +193,7 @@ def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_year_reload(
-    spark: SparkSession, source_dir: str, arrivals_from: datetime = datetime(2014, 1, 1)
+    spark: SparkSession, source_dir: str, arrivals_from: datetime = ARRIVALS_FROM
 ) -> DataFrame:
     """Store the older facts by year, add those changed since, and show which years it rewrote."""
     source, star = ParquetSource(spark, source_dir), Store.temporary(spark, "star").open()
@@ -201,3 +225,11 @@ def web_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = source.read(oltp.WEB_ORDER_CHANGES)
     web_orders.merge_changes(edition, changes)
     return web_orders.merge_report(changes, before, edition.publish())
+
+
+def fact_order_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carry the web order changes through to a stored fact, and say what became of each line."""
+    source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "star")
+    before = gold.build_star(source, store)
+    corrections.correct_orders(store.open(), source, source.read(oltp.WEB_ORDER_CHANGES))
+    return corrections.correction_report(before, store.open())

@@ -17,6 +17,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import Tables
+from tallyhouse.sources.store import Edition
 from tallyhouse.sources.table import ID, TEXT, Table, optional, required
 
 CUSTOMER = customers.HISTORY
@@ -85,24 +86,26 @@ SALES_PERSON = Table(
 TABLES = (SALES_ORDER, CUSTOMER, PRODUCT, TERRITORY, SALES_PERSON)
 
 
-def load_silver(warehouse: Warehouse) -> int:
+def load_silver(warehouse: Warehouse, edition: Edition | None = None) -> int:
     """Load silver from the stored bronze snapshot, at its load time; return the order lines.
 
-    The volume check is recorded and never fails the load.
+    The load continues ``edition``, by default the latest published one. The volume check is
+    recorded and never fails the load.
     """
     raw = warehouse.bronze.open()
     load_time = bronze.load_time_of(raw)
-    edition = warehouse.silver.open()
-
-    def write(table: Table) -> int:
-        if table is not CUSTOMER:
-            return edition.replace_checked(table, conformed(table, raw, load_time))
-        staged = customers.stage(*map(raw.read, (*oltp.EXTRACTS, oltp.TERRITORIES)))
-        return customers.merge_extract(
-            edition, customers.complete(staged, raw), warehouse.calendar, load_time
-        )
-
-    lines, *_ = map_concurrently(warehouse.spark, write, TABLES)
+    edition = edition or warehouse.silver.open()
+
+    def write(table: Table) -> None:
+        if table is CUSTOMER:
+            staged = customers.stage(*map(raw.read, (*oltp.EXTRACTS, oltp.TERRITORIES)))
+            complete = customers.complete(staged, raw)
+            customers.merge_extract(edition, complete, warehouse.calendar, load_time)
+        else:
+            edition.replace(table, conformed(table, raw, load_time))
+
+    map_concurrently(warehouse.spark, write, TABLES)
+    lines = edition.validate(list(_CONTENTS))[SALES_ORDER.name]
     edition.publish(bronze_edition=raw.number)
 
     copied = raw.notes["row_counts"]
@@ -116,15 +119,21 @@ def load_silver(warehouse: Warehouse) -> int:
     return lines
 
 
-def backfill_customers(source: Tables, warehouse: Warehouse, before: datetime | None = None) -> int:
-    """Seed a new warehouse's customer history from past extracts; return its versions."""
+def backfill_customers(
+    source: Tables, warehouse: Warehouse, before: datetime | None = None
+) -> Edition:
+    """Write a new warehouse's customer history from past extracts, for the caller to publish."""
     edition = warehouse.silver.open()
+    require_no_history(edition)
+    rows = customers.backfilled_history(source, warehouse.calendar, before)
+    customers.store_history(edition, rows)
+    return edition
+
+
+def require_no_history(edition: Edition) -> None:
+    """Refuse to backfill a warehouse that already keeps a customer history."""
     if edition.is_loaded(CUSTOMER):
         raise WarehouseError(f"{CUSTOMER.name}: a backfill would discard the stored history")
-    rows = customers.backfilled_history(source, warehouse.calendar, before)
-    versions = customers.store_history(edition, rows)
-    edition.publish()
-    return versions
 
 
 def volume_status(bronze_rows: int, silver_rows: int) -> str:

@@ -34,6 +34,7 @@ ORDERS = Table(
         required("is_deleted", "boolean"),
     ),
     sort_by=("sales_order_id",),
+    by_key_block=True,
 )
 
 
