@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current between nightly loads.
 
 No job sets a watermark, because a row counts however late it comes. Their state lives in the
-tables they publish instead of in executor memory, and a batch reads only the part of that state
-which its own keys span. Arrival order, batch boundaries and restarts change no result.
+tables they publish instead of in executor memory, partitioned by key block, and a batch reads only
+the blocks that it touches. Arrival order, batch boundaries and restarts change no result.
 """

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import wall_time
 from tallyhouse.operators.history import build_versions
+from tallyhouse.operators.narrowing import narrowing_to
 from tallyhouse.plans import customers
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Edition, Store
-from tallyhouse.sources.table import Table, required
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import start_job
 
-# Every staged row: a late change can turn a later, unchanged row into a change back. Parquet can
-# skip row groups by extract_day, which it cannot by a timestamp without zone.
+# Every staged row: a late change can turn a later, unchanged row into a change back.
 OBSERVATIONS = Table(
     "customer_observations",
     key=oltp.CUSTOMER_EXTRACTS.key,
     fields=(
         *oltp.CUSTOMER_EXTRACTS.pick("customer_id", "extract_ts"),
         *customers.HISTORY.pick(*customers.TRACKED),
-        required("extract_day", "date"),
     ),
-    sort_by=("extract_day",),
+    sort_by=("customer_id",),
+    by_key_block=True,
 )
 
 VERSIONS = Table(
@@ -38,6 +36,8 @@ VERSIONS = Table(
         *customers.HISTORY.pick("customer_id", "version_no", *customers.TRACKED),
         *customers.HISTORY.pick("opened_at", "is_active", "valid_from", "valid_to"),
     ),
+    sort_by=("customer_id",),
+    by_key_block=True,
 )
 
 
@@ -47,7 +47,7 @@ def start_customer_history(
     every: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> StreamingQuery:
-    """Restate the versions of every customer that a batch mentions."""
+    """Rebuild the versions of the customers in each batch, and write those that differ."""
     rules = customers.versioning(calendar)
 
     def advance(edition: Edition, batch: DataFrame) -> None:
@@ -55,28 +55,16 @@ def start_customer_history(
         if earliest is None:
             return
         in_batch = F.col("extract_ts").between(wall_time(earliest), wall_time(latest))
-        persons = source.read(oltp.PERSON_EXTRACTS).where(in_batch)
-        staged = customers.stage(batch, persons, source.read(oltp.TERRITORIES), with_repeats=True)
-
-        known = _known_observations(edition, batch, earliest)
-        arrived = edition.append(OBSERVATIONS, _as_observations(staged))
-        timeline = known.join(arrived, "customer_id", "left_semi").unionByName(arrived)
-        once_each = timeline.repartition("customer_id").dropDuplicates(list(OBSERVATIONS.key))
-        edition.upsert(VERSIONS, build_versions(once_each, rules, observed_at="extract_ts"))
+        person_ids = batch.select(F.col("person_id").alias("business_entity_id"))
+        of_batch = narrowing_to(person_ids, "business_entity_id")
+        persons = of_batch(source.read(oltp.PERSON_EXTRACTS).where(in_batch))
+        territories = source.read(oltp.TERRITORIES)
+        staged = customers.stage(batch, persons, territories, with_repeats=True, columns=())
+
+        known, stored = edition.read_near(OBSERVATIONS, batch), edition.read_near(VERSIONS, batch)
+        timeline = known.unionByName(edition.append(OBSERVATIONS, staged))
+        once_each = timeline.repartition("customer_id").distinct()
+        rebuilt = VERSIONS.conform(build_versions(once_each, rules, observed_at="extract_ts"))
+        edition.upsert(VERSIONS, rebuilt.subtract(stored))
 
     return start_job(source.stream(oltp.CUSTOMER_EXTRACTS), store, advance, every)
-
-
-def _known_observations(edition: Edition, batch: DataFrame, since: datetime) -> DataFrame:
-    """What is needed of the past to place a batch whose earliest row is from ``since``.
-
-    The stored versions stand for all that came before, so only later observations are read
-    again. When rows come in order, there are none.
-    """
-    openings = edition.read_near(VERSIONS, batch).withColumnRenamed("opened_at", "extract_ts")
-    later = (F.col("extract_day") >= since.date()) & (F.col("extract_ts") > wall_time(since))
-    return _as_observations(openings).unionByName(edition.read_or_empty(OBSERVATIONS).where(later))
-
-
-def _as_observations(rows: DataFrame) -> DataFrame:
-    return OBSERVATIONS.conform(rows.withColumn("extract_day", F.col("extract_ts").cast("date")))

@@ -1,30 +1,65 @@
-"""Keeping the sales fact nearly current as order lines arrive."""
+"""Keeping the sales fact nearly current as order lines, and perhaps their headers, arrive.
+
+No line is ever given up. One that makes no fact is stored with the reason, and is tried again when
+headers arrive or the dimensions' tables change. Any edition can be analysed as a ``StoredStar``.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import Lookups, narrowing_to
-from tallyhouse.plans import gold
+from tallyhouse.operators.narrowing import narrowing_to
+from tallyhouse.plans import fact, gold
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
-from tallyhouse.plans.fact import FACT_SALES, facts_from_orders
+from tallyhouse.plans.fact import FACT_SALES
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Edition, Store
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import TEXT, Table, required
 from tallyhouse.streaming.runner import start_job
 
-_KEY = ("sales_order_id", "sales_order_detail_id")
+_ORDER, _LINE = "sales_order_id", "sales_order_detail_id"
 
-# Every line so far, facts or not: a line that is dropped still takes its share of the charges.
+# Every line so far, facts or not: a line that makes no fact still takes its share of the charges.
 ARRIVED_LINES = Table(
     "arrived_lines",
-    key=_KEY,
+    key=(_ORDER, _LINE),
     fields=oltp.ORDER_LINES.pick(
-        *_KEY, "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"
+        _ORDER, _LINE, "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"
     ),
-    sort_by=("sales_order_id",),
+    sort_by=(_ORDER,),
+    by_key_block=True,
+)
+
+ARRIVED_HEADERS = replace(
+    ARRIVED_LINES,
+    name="arrived_headers",
+    key=(_ORDER,),
+    fields=oltp.ORDER_HEADERS.pick(
+        _ORDER, "order_date", "customer_id", "territory_id", "sales_person_id", "tax_amt", "freight"
+    ),
+)
+
+# The lines that have ever been held back. One that made a fact since has the state ``fact``.
+HELD_LINES = replace(
+    ARRIVED_LINES,
+    name="held_lines",
+    fields=oltp.ORDER_LINES.pick(_ORDER, _LINE, "product_id", "line_total"),
+).plus(required("line_state", TEXT))
+
+_DIMENSION_SOURCES = (
+    *oltp.EXTRACTS,
+    oltp.SALES_PERSONS,
+    oltp.EMPLOYEES,
+    oltp.PRODUCTS,
+    oltp.SUBCATEGORIES,
+    oltp.CATEGORIES,
+    oltp.TERRITORIES,
+    oltp.COUNTRIES,
 )
 
 
@@ -33,27 +68,109 @@ def start_fact_sales(
     store: Store,
     every: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    loaded_lines: DataFrame | None = None,
 ) -> StreamingQuery:
     """Upsert the facts of every order that gains a line, with its charges spread anew.
 
-    The first start builds the dimensions and later ones keep them, so that surrogate keys stay
-    valid. A line whose header, customer or product is not known yet is left to the nightly
-    load. Any edition of the store can be analysed as a ``StoredStar``.
+    The store may hold a loaded star, whose facts then count as lines that have arrived. If the
+    stream no longer has the lines which that load left out, pass bronze's as ``loaded_lines``.
     """
-    star = store.open()
-    if not all(map(star.is_loaded, gold.DIMENSIONS)):
-        gold.build_dimensions(source, star, calendar)
-        star.clear(FACT_SALES)
-        star.publish()
-
-    def restate_orders(edition: Edition, batch: DataFrame) -> None:
-        is_first = not edition.is_loaded(ARRIVED_LINES)
-        whole_orders = arrived = edition.upsert(ARRIVED_LINES, batch)
-        headers = source.read(oltp.ORDER_HEADERS)
-        if not is_first:
-            nearby = Lookups.of(edition.read_near(ARRIVED_LINES, arrived), "sales_order_detail_id")
-            whole_orders = nearby.existing(arrived, "sales_order_id").rows
-            headers = narrowing_to(arrived, "sales_order_id")(headers)
-        edition.upsert(FACT_SALES, facts_from_orders(whole_orders, headers, edition))
-
-    return start_job(source.stream(oltp.ORDER_LINES), store, restate_orders, every)
+    live = _LiveFact(source, calendar, streams_headers=False)
+    live.prepare(store, loaded_lines)
+    return start_job(source.stream(oltp.ORDER_LINES), store, live.apply, every)
+
+
+def start_fact_with_headers(
+    source: ParquetSource,
+    store: Store,
+    every: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    loaded_lines: DataFrame | None = None,
+) -> StreamingQuery:
+    """Like ``start_fact_sales``, with the headers as a second stream that lines wait for."""
+    live = _LiveFact(source, calendar, streams_headers=True)
+    live.prepare(store, loaded_lines)
+    lines, headers = source.stream(oltp.ORDER_LINES), source.stream(oltp.ORDER_HEADERS)
+    return start_job(lines.unionByName(headers, allowMissingColumns=True), store, live.apply, every)
+
+
+def held_lines(edition: Edition) -> DataFrame:
+    """The arrived lines that make no fact at present, each with its ``line_state``."""
+    return edition.read_or_empty(HELD_LINES).where("line_state <> 'fact'")
+
+
+@dataclass(frozen=True)
+class _LiveFact:
+    source: ParquetSource
+    calendar: Calendar
+    streams_headers: bool
+
+    def prepare(self, store: Store, loaded_lines: DataFrame | None) -> None:
+        """Take over a loaded star, and whatever has changed while the job was not running."""
+        star = store.open()
+        if "dimension_stamps" not in star.notes and star.is_loaded(FACT_SALES):
+            lines = star.read(FACT_SALES) if loaded_lines is None else loaded_lines
+            star.replace(ARRIVED_LINES, lines)
+            if self.streams_headers:
+                star.replace(ARRIVED_HEADERS, self.source.read(oltp.ORDER_HEADERS))
+        if self._catch_up(star):
+            star.publish()
+
+    def apply(self, star: Edition, batch: DataFrame) -> None:
+        """Store a batch, and restate the orders that it touches."""
+        self._catch_up(star)
+        lines = batch.where(f"{_LINE} IS NOT NULL")
+        orders = star.upsert(ARRIVED_LINES, lines).select(_ORDER)
+        if self.streams_headers:
+            headers = star.upsert(ARRIVED_HEADERS, batch.where(f"{_LINE} IS NULL"))
+            orders = orders.union(headers.select(_ORDER))
+        self._restate(star, orders)
+
+    def _catch_up(self, star: Edition) -> bool:
+        """Follow the tables that are not streamed, and say whether their files have changed.
+
+        A new cost or customer version can alter any fact, so new dimensions restate every year
+        that then differs. New headers concern only the lines that wait for one.
+        """
+        stamps = {"dimension_stamps": list(map(self.source.stamp, _DIMENSION_SOURCES))}
+        if not self.streams_headers:
+            stamps["header_stamp"] = self.source.stamp(oltp.ORDER_HEADERS)
+        changed = {name for name in stamps if stamps[name] != star.notes.get(name)}
+        if "dimension_stamps" in changed:
+            gold.build_dimensions(self.source, star, self.calendar)
+            self._restate_all(star)
+        elif changed:
+            self._restate(star, held_lines(star).where("line_state = 'waiting'"))
+        star.notes.update(stamps)
+        return bool(changed)
+
+    def _restate(self, star: Edition, orders: DataFrame) -> None:
+        lines = star.read_near(ARRIVED_LINES, orders)
+        if self.streams_headers:
+            headers = star.read_near(ARRIVED_HEADERS, orders)
+        else:
+            headers = narrowing_to(orders, _ORDER)(self.source.read(oltp.ORDER_HEADERS))
+        run_concurrently(
+            self.source.spark,
+            lambda: star.upsert(FACT_SALES, fact.facts_from_orders(lines, headers, star)),
+            lambda: _hold(star, lines, headers, star.read_near(HELD_LINES, orders)),
+        )
+
+    def _restate_all(self, star: Edition) -> None:
+        if not star.is_loaded(ARRIVED_LINES):
+            star.clear(FACT_SALES)
+            return
+        lines = star.read(ARRIVED_LINES)
+        if self.streams_headers:
+            headers = star.read(ARRIVED_HEADERS)
+        else:
+            headers = self.source.read(oltp.ORDER_HEADERS)
+        fact.rewrite_changed_years(star, fact.facts_from_orders(lines, headers, star))
+        _hold(star, lines, headers, held_lines(star))
+
+
+def _hold(star: Edition, lines: DataFrame, headers: DataFrame, held_before: DataFrame) -> None:
+    """Store the states of the lines that make no fact, and of those that now do at last."""
+    was_held = held_before.selectExpr(_LINE, "true AS was_held")
+    states = fact.line_states(lines, headers, star).join(was_held, _LINE, "left")
+    star.upsert(HELD_LINES, states.where("was_held OR line_state <> 'fact'"))

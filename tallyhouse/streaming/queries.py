@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cube import StoredStar, evaluate
 from tallyhouse.cube import measures as m
+from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.plans.web_orders import current_orders
 from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Store
@@ -53,6 +54,18 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return days.withColumnRenamed("date_key", "order_date_key")
 
 
+def stream_late_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact from streams of lines and of headers, and give the state of every line."""
+    source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "live-fact")
+    fact.start_fact_with_headers(source, store).awaitTermination()
+    star = store.open()
+    of_line = ["sales_order_detail_id", "sales_order_id", "product_id", "line_total"]
+    keys = ["order_date_key", "customer_id", "version_no", "territory_id", "sales_person_id"]
+    amounts = ["tax_amt", "freight", "gross_margin"]
+    facts = star.read(FACT_SALES).selectExpr(*of_line, "'fact' AS line_state", *keys, *amounts)
+    return facts.unionByName(fact.held_lines(star), allowMissingColumns=True)
+
+
 def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type 2 customer history, built from a stream of extract rows."""
     source, store = ParquetSource(spark, source_dir), Store.temporary(spark, "live-customers")

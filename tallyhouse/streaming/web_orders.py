@@ -22,7 +22,7 @@ from tallyhouse.sources.store import Edition, Store
 from tallyhouse.sources.table import ID, TEXT, TIME, Table, required
 from tallyhouse.streaming.runner import start_job
 
-_CHANGES = replace(oltp.WEB_ORDER_CHANGES, sort_by=("change_seq",))
+_CHANGES = replace(oltp.WEB_ORDER_CHANGES, sort_by=("change_seq",), by_key_block=True)
 
 ACCEPTED_CHANGES = _CHANGES.plus(*bronze.STAMPS)
 QUARANTINE = replace(ACCEPTED_CHANGES, name="quarantine").plus(required("reject_reason", TEXT))
