@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import customers, products, reps, rfm, sales, views
+from tallyhouse.analytics import catalog, customers, products, reps, rfm, sales, views
 from tallyhouse.cube import LiveStar
 from tallyhouse.defaults import AS_OF
+from tallyhouse.operators.reshape import stack
+from tallyhouse.plans.bronze import extract_span
 from tallyhouse.plans.gold import build_star
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.readers import ParquetSource
 from tallyhouse.sources.store import Store
 
@@ -179,3 +184,25 @@ def gold_views_materialize(spark: SparkSession, source_dir: str, as_of: date = A
     store = Store.temporary(spark, "views")
     copies = views.materialize_views(LiveStar.over(spark, source_dir), store, as_of)
     return views.view_inventory(copies.read)
+
+
+def gold_shared_catalog(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Share the star under lasting names, load again, and show what new sessions see each time."""
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.temporary(spark)
+    database, (earliest, latest) = f"sales_{uuid4().hex}", extract_span(source)
+
+    def seen_by_new_session() -> DataFrame:
+        analyst = spark.newSession()
+        partitions = "spark.sql.shuffle.partitions"
+        analyst.conf.set(partitions, spark.conf.get(partitions))
+        # One row per name, which must be read before the next load moves the names on.
+        return spark.createDataFrame(catalog.shared_inventory(analyst, database).toArrow())
+
+    refresh(source, warehouse, earliest)
+    try:
+        catalog.share_star(warehouse.gold, database, as_of)
+        first = seen_by_new_session()
+        refresh(source, warehouse, latest)
+        return stack("run_no", {1: first, 2: seen_by_new_session()})
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

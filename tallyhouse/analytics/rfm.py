@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cube import Star
 from tallyhouse.cube.measures import REVENUE
-from tallyhouse.cube.model import CUSTOMER, ORDER_ID
+from tallyhouse.cube.model import ORDER_ID
 from tallyhouse.functions.dates import day_literal
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.numbering import exact_ntile
+from tallyhouse.sources.store import materialize
 
 QUINTILES = 5
 
@@ -73,18 +74,13 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 def customer_rfm(star: Star, as_of: date, best_is_high: bool = False) -> DataFrame:
     """Every buying customer's figures, scores and segment, with today's name and country."""
     scores = _oriented_scores(best_is_high)
-    today = (
-        star.without(*CUSTOMER.attributes)
-        .slice(is_current_version=True)
-        .members(CUSTOMER, "customer_id", "customer_name", "customer_country_name")
-    )
     return (
         with_scores(customer_figures(star, as_of))
-        .join(today, "customer_id", "left")
+        .join(star.customers_today(), "customer_id", "left")
         .select(
             "customer_id",
             "customer_name",
-            F.col("customer_country_name").alias("country_name"),
+            "country_name",
             *FIGURES,
             *(score.alias(name) for name, score in zip(SCORES, scores, strict=True)),
             segment(*scores).alias("segment"),
@@ -116,16 +112,22 @@ def segment_summary(star: Star, as_of: date) -> DataFrame:
 def approximate_cutpoints(
     star: Star, as_of: date, percent_points: Sequence[int] = (20, 40, 60, 80)
 ) -> DataFrame:
-    """Estimate each figure's quintile boundaries in one pass, without ranking the customers.
+    """Estimate each figure's quintile boundaries by a sketch, without ranking the customers.
 
-    A boundary is some customer's value, to 15 digits, and off by at most 0.1% in rank.
+    A boundary is off by at most 0.1% in rank. The sketch works in doubles, so a second pass looks
+    up the exact value of a customer that each estimate stands for.
     """
+    figures = materialize(customer_figures(star, as_of), "customer-figures")
     fractions = [point / 100 for point in percent_points]
-    cuts = [
-        F.percentile_approx(name, fractions, accuracy=1000).cast(f"array<{MONEY_SUM}>")
-        for name in FIGURES
-    ]
-    sketched = customer_figures(star, as_of).agg(
+    doubles = {name: F.col(name).cast("double") for name in FIGURES}
+    sketches = [F.percentile_approx(value, fractions, 1000) for value in doubles.values()]
+
+    def exact(name: str, estimates: list[float] | None) -> Column:
+        values = [F.min(F.when(doubles[name] >= each, F.col(name))) for each in estimates or ()]
+        return (F.array(*values) if values else F.lit(None)).cast(f"array<{MONEY_SUM}>")
+
+    cuts = map(exact, FIGURES, figures.agg(*sketches).first())
+    sketched = figures.agg(
         F.map_from_arrays(F.lit(FIGURES), F.array(*cuts)).alias("cuts"),
         F.count("*").alias("customers"),
     )

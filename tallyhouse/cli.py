@@ -9,20 +9,25 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics.catalog import follow_latest, share_star
 from tallyhouse.analytics.views import materialize_views, publish_views
-from tallyhouse.cube import Between, StoredStar, evaluate, summaries
+from tallyhouse.cube import Between, StoredStar, summaries
 from tallyhouse.cube.measures import STANDARD_MEASURES
-from tallyhouse.errors import WarehouseError
+from tallyhouse.cube.routing import answer
+from tallyhouse.errors import RequestError, WarehouseError
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans import gold
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
+from tallyhouse.plans.corrections import correct_orders
+from tallyhouse.plans.customers import merge_late_extract
 from tallyhouse.plans.refresh import Layer, first_load, refresh
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.dimension_checks import check_star_versions
 from tallyhouse.quality.reconciliation import reconcile_layers
 from tallyhouse.ready_made import ready_made_queries
-from tallyhouse.reports.refresh import refresh_reports
+from tallyhouse.reports.refresh import refresh_reader_reports, refresh_reports
 from tallyhouse.session import build_session
+from tallyhouse.sources.operational import WEB_ORDER_CHANGES
 from tallyhouse.sources.readers import JdbcSource, ParquetSource, Source
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import customers, fact, web_orders
@@ -33,6 +38,7 @@ STREAMING_JOBS = {
     "hourly-intake": web_orders.start_hourly_intake,
     "net-revenue": web_orders.start_net_revenue,
     "fact": fact.start_fact_sales,
+    "fact-with-headers": fact.start_fact_with_headers,
     "customers": customers.start_customer_history,
 }
 
@@ -49,6 +55,11 @@ _OPTIONS = {
     },
     "--load-time": {"type": datetime.fromisoformat, "help": "extract to load (default: latest)"},
     "--layers": {"nargs": "+", "choices": [layer.name.lower() for layer in Layer]},
+    "--incremental": {"action": "store_true", "help": "keep keys, rewrite only changed years"},
+    "--strict-lengths": {"action": "store_true", "help": "refuse text longer than declared"},
+    "--grants": {"help": "Parquet table of reader_name and region_group"},
+    "--reader": {"help": "see only what --grants gives this reader"},
+    "--keep": {"type": int, "default": 7, "help": "how many editions of each store to keep"},
     "--as-of": {"type": date.fromisoformat, "help": "the day to report on (default: today, UTC)"},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "--categories": {"nargs": "+"},
@@ -68,9 +79,13 @@ _OPTIONS = {
     "job": {"choices": STREAMING_JOBS},
     "name": {"choices": ready_made_queries(), "metavar": "NAME"},
     "statement": {},
+    "database": {},
+    "extract": {"type": datetime.fromisoformat, "help": "when the late extract was taken"},
 }
 _LOAD = ("--source", "--warehouse", "--years")
 _PAGE_FILTERS = ("--dates", "--categories", "--region-groups")
+_READER = ("--grants", "--reader")
+_REQUEST = ("--measures", "--by", "--dates", "--where")
 _RESULT = ("--output", "--rows")
 
 
@@ -102,12 +117,17 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     command("first-load", _first_load, *_LOAD)
-    command("refresh", _refresh, *_LOAD, "--load-time", "--layers")
+    nightly = ("--load-time", "--layers", "--incremental", "--strict-lengths")
+    command("refresh", _refresh, *_LOAD, *nightly)
     command("gold-step", _gold_step, "step", *_LOAD)
+    command("late-extract", _late_extract, "extract", *_LOAD)
+    command("correct-orders", _correct_orders, *_LOAD)
+    command("share", _share, "database", "--warehouse", "--as-of")
+    command("unused", _unused, "--warehouse", "--keep")
     command("summaries", _summaries, "--warehouse", "--as-of")
-    command("reports", _reports, "--warehouse", "--as-of", *_PAGE_FILTERS)
+    command("reports", _reports, "--warehouse", "--as-of", *_PAGE_FILTERS, *_READER)
     command("stream", _stream, "job", "--source", "--store", "--every")
-    command("ask", _ask, "--warehouse", "--measures", "--by", "--dates", "--where", *_RESULT)
+    command("ask", _ask, "--warehouse", *_REQUEST, *_READER, *_RESULT)
     command("sql", _sql, "statement", "--warehouse", "--as-of", *_RESULT)
     command("log", _log, "--warehouse", *_RESULT)
     command("reconcile", _reconcile, "--source", "--warehouse", *_RESULT)
@@ -125,12 +145,51 @@ def _first_load(spark: SparkSession, options: Namespace) -> str:
 def _refresh(spark: SparkSession, options: Namespace) -> str:
     """Run the nightly load, or some of its layers."""
     layers = [Layer[name.upper()] for name in options.layers] if options.layers else list(Layer)
-    return f"batch {refresh(*_load_ends(spark, options), options.load_time, layers)} succeeded"
+    batch_id = refresh(
+        *_load_ends(spark, options),
+        options.load_time,
+        layers,
+        incremental=options.incremental,
+        strict_lengths=options.strict_lengths,
+    )
+    return f"batch {batch_id} succeeded"
 
 
 def _gold_step(spark: SparkSession, options: Namespace) -> str:
     """Run one step of the gold load by hand."""
-    return f"{gold.run_step(*_load_ends(spark, options), options.step)} rows added"
+    source, warehouse = _load_ends(spark, options)
+    added = gold.run_step(source, warehouse, options.step)
+    follow_latest(warehouse.gold)
+    return f"{added} rows added"
+
+
+def _late_extract(spark: SparkSession, options: Namespace) -> str:
+    """Merge an extract that is older than the stored customer history."""
+    source, warehouse = _load_ends(spark, options)
+    edition = warehouse.silver.open()
+    versions = merge_late_extract(edition, source, warehouse.calendar, options.extract)
+    return f"edition {edition.publish().number} published with {versions} versions"
+
+
+def _correct_orders(spark: SparkSession, options: Namespace) -> str:
+    """Carry the captured web order changes through to the stored fact."""
+    source, warehouse = _load_ends(spark, options)
+    years = correct_orders(warehouse.gold.open(), source, source.read(WEB_ORDER_CHANGES))
+    follow_latest(warehouse.gold)
+    return f"years rewritten: {years}"
+
+
+def _share(spark: SparkSession, options: Namespace) -> str:
+    """Give the star and its views lasting names in a database of the catalog."""
+    share_star(Warehouse.at(spark, options.warehouse).gold, options.database, _as_of(options))
+    return f"shared in {options.database}"
+
+
+def _unused(spark: SparkSession, options: Namespace) -> str:
+    """List the folders that only retired editions use, for a retention job to remove."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    stores = [part for part in vars(warehouse).values() if isinstance(part, Store)]
+    return "\n".join(path for store in stores for path in store.unused_folders(options.keep))
 
 
 def _summaries(spark: SparkSession, options: Namespace) -> str:
@@ -143,17 +202,15 @@ def _summaries(spark: SparkSession, options: Namespace) -> str:
 
 
 def _reports(spark: SparkSession, options: Namespace) -> str:
-    """Refresh the datasets of the report pages."""
-    warehouse = Warehouse.at(spark, options.warehouse)
-    published = refresh_reports(
-        warehouse.gold.open(),
-        warehouse.reports,
-        _as_of(options),
-        dates=options.dates and Between(*options.dates),
-        categories=options.categories,
-        region_groups=options.region_groups,
-    )
-    return f"edition {published.number} published"
+    """Refresh the datasets of the report pages; with --grants, for each reader apart."""
+    warehouse, grants = Warehouse.at(spark, options.warehouse), _grants(spark, options)
+    stores = warehouse.gold.open(), warehouse.reports
+    dates = options.dates and Between(*options.dates)
+    selection = _as_of(options), dates, options.categories, options.region_groups
+    if grants is None:
+        return f"edition {refresh_reports(*stores, *selection).number} published"
+    readers = options.reader and [options.reader]
+    return f"published for {sorted(refresh_reader_reports(*stores, grants, *selection, readers))}"
 
 
 def _stream(spark: SparkSession, options: Namespace) -> str:
@@ -164,13 +221,15 @@ def _stream(spark: SparkSession, options: Namespace) -> str:
 
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Evaluate measures by attributes on the gold star."""
-    star = StoredStar(Warehouse.at(spark, options.warehouse).gold.open())
+    """Evaluate measures by attributes, from the stored totals where they are current."""
+    selections = [(attribute, values) for attribute, *values in options.where or ()]
     if options.dates:
-        star = star.slice(full_date=Between(*options.dates))
-    for attribute, *values in options.where or ():
-        star = star.slice(**{attribute: values})
-    cells = evaluate(star, [STANDARD_MEASURES[name] for name in options.measures], options.by)
+        selections.append(("full_date", Between(*options.dates)))
+    if len(filters := dict(selections)) < len(selections):
+        raise RequestError("filter each attribute only once")
+    warehouse, grants = Warehouse.at(spark, options.warehouse), _grants(spark, options)
+    measures = [STANDARD_MEASURES[name] for name in options.measures]
+    cells, _ = answer(warehouse, measures, options.by, filters, options.reader, grants)
     return cells.orderBy(*options.by) if options.by else cells
 
 
@@ -212,6 +271,12 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     return kind(spark, options.source)
 
 
+def _grants(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    if options.reader and not options.grants:
+        raise RequestError("--reader needs --grants")
+    return spark.read.parquet(options.grants) if options.grants else None
+
+
 def _load_ends(spark: SparkSession, options: Namespace) -> tuple[Source, Warehouse]:
     return _source(spark, options), Warehouse.at(spark, options.warehouse, Calendar(*options.years))
 

@@ -102,16 +102,18 @@ def customer_histogram(star: Star, width: int = 500) -> DataFrame:
 
 
 def new_and_returning(star: Star) -> DataFrame:
-    """Per month, the customers who buy for the first time and those who have bought before."""
-    history = Window.partitionBy("customer_id").orderBy(*_MONTH)
-    return (
-        star.totals(["customer_id", *_MONTH])
-        .withColumn("is_new", F.row_number().over(history) == 1)
-        .groupBy(*_MONTH)
-        .agg(
-            F.count_if("is_new").alias("new_customers"),
-            F.count_if(~F.col("is_new")).alias("returning_customers"),
-        )
+    """Per month, the customers who buy for the first time and those who have bought before.
+
+    Date filters select the buyers. Their first purchase is looked for on all days.
+    """
+    buyer = ["customer_id", *_MONTH]
+    is_new = F.row_number().over(Window.partitionBy("customer_id").orderBy(*_MONTH)) == 1
+    months = star.without(*DATE.attributes).totals(buyer).withColumn("is_new", is_new)
+    if DATE.among(star.filtered):
+        months = months.join(star.totals(buyer), buyer, "left_semi")
+    return months.groupBy(*_MONTH).agg(
+        F.count_if("is_new").alias("new_customers"),
+        F.count_if(~F.col("is_new")).alias("returning_customers"),
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cube import LiveStar
+from tallyhouse.cube import Between, LiveStar
 from tallyhouse.plans.gold import build_star
 from tallyhouse.reports import datasets
 from tallyhouse.reports.refresh import refresh_reports, stored_breakdowns
@@ -17,11 +18,17 @@ HALF_YEAR_CLOSE = date(2014, 6, 30)
 
 
 def report_refresh(
-    spark: SparkSession, source_dir: str, as_of: date = HALF_YEAR_CLOSE
+    spark: SparkSession,
+    source_dir: str,
+    as_of: date = HALF_YEAR_CLOSE,
+    dates: Between | None = None,
+    categories: Sequence[str] | None = None,
+    region_groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the star, store all sixteen datasets from it, and read back the revenue breakdowns."""
     gold = build_star(ParquetSource(spark, source_dir), Store.temporary(spark, "star"))
-    return stored_breakdowns(refresh_reports(gold, Store.temporary(spark, "reports"), as_of))
+    store = Store.temporary(spark, "reports")
+    return stored_breakdowns(refresh_reports(gold, store, as_of, dates, categories, region_groups))
 
 
 def report_kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:

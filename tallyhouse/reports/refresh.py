@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cube import Between, Star, StoredStar, SummarizedStar, Summary
+from tallyhouse.cube.access import visible_to
 from tallyhouse.cube.measures import GROSS_MARGIN, REVENUE
 from tallyhouse.cube.model import ORDER_ID, TERRITORY_HIERARCHY
 from tallyhouse.operators.reshape import stack
@@ -70,21 +72,49 @@ def refresh_reports(
     The three optional filters apply to all pages. The waterfall runs through ``as_of``, or
     through the last of ``dates`` if that is earlier.
     """
-    filters = {"category_name": categories, "region_group": region_groups}
-    facts = StoredStar(gold).slice(**{name: f for name, f in filters.items() if f is not None})
-    summarize = partial(Summary.of, facts, totals=[REVENUE, GROSS_MARGIN])
-    star = SummarizedStar(facts, map_concurrently(reports.spark, summarize, _SHARED_GRAINS))
-    if dates is not None:
-        star = star.slice(full_date=dates)
-    pages = visuals(as_of if dates is None else min(as_of, dates.high))
-    edition = reports.open()
+    star = _summarized(gold, categories, region_groups)
+    return _store_pages(star, reports, as_of, dates).publish(gold_edition=gold.number)
 
-    def store(name: str) -> None:
-        rows = pages[name](star)
-        edition.replace(Table.like(name, rows), rows)
 
-    map_concurrently(reports.spark, store, pages)
-    return edition.publish(gold_edition=gold.number)
+def refresh_reader_reports(
+    gold: Edition,
+    reports: Store,
+    grants: DataFrame,
+    as_of: date,
+    dates: Between | None = None,
+    categories: Sequence[str] | None = None,
+    region_groups: Sequence[str] | None = None,
+    readers: Sequence[str] | None = None,
+) -> dict[str, Edition]:
+    """Like ``refresh_reports``, for each reader as if only their region groups had facts.
+
+    Every reader, by default all that ``grants`` names, gets a store of their own below
+    ``reports``. All share one gold edition and one set of summaries.
+    """
+    if readers is None:
+        readers = [name for (name,) in grants.select("reader_name").dropna().distinct().collect()]
+    star = _summarized(gold, categories, region_groups)
+
+    def store(reader: str) -> Edition:
+        visible = visible_to(star, grants, reader)
+        return _store_pages(visible, reader_store(reports, reader), as_of, dates)
+
+    pending = {reader: store(reader) for reader in readers}
+    return {name: edition.publish(gold_edition=gold.number) for name, edition in pending.items()}
+
+
+def reader_store(reports: Store, reader: str) -> Store:
+    """Where one reader's datasets lie. Characters unfit for a folder name are spelled in hex."""
+    safe_name = re.sub(r"[^a-z0-9_]", lambda found: f"~{ord(found[0]):x}~", reader)
+    return Store(reports.folder / "readers" / f"for-{safe_name}")
+
+
+def stored_months(reports: Edition) -> DataFrame:
+    """Per month with buyers: the stored revenue card, trend, and new and returning customers."""
+    month = ["calendar_year", "calendar_month"]
+    card = reports.read("kpi_cards").select("revenue").scalar().alias("card_revenue")
+    trend = reports.read("ytd_trend").select(*month, card, "ytd_revenue", "pytd_revenue")
+    return trend.join(reports.read("new_returning"), month)
 
 
 def stored_breakdowns(reports: Edition) -> DataFrame:
@@ -97,3 +127,25 @@ def stored_breakdowns(reports: Edition) -> DataFrame:
         )
 
     return stack("dataset", {name: members(name, *by) for name, by in BREAKDOWNS.items()})
+
+
+def _summarized(
+    gold: Edition, categories: Sequence[str] | None, region_groups: Sequence[str] | None
+) -> Star:
+    filters = {"category_name": categories, "region_group": region_groups}
+    facts = StoredStar(gold).slice(**{name: f for name, f in filters.items() if f is not None})
+    summarize = partial(Summary.of, facts, totals=[REVENUE, GROSS_MARGIN])
+    return SummarizedStar(facts, map_concurrently(gold.store.spark, summarize, _SHARED_GRAINS))
+
+
+def _store_pages(star: Star, reports: Store, as_of: date, dates: Between | None) -> Edition:
+    if dates is not None:
+        star, as_of = star.slice(full_date=dates), min(as_of, dates.high)
+    pages, edition = visuals(as_of), reports.open()
+
+    def store(name: str) -> None:
+        rows = pages[name](star)
+        edition.replace(Table.like(name, rows), rows)
+
+    map_concurrently(reports.spark, store, pages)
+    return edition
