@@ -23,10 +23,10 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, shop, as_source, tmp_path)
     source, warehouse = ("--source", as_source(shop).folder), ("--warehouse", tmp_path / "dw")
 
     assert "succeeded" in run("first-load", *source, *warehouse)
-    assert "succeeded" in run("refresh", *source, *warehouse, "--layers", "gold")
+    assert "succeeded" in run("refresh", *source, *warehouse, "--layers", "gold", "--incremental")
     one_more_year = run("gold-step", "dim_date", *source, *warehouse, "--years", 2010, 2031)
     assert one_more_year == "365 rows added\n"
-    assert run("log", *warehouse).count("Success") == 4
+    assert run("log", *warehouse).count("Success") == 5
     assert "false" not in run("reconcile", *source, *warehouse) + run("check-versions", *warehouse)
 
     answer = run("ask", *warehouse, "--by", "region_group", "--where", "calendar_year", 2013)
@@ -38,6 +38,12 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, shop, as_source, tmp_path)
     cards = Store.at(spark, tmp_path / "dw" / "reports").open().read("kpi_cards")
     assert cards.first().revenue_text == "$400.00"
 
+    grants = str(tmp_path / "grants")
+    spark.sql("SELECT 'sam' AS reader_name, 'Austral' AS region_group").write.parquet(grants)
+    assert "|430.0000|" in run("ask", *warehouse)
+    assert "|NULL   |" in run("ask", *warehouse, "--grants", grants, "--reader", "sam")
+    assert "gold/dim_product/write=00000001" in run("unused", *warehouse, "--keep", 1)
+
     assert "edition 1" in run("stream", "net-revenue", *source, "--store", tmp_path / "live")
     run("query", "year_vs_prior", *source, "--output", tmp_path / "result")
     assert tuple(spark.read.parquet(str(tmp_path / "result")).first()) == (2014, 400, 30)

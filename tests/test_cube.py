@@ -235,4 +235,4 @@ def test_mistaken_requests_are_explained(spark, awkward_dir):
     with pytest.raises(RequestError, match="revenue.* more than one"):
         evaluate(star, [m.REVENUE, Total("revenue", ("unit_price",))])
     with pytest.raises(RequestError, match="one grain at a time"):
-        evaluate(star, [m.YTD_REVENUE], subtotals=[model.PRODUCT_HIERARCHY])
+        evaluate(star, [m.QUOTA_TOTAL], subtotals=[model.PRODUCT_HIERARCHY])

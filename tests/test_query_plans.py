@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Between, LiveStar, ParquetSource, Store, StoredStar, evaluate
 from tallyhouse.analytics import rfm, sales
-from tallyhouse.operators import skew
-from tallyhouse.plans import web_orders
+from tallyhouse.cube import measures as m
+from tallyhouse.cube import timeline
+from tallyhouse.operators import narrowing, skew
+from tallyhouse.plans import gold, web_orders
+from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.ready_made import ready_made_queries
 from tallyhouse.sources import operational as oltp
 
@@ -132,6 +135,53 @@ def test_a_small_batch_reads_stored_orders_without_shuffling_them(spark, sample_
     assert "ShuffleExchangeExec" not in [name for name, _ in operators(stored)]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_oldest_and_the_newest_order_scan_only_their_blocks(
+    request, spark, sample_dir, tmp_path, monkeypatch, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    monkeypatch.setattr(narrowing, "BLOCK_BITS", 9)
+    edition = Store.at(spark, tmp_path).open()
+    headers = ParquetSource(spark, sample_dir).read(oltp.ORDER_HEADERS)
+    web_orders.seed_orders(edition, headers)
+    ends = headers.agg(F.array(F.min("sales_order_id"), F.max("sales_order_id"))).first()[0]
+    batch = spark.range(1).select(F.explode(F.lit(ends)).alias("sales_order_id"))
+
+    (scan,) = scans(operators(edition.read_near(web_orders.ORDERS, batch)), "orders")
+    assert scan.metrics().apply("numPartitions").value() == 2
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * 2**9
+
+
+def test_yearly_time_measures_read_two_years_and_build_no_days(awkward_warehouse, monkeypatch):
+    monkeypatch.setattr(timeline, "materialize", lambda rows, purpose: rows)
+    star = StoredStar(awkward_warehouse.gold.open()).slice(calendar_year=2013)
+    cells = evaluate(star, [m.YTD_REVENUE, m.PYTD_REVENUE], ["customer_id", "calendar_year"])
+    plan = operators(cells)
+    read = {scan.metrics().apply("numPartitions").value() for scan in scans(plan, "fact_sales")}
+    joined = [node.metrics().apply("numOutputRows") for name, node in plan if "Join" in name]
+    assert read == {2}
+    assert max(rows.value() for rows in joined) <= 2 * cells.count()
+
+
+def test_the_files_of_the_fact_hold_separate_days(spark, sample_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    star = gold.build_star(ParquetSource(spark, sample_dir), Store.at(spark, tmp_path))
+    by_file = star.read(FACT_SALES).groupBy(F.input_file_name())
+    spans = by_file.agg(F.min("order_date_key"), F.max("order_date_key")).collect()
+    days = [day for span in sorted(span[1:] for span in spans) for day in span]
+    assert len(spans) >= 8 and days == sorted(days)
+
+
+def test_rfm_reads_the_lines_once_and_staging_does_not_sort(spark, without_broadcasts, sample_dir):
+    scored, trend = (
+        operators(QUERIES[name](spark, sample_dir))
+        for name in ("customer_rfm", "monthly_sales_trend")
+    )
+    assert len({scan.id() for scan in scans(scored, "sales_order_detail")}) == 1
+    assert "SortAggregateExec" not in [name for name, _ in trend]
+
+
 def test_counting_stored_customers_needs_no_dimension(awkward_warehouse):
     plan = operators(sales.monthly_sales_trend(StoredStar(awkward_warehouse.gold.open())))
     assert not scans(plan, "dim_")

@@ -74,3 +74,12 @@ def test_jdbc_returns_every_row_over_several_connections(spark, awkward_dir, dat
     assert extracts[0] == extracts[1] != []
     with pytest.raises(SourceError, match="product: table is missing"):
         database.require([oltp.PRODUCTS])
+
+
+def test_one_outlying_id_does_not_put_all_rows_on_one_connection(spark, database_url):
+    ids = spark.range(400).selectExpr("if(id = 0, 1000000000, id) AS BUSINESS_ENTITY_ID")
+    ids.selectExpr("*", "current_date() AS HIRE_DATE").write.jdbc(database_url, "employee")
+    rows = JdbcSource(spark, database_url, connections=4).read(oltp.EMPLOYEES)
+    sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert sum(size for _, size in sizes) == 400
+    assert max(size for _, size in sizes) <= 200

@@ -206,7 +206,7 @@ def test_a_fact_with_two_broken_references_counts_once(awkward_warehouse):
             return rows.where("territory_id <> 0") if table is DIM_TERRITORY else rows
 
     expected = star.read(FACT_SALES).where("product_id = 0 OR territory_id = 0").count()
-    assert fact.broken_references(WithoutSomeMembers()).first().ri_violations == expected
+    assert fact.broken_references(WithoutSomeMembers()) == expected
 
 
 def test_a_real_member_may_not_take_the_unknown_id(spark, shop, as_source):
