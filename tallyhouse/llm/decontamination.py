@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fm_index import NO_WORD, UNKNOWN_WORD, FmIndex
-from tallyhouse.llm.frames import checkpointed, gaps, identified, merged_spans, once, per_text
+from tallyhouse.llm.frames import (
+    checkpointed,
+    for_join_with_texts,
+    gaps,
+    identified,
+    merged_spans,
+    once,
+    per_text,
+)
 from tallyhouse.llm.texts import (
     NOT_ALPHANUMERIC,
     SLICE_BYTES,
@@ -88,7 +96,7 @@ class Decontamination:
         """All rows and columns of ``docs``, with a line break in place of each removal span."""
         hit = self.find(docs, benchmark).where("n_hit > 0").select("doc_id", "byte_spans")
         rows = docs.select(F.struct("*").alias("row"))
-        found = checkpointed(hit, "removal-spans")
+        found = for_join_with_texts(hit, "removal-spans")
         joined = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
 
         def without_spans(raw):

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import SLICE_BYTES, slices
+from tallyhouse.operators.sizing import input_bytes
 from tallyhouse.sources.store import materialize
 
+MAX_BROADCAST_FINDINGS_BYTES = 16 * 1024 * 1024
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PART_LENGTH = 1024
 _PARTS = "name string, start bigint, values array<double>"
@@ -32,6 +35,15 @@ def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def for_join_with_texts(findings: DataFrame, purpose: str) -> DataFrame:
+    """Store per-document findings, and mark them for broadcast if their stored size allows.
+
+    The other way is a shuffle of all texts, so the limit is higher than for ordinary lookups.
+    """
+    stored = checkpointed(findings, purpose)
+    return F.broadcast(stored) if input_bytes(stored) <= MAX_BROADCAST_FINDINGS_BYTES else stored
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id to be reported under."""
     return docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import smallest_reachable
-from tallyhouse.llm.frames import checkpointed, identified
+from tallyhouse.llm.frames import checkpointed, for_join_with_texts, identified
 from tallyhouse.llm.shingles import shingle_outline, shingle_set
 from tallyhouse.llm.texts import boundaries, ranges
 from tallyhouse.operators.joins import Lookups
@@ -83,7 +83,7 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` without those that are connected to a smaller id."""
         later = self.components(docs).where(F.col("component_id") != F.col("doc_id"))
-        dropped = checkpointed(later.select("doc_id"), "near-duplicates")
+        dropped = for_join_with_texts(later.select("doc_id"), "near-duplicates")
         return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
     def _join(self, docs: DataFrame, every_link: bool) -> SimilarSets:
@@ -141,7 +141,7 @@ class JaccardJoin:
             .where(F.zeroifnull("unshared") < self._shortest_prefix(F.col("n_shingles")))
             .where("n_shingles > 0")
         )
-        ids = checkpointed(contested.select("doc_id"), "contested-ids")
+        ids = for_join_with_texts(contested.select("doc_id"), "contested-ids")
         chosen = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         shingles = shingle_set("text", self.shingle_words)
         return chosen.select(F.col("doc_id").alias("set_id"), shingles.alias("shingles"))

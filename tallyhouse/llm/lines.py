@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.frames import checkpointed, gaps, identified, merged_spans, once, per_text
+from tallyhouse.llm.frames import (
+    checkpointed,
+    for_join_with_texts,
+    gaps,
+    identified,
+    merged_spans,
+    once,
+    per_text,
+)
 from tallyhouse.operators.joins import Lookups
 
 _OUTLINE = pa.struct(
@@ -70,7 +78,7 @@ class LineDedup:
 
         ``report`` names a column to add or replace, which holds the number of deleted lines.
         """
-        found = checkpointed(self.repeated_runs(docs), "repeated-runs")
+        found = for_join_with_texts(self.repeated_runs(docs), "repeated-runs")
         rows = docs.select(F.struct("*").alias("row"))
         joined = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
 
