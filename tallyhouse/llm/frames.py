@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import SLICE_BYTES, slices
@@ -16,6 +16,7 @@ from tallyhouse.sources.store import materialize
 MAX_BROADCAST_FINDINGS_BYTES = 16 * 1024 * 1024
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PART_LENGTH = 1024
 _PARTS = "name string, start bigint, values array<double>"
 
@@ -49,6 +50,15 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python two slices at a time, unless a size is configured.
+
+    Each batch is held several times outside the executor's heap, and is 64 MB by default.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array],
     text: Column | str,
@@ -61,7 +71,9 @@ def per_text(
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # The mark stops Catalyst from copying the call into a filter, which would run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
@@ -86,6 +98,7 @@ def summed_arrays(
     def sum_parts(batches):
         return _as_batches(_totals(_as_parts(batches)).items())
 
+    use_small_batches(rows.sparkSession)
     partial = rows.mapInArrow(sum_partition, _PARTS).repartition("name", "start")
     summed = partial.mapInArrow(sum_parts, _PARTS).toArrow().sort_by("start")
     parts: dict[str, list[np.ndarray]] = {}

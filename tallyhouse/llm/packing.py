@@ -18,12 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.frames import use_small_batches
 from tallyhouse.llm.texts import boundaries, slices
 from tallyhouse.llm.tokens import ID_BYTES, Encoder, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 
 _SEQUENCES_PER_PARTITION = 2**32
+_PIECES_PER_BATCH = 512
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, cost double, token_ids binary"
@@ -84,9 +86,13 @@ def pack(
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
         for pool in _pools(_encoded(batches, tokenizer_json, end_id), pool_tokens):
             placements = balance(pool.lengths.tolist(), capacity, cost)
-            yield _pieces(pool, placements, next_sequence, cost)
+            for first in range(0, len(placements), _PIECES_PER_BATCH):
+                some = placements[first : first + _PIECES_PER_BATCH]
+                yield _pieces(pool, some, next_sequence, cost)
             next_sequence += 1 + max(placement.sequence for placement in placements)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, _PIECES)
 
@@ -163,8 +169,8 @@ def _pools(parts: Iterable[_Encoded], pool_tokens: int) -> Iterator[_Encoded]:
         gathered.append(part)
         tokens += len(part.token_ids)
         if tokens >= pool_tokens:
-            yield joined(gathered)
-            gathered, tokens = [], 0
+            pool, gathered, tokens = joined(gathered), [], 0
+            yield pool
     if gathered:
         yield joined(gathered)
 
