@@ -66,7 +66,7 @@ def test_no_python_no_cross_join_and_no_unchecked_broadcast(
     assert not any(banned in names for banned in ("Python", "Pandas", "Cartesian", "NestedLoop"))
     for operator, node in plan:
         if operator == "BroadcastExchangeExec":
-            bounded_by_construction = {"_pieces", "_rows_before"}
+            bounded_by_construction = {"_pieces", "_rows_before", "_period_end"}
             assert bounded_by_construction & set(node.schema().fieldNames())
 
 

@@ -56,7 +56,11 @@ def test_a_first_load_writes_nothing_without_a_source(spark, warehouse, tmp_path
 def test_a_run_is_logged_checked_and_audited(awkward_warehouse):
     events = awkward_warehouse.run_log.events.read().collect()
     assert len({event.batch_id for event in events}) == 1
-    assert sorted(event.status for event in events) == ["Running"] * 3 + ["Success"] * 3
+    assert sorted((event.package_name, event.status) for event in events) == [
+        (package_name, status)
+        for package_name in ("Bronze_Load", "Customer_Backfill", "Gold_Load", "Silver_Transform")
+        for status in ("Running", "Success")
+    ]
     assert all(event.start_time < event.end_time for event in events if event.status == "Success")
 
     (volume,) = awkward_warehouse.volume_checks.read().collect()
