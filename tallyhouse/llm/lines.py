@@ -31,6 +31,7 @@ from tallyhouse.llm.frames import (
 )
 from tallyhouse.operators.joins import Lookups
 
+_DOCUMENT = ["doc_id", "text_hash"]
 _OUTLINE = pa.struct(
     {
         "numbers": pa.list_(pa.int32()),
@@ -51,25 +52,27 @@ class LineDedup:
     are skipped in matching, and go only from between deleted lines. Texts count whole.
 
     Null and empty texts and rows without an id stay as they are. Repeated rows are one document
-    and are all edited alike. No rows give none.
+    and are all edited alike. Different texts under one id are different documents, in the order of
+    their hashes. No rows give none.
     """
 
     min_words: int = 50
     min_lines: int = 5
 
     def repeated_runs(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with repeats, and its ``runs``: half-open spans of line numbers."""
+        """Per ``doc_id`` and ``text_hash``, the repeated ``runs``, as half-open spans of lines."""
         outline = per_text(self._outlines, "text", from_arrow_type(_OUTLINE).simpleString())
-        outlines = identified(docs).select("doc_id", outline.alias("outline"))
-        outlines = checkpointed(outlines.dropDuplicates(["doc_id"]), "line-outlines")
+        texts = identified(docs).withColumn("text_hash", F.xxhash64("text"))
+        outlines = texts.select(*_DOCUMENT, outline.alias("outline"))
+        outlines = checkpointed(outlines.dropDuplicates(_DOCUMENT), "line-outlines")
 
         def extensions(outlines: pa.Array, matches: pa.Array) -> pa.Array:
             pairs = zip(outlines, matches, strict=True)
             return pa.array([self._extend(a.as_py(), b.as_py()) for a, b in pairs], _EXTENSIONS)
 
         extend = F.arrow_udf(extensions, from_arrow_type(_EXTENSIONS))
-        matched = outlines.join(_matched_positions(outlines), "doc_id")
-        extended = matched.select("doc_id", F.inline(extend("outline", "matches")))
+        matched = outlines.join(_matched_positions(outlines), _DOCUMENT)
+        extended = matched.select(*_DOCUMENT, F.inline(extend("outline", "matches")))
         later = _later_occurrences(checkpointed(extended, "line-extensions"))
         return _merged_runs(later, outlines)
 
@@ -79,8 +82,8 @@ class LineDedup:
         ``report`` names a column to add or replace, which holds the number of deleted lines.
         """
         found = for_join_with_texts(self.repeated_runs(docs), "repeated-runs")
-        rows = docs.select(F.struct("*").alias("row"))
-        joined = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
+        rows = docs.select(F.struct("*"), "doc_id", F.xxhash64("text")).toDF("row", *_DOCUMENT)
+        joined = rows.join(found, _DOCUMENT, "left")
 
         def without_runs(lines):
             def kept(gap):
@@ -145,14 +148,14 @@ def _matched_positions(outlines: DataFrame) -> DataFrame:
     def posting(position):
         return F.struct(position.alias("position"), F.get("outline.hashes", position).alias("hash"))
 
-    positions = outlines.select("doc_id", F.inline(F.transform("outline.fingerprints", posting)))
+    positions = outlines.select(*_DOCUMENT, F.inline(F.transform("outline.fingerprints", posting)))
     shared = positions.groupBy("hash").count().where("count > 1").select("hash")
     matched = Lookups.of(positions, "doc_id", "position").inner(shared, "hash").rows
-    return matched.groupBy("doc_id").agg(F.collect_list("position").alias("matches"))
+    return matched.groupBy(_DOCUMENT).agg(F.collect_list("position").alias("matches"))
 
 
 def _later_occurrences(extensions: DataFrame) -> DataFrame:
-    place = F.struct("doc_id", "start")
+    place = F.struct(*_DOCUMENT, "start")
     first, times = F.min(place).alias("first"), F.count("*").alias("times")
     repeated = extensions.groupBy("content").agg(first, times).where("times > 1").drop("times")
     dated = Lookups.of(extensions, "doc_id", "start").inner(repeated, "content").rows
@@ -167,5 +170,5 @@ def _merged_runs(windows: DataFrame, outlines: DataFrame) -> DataFrame:
         return F.struct(first.alias("start"), (last + 1).alias("end"))
 
     runs = merged_spans(F.collect_list(F.struct("start", "end")))
-    merged = windows.groupBy("doc_id").agg(runs.alias("runs")).join(outlines, "doc_id")
-    return merged.select("doc_id", F.transform("runs", in_lines).alias("runs"))
+    merged = windows.groupBy(_DOCUMENT).agg(runs.alias("runs")).join(outlines, _DOCUMENT)
+    return merged.select(*_DOCUMENT, F.transform("runs", in_lines).alias("runs"))

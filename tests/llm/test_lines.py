@@ -66,6 +66,13 @@ def test_a_passage_stays_where_it_came_first_and_short_repeats_stay_everywhere(s
     ]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    passage = prose("passage", 51)
+    rows = [(1, passage), (2, f"{passage}\nbelow"), (2, f"above\n{passage}"), (2, "all\nclean")]
+    cleaned = LineDedup().remove(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(cleaned) == [(1, passage), (2, "above"), (2, "all\nclean"), (2, "below")]
+
+
 def test_no_documents(spark):
     assert LineDedup().remove(documents(spark, [])).collect() == []
 
