@@ -1,31 +1,24 @@
 """Finding and removing benchmark passages in training documents.
 
 Each task cuts its documents into shards of bounded size, builds an FM-index per shard, and searches
-all windows of the benchmark in it. The corpus is read where it lies; only findings are shuffled.
+all windows of the benchmark in it. Texts are searched and cut where they lie, and never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fm_index import NO_WORD, UNKNOWN_WORD, FmIndex
-from tallyhouse.llm.frames import (
-    checkpointed,
-    for_join_with_texts,
-    gaps,
-    identified,
-    merged_spans,
-    once,
-    per_text,
-)
+from tallyhouse.llm.frames import checkpointed, gaps, identified, merged_spans, once, per_text
 from tallyhouse.llm.texts import (
     NOT_ALPHANUMERIC,
     SLICE_BYTES,
@@ -49,8 +42,7 @@ class Decontamination:
     ``block_bytes``, and each block costs one pass over the corpus. Texts count whole.
 
     Null and empty texts have no words, as documents and as items. An item without an id still
-    marks words, but is not listed. Repeated rows count once, documents without an id take no part,
-    and an empty benchmark marks nothing.
+    marks words, but is not listed. Repeated items count once, and an empty benchmark marks nothing.
     """
 
     window_words: int = 10
@@ -61,18 +53,13 @@ class Decontamination:
         """Per ``doc_id``: ``n_words``, ``n_hit`` words inside windows, and what to remove.
 
         ``item_ids`` are the items that occur, as sorted strings. ``word_spans`` and ``byte_spans``
-        are the merged, half-open removal spans, in words and in bytes of UTF-8.
+        are the merged, half-open removal spans, in words and in bytes of UTF-8. Repeated rows count
+        once, and rows without an id are not reported.
         """
-        items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-        size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
-        blocks = max(math.ceil((size or 0) / self.block_bytes), 1)
 
-        def search(block):
-            chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
-            windows = _Windows.of(chosen.toArrow(), self.window_words)
-            found = per_text(windows.search, "text", _FINDINGS, self.shard_bytes).alias("found")
-            findings = identified(docs).select("doc_id", found).select("doc_id", "found.*")
-            return checkpointed(findings, "benchmark-findings")
+        def stored(found):
+            findings = identified(docs).select("doc_id", found.alias("found"))
+            return checkpointed(findings.select("doc_id", "found.*"), "benchmark-findings")
 
         def gathered(column):
             return F.flatten(F.collect_set(column))
@@ -80,8 +67,9 @@ class Decontamination:
         def add_span(words, span):
             return words + span["end"] - span["start"]
 
+        per_block = map(stored, self._searches("text", benchmark))
         return (
-            reduce(lambda rows, more: rows.union(more), map(search, range(blocks)))
+            reduce(lambda rows, more: rows.union(more), per_block)
             .groupBy("doc_id")
             .agg(
                 F.max("n_words").alias("n_words"),
@@ -93,11 +81,17 @@ class Decontamination:
         )
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """All rows and columns of ``docs``, with a line break in place of each removal span."""
-        hit = self.find(docs, benchmark).where("n_hit > 0").select("doc_id", "byte_spans")
-        rows = docs.select(F.struct("*").alias("row"))
-        found = for_join_with_texts(hit, "removal-spans")
-        joined = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
+        """All rows and columns of ``docs``, with a line break in place of each removal span.
+
+        Each row is cut by its own text, also one that is repeated or has no id. Its spans stay
+        beside it from block to block, so that passages which overlap are all found before any cut.
+        """
+        rows = docs.select(F.struct("*").alias("row"), F.array().cast(_SPANS).alias("byte_spans"))
+        for block, found in enumerate(self._searches("row.text", benchmark)):
+            if block:
+                rows = checkpointed(rows, "removal-spans")
+            spans = merged_spans(F.concat("byte_spans", "found.byte_spans")).alias("byte_spans")
+            rows = rows.withColumn("found", found).select("row", spans)
 
         def without_spans(raw):
             def kept(gap):
@@ -106,9 +100,19 @@ class Decontamination:
             return F.array_join(F.transform(gaps(F.col("byte_spans"), F.length(raw)), kept), "\n")
 
         raw = F.col("row.text").cast("binary")
-        edited = F.when(F.isnotnull("byte_spans"), once(raw, without_spans))
+        edited = F.when(F.size("byte_spans") > 0, once(raw, without_spans))
         row = F.col("row").withField("text", F.coalesce(edited, "row.text"))
-        return joined.select(row.alias("row")).select("row.*")
+        return rows.select(row.alias("row")).select("row.*")
+
+    def _searches(self, text: str, benchmark: DataFrame) -> Iterator[Column]:
+        """The findings in a text, for one block of the benchmark after another."""
+        items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+        size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
+        blocks = max(math.ceil((size or 0) / self.block_bytes), 1)
+        for block in range(blocks):
+            chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
+            windows = _Windows.of(chosen.toArrow(), self.window_words)
+            yield per_text(windows.search, text, _FINDINGS, self.shard_bytes)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,6 +81,20 @@ def test_removal_cuts_merged_spans_and_touches_nothing_else(spark):
     assert [row.text for row in sorted(cleaned.collect())] == ["Café: \n. Fin", "", "one two", None]
 
 
+@pytest.mark.parametrize("block_bytes", [1000, 12])
+def test_every_row_loses_its_own_passages_whatever_its_id(spark, block_bytes):
+    items = benchmark(spark, [(1, "one two three"), (2, "three four five"), (3, "five six")])
+    rows = [(1, "one two three four five six left"), (1, "a clean text"), (None, "né five six")]
+    operator = Decontamination(window_words=3, block_bytes=block_bytes)
+    cleaned = operator.remove(documents(spark, rows), items).select("doc_id", "text").collect()
+    assert set(cleaned) == {(1, " left"), (1, "a clean text"), (None, "né ")}
+
+
+def test_removal_does_not_move_the_texts(spark, without_broadcasts):
+    cleaned = Decontamination().remove(documents(spark, [(1, "a b")]), benchmark(spark, [(1, "b")]))
+    assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     some, none = benchmark(spark, [(1, "word")]), benchmark(spark, [])
     assert Decontamination().find(documents(spark, []), some).collect() == []
