@@ -82,9 +82,15 @@ def kd_shards(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write documents to a new folder, as one Parquet file per shard in the order of the slots."""
-    places = placement.groupBy("doc_id", "shard").agg(F.min("slot").alias("slot"))
-    placed = docs.drop("shard", "slot").join(places, "doc_id")
+    """Write documents to a new folder, as one Parquet file per shard in the order of the slots.
+
+    Rows that share an id, or have none, are each written once, at the first place of any of them.
+    """
+    first_place = F.min(F.struct("shard", "slot")).alias("place")
+    places = placement.groupBy("doc_id").agg(first_place)
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    placed = rows.join(places, same_id).select("row.*", "place.*")
     ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

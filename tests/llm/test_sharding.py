@@ -78,3 +78,15 @@ def test_the_sample_is_balanced_and_written_in_slot_order(spark, sample_dir, tmp
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(written.select(*docs.columns).collect()) == sorted(docs.collect())
     assert [row.slot for row in written.where("shard = 3").collect()] == [*range(len(shards[3]))]
+
+
+def test_rows_with_a_shared_or_missing_id_are_each_written_once(spark, tmp_path):
+    rows = [(1, 5), (1, 900), (None, 6), (None, 800), (2, 7)]
+    docs = table(spark, rows, doc_id=pa.int64(), size=pa.int64())
+    placement = spark.createDataFrame(
+        [(1, 0, 0), (None, 0, 1), (2, 0, 2), (1, 1, 0), (None, 1, 1)],
+        "doc_id bigint, shard int, slot bigint",
+    )
+    write_shards(docs, placement, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(row.size for row in written) == [5, 6, 7, 800, 900]
