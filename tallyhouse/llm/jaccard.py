@@ -31,6 +31,7 @@ from tallyhouse.operators.joins import Lookups
 _PROBES_PER_PREFIX_SHINGLE = 2
 # What a set weighs in a block besides its shingles, which bounds the number of tiny sets there.
 _SET_WEIGHT = 100
+_DOCUMENT = ["doc_id", "text_hash"]
 _LINKS = "left_id bigint, right_id bigint, similarity double"
 
 
@@ -52,7 +53,8 @@ class JaccardJoin:
 
     Texts count whole, at any length. A null text, or one without words, has an empty set and is
     linked with nothing. A similarity exactly at the threshold links. Repeated rows count once,
-    rows without an id take no part, and no rows give none.
+    rows without an id take no part, and no rows give none. Of different texts under one id, the
+    one with the most shingles stands for the id, and among equals the one with the largest hash.
     """
 
     shingle_words: int = 5
@@ -66,7 +68,8 @@ class JaccardJoin:
 
     def similar_sets(self, docs: DataFrame) -> SimilarSets:
         """Every link between different sets, and each document's set."""
-        return self._join(docs, every_link=True)
+        members, links = self._join(docs, every_link=True)
+        return SimilarSets(members.drop("text_hash"), links)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -74,20 +77,27 @@ class JaccardJoin:
         Sets that are known to be connected are not compared, so a large group of near copies
         costs in proportion to its size, although its links number the square of that.
         """
+        return self._components(docs).drop("text_hash")
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` without those that are connected to a smaller id.
+
+        A text that does not stand for its id has not been compared, and stays.
+        """
+        later = self._components(docs).where(F.col("component_id") != F.col("doc_id"))
+        dropped = for_join_with_texts(later.select(_DOCUMENT), "near-duplicates")
+        same_text = F.xxhash64(docs["text"]) == dropped["text_hash"]
+        return docs.join(dropped, [docs["doc_id"] == dropped["doc_id"], same_text], "left_anti")
+
+    def _components(self, docs: DataFrame) -> DataFrame:
         members, links = self._join(docs, every_link=False)
         roots = smallest_reachable(links, "left_id", "right_id").toDF("set_id", "root")
         rooted = Lookups.of(members, "doc_id").left(roots, "set_id").rows
         component = F.coalesce("root", "set_id").alias("component_id")
-        return rooted.select("doc_id", "n_shingles", component)
-
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` without those that are connected to a smaller id."""
-        later = self.components(docs).where(F.col("component_id") != F.col("doc_id"))
-        dropped = for_join_with_texts(later.select("doc_id"), "near-duplicates")
-        return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+        return rooted.select(*_DOCUMENT, "n_shingles", component)
 
     def _join(self, docs: DataFrame, every_link: bool) -> SimilarSets:
-        texts = identified(docs)
+        texts = identified(docs).withColumn("text_hash", F.xxhash64("text"))
         outlines = self._outlines(texts)
         members = checkpointed(_members(outlines), "set-members")
         sets = checkpointed(self._contested_sets(texts, outlines, members), "shingle-sets")
@@ -116,7 +126,7 @@ class JaccardJoin:
     def _outlines(self, texts: DataFrame) -> DataFrame:
         share = min(1.0, _PROBES_PER_PREFIX_SHINGLE * max(100 - self.min_percent, 1) / 100)
         outline = shingle_outline("text", self.shingle_words, share).alias("outline")
-        outlines = texts.select("doc_id", outline).select("doc_id", "outline.*")
+        outlines = texts.select(*_DOCUMENT, outline).select(*_DOCUMENT, "outline.*")
         return checkpointed(outlines, "outlines")
 
     def _contested_sets(
@@ -128,21 +138,20 @@ class JaccardJoin:
         enough of them among its probes alone has a prefix that nothing can match.
         """
         unshared = (
-            outlines.select("doc_id", F.explode("probes").alias("shingle"))
+            outlines.select("text_hash", F.explode("probes").alias("shingle"))
             .groupBy("shingle")
-            .agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
+            .agg(F.count("*").alias("documents"), F.min("text_hash").alias("text_hash"))
             .where("documents = 1")
-            .groupBy("doc_id")
+            .groupBy("text_hash")
             .agg(F.count("*").alias("unshared"))
         )
         contested = (
-            members.where("doc_id = set_id")
-            .join(unshared, "doc_id", "left")
+            members.where("doc_id = set_id AND n_shingles > 0")
+            .join(unshared, "text_hash", "left")
             .where(F.zeroifnull("unshared") < self._shortest_prefix(F.col("n_shingles")))
-            .where("n_shingles > 0")
         )
-        ids = for_join_with_texts(contested.select("doc_id"), "contested-ids")
-        chosen = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        ids = for_join_with_texts(contested.select(_DOCUMENT), "contested-ids")
+        chosen = texts.join(ids, _DOCUMENT, "left_semi").dropDuplicates(_DOCUMENT)
         shingles = shingle_set("text", self.shingle_words)
         return chosen.select(F.col("doc_id").alias("set_id"), shingles.alias("shingles"))
 
@@ -215,11 +224,12 @@ class JaccardJoin:
 
 def _members(outlines: DataFrame) -> DataFrame:
     """Each document with the smallest id that has an equal set. Empty sets stay apart."""
-    firsts = outlines.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    documents = outlines.select("doc_id", "size", "digest").distinct()
+    largest = F.max(F.struct("size", "text_hash", "digest")).alias("largest")
+    documents = outlines.groupBy("doc_id").agg(largest).select("doc_id", "largest.*")
+    firsts = documents.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     named = Lookups.of(documents, "doc_id", origin=outlines).left(firsts, "digest").rows
     set_id = F.coalesce("first_id", "doc_id").alias("set_id")
-    return named.select("doc_id", F.col("size").alias("n_shingles"), set_id)
+    return named.select(*_DOCUMENT, F.col("size").alias("n_shingles"), set_id)
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:

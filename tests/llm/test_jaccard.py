@@ -88,6 +88,13 @@ def test_a_tie_with_the_threshold_links_and_the_smallest_id_stays(spark):
     assert {row.doc_id for row in kept.collect()} == {2, 4, 5, 6, None}
 
 
+def test_the_largest_of_different_texts_stands_for_their_id(spark):
+    original, aside = prose("original", 200), prose("aside", 150)
+    rows = [(1, original), (2, f"{original} extra"), (2, aside), (2, None), (3, aside)]
+    kept = JaccardJoin().deduplicate(documents(spark, rows)).select("doc_id", "text")
+    assert set(kept.collect()) == {(1, original), (2, aside), (2, None), (3, aside)}
+
+
 def test_a_prefix_grows_only_while_the_next_list_is_worth_reading(spark):
     def shared(*frequencies):
         return [(frequency, n) for n, frequency in enumerate(frequencies)]
