@@ -34,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came before, and the documents of which nothing is left."""
+    """Delete every line that came before, and the documents of which nothing is left."""
     return _remeasured(LineDedup().remove(docs))
 
 

@@ -47,6 +47,9 @@ _EXTENSIONS = pa.list_(pa.struct({"content": pa.binary(), "start": pa.int32(), "
 class LineDedup:
     """Deletes every run of at least ``min_words`` words or ``min_lines`` lines that came before.
 
+    By default a single line is a run, so every line is a fingerprint and no repeat stays, however
+    short or rare. Larger minima winnow to fewer fingerprints and leave the shorter repeats.
+
     Before means in a document of smaller id, or starting earlier in the same one, so the first
     occurrence of any line stays. Lines end at ``\\n`` and are equal if their words are. Blank lines
     are skipped in matching, and go only from between deleted lines. Texts count whole.
@@ -56,8 +59,8 @@ class LineDedup:
     their hashes. No rows give none.
     """
 
-    min_words: int = 50
-    min_lines: int = 5
+    min_words: int = 1
+    min_lines: int = 1
 
     def repeated_runs(self, docs: DataFrame) -> DataFrame:
         """Per ``doc_id`` and ``text_hash``, the repeated ``runs``, as half-open spans of lines."""

@@ -98,7 +98,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without the runs of lines that came before, and how many lines went."""
+    """Every document's text without the lines that came before, and how many lines went."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return LineDedup().remove(docs, report="n_removed_lines")
 

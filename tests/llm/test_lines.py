@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tallyhouse.llm import queries
 from tallyhouse.llm.lines import LineDedup
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -38,9 +40,39 @@ def test_random_runs_match_the_exhaustive_search(spark, without_broadcasts):
     texts = dict(enumerate([*made, *ODD_TEXTS, *ODD_TEXTS, long]))
     cleaned = LineDedup(10, 4).remove(documents(spark, texts.items()), report="gone").collect()
     assert {row.doc_id: (row.text, row.gone) for row in cleaned} == without_repeats(texts, 10, 4)
+    cleaned = LineDedup().remove(documents(spark, texts.items()), report="gone").collect()
+    assert {row.doc_id: (row.text, row.gone) for row in cleaned} == without_repeats(texts, 1, 1)
+
+
+def test_a_repeat_goes_however_short_or_rare_it_is(spark):
+    footer, paragraph = prose("footer", 9), prose("paragraph", 49)
+    first = f"{footer}\n{paragraph}\nleft\nright\nword"
+    cases = {
+        1: (first, first, 0),
+        2: (f"second\n{footer}", "second", 1),
+        3: (f"{footer}\nthird", "third", 1),
+        4: (f"fourth\n{paragraph}", "fourth", 1),
+        5: ("fifth\nleft\n\nright\nend", "fifth\nend", 3),
+        6: ("word\nsixth", "sixth", 1),
+        7: ("short text", "short text", 0),
+        8: ("short text", "", 1),
+        9: ("echo\nninth\necho", "echo\nninth", 1),
+    }
+    docs = documents(spark, [(n, case[0]) for n, case in cases.items()])
+    cleaned = LineDedup().remove(docs, report="gone").collect()
+    expected = {n: case[1:] for n, case in cases.items()}
+    assert {row.doc_id: (row.text, row.gone) for row in cleaned} == expected
 
 
-def test_a_passage_stays_where_it_came_first_and_short_repeats_stay_everywhere(spark):
+@pytest.mark.parametrize(
+    ("dedup", "fifth", "seventh"),
+    [
+        (LineDedup(), "fifth\nThanks", "seventh\nend"),
+        (LineDedup(50, 5), "Menu\nfifth\nThanks", "Menu\nseventh\nend"),
+    ],
+    ids=["every repeat", "long runs only"],
+)
+def test_a_passage_stays_where_it_came_first(spark, dedup, fifth, seventh):
     passage = prose("passage", 51)
     rows = [
         (7, f"Menu\nseventh\n{passage}\nThanks\nend"),
@@ -52,14 +84,14 @@ def test_a_passage_stays_where_it_came_first_and_short_repeats_stay_everywhere(s
         (9, "again\n" * 9),
     ]
     docs = documents(spark, rows)
-    cleaned = LineDedup().remove(docs)
+    cleaned = dedup.remove(docs)
     assert cleaned.dtypes == docs.dtypes
     kept = cleaned.where("runs = 'clash'").collect()
     assert sorted((row.doc_id or 0, row.text) for row in kept) == [
         (0, passage),
         (3, f"Menu\nthird\n{passage}"),
-        (5, "Menu\nfifth\nThanks"),
-        (7, "Menu\nseventh\nend"),
+        (5, fifth),
+        (7, seventh),
         (8, ""),
         (8, ""),
         (9, "again\n"),
@@ -78,6 +110,9 @@ def test_no_documents(spark):
 
 
 def test_the_sample_matches_the_exhaustive_search(spark, sample_dir):
-    texts = dict(queries.read_table(spark, sample_dir, "documents")["doc_id", "text"].collect())
+    docs = queries.read_table(spark, sample_dir, "documents")["doc_id", "text"]
+    texts = dict(docs.collect())
     cleaned = queries.repeated_line_removal(spark, sample_dir).collect()
+    assert {row[0]: row[1:] for row in cleaned} == without_repeats(texts, 1, 1)
+    cleaned = LineDedup(50, 5).remove(docs, report="gone").collect()
     assert {row[0]: row[1:] for row in cleaned} == without_repeats(texts, 50, 5)

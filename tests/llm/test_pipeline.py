@@ -51,9 +51,10 @@ def stage_results(spark, tmp_path_factory):
 
 
 def test_each_stage_changes_only_its_own_cases(stage_results):
+    without_menu = {n: prose(n, 80) for n in range(1, 12)}
     changes = {
         "language_id": ({30, 31, 36}, {}),
-        "line_dedup": ({33}, {32: prose(32, 30)}),
+        "line_dedup": ({33}, {32: prose(32, 30)} | without_menu),
         "near_duplicates": ({34}, {}),
         "decontamination": (set(), {35: f"{prose(35, 30)} "}),
     }
