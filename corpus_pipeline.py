@@ -16,7 +16,7 @@ from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.language import LanguageModel
 from tallyhouse.llm.lines import LineDedup
 from tallyhouse.llm.packing import pack
-from tallyhouse.llm.queries import END_OF_DOCUMENT_ID, is_held_out, read_table, with_checksum
+from tallyhouse.llm.queries import END_OF_DOCUMENT_ID, read_table, with_checksum
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -24,10 +24,10 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language has half of the words.
 
-    Null texts and texts without a letter have no language, and go. If there are no labels to
-    learn from, only those go.
+    The languages are learned from all labelled documents. Null texts and texts without a letter
+    have no language, and go. If there are no labels to learn from, only those go.
     """
-    model = LanguageModel.fit(docs.where(~is_held_out()))
+    model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SHARE)

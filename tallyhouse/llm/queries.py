@@ -151,7 +151,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the third that no model learns from."""
+    """Whether a document is in the third that the scoring jobs keep back for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 

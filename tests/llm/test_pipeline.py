@@ -6,8 +6,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhouse.llm.queries import is_held_out
 from tallyhouse.llm.tokens import read_tokenizer
-from tests.llm.corpus import CLASHING, prose
+from tests.llm.corpus import CLASHING, prose, table
 
 QUESTION = prose("question", 15)
 PASSAGE = prose("passage", 60)
@@ -77,3 +78,17 @@ def test_the_packed_ids_decode_to_the_cleaned_texts(stage_results):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {})).collect() == []
+
+
+def test_a_language_is_learned_even_if_all_its_documents_are_in_the_evaluation_fold(spark):
+    ids = spark.range(30).toDF("doc_id")
+    held_out, others = ids.where(is_held_out()).first(), ids.where(~is_held_out()).take(3)
+    # Made-up languages. Unless it is learned, the rare one reads as a third of each of the others.
+    rows = [
+        (row.doc_id, prose(letters, 300, letters), letters)
+        for row, letters in zip(others, ["abcd", "efgh", "ijkl"], strict=True)
+    ]
+    rows.append((held_out.doc_id, "abab efef ijij " * 30, "rare"))
+    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert sorted(kept["doc_id", "text", "lang"].collect()) == sorted(rows)
