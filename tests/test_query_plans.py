@@ -10,7 +10,7 @@ from tallyhouse.analytics import rfm, sales
 from tallyhouse.cube import measures as m
 from tallyhouse.cube import timeline
 from tallyhouse.operators import narrowing, skew
-from tallyhouse.plans import gold, web_orders
+from tallyhouse.plans import fact, gold, silver, web_orders
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.ready_made import ready_made_queries
 from tallyhouse.sources import operational as oltp
@@ -186,3 +186,11 @@ def test_counting_stored_customers_needs_no_dimension(awkward_warehouse):
     plan = operators(sales.monthly_sales_trend(StoredStar(awkward_warehouse.gold.open())))
     assert not scans(plan, "dim_")
     assert "ExpandExec" not in [name for name, _ in plan]
+
+
+def test_order_keys_reach_the_lines_without_further_shuffles(awkward_warehouse, without_broadcasts):
+    lines = awkward_warehouse.silver.open().read(silver.SALES_ORDER)
+    plan = operators(fact.facts_from_silver(lines, awkward_warehouse.gold.open()))
+    shuffled = [set(node.schema().fieldNames()) for name, node in plan if "ShuffleExchange" in name]
+    into_ranges, to_products = (columns for columns in shuffled if "line_total" in columns)
+    assert not {"customer_id", "customer_key", "territory_key"} & (into_ranges | to_products)
