@@ -36,6 +36,9 @@ MERGED_FILE_BYTES = 128 * 1024 * 1024
 
 _WRITE = "write"
 
+# Zstandard finds repeated values by itself, so building dictionaries first would gain nothing.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class _Files:
@@ -104,7 +107,7 @@ class Store:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         # The edition says when a write is complete, so no _SUCCESS marker is needed.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partitions).parquet(folder.path)
+        writer.options(**_COMPACT).partitionBy(*partitions).parquet(folder.path)
 
     def unused_folders(self, keep_editions: int = 7) -> list[str]:
         """The data folders that none of the latest editions lists, for a retention job.

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Store
@@ -127,3 +128,9 @@ def test_scratch_lies_below_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first.path.startswith(shared)
     assert first.path != second.path
+
+
+def test_tables_are_stored_with_zstandard(store, frame):
+    store.open().replace(PLAIN, frame((1, "a", 2013)))
+    (file,) = Path(store.folder.path).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
