@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import pro_rata
 from tallyhouse.operators.joins import Lookups
+from tallyhouse.operators.sizing import shuffle_width, spread
 
 _TOTAL_WEIGHT = "_total_weight"
 
@@ -31,7 +32,9 @@ def allocate_pro_rata(
     of lines never lands in one task.
     """
     totals = lines.groupBy(key).agg(F.sum(weight).alias(_TOTAL_WEIGHT))
-    joined = Lookups.of(lines, line_id).inner(parents.join(totals, key), key).rows
+    width = shuffle_width(lines)
+    weighed = spread(parents, width, key).join(spread(totals, width, key), key)
+    joined = Lookups.of(lines, line_id).inner(weighed, key).rows
     allocated = {
         share: pro_rata(F.col(amount), F.col(weight), F.col(_TOTAL_WEIGHT))
         for share, amount in shares.items()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import input_bytes, shuffle_partitions
+from tallyhouse.operators.sizing import input_bytes, shuffle_width
 
 SALT = "_salt"
 
@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     A piece is a quarter of an average partition, so the result has at most four entries per
     shuffle partition, however many rows there are. Null is a key like any other.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_width(rows)
     pieces = partitions * _PIECES_PER_PARTITION
     wanted = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
     fraction = min(1.0, max(wanted, _MIN_SAMPLE_FRACTION))

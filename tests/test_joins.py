@@ -106,3 +106,25 @@ def test_null_groups_find_each_other(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "name string, x int")
     right = spark.createDataFrame([(None, 3), ("b", 4)], "name string, y int")
     assert rows_of(join_groups(left, right, ["name"], "right")) == [(None, 1, 3), ("b", None, 4)]
+
+
+@pytest.mark.parametrize("size", [40_000, 160_000])
+def test_the_tasks_of_a_lookup_do_not_grow_with_the_rows(
+    spark, without_broadcasts, monkeypatch, table, size
+):
+    monkeypatch.setattr("tallyhouse.operators.sizing.TASK_BYTES", 2500 * 8)
+    rows = spark.range(size).selectExpr("id", "int(id % 4000) AS key")
+    joined = Lookups.of(rows, "id").inner(table, "key").rows
+    assert joined.count() == size
+    assert largest_partition(joined) < 4000
+
+
+def test_a_widened_allocation_gives_the_same_shares(spark, without_broadcasts, monkeypatch, rows):
+    lines = rows.withColumn("weight", (F.col("id") % 9).cast("decimal(19,4)"))
+    parents = spark.range(4000).selectExpr("id AS key", "CAST(id AS decimal(19,4)) AS tax")
+    terms = {"key": "key", "line_id": "id", "weight": "weight", "shares": {"share": "tax"}}
+    expected = rows_of(allocate_pro_rata(lines, parents, **terms))
+    monkeypatch.setattr("tallyhouse.operators.sizing.TASK_BYTES", 1000 * 8)
+    widened = allocate_pro_rata(lines, parents, **terms)
+    assert rows_of(widened) == expected
+    assert largest_partition(widened) < ROWS / 10
