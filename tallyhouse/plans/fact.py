@@ -74,13 +74,21 @@ def facts_from_silver(order_lines: DataFrame, star: Tables) -> DataFrame:
     return costed.join(ranges.deal(orders).hint("shuffle_hash"), [RANGE, _ORDER, "calendar_year"])
 
 
-def facts_from_orders(lines: DataFrame, headers: DataFrame, star: Tables) -> DataFrame:
+def facts_from_orders(
+    lines: DataFrame, headers: DataFrame, star: Tables, clustered: bool = False
+) -> DataFrame:
     """The same facts from raw lines and headers. ``lines`` must hold whole orders.
 
     Four of the five keys are resolved on the headers, before these are repeated for each line.
+    Ask for them ``clustered`` to store them; the store would compute them twice to find ranges.
     """
-    orders = _with_order_keys(headers, star, origin=headers)
-    return _with_product(silver.allocate_charges(lines, orders), star, origin=lines)
+    charged = silver.allocate_charges(lines, _with_order_keys(headers, star, origin=headers))
+    if not clustered:
+        return _with_product(charged, star, origin=lines)
+    count = fixed_width(lines)
+    sample = F.broadcast(sample_for(lines.select(_ORDER, _LINE, "product_id"), _LINE, count))
+    ranges = Ranges.of(_with_day_key(headers).join(sample, _ORDER), _LAYOUT, count)
+    return _dealt_with_product(ranges.label(charged), ranges, star, origin=lines)
 
 
 def gross_margin() -> Column:

@@ -15,10 +15,10 @@ from tallyhouse.operators.narrowing import narrowing_to
 from tallyhouse.plans import fact, gold
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
 from tallyhouse.plans.fact import FACT_SALES
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import map_concurrently, run_concurrently
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import ParquetSource
-from tallyhouse.sources.store import Edition, Store
+from tallyhouse.sources.store import Edition, Store, materialize
 from tallyhouse.sources.table import TEXT, Table, required
 from tallyhouse.streaming.runner import start_job
 
@@ -119,12 +119,17 @@ class _LiveFact:
     def apply(self, star: Edition, batch: DataFrame) -> None:
         """Store a batch, and restate the orders that it touches."""
         self._catch_up(star)
+        is_first = not star.is_loaded(ARRIVED_LINES)
         lines = batch.where(f"{_LINE} IS NOT NULL")
         orders = star.upsert(ARRIVED_LINES, lines).select(_ORDER)
         if self.streams_headers:
             headers = star.upsert(ARRIVED_HEADERS, batch.where(f"{_LINE} IS NULL"))
             orders = orders.union(headers.select(_ORDER))
-        self._restate(star, orders)
+        if is_first:
+            # The backlog that a new job starts with touches every order, so none is looked up.
+            self._upsert(star, star.read(ARRIVED_LINES), self._headers(star), held_lines(star))
+        else:
+            self._restate(star, orders)
 
     def _catch_up(self, star: Edition) -> bool:
         """Follow the tables that are not streamed, and say whether their files have changed.
@@ -150,24 +155,34 @@ class _LiveFact:
             headers = star.read_near(ARRIVED_HEADERS, orders)
         else:
             headers = narrowing_to(orders, _ORDER)(self.source.read(oltp.ORDER_HEADERS))
-        run_concurrently(
+        # Both are read several times, and every pass would look the orders up again.
+        lines, headers = map_concurrently(
             self.source.spark,
-            lambda: star.upsert(FACT_SALES, fact.facts_from_orders(lines, headers, star)),
-            lambda: _hold(star, lines, headers, star.read_near(HELD_LINES, orders)),
+            lambda rows: materialize(rows, "touched-orders"),
+            [lines, ARRIVED_HEADERS.conform(headers)],
         )
+        self._upsert(star, lines, headers, star.read_near(HELD_LINES, orders))
+
+    def _upsert(self, star: Edition, lines: DataFrame, headers: DataFrame, held: DataFrame) -> None:
+        def store_facts() -> None:
+            clustered = not star.is_loaded(FACT_SALES)
+            star.upsert(FACT_SALES, fact.facts_from_orders(lines, headers, star, clustered))
+
+        run_concurrently(self.source.spark, store_facts, lambda: _hold(star, lines, headers, held))
 
     def _restate_all(self, star: Edition) -> None:
         if not star.is_loaded(ARRIVED_LINES):
             star.clear(FACT_SALES)
             return
-        lines = star.read(ARRIVED_LINES)
-        if self.streams_headers:
-            headers = star.read(ARRIVED_HEADERS)
-        else:
-            headers = self.source.read(oltp.ORDER_HEADERS)
+        lines, headers = star.read(ARRIVED_LINES), self._headers(star)
         fact.rewrite_changed_years(star, fact.facts_from_orders(lines, headers, star))
         _hold(star, lines, headers, held_lines(star))
 
+    def _headers(self, star: Edition) -> DataFrame:
+        if self.streams_headers:
+            return star.read(ARRIVED_HEADERS)
+        return self.source.read(oltp.ORDER_HEADERS)
+
 
 def _hold(star: Edition, lines: DataFrame, headers: DataFrame, held_before: DataFrame) -> None:
     """Store the states of the lines that make no fact, and of those that now do at last."""

@@ -77,3 +77,16 @@ def test_an_unchanged_customer_writes_no_version(spark, shop, as_source, tmp_pat
     customers.start_customer_history(source, store).awaitTermination()
     assert store.open().read(customers.OBSERVATIONS).count() == 2
     assert store.open().read(customers.VERSIONS).inputFiles() == files
+
+
+@pytest.mark.parametrize("start", [fact.start_fact_sales, fact.start_fact_with_headers])
+def test_the_first_batch_looks_up_no_stored_order(
+    spark, shop, as_source, tmp_path, monkeypatch, start
+):
+    monkeypatch.delattr("tallyhouse.sources.store.Edition.read_near")
+    shop.order("2013-01-01", 10, 30, tax_amt=8)
+    shop.line(77, 40)
+    store = Store.at(spark, tmp_path)
+    start(as_source(shop), store).awaitTermination()
+    taxes = store.open().read(FACT_SALES).select("line_total", "tax_amt")
+    assert (rows_of(taxes), held(store)) == ([(10, 2), (30, 6)], [(40, "waiting")])
