@@ -93,7 +93,7 @@ def build_star(source: Source, store: Store, calendar: Calendar = DEFAULT_CALEND
     """Publish the star that loading every extract would give, without keeping bronze or silver."""
     star = store.open()
     build_dimensions(source, star, calendar)
-    star.replace(FACT_SALES, source_facts(source, star))
+    star.replace(FACT_SALES, source_facts(source, star, clustered=True))
     star.validate([FACT_SALES])
     return star.publish()
 
@@ -112,10 +112,10 @@ def require_sound(star: Edition) -> None:
         raise ConstraintError(FACT_SALES.name, "references", violations)
 
 
-def source_facts(source: Tables, star: Tables) -> DataFrame:
+def source_facts(source: Tables, star: Tables, clustered: bool = False) -> DataFrame:
     """The facts of all the source's orders, against dimensions that are already built."""
     lines, headers = source.read(oltp.ORDER_LINES), source.read(oltp.ORDER_HEADERS)
-    return fact.facts_from_orders(lines, headers, star)
+    return fact.facts_from_orders(lines, headers, star, clustered)
 
 
 class _UnstoredSilver:

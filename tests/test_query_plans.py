@@ -194,3 +194,11 @@ def test_order_keys_reach_the_lines_without_further_shuffles(awkward_warehouse,
     shuffled = [set(node.schema().fieldNames()) for name, node in plan if "ShuffleExchange" in name]
     into_ranges, to_products = (columns for columns in shuffled if "line_total" in columns)
     assert not {"customer_id", "customer_key", "territory_key"} & (into_ranges | to_products)
+
+
+def test_clustered_facts_get_their_product_after_the_shuffle(spark, awkward_dir, awkward_warehouse):
+    source, star = ParquetSource(spark, awkward_dir), awkward_warehouse.gold.open()
+    facts = FACT_SALES.conform(gold.source_facts(source, star, clustered=True))
+    for name, node in operators(facts):
+        assert "ShuffleExchange" not in name or "gross_margin" not in node.schema().fieldNames()
+    assert sorted(facts.collect()) == sorted(star.read(FACT_SALES).collect())
