@@ -154,9 +154,9 @@ def backfilled_history(
     source: Tables, calendar: Calendar = DEFAULT_CALENDAR, before: datetime | None = None
 ) -> DataFrame:
     """The rows of the history table, built from the source's extracts."""
-    rows = complete(versions(source, calendar, before), source)
+    rows = versions(source, calendar, before)
     keyed = unique_keys(rows, "silver_customer_sk", "customer_id", ["version_no"])
-    return _as_stored(keyed)
+    return _as_stored(complete(keyed, source))
 
 
 def merge_extract(

@@ -11,6 +11,7 @@ from tallyhouse.cube import measures as m
 from tallyhouse.cube import timeline
 from tallyhouse.operators import narrowing, skew
 from tallyhouse.plans import fact, gold, silver, web_orders
+from tallyhouse.plans.customers import backfilled_history
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.ready_made import ready_made_queries
 from tallyhouse.sources import operational as oltp
@@ -202,3 +203,8 @@ def test_clustered_facts_get_their_product_after_the_shuffle(spark, awkward_dir,
     for name, node in operators(facts):
         assert "ShuffleExchange" not in name or "gross_margin" not in node.schema().fieldNames()
     assert sorted(facts.collect()) == sorted(star.read(FACT_SALES).collect())
+
+
+def test_a_backfill_shuffles_no_fingerprints(spark, awkward_dir):
+    for name, node in operators(backfilled_history(ParquetSource(spark, awkward_dir))):
+        assert "ShuffleExchange" not in name or "attribute_hash" not in node.schema().fieldNames()
