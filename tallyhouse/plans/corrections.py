@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.narrowing import narrowing_to
 from tallyhouse.plans import fact, gold, web_orders
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.sources import operational as oltp
 from tallyhouse.sources.readers import Tables
-from tallyhouse.sources.store import Edition
+from tallyhouse.sources.store import Edition, materialize
 
 _ORDER, _LINE = "sales_order_id", "sales_order_detail_id"
 _REPORTED = (
@@ -47,10 +48,13 @@ def correct_orders(star: Edition, source: Tables, changes: DataFrame) -> list[in
 
 def correction_report(before: Edition, after: Edition) -> DataFrame:
     """Per line of a changed order that is or was a fact: what became of it, and its new values."""
-    changed = after.read(web_orders.ORDERS).select(_ORDER, "change_seq")
+    orders = after.read(web_orders.ORDERS).select(_ORDER, "change_seq")
+    sold = before.read(FACT_SALES).union(after.read(FACT_SALES)).select(_ORDER).distinct()
+    # Only orders with facts count, and those may be few enough to spare a shuffle of both facts.
+    changed = materialize(orders.join(sold, _ORDER), "changed-orders")
 
     def facts(star: Edition, name: str) -> DataFrame:
-        lines = star.read(FACT_SALES).join(changed, _ORDER)
+        lines = Lookups.of(star.read(FACT_SALES), _LINE).inner(changed, _ORDER).rows
         return lines.select(_LINE, *changed.columns, F.struct(*_REPORTED).alias(name))
 
     both = facts(before, "was").join(facts(after, "now"), [_LINE, *changed.columns], "full")

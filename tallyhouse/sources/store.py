@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import NotLoadedError, StaleEditionError
 from tallyhouse.operators.constraints import Check, require_all_valid
 from tallyhouse.operators.narrowing import KEY_BLOCK, key_block, narrowing_to
+from tallyhouse.operators.packing import packed, unpacked
 from tallyhouse.operators.ranges import RANGE
 from tallyhouse.operators.reshape import latest_per_key
-from tallyhouse.operators.sizing import input_bytes
+from tallyhouse.operators.sizing import input_bytes, shuffle_partitions, shuffle_width
 from tallyhouse.sources.folder import Folder, scratch_folder
 from tallyhouse.sources.table import Table
 
@@ -102,7 +103,9 @@ class Store:
             partitions.append(KEY_BLOCK)
             rows = rows.withColumn(KEY_BLOCK, key_block(table.key[0])).hint("rebalance", KEY_BLOCK)
         if needs_ranges:
-            rows = rows.repartitionByRange(*table.sort_by, *table.key)
+            order, width = [*table.sort_by, *table.key], shuffle_width(rows)
+            wider = [width] if width > shuffle_partitions(self.spark) else []
+            rows = unpacked(packed(rows, but=order).repartitionByRange(*wider, *order))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         # The edition says when a write is complete, so no _SUCCESS marker is needed.

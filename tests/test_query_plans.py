@@ -205,6 +205,20 @@ def test_clustered_facts_get_their_product_after_the_shuffle(spark, awkward_dir,
     assert sorted(facts.collect()) == sorted(star.read(FACT_SALES).collect())
 
 
+def test_changes_of_orders_without_facts_cause_no_shuffle_of_the_fact(
+    spark, shop, as_source, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallyhouse.operators.sizing.TINY_BYTES", 3000)
+    shop.order("2013-01-01", *range(1, 50))
+    shop.change(1, "D", shop.order("2012-01-01", 7))
+    for number in range(2, 1000):
+        shop.change(number, "D", 1_000_000 + number)
+    plan = operators(QUERIES["fact_order_corrections"](spark, as_source(shop).folder))
+    shuffles = [node.metrics() for name, node in plan if name == "ShuffleExchangeExec"]
+    assert all(each.apply("shuffleRecordsWritten").value() <= 1 for each in shuffles)
+
+
 def test_a_backfill_shuffles_no_fingerprints(spark, awkward_dir):
     for name, node in operators(backfilled_history(ParquetSource(spark, awkward_dir))):
         assert "ShuffleExchange" not in name or "attribute_hash" not in node.schema().fieldNames()
