@@ -176,12 +176,13 @@ def cube_process_year(
     source, star = ParquetSource(spark, source_dir), Store.temporary(spark, "star").open()
     store = Store.temporary(spark, "summaries")
     gold.build_dimensions(source, star)
-    facts = gold.source_facts(source, star)
     arrived = F.col("modified_date") >= wall_time(arrivals_from)
+    older = gold.source_facts(source, star, clustered=True).where(~arrived)
+    arrivals = gold.source_facts(source, star).where(arrived)
 
-    star.replace(fact.FACT_SALES, facts.where(~arrived))
+    star.replace(fact.FACT_SALES, older)
     before = summaries.store_totals(StoredStar(star.publish()), store).read(summaries.TOTALS)
-    years = fact.reload_years(star, facts.where(arrived))
+    years = fact.reload_years(star, arrivals)
     after = summaries.store_totals(StoredStar(star.publish()), store, years).read(summaries.TOTALS)
 
     earlier = before.select(*summaries.CELL, F.col("revenue").alias("revenue_before"))

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.ranges import RANGE, Ranges, sample_for
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.sizing import fits_broadcast, fixed_width
+from tallyhouse.operators.sizing import broadcast_if_fits, fits_broadcast, fixed_width
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import silver
 from tallyhouse.session import map_concurrently
@@ -149,11 +149,15 @@ def reload_years(
     arrivals = materialize(FACT_SALES.conform(arrivals), "arrivals")
     replaced = arrivals.select(*FACT_SALES.key) if in_place_of is None else in_place_of
     stored = edition.read_or_empty(FACT_SALES)
-    superseded = stored.join(replaced, replaced.columns, "left_semi")
+    matching = stored.join(replaced, replaced.columns, "left_semi")
+    identity = dict.fromkeys([*replaced.columns, "calendar_year"])
+    superseded = materialize(matching.select(*identity), "superseded")
     touched = arrivals.select("calendar_year").union(superseded.select("calendar_year"))
     years = sorted(year for (year,) in touched.distinct().collect())
-    in_years = stored.where(F.col("calendar_year").isin(years))
-    kept = in_years.join(replaced, replaced.columns, "left_anti")
+    kept = stored.where(F.col("calendar_year").isin(years))
+    # Most arrivals are new, so the few that replace a fact seldom need a shuffle of whole years.
+    if not superseded.isEmpty():
+        kept = kept.join(broadcast_if_fits(superseded), replaced.columns, "left_anti")
     edition.replace_partitions(FACT_SALES, kept.unionByName(arrivals), years)
     return years
 

@@ -14,7 +14,7 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.errors import ConstraintError, SourceError
 from tallyhouse.plans import corrections, customers, gold, silver
 from tallyhouse.plans.dimensions import DIM_PRODUCT
-from tallyhouse.plans.fact import FACT_SALES
+from tallyhouse.plans.fact import FACT_SALES, reload_years
 from tallyhouse.sources import operational as oltp
 from tests.comparison import assert_same_rows, rows_of
 
@@ -163,3 +163,21 @@ def test_shared_views_equal_the_analyses_and_skip_a_half_built_star(spark, sampl
         shared = analyst.table(f"shared_sales.{name}")
         assert shared.dtypes == expected.dtypes
         assert_same_rows(rows_of(shared), rows_of(expected))
+
+
+def test_new_lines_are_added_to_a_year_without_a_join(shop, as_source, warehouse, monkeypatch):
+    shop.order("2013-01-01", 10)
+    star = gold.build_star(as_source(shop), warehouse.gold)
+    shop.order("2013-06-01", 20)
+    arrivals = gold.source_facts(as_source(shop), star).where("line_total = 20")
+    plans, write_files = [], star.store.write_files
+
+    def recording(table, rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write_files(table, rows, folder)
+
+    monkeypatch.setattr(star.store, "write_files", recording)
+    for _ in range(2):
+        assert reload_years(star, arrivals) == [2013]
+        assert rows_of(star.read(FACT_SALES).select("line_total")) == [(10,), (20,)]
+    assert ["Join" in plan for plan in plans] == [False, True]
