@@ -198,11 +198,12 @@ def fact_year_reload(
     """Store the older facts by year, add those changed since, and show which years it rewrote."""
     source, star = ParquetSource(spark, source_dir), Store.temporary(spark, "star").open()
     gold.build_dimensions(source, star)
-    facts = gold.source_facts(source, star)
     arrived = F.col("modified_date") >= wall_time(arrivals_from)
+    older = gold.source_facts(source, star, clustered=True).where(~arrived)
+    arrivals = gold.source_facts(source, star).where(arrived)
 
-    before = star.replace(FACT_SALES, facts.where(~arrived))
-    replaced = fact.reload_years(star.publish(), facts.where(arrived))
+    before = star.replace(FACT_SALES, older)
+    replaced = fact.reload_years(star.publish(), arrivals)
     after = star.publish().read(FACT_SALES)
 
     rows_before = before.groupBy("calendar_year").agg(F.count("*").alias("rows_before"))
