@@ -61,7 +61,10 @@ def pro_rata(amount: Column, weight: Column, total_weight: Column) -> Column:
     narrow = _truncated_quotient(product_in_tenths, total_units.try_cast("bigint")) * (_UNIT / 10)
 
     product = (amount * _UNITS_PER_ONE).cast("decimal(19,0)") * weight_units.cast("decimal(19,0)")
-    wide = rounded_quotient(product, total_units.cast("decimal(36,0)")) * _UNIT
+    divisor = total_units.cast("decimal(36,0)")
+    # Spark generates no code for a lambda. Written inline, this rare route makes the loop over all
+    # rows longer than the 8,000 bytes that the JVM compiles.
+    wide = F.transform(F.array(product), lambda p: rounded_quotient(p, divisor) * _UNIT)[0]
 
     share = F.coalesce(narrow.cast(MONEY), wide.cast(MONEY))
     return F.when(total_weight == 0, F.lit(0).cast(MONEY)).otherwise(share)

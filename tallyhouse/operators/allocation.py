@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import pro_rata
 from tallyhouse.operators.joins import Lookups
+from tallyhouse.operators.packing import packed, unpacked
 from tallyhouse.operators.sizing import shuffle_width, spread
 
 _TOTAL_WEIGHT = "_total_weight"
@@ -33,8 +34,9 @@ def allocate_pro_rata(
     """
     totals = lines.groupBy(key).agg(F.sum(weight).alias(_TOTAL_WEIGHT))
     width = shuffle_width(lines)
-    weighed = spread(parents, width, key).join(spread(totals, width, key), key)
-    joined = Lookups.of(lines, line_id).inner(weighed, key).rows
+    short_lines, short_parents = packed(lines, but=[key, line_id]), packed(parents, but=[key])
+    weighed = spread(short_parents, width, key).join(spread(totals, width, key), key)
+    joined = unpacked(Lookups.of(short_lines, line_id, origin=lines).inner(weighed, key).rows)
     allocated = {
         share: pro_rata(F.col(amount), F.col(weight), F.col(_TOTAL_WEIGHT))
         for share, amount in shares.items()

@@ -1,10 +1,12 @@
 """Lookups give the rows of a plain join, whether they broadcast, shuffle or salt."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import skew
 from tallyhouse.operators.allocation import allocate_pro_rata
 from tallyhouse.operators.joins import Lookups, join_groups
@@ -128,3 +130,13 @@ def test_a_widened_allocation_gives_the_same_shares(spark, without_broadcasts, m
     widened = allocate_pro_rata(lines, parents, **terms)
     assert rows_of(widened) == expected
     assert largest_partition(widened) < ROWS / 10
+
+
+def test_a_shuffled_allocation_keeps_all_digits_of_the_largest_amount(spark, without_broadcasts):
+    most = Decimal("999999999999999.9999")
+    lines = spark.createDataFrame([(1, 1, most), (2, 1, None)], f"id int, key int, weight {MONEY}")
+    parents = spark.createDataFrame([(1, -most)], f"key int, tax {MONEY}")
+    terms = {"key": "key", "line_id": "id", "weight": "weight", "shares": {"share": "tax"}}
+    allocated = allocate_pro_rata(lines, parents, **terms)
+    assert allocated.dtypes[2:] == [("weight", MONEY), ("tax", MONEY), ("share", MONEY)]
+    assert rows_of(allocated) == [(1, 1, most, -most, -most), (1, 2, None, -most, None)]

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from tallyhouse import Between, LiveStar, ParquetSource, Store, StoredStar, eval
 from tallyhouse.analytics import rfm, sales
 from tallyhouse.cube import measures as m
 from tallyhouse.cube import timeline
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import narrowing, skew
 from tallyhouse.plans import fact, gold, silver, web_orders
 from tallyhouse.plans.customers import backfilled_history
@@ -222,3 +224,19 @@ def test_changes_of_orders_without_facts_cause_no_shuffle_of_the_fact(
 def test_a_backfill_shuffles_no_fingerprints(spark, awkward_dir):
     for name, node in operators(backfilled_history(ParquetSource(spark, awkward_dir))):
         assert "ShuffleExchange" not in name or "attribute_hash" not in node.schema().fieldNames()
+
+
+def test_allocation_shuffles_money_in_its_short_form(spark, without_broadcasts, awkward_dir):
+    plan = operators(silver.order_lines(ParquetSource(spark, awkward_dir)))
+    shuffled = [node.schema().simpleString() for name, node in plan if "ShuffleExchange" in name]
+    assert any("unit_price" in columns for columns in shuffled)
+    assert not any(MONEY in columns for columns in shuffled)
+
+
+def test_allocation_generates_no_method_too_long_to_be_compiled(
+    spark, configure, without_broadcasts, awkward_dir, capsys
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    silver.order_lines(ParquetSource(spark, awkward_dir)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
