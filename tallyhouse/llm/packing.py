@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import use_small_batches
+from tallyhouse.llm.frames import task_memory, use_small_batches
 from tallyhouse.llm.texts import boundaries, slices
 from tallyhouse.llm.tokens import ID_BYTES, Encoder, read_tokenizer
 
@@ -82,7 +82,7 @@ def pack(
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
-    def pack_partition(batches):
+    def pack_pools(batches):
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
         for pool in _pools(_encoded(batches, tokenizer_json, end_id), pool_tokens):
             placements = balance(pool.lengths.tolist(), capacity, cost)
@@ -90,7 +90,11 @@ def pack(
                 some = placements[first : first + _PIECES_PER_BATCH]
                 yield _pieces(pool, some, next_sequence, cost)
             next_sequence += 1 + max(placement.sequence for placement in placements)
-        pa.default_memory_pool().release_unused()
+            del pool, placements
+
+    def pack_partition(batches):
+        with task_memory():
+            yield from pack_pools(batches)
 
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -154,14 +158,16 @@ def _encoded(
         for rows in slices(batch["text"]):
             ids, bounds = encoder.encode(batch["text"][rows])
             ended = np.insert(ids, bounds[1:], end_id)
-            yield _Encoded(batch["doc_id"][rows], np.diff(bounds) + 1, ended)
+            # The ids are copied, since a view of them would keep the batch's texts alive.
+            yield _Encoded(pa.concat_arrays([batch["doc_id"][rows]]), np.diff(bounds) + 1, ended)
 
 
 def _pools(parts: Iterable[_Encoded], pool_tokens: int) -> Iterator[_Encoded]:
     """Gather encoded documents until there are enough tokens to pack."""
 
-    def joined(gathered):
+    def drained(gathered):
         doc_ids, lengths, ids = zip(*gathered, strict=True)
+        gathered.clear()
         return _Encoded(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))
 
     gathered, tokens = [], 0
@@ -169,10 +175,10 @@ def _pools(parts: Iterable[_Encoded], pool_tokens: int) -> Iterator[_Encoded]:
         gathered.append(part)
         tokens += len(part.token_ids)
         if tokens >= pool_tokens:
-            pool, gathered, tokens = joined(gathered), [], 0
-            yield pool
+            tokens = 0
+            yield drained(gathered)
     if gathered:
-        yield joined(gathered)
+        yield drained(gathered)
 
 
 def _pieces(

@@ -8,16 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.texts import NOT_ALPHANUMERIC, binary_array, boundaries, flat_bytes
+from tallyhouse.llm.texts import NOT_ALPHANUMERIC, binary_array, boundaries, flat_bytes, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _CACHE_BYTES = 16 * 1024 * 1024
+_STEP_BYTES = 512 * 1024
 _WORDS_PER_CALL = 256
 _ALPHANUMERIC, _OTHER_ASCII = 1, 2
 _BYTE_KINDS = bytes(
@@ -47,12 +49,23 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._by_word = _is_plain_byte_level(self._tokenizer)
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model's cache would never be hit, and it outlives the tokenizer in the worker.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and the last one's end."""
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for rows in slices(texts, _STEP_BYTES):
+            some, bounds = self._encode_slice(texts[rows])
+            ids.append(some)
+            lengths.append(np.diff(bounds))
+        return np.concatenate(ids), boundaries(np.concatenate(lengths))
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         if not self._by_word:
             return self._encode_parts(data, offsets)
@@ -66,15 +79,18 @@ class Encoder:
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. Known words lead the dictionary, so they keep their numbers."""
+        """Each word's ids. Only the given words fill a hash table; the cache is run past it."""
         if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
             self._forget()
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[known:])
-        self._known_words = numbered.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        found = pc.index_in(self._known_words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        return self._known_ids.take(places).take(numbered.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that cannot merge share a call, and are told apart by the bytes of their tokens."""

@@ -1,5 +1,6 @@
 """Packing returns every token once, wastes little room, and evens out the cost."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Lowercase
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.frames import per_text
 from tallyhouse.llm.packing import AttentionCost, balance, pack, padded_sequences
 from tallyhouse.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -98,3 +100,26 @@ def test_the_sample_packs_with_little_padding_and_right_checksums(spark, sample_
         assert list(offsets) == [0, *accumulate(lengths)][:-1]
         used.append(sum(lengths))
     assert max(used) <= 2048 and np.mean(used) > 0.99 * 2048
+
+
+def test_encoding_needs_little_memory_beside_its_result():
+    text, copies = prose("page", 1000), 1000
+    encoder = Encoder(read_tokenizer())
+    one, _ = encoder.encode(pa.array([text]))
+    texts = pa.array([text] * copies)
+    tracemalloc.start()
+    try:
+        ids, bounds = encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(ids, np.tile(one, copies)) and set(np.diff(bounds)) == {len(one)}
+    assert peak < 2 * ids.nbytes + 4_000_000
+
+
+def test_tasks_take_arrow_memory_from_the_system_heap(spark):
+    def allocator(texts):
+        return pa.array([pa.default_memory_pool().backend_name] * len(texts))
+
+    texts = spark.range(1).selectExpr("string(id) AS text")
+    assert texts.select(per_text(allocator, "text", "string")).first()[0] == "system"
