@@ -1,6 +1,7 @@
 -- Exact quintiles without a global sort: customers are numbered within ranges of the order, and
 -- each range is shifted by the size of those before it. A range is 1% of the value; the few
--- small whole values that most customers share are divided further by id.
+-- small whole values that most customers share are divided further by id. So the number of ranges
+-- is bounded, however many customers there are.
 WITH figures AS (
     SELECT customer_id,
            datediff(DATE '{as_of}', to_date(string(max(order_date_key)), 'yyyyMMdd')) AS recency_days,
@@ -22,7 +23,7 @@ offsets AS (
     FROM ranged
     GROUP BY axis, value_range, id_range),
 placed AS (
-    SELECT *, customers div 5 AS small, customers % 5 AS large_tiles,
+    SELECT /*+ BROADCAST(offsets) */ *, customers div 5 AS small, customers % 5 AS large_tiles,
            earlier - 1 + row_number() OVER (
                PARTITION BY axis, value_range, id_range ORDER BY value, customer_id) AS place
     FROM ranged JOIN offsets USING (axis, value_range, id_range)),

@@ -17,6 +17,7 @@ from tallyhouse.plans.dimensions import DIM_PRODUCT
 from tallyhouse.plans.fact import FACT_SALES, reload_years
 from tallyhouse.sources import operational as oltp
 from tests.comparison import assert_same_rows, rows_of
+from tests.test_query_plans import operators
 
 
 @pytest.fixture
@@ -181,3 +182,15 @@ def test_new_lines_are_added_to_a_year_without_a_join(shop, as_source, warehouse
         assert reload_years(star, arrivals) == [2013]
         assert rows_of(star.read(FACT_SALES).select("line_total")) == [(10,), (20,)]
     assert ["Join" in plan for plan in plans] == [False, True]
+
+
+def test_shared_views_sum_the_lines_before_they_join_them(spark, shop, as_source, warehouse):
+    shop.order("2013-01-01", *range(50))
+    gold.build_star(as_source(shop), warehouse.gold)
+    share_star(warehouse.gold, "summed_sales", AS_OF)
+    analyst = spark.newSession()
+    analyst.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name in ("sales_by_region", "top_products"):
+        plan = operators(analyst.table(f"summed_sales.{name}"))
+        shuffles = [node.metrics() for operator, node in plan if operator == "ShuffleExchangeExec"]
+        assert max(each.apply("shuffleRecordsWritten").value() for each in shuffles) < 10
