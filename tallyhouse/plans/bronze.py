@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotLoadedError, SourceError
 from tallyhouse.functions.dates import utc_now, wall_time
-from tallyhouse.operators.constraints import require_fitting
+from tallyhouse.operators.constraints import Check, require_all_valid, require_fitting
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import operational as oltp
-from tallyhouse.sources.readers import Source, Tables
+from tallyhouse.sources.readers import ParquetSource, Source, Tables
 from tallyhouse.sources.store import Edition
 from tallyhouse.sources.table import TEXT, TIME, Table, required
 
@@ -49,6 +49,8 @@ def load_bronze(
     """
     tables = [*COPIED_TABLES, *also_copy]
     source.require(tables)
+    if isinstance(source, ParquetSource):
+        _screen_orders(source)
     load_time = load_time or extract_span(source)[1]
     edition = warehouse.bronze.open()
 
@@ -93,3 +95,13 @@ def load_time_of(snapshot: Edition) -> datetime:
     if "load_time" not in snapshot.notes:
         raise NotLoadedError("bronze is not loaded")
     return datetime.fromisoformat(snapshot.notes["load_time"])
+
+
+def _screen_orders(source: ParquetSource) -> None:
+    """Refuse faults in the two largest tables before anything is copied.
+
+    In Parquet that takes the key columns and the footers, a small part of the cost of a copy.
+    The copy is checked all the same, since the source may change in between.
+    """
+    tables = (oltp.ORDER_LINES, oltp.ORDER_HEADERS)
+    require_all_valid([Check(source.read(t), t.name, t.key, t.required_columns) for t in tables])

@@ -249,3 +249,17 @@ def test_reloading_years_moves_corrected_lines_and_spares_other_files(
 )
 def test_volume_status(lines, status):
     assert silver.volume_status(bronze_rows=10, silver_rows=lines) == status
+
+
+@pytest.mark.parametrize("rule", ["unique sales_order_detail_id", "required customer_id"])
+def test_faulty_orders_are_refused_before_anything_is_copied(shop, as_source, warehouse, rule):
+    shop.order("2013-01-01", 10)
+    if rule.startswith("unique"):
+        shop.rows[oltp.ORDER_LINES] *= 2
+    else:
+        shop.rows[oltp.ORDER_HEADERS][0]["customer_id"] = None
+    with pytest.raises(ConstraintError) as raised:
+        refresh(as_source(shop), warehouse, batch_id="faulty")
+    assert (raised.value.rule, raised.value.violations) == (rule, 1)
+    assert logged(warehouse, "faulty") == [("Bronze_Load", "Failed")]
+    assert not warehouse.bronze.folder.names()
