@@ -127,12 +127,20 @@ class LiveStar(Star):
         return self.apply_filters(known.rows, attributes)
 
     def _order_lines(self, orders: DataFrame, wanted: Sequence[str]) -> DataFrame:
-        """The selected lines of ``orders``. Product names join last, to stay out of the shuffle."""
+        """The selected lines of ``orders``. Product names join last, to stay out of the shuffle.
+
+        Products that need a shuffle of their own join first. The lines then end up by order, in
+        tasks of bounded size, where orders are counted without another shuffle.
+        """
         source_lines = self.source.read(oltp.ORDER_LINES)
         if _needs_allocation(wanted):
             charged = silver.allocate_charges(source_lines, orders).withColumnsRenamed(_ALLOCATED)
             return self._with_product(Lookups.of(charged, LINE_ID, origin=source_lines), wanted)
         lines = Lookups.of(source_lines, LINE_ID)
+        products = self._real_members(model.PRODUCT, model.PRODUCT.among(wanted))
+        if not fits_broadcast(products, beside=source_lines):
+            costed = replace(lines, rows=self._with_product(lines, wanted))
+            return costed.inner(orders, ORDER_ID).rows
         if model.PRODUCT.among(self.filtered):
             lines = lines.existing(self.members(model.PRODUCT, "product_id"), "product_id")
         return self._with_product(lines.inner(orders, ORDER_ID), wanted)

@@ -240,3 +240,13 @@ def test_allocation_generates_no_method_too_long_to_be_compiled(
     silver.order_lines(ParquetSource(spark, awkward_dir)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("by", [["calendar_year", "category_name"], ["color", "region_group"]])
+def test_orders_are_counted_in_the_tasks_that_join_them(
+    spark, without_broadcasts, monkeypatch, awkward_dir, by
+):
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: {})
+    plan = operators(evaluate(LiveStar.over(spark, awkward_dir), [m.REVENUE, m.ORDER_COUNT], by))
+    shuffles = [node.toString().splitlines()[0] for name, node in plan if "ShuffleExchange" in name]
+    assert sum("sales_order_id" in keys for keys in shuffles) == 2
