@@ -44,7 +44,7 @@ class Lookups:
     def existing(self, table: DataFrame, *key: str) -> Lookups:
         """Keep the rows whose key occurs in ``table``, where it may occur any number of times."""
         keys = table.select(*key)
-        if fits_broadcast(keys):
+        if fits_broadcast(keys, beside=self.origin):
             return self._join(keys, key, "left_semi")
         # Spark would move a semi join below earlier joins, where its shuffle cannot be reused.
         return self._join(keys.distinct(), key, "inner")
@@ -76,7 +76,7 @@ class Lookups:
         return replace(self, rows=valid.drop(*bounds.values()))
 
     def _join(self, table: DataFrame, key: Sequence[str], how: str) -> Lookups:
-        if fits_broadcast(table):
+        if fits_broadcast(table, beside=self.origin):
             return replace(self, rows=self.rows.join(F.broadcast(table), list(key), how))
         rows, width = self.rows, shuffle_width(self.origin)
         if not fits_broadcast(self.origin) and (hot := skew.hot_keys(self.origin, key)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TINY_BYTES = 128 * 1024
+MAX_TINY_BYTES = 10 * 1024 * 1024
 
 # Compressed columns grow some thirty times when a task holds them as rows.
 TASK_BYTES = 8 * 1024 * 1024
@@ -24,14 +25,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, beside: DataFrame | None = None) -> bool:
     """Whether the inputs of ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Tiny inputs always fit. Otherwise a cluster that turns automatic broadcasts off would shuffle
-    the whole fact to look up two dozen territories.
+    the whole fact to look up two dozen territories. ``beside`` names the table that a broadcast
+    keeps in place: a 64th of its size is tiny too, up to Spark's default threshold.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
+    size = input_bytes(rows)
+    if size <= max(settings.autoBroadcastJoinThreshold(), TINY_BYTES):
+        return True
+    if beside is None or size > MAX_TINY_BYTES:
+        return False
+    return size <= TINY_BYTES * _tasks(beside, TASK_BYTES)
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:

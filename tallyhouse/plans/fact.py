@@ -214,7 +214,7 @@ def _dealt_with_product(
     lines: DataFrame, ranges: Ranges, star: Tables, origin: DataFrame
 ) -> DataFrame:
     """Products join after the shuffle, to stay out of it, unless that would undo the ranges."""
-    if fits_broadcast(star.read(dims.DIM_PRODUCT)):
+    if fits_broadcast(star.read(dims.DIM_PRODUCT), beside=origin):
         return _with_product(ranges.deal(lines), star, origin)
     return ranges.deal(_with_product(lines, star, origin))
 

@@ -140,3 +140,21 @@ def test_a_shuffled_allocation_keeps_all_digits_of_the_largest_amount(spark, wit
     allocated = allocate_pro_rata(lines, parents, **terms)
     assert allocated.dtypes[2:] == [("weight", MONEY), ("tax", MONEY), ("share", MONEY)]
     assert rows_of(allocated) == [(1, 1, most, -most, -most), (1, 2, None, -most, None)]
+
+
+@pytest.mark.parametrize(
+    ("size", "members", "join"),
+    [
+        (10**7, 10**5, "BroadcastHashJoin"),
+        (10**6, 10**5, "SortMergeJoin"),
+        (10**9, 2 * 10**6, "SortMergeJoin"),
+    ],
+)
+def test_a_bounded_table_is_broadcast_beside_a_far_larger_one(
+    spark, configure, monkeypatch, size, members, join
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: {})
+    rows = spark.range(size).selectExpr("id", "id % 1000 AS key")
+    joined = Lookups.of(rows, "id").inner(spark.range(members).toDF("key"), "key").rows
+    assert join in joined._jdf.queryExecution().executedPlan().toString()
