@@ -10,7 +10,13 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.ranges import RANGE, Ranges, sample_for
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.sizing import broadcast_if_fits, fits_broadcast, fixed_width
+from tallyhouse.operators.sizing import (
+    broadcast_if_fits,
+    fits_broadcast,
+    fixed_width,
+    shuffle_width,
+    spread,
+)
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans import silver
 from tallyhouse.session import map_concurrently
@@ -97,7 +103,11 @@ def gross_margin() -> Column:
 
 
 def line_states(lines: DataFrame, headers: DataFrame, star: Tables) -> DataFrame:
-    """The lines with a ``line_state``: the first reason why each is no fact, or else ``fact``."""
+    """The lines with a ``line_state``: the first reason why each is no fact, or else ``fact``.
+
+    Three of the four reasons hold for a whole order. The lines are joined only with the orders
+    that stand out, which are usually too few to need a shuffle of the lines.
+    """
     day = F.col("order_date").cast("date")
     dated = headers.select("sales_order_id", "customer_id", date_key(day).alias("date_key"))
     orders = (
@@ -107,12 +117,11 @@ def line_states(lines: DataFrame, headers: DataFrame, star: Tables) -> DataFrame
     )
     checked = (
         Lookups.of(lines, "sales_order_detail_id")
-        .left(orders.rows, "sales_order_id")
+        .left(_irregular_orders(lines, orders.rows), "sales_order_id")
         .flag(star.read(dims.DIM_PRODUCT).where("is_current"), "product_id", name="has_product")
     )
-    state = """CASE WHEN has_day IS NULL THEN 'waiting'
-                    WHEN NOT has_day THEN 'outside_calendar'
-                    WHEN NOT has_customer THEN 'no_customer'
+    state = """CASE WHEN sales_order_id IS NULL THEN 'waiting'
+                    WHEN order_state IS NOT NULL THEN order_state
                     WHEN NOT has_product THEN 'no_product'
                     ELSE 'fact' END AS line_state"""
     return checked.rows.selectExpr(*lines.columns, state)
@@ -176,6 +185,20 @@ def rewrite_changed_years(edition: Edition, facts: DataFrame) -> list[int]:
     return years
 
 
+def _irregular_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The orders of ``lines`` that have anything but one header with a known day and customer."""
+    width = shuffle_width(lines)
+    ordered = spread(lines.select(_ORDER).distinct(), width, _ORDER)
+    state = """CASE WHEN has_day IS NULL THEN 'waiting'
+                    WHEN NOT has_day THEN 'outside_calendar'
+                    WHEN NOT has_customer THEN 'no_customer' END AS order_state"""
+    orders = ordered.join(spread(headers, width, _ORDER), _ORDER, "left").selectExpr(
+        _ORDER, state, f"count(*) OVER (PARTITION BY {_ORDER}) AS copies"
+    )
+    irregular = orders.where("order_state IS NOT NULL OR copies > 1").drop("copies")
+    return materialize(irregular.hint("rebalance"), "irregular-orders")
+
+
 def _year_checksums(facts: DataFrame) -> dict[int, list]:
     halves = [F.xxhash64(F.lit(seed), *FACT_SALES.columns) for seed in range(2)]
     sums = [F.sum(half.cast("decimal(28,0)")) for half in halves]

@@ -101,7 +101,8 @@ class Store:
         rows = table.conform(rows)
         if table.by_key_block:
             partitions.append(KEY_BLOCK)
-            rows = rows.withColumn(KEY_BLOCK, key_block(table.key[0])).hint("rebalance", KEY_BLOCK)
+            rows = rows.withColumn(KEY_BLOCK, key_block(table.key[0]))
+            rows = unpacked(packed(rows).hint("rebalance", KEY_BLOCK))
         if needs_ranges:
             order, width = [*table.sort_by, *table.key], shuffle_width(rows)
             wider = [width] if width > shuffle_partitions(self.spark) else []

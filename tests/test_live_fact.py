@@ -6,12 +6,13 @@ from tallyhouse import ParquetSource, Store
 from tallyhouse.definitions import defining_sql
 from tallyhouse.plans import gold
 from tallyhouse.plans.dimensions import DIM_CUSTOMER
-from tallyhouse.plans.fact import FACT_SALES
+from tallyhouse.plans.fact import FACT_SALES, line_states
 from tallyhouse.plans.queries import gold_fact_sales
 from tallyhouse.sources import operational as oltp
 from tallyhouse.streaming import customers, fact
 from tests.comparison import SURROGATE_KEYS, assert_matches_sql, rows_of
 from tests.shop import Shop, deliver
+from tests.test_query_plans import operators
 
 
 def held(store):
@@ -90,3 +91,29 @@ def test_the_first_batch_looks_up_no_stored_order(
     start(as_source(shop), store).awaitTermination()
     taxes = store.open().read(FACT_SALES).select("line_total", "tax_amt")
     assert (rows_of(taxes), held(store)) == ([(10, 2), (30, 6)], [(40, "waiting")])
+
+
+def test_line_states_need_no_shuffle_of_the_lines(spark, configure, shop, as_source, tmp_path):
+    star = Store.at(spark, tmp_path).open()
+    gold.build_dimensions(as_source(shop), star)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(20_000).selectExpr(
+        "id AS sales_order_detail_id",
+        "nullif(id, 1) AS sales_order_id",
+        "if(id = 2, 9L, 1L) AS product_id",
+    )
+    headers = spark.range(1, 20_001).selectExpr(
+        "if(id = 20000, 2, id) AS sales_order_id",
+        "if(id = 3, DATE '1900-01-01', DATE '2013-01-01') AS order_date",
+        "if(id IN (3, 4), 9L, 1L) AS customer_id",
+    )
+    states = line_states(lines, headers, star).select("sales_order_detail_id", "line_state")
+    assert "ShuffleExchangeExec" not in [name for name, _ in operators(states)]
+    assert rows_of(states.where("line_state <> 'fact'")) == [
+        (0, "waiting"),
+        (1, "waiting"),
+        (2, "no_product"),
+        (2, "no_product"),
+        (3, "outside_calendar"),
+        (4, "no_customer"),
+    ]
