@@ -7,9 +7,12 @@ them. The sample only decides where a row goes; every row goes somewhere.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tallyhouse.operators.sizing import input_bytes
 
 RANGE = "_range"
 
+_RANK = "_rank"
 _SAMPLE_BYTES_PER_RANGE = 64 * 1024
 _SAMPLE_ROWS_PER_RANGE = 200
 _MAX_SAMPLE_ROWS = 500_000
@@ -49,21 +53,27 @@ class Ranges:
         return cls(tuple(order), tuple(sorted(cuts)) or ((0,) * len(order),))
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``RANGE``, found by bisection. Nulls come first."""
-        rows = rows.withColumn(RANGE, F.lit(0))
-        for step in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
-            passes_cut = self._reaches(f"{RANGE} + {step - 1}")
-            rows = rows.withColumn(RANGE, F.expr(f"{RANGE} + if({passes_cut}, {step}, 0)"))
-        return rows
+        """Add each row's ``RANGE``. Nulls come first.
+
+        Every value is ranked among those of the cuts, and a row's ranks are the digits of one
+        number, which is ranked in turn. So the code per row is the same for any number of cuts.
+        """
+        rows, cuts = rows.withColumn(RANGE, F.lit(0.0)), [0] * len(self.cuts)
+        for name, *values in zip(self.order, *self.cuts, strict=True):
+            edges = sorted({float(edge) for value in values for edge in (value, value + 1)})
+            base, ranks = len(edges) + 1, [bisect_right(edges, float(value)) for value in values]
+            rows = _ranked(rows, name, edges).withColumn(RANGE, F.col(RANGE) * base + F.col(_RANK))
+            cuts = [cut * base + rank for cut, rank in zip(cuts, ranks, strict=True)]
+        rows = _ranked(rows, RANGE, sorted(set(map(float, cuts))))
+        return rows.withColumn(RANGE, F.col(_RANK)).drop(_RANK)
 
     def deal(self, labelled: DataFrame) -> DataFrame:
         """Give each range a partition. Tables dealt alike join on ``RANGE`` without a shuffle."""
         return unpacked(packed(labelled).repartitionById(len(self.cuts) + 1, RANGE))
 
-    def _reaches(self, cut_no: str) -> str:
-        """SQL for whether a row lies at or after a cut. Comparing structs would be much slower."""
-        test = "true"
-        for name, *values in reversed(list(zip(self.order, *self.cuts, strict=True))):
-            cut = f"get(array({', '.join(f'{value}L' for value in values)}), {cut_no})"
-            test = f"(`{name}` > {cut} OR `{name}` = {cut} AND {test})"
-        return test
+
+def _ranked(rows: DataFrame, name: str, edges: Sequence[float]) -> DataFrame:
+    """Add how many ``edges`` a column reaches. Integers beyond 2**53 may tie with neighbours."""
+    buckets = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol=_RANK)
+    rank = F.coalesce(F.col(_RANK).cast("int"), F.lit(0))
+    return buckets.transform(rows.drop(_RANK)).withColumn(_RANK, rank)

@@ -1,5 +1,7 @@
 """Shared range partitions, and the short form in which money crosses a shuffle."""
 
+import re
+from bisect import bisect_right
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -36,3 +38,13 @@ def test_packed_money_keeps_every_digit(spark):
     moved = unpacked(packed(rows).repartition(2))
     assert MONEY not in dict(packed(rows).dtypes).values()
     assert (moved.dtypes, rows_of(moved)) == (rows.dtypes, rows_of(rows))
+
+
+def test_thousands_of_ranges_are_found_by_code_that_the_jvm_compiles(spark, capsys):
+    cuts = tuple(sorted((n % 7, n % 11, n) for n in range(0, 10_000, 2)))
+    rows = spark.range(10_000).selectExpr("id % 7 AS day", "id % 11 AS product", "id")
+    labelled = Ranges(("day", "product", "id"), cuts).label(rows)
+    assert all(row[3] == bisect_right(cuts, row[:3]) for row in labelled.collect())
+    labelled.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 4000
