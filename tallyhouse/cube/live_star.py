@@ -20,8 +20,8 @@ from tallyhouse.cube.star import (
 )
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.reshape import sum_by
-from tallyhouse.operators.sizing import broadcast_if_fits, fits_broadcast
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.sizing import broadcast_if_fits, fits_broadcast, pinned_width, spread
+from tallyhouse.operators.skew import SALT, hot_keys
 from tallyhouse.plans import customers, fact, silver
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.calendar import DEFAULT_CALENDAR, Calendar
@@ -70,6 +70,9 @@ class LiveStar(Star):
         needs_lines = any(map(model.varies_within_order, by)) or _needs_allocation(wanted)
         needs_shuffle = ORDER_ID in by or not fits_broadcast(self.source.read(oltp.ORDER_HEADERS))
         if needs_lines or not needs_shuffle:
+            width = pinned_width(self.source.read(oltp.ORDER_LINES)) if ORDER_ID in by else None
+            if width and self.has_huge_orders():
+                return self._totals_in_pieces(by, totals, width)
             return super().totals(by, totals)
 
         names = [total.name for total in totals]
@@ -101,6 +104,16 @@ class LiveStar(Star):
         named = customers.with_country_name(dims.named_versions(latest), self.source, "customer_id")
         return named.select("customer_id", "customer_name", "country_name")
 
+    def _totals_in_pieces(
+        self, by: Sequence[str], totals: Sequence[Total], width: int
+    ) -> DataFrame:
+        """Sum per order in bounded tasks after a salted join, which leaves huge orders split."""
+        names = [total.name for total in totals]
+        lines = self.line_amounts(list(dict.fromkeys([*by, LINE_ID])), totals)
+        salted = lines.withColumn(SALT, F.pmod(F.xxhash64(LINE_ID), F.lit(width)))
+        pieces = sum_by(spread(salted, width, *by, SALT), [*by, SALT], names)
+        return sum_by(spread(pieces, width, *by), by, names)
+
     def _headers(self, wanted: Sequence[str]) -> Lookups:
         """The headers selected by day, territory and rep, with the wanted attributes of those."""
         rows = self.source.read(oltp.ORDER_HEADERS).select(*_ORDER_KEYS, *_ALLOCATED.values())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import pro_rata
 from tallyhouse.operators.joins import Lookups
 from tallyhouse.operators.packing import packed, unpacked
-from tallyhouse.operators.sizing import shuffle_width, spread
+from tallyhouse.operators.sizing import pinned_width, spread
 
 _TOTAL_WEIGHT = "_total_weight"
 
@@ -33,7 +33,7 @@ def allocate_pro_rata(
     of lines never lands in one task.
     """
     totals = lines.groupBy(key).agg(F.sum(weight).alias(_TOTAL_WEIGHT))
-    width = shuffle_width(lines)
+    width = pinned_width(lines)
     short_lines, short_parents = packed(lines, but=[key, line_id]), packed(parents, but=[key])
     weighed = spread(short_parents, width, key).join(spread(totals, width, key), key)
     joined = unpacked(Lookups.of(short_lines, line_id, origin=lines).inner(weighed, key).rows)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.operators.sizing import fits_broadcast, shuffle_width, spread
+from tallyhouse.operators.sizing import fits_broadcast, pinned_width, spread
 
 _FOUND = "_found"
 
@@ -78,7 +78,7 @@ class Lookups:
     def _join(self, table: DataFrame, key: Sequence[str], how: str) -> Lookups:
         if fits_broadcast(table, beside=self.origin):
             return replace(self, rows=self.rows.join(F.broadcast(table), list(key), how))
-        rows, width = self.rows, shuffle_width(self.origin)
+        rows, width = self.rows, pinned_width(self.origin)
         if not fits_broadcast(self.origin) and (hot := skew.hot_keys(self.origin, key)):
             rows, table = skew.salt(rows, table, key, hot, self.row_id)
             key = [*key, skew.SALT]

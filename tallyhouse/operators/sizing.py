@@ -57,9 +57,19 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), _tasks(rows, TASK_BYTES))
 
 
-def spread(rows: DataFrame, width: int, *key: str) -> DataFrame:
-    """Shuffle by ``key`` ahead of a join or aggregate that the session would make narrower."""
-    return rows.repartition(width, *key) if width > shuffle_partitions(rows.sparkSession) else rows
+def pinned_width(rows: DataFrame) -> int | None:
+    """The ``shuffle_width``, if it must be asked for to keep tasks within ``TASK_BYTES``.
+
+    Having enough shuffle partitions does not ensure that. Adaptive execution merges them by
+    their compressed size, down to one per core, unless their number was asked for.
+    """
+    crowded = _tasks(rows, TASK_BYTES, if_unknown=1) > _fewest_partitions(rows.sparkSession)
+    return shuffle_width(rows) if crowded else None
+
+
+def spread(rows: DataFrame, width: int | None, *key: str) -> DataFrame:
+    """Shuffle by ``key`` ahead of a join or aggregate that has a ``pinned_width``."""
+    return rows.repartition(width, *key) if width else rows
 
 
 def fixed_width(rows: DataFrame) -> int:
@@ -71,8 +81,21 @@ def fixed_width(rows: DataFrame) -> int:
     return max(busy_cores, _tasks(rows, TASK_BYTES))
 
 
-def _tasks(rows: DataFrame, bytes_each: int) -> int:
+def _fewest_partitions(spark: SparkSession) -> int:
+    """How many partitions adaptive execution leaves of a large shuffle, at the least."""
+
+    def is_on(setting: str) -> bool:
+        return spark.conf.get(f"spark.sql.adaptive.{setting}").lower() == "true"
+
+    if not (is_on("enabled") and is_on("coalescePartitions.enabled")):
+        return shuffle_partitions(spark)
+    if not is_on("coalescePartitions.parallelismFirst"):
+        return 1
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def _tasks(rows: DataFrame, bytes_each: int, if_unknown: int | None = None) -> int:
     spark, size = rows.sparkSession, input_bytes(rows)
     if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
-        return shuffle_partitions(spark)
+        return if_unknown or shuffle_partitions(spark)
     return min(size // bytes_each + 1, MAX_TASKS)

@@ -14,7 +14,7 @@ from tallyhouse.operators.sizing import (
     broadcast_if_fits,
     fits_broadcast,
     fixed_width,
-    shuffle_width,
+    pinned_width,
     spread,
 )
 from tallyhouse.plans import dimensions as dims
@@ -187,7 +187,7 @@ def rewrite_changed_years(edition: Edition, facts: DataFrame) -> list[int]:
 
 def _irregular_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The orders of ``lines`` that have anything but one header with a known day and customer."""
-    width = shuffle_width(lines)
+    width = pinned_width(lines)
     ordered = spread(lines.select(_ORDER).distinct(), width, _ORDER)
     state = """CASE WHEN has_day IS NULL THEN 'waiting'
                     WHEN NOT has_day THEN 'outside_calendar'

@@ -11,12 +11,13 @@ from tallyhouse.analytics import rfm, sales
 from tallyhouse.cube import measures as m
 from tallyhouse.cube import timeline
 from tallyhouse.functions.money import MONEY
-from tallyhouse.operators import narrowing, skew
+from tallyhouse.operators import narrowing, sizing, skew
 from tallyhouse.plans import fact, gold, silver, web_orders
 from tallyhouse.plans.customers import backfilled_history
 from tallyhouse.plans.fact import FACT_SALES
 from tallyhouse.ready_made import ready_made_queries
 from tallyhouse.sources import operational as oltp
+from tests.comparison import rows_of
 
 QUERIES = ready_made_queries()
 
@@ -250,3 +251,26 @@ def test_orders_are_counted_in_the_tasks_that_join_them(
     plan = operators(evaluate(LiveStar.over(spark, awkward_dir), [m.REVENUE, m.ORDER_COUNT], by))
     shuffles = [node.toString().splitlines()[0] for name, node in plan if "ShuffleExchange" in name]
     assert sum("sales_order_id" in keys for keys in shuffles) == 2
+
+
+@pytest.mark.parametrize("parallelism_first", ["true", "false"])
+def test_the_tasks_that_count_orders_are_not_merged_beyond_their_bound(
+    spark, configure, monkeypatch, sample_dir, parallelism_first
+):
+    star, tasks = LiveStar.over(spark, sample_dir), 4 * spark.sparkContext.defaultParallelism
+    grain = ["calendar_year", "category_name", "sales_order_id"]
+    expected = rows_of(star.totals(grain, [m.REVENUE]))
+    line_bytes = sizing.input_bytes(star.source.read(oltp.ORDER_LINES))
+    monkeypatch.setattr(sizing, "TASK_BYTES", line_bytes // tasks)
+    monkeypatch.setattr(sizing, "MAX_TINY_BYTES", sizing.TINY_BYTES)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": str(2 * tasks),
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": parallelism_first,
+        }
+    )
+    orders = star.totals(grain, [m.REVENUE])
+    sizes = [size for _, size in orders.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= sum(sizes) / tasks
+    assert rows_of(orders) == expected
