@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.operators.sizing import fits_broadcast, pinned_width, spread
+from tallyhouse.operators.sizing import fits_broadcast, fixed_width, pinned_width, spread
 
 _FOUND = "_found"
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,30 @@ class Lookups:
         """Add the table's columns, null where there is no match."""
         return self._join(table, key, "left")
 
+    def left_distinct(self, table: DataFrame, *key: str) -> Lookups:
+        """Like ``left``, but exact repeats count once, among the rows as well as in the table.
+
+        Repeats are dropped in the join's own shuffle. That goes by the first key column alone, so
+        rows that share it leave side by side, and a later shuffle compresses them well.
+        """
+        if fits_broadcast(table, beside=self.origin):
+            return replace(self, rows=self.rows.distinct()).left(table.distinct(), *key)
+        # A task holds its rows twice to drop the repeats, and once more to sort them.
+        width = max(fixed_width(side, times_held=3) for side in (self.origin, table))
+        lead = [key[0]]
+        rows, table = _thinned(self.rows, self.origin, self.row_id), _thinned(table, table, lead)
+        if hot := skew.hot_keys(self.origin, lead):
+            rows, table = skew.salt(rows, table, lead, hot, self.row_id)
+            lead = [*lead, skew.SALT]
+        lot = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in lead])
+
+        def dealt(side: DataFrame) -> DataFrame:
+            placed = side.withColumn(_PARTITION, F.pmod(lot, F.lit(width)).cast("int"))
+            return placed.repartitionById(width, _PARTITION).distinct()
+
+        joined = dealt(rows).join(dealt(table), [_PARTITION, *lead, *key[1:]], "left")
+        return replace(self, rows=joined.drop(_PARTITION, skew.SALT))
+
     def existing(self, table: DataFrame, *key: str) -> Lookups:
         """Keep the rows whose key occurs in ``table``, where it may occur any number of times."""
         keys = table.select(*key)
@@ -93,3 +118,8 @@ def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     joined = left.join(right.withColumnsRenamed(twins), same_group, how)
     merged = {name: F.coalesce(name, twin) for name, twin in twins.items()}
     return joined.withColumns(merged).drop(*twins.values())
+
+
+def _thinned(rows: DataFrame, origin: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop repeats where they are read, if there may be enough of one row to crowd a task."""
+    return rows.distinct() if skew.hot_keys(origin, key) else rows

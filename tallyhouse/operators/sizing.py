@@ -72,13 +72,16 @@ def spread(rows: DataFrame, width: int | None, *key: str) -> DataFrame:
     return rows.repartition(width, *key) if width else rows
 
 
-def fixed_width(rows: DataFrame) -> int:
-    """Like ``shuffle_width``, for a shuffle whose small partitions Spark cannot merge later."""
-    spark = rows.sparkSession
+def fixed_width(rows: DataFrame, times_held: int = 1) -> int:
+    """Like ``shuffle_width``, for a shuffle whose small partitions Spark cannot merge later.
+
+    Tasks that hold their rows several times over get that much fewer of them.
+    """
+    spark, needed = rows.sparkSession, _tasks(rows, TASK_BYTES // times_held)
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
-        return shuffle_width(rows)
+        return max(shuffle_partitions(spark), needed)
     busy_cores = min(spark.sparkContext.defaultParallelism, _tasks(rows, _SMALL_TASK_BYTES))
-    return max(busy_cores, _tasks(rows, TASK_BYTES))
+    return max(busy_cores, needed)
 
 
 def _fewest_partitions(spark: SparkSession) -> int:

@@ -85,13 +85,10 @@ def stage(
         rows.select([name for name in rows.columns if name in kept])
         for rows in (customers, persons.withColumnRenamed("business_entity_id", "person_id"))
     )
-    if with_repeats:
-        customers, persons = customers.distinct(), persons.distinct()
-    staged = (
-        Lookups.of(customers, "customer_id", origin=delivered)
-        .left(persons, "person_id", "extract_ts")
-        .left(territories.select("territory_id", "country_region_code"), "territory_id")
-    )
+    lookups = Lookups.of(customers, "customer_id", origin=delivered)
+    join = lookups.left_distinct if with_repeats else lookups.left
+    countries = territories.select("territory_id", "country_region_code")
+    staged = join(persons, "person_id", "extract_ts").left(countries, "territory_id")
     return staged.rows.fillna(_WITHOUT_PERSON)
 
 

@@ -44,6 +44,22 @@ def test_inner_and_left(either_way, rows, table):
     assert rows_of(lookups.left(table, "key").rows) == rows_of(rows.join(table, "key", "left"))
 
 
+def test_left_distinct_drops_exact_repeats_and_no_others(either_way, rows, table):
+    key = ["key", "day"]
+    rows = rows.withColumn("day", F.expr("nullif(int(id % 4), 3)"))
+    table = table.withColumn("day", F.explode(F.lit([0, 1, None])))
+    table = table.union(table.where("key < 9").withColumn("name", F.lit(None)))
+    joined = Lookups.of(rows.union(rows), "id").left_distinct(table.union(table), *key).rows
+    assert rows_of(joined) == rows_of(rows.join(table, key, "left"))
+
+
+def test_left_distinct_splits_hot_and_null_keys(without_broadcasts, configure, rows, table):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "24"})
+    joined = Lookups.of(rows, "id").left_distinct(table, "key").rows
+    assert largest_partition(joined.where("NOT name <=> string(id)")) < ROWS / 10
+
+
 def test_existing_ignores_repeats_in_the_table(either_way, rows, table):
     kept = Lookups.of(rows, "id").existing(table.union(table), "key").rows
     assert rows_of(kept) == rows_of(rows.where("key < 4000").select("key", "id"))

@@ -12,6 +12,7 @@ from tallyhouse.cube import measures as m
 from tallyhouse.cube import timeline
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import narrowing, sizing, skew
+from tallyhouse.operators.joins import Lookups
 from tallyhouse.plans import fact, gold, silver, web_orders
 from tallyhouse.plans.customers import backfilled_history
 from tallyhouse.plans.fact import FACT_SALES
@@ -227,6 +228,21 @@ def test_a_backfill_shuffles_no_fingerprints(spark, awkward_dir):
         assert "ShuffleExchange" not in name or "attribute_hash" not in node.schema().fieldNames()
 
 
+def test_a_backfill_shuffles_each_extract_once_to_join_it(spark, without_broadcasts, sample_dir):
+    plan = operators(backfilled_history(ParquetSource(spark, sample_dir)))
+    shuffled = [set(node.schema().fieldNames()) for name, node in plan if "ShuffleExchange" in name]
+    sides = [columns & {"account_number", "first_name"} for columns in shuffled]
+    assert (sides.count({"account_number"}), sides.count({"first_name"})) == (1, 1)
+
+
+def test_a_crowd_of_repeats_is_dropped_before_it_is_shuffled(spark, without_broadcasts):
+    rows = spark.range(30_000).selectExpr("least(id, 99) AS id", "least(id, 99) % 10 AS key")
+    table = spark.range(30_000).selectExpr("least(id, 9) AS key", "string(least(id, 9)) AS name")
+    plan = operators(Lookups.of(rows, "id").left_distinct(table, "key").rows)
+    shuffles = [node.metrics() for name, node in plan if name == "ShuffleExchangeExec"]
+    assert 0 < max(each.apply("shuffleRecordsWritten").value() for each in shuffles) < 1000
+
+
 def test_allocation_shuffles_money_in_its_short_form(spark, without_broadcasts, awkward_dir):
     plan = operators(silver.order_lines(ParquetSource(spark, awkward_dir)))
     shuffled = [node.schema().simpleString() for name, node in plan if "ShuffleExchange" in name]
